@@ -8,13 +8,13 @@ from tidebook.schemas import Dataset
 
 PRICE_ROWS = """
 prices AS (
-    SELECT * REPLACE (nullif(average_price, 'NaN') AS average_price,
-                      nullif(adjusted_price, 'NaN') AS adjusted_price)
+    SELECT * REPLACE (if(isnan(average_price), NULL, average_price) AS average_price,
+                      if(isnan(adjusted_price), NULL, adjusted_price) AS adjusted_price)
     FROM market_prices
 )"""
 
 ORDER_ROWS = """
-order_rows AS (SELECT * REPLACE (nullif(price, 'NaN') AS price) FROM market_orders),
+order_rows AS (SELECT * REPLACE (if(isnan(price), NULL, price) AS price) FROM market_orders),
 hub_rows AS (SELECT * FROM order_rows WHERE system_id IN (SELECT system_id FROM trade_hubs))"""
 
 IS_QUOTE = "type_id IS NOT NULL AND is_buy_order IS NOT NULL AND price IS NOT NULL"
