@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.values import strip
@@ -52,6 +52,15 @@ def parse_items(body: Column, element: str, allow_wrapper: Column | bool = False
     return F.transform(F.array(parsed), whole_items)[0]
 
 
+def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add a column that is costly to compute, exactly once per row and at this point of the plan.
+
+    The optimizer copies a plain column's expression into every filter on it and moves those
+    towards the scan. It does neither with the output of a generator.
+    """
+    return df.withColumn(name, F.explode(F.array(parsed)))
+
+
 def is_json(body: Column) -> Column:
     """True if the body is exactly one JSON value, of any shape."""
     return F.coalesce(_is_whole(_parse_framed(body, _FRAME_FIELDS)), F.lit(False))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.stats import count_present
-from tidebook.guards import InputError
+from tidebook.guards import InputError, collect_at_most
 from tidebook.operators.features import HISTORY_FEATURES
 from tidebook.operators.quantiles import column_quantiles
 from tidebook.sources import storage
@@ -58,11 +58,13 @@ class Encoder:
     @classmethod
     def fit(cls, features: DataFrame, categories: list[int] | None = None) -> Encoder:
         """Fit on feature rows. The weekend flag's ``categories`` default to those that occur."""
-        summary, medians = run_together(
+        flags = features.select(F.zeroifnull(CATEGORY_FEATURE)).distinct()
+        summary, medians, seen = run_together(
             features.sparkSession,
             [
                 lambda: _summarize(features),
                 lambda: column_quantiles(features, HISTORY_FEATURES, [0.5]),
+                lambda: categories or [row[0] for row in collect_at_most(flags, 2, "weekend flags")],
             ],
         )
         codings = []
@@ -72,7 +74,7 @@ class Encoder:
                 raise InputError(f"there are no values of {name} to fit the encoder on")
             mean, scale = (stats.mean, stats.deviation) if stats.varies else (median, 1.0)
             codings.append(FeatureCoding(name, position, median, mean, scale))
-        known = sorted(categories or summary[CATEGORY_FEATURE])
+        known = sorted(seen)
         return cls((*codings, FeatureCoding(CATEGORY_FEATURE, len(FEATURES), 0, categories=known)))
 
     @classmethod
@@ -108,5 +110,4 @@ def _summarize(features: DataFrame) -> Row:
         ).alias(name)
         for name in HISTORY_FEATURES
     ]
-    flags = F.collect_set(F.zeroifnull(CATEGORY_FEATURE)).alias(CATEGORY_FEATURE)
-    return features.agg(*moments, flags).first()
+    return features.agg(*moments).first()

@@ -22,6 +22,7 @@ from tidebook.workspace import materialize
 
 GRID_POINTS = 200
 NEGLIGIBLE_HEIGHT = 1e-12
+ROWS_PER_LOT = 10_000
 
 # Beyond this many bandwidths a kernel is below 1e-42 of its peak, too little to alter any height.
 KERNEL_REACH = 14.0
@@ -80,17 +81,19 @@ def density_curves(
     rows = _plottable(df, column, series)
     curves = _curve_settings(rows, column, by, hue)
     if series:
-        # Orders repeat at every capture. Each distinct value is evaluated once, with a weight.
-        rows = rows.groupBy(*series, column).agg(F.count("*").alias("_weight"))
+        # Orders repeat at every capture, so each distinct value is evaluated once, with a weight.
+        weighted = rows.groupBy(*series, column).agg(F.count("*").alias("_weight"))
+        # Gathering a series in bounded lots lets each task sum its grid before the next shuffle.
+        lot = F.pmod(F.xxhash64(column), F.ceil(F.col("_size") / ROWS_PER_LOT))
+        rows = _with_stats(weighted, curves, series, "_size").repartition(*series, lot)
     else:
-        rows = rows.withColumn("_weight", F.lit(1))
+        rows = _with_stats(rows.withColumn("_weight", F.lit(1)), curves, series, "_size")
 
     value, bandwidth, span = F.col(column), F.col("bandwidth"), F.col("_span")
     grid_price = F.col("_low") + F.col("grid_index") * span / (points - 1)
     distance = (grid_price - value) / bandwidth
     sums = (
-        _with_stats(rows, curves, series, "_size")
-        .withColumn("grid_index", F.explode(_grid_within_reach(value, points)))
+        rows.withColumn("grid_index", F.explode(_grid_within_reach(value, points)))
         .groupBy(*series, "grid_index", "bandwidth", "_low", "_span", "_total")
         .agg(F.sum(F.col("_weight") * F.exp(-distance * distance / 2)).alias("_mass"))
     )

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tidebook.functions import bodies, paths
 from tidebook.functions.values import convert
 from tidebook.schemas import Dataset
+from tidebook.sources.tables import spread
 
-# The first character of a JSON value tells its kind. Any other starts a number.
-_KIND_BY_OPENING = {'"': "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+# The JSON kinds whose names are also those of VARIANT types. All other types are numbers.
+_NAMED_KINDS = ("string", "boolean", "array", "object")
 
 
 def items_of(dataset: Dataset, element: str = bodies.ANY_OBJECT) -> Column:
@@ -25,7 +26,7 @@ def items_of(dataset: Dataset, element: str = bodies.ANY_OBJECT) -> Column:
 
 
 def usable_documents(documents: DataFrame, dataset: Dataset) -> DataFrame:
-    return documents.where(F.isnotnull("capture_hour") & items_of(dataset).isNotNull())
+    return _judged(documents, dataset).where("_usable").drop("_usable")
 
 
 def rejected_documents(documents: DataFrame, dataset: Dataset) -> DataFrame:
@@ -37,7 +38,8 @@ def rejected_documents(documents: DataFrame, dataset: Dataset) -> DataFrame:
         .when(~bodies.is_json(body), "bad_json")
         .otherwise("bad_shape")
     )
-    return documents.where(F.isnull("capture_hour") | items_of(dataset).isNull()).select(
+    rejects = _judged(documents, dataset).where(~F.col("_usable"))
+    return rejects.select(
         "file_path",
         reason.alias("reason"),
         F.octet_length(body).cast("bigint").alias("body_bytes"),
@@ -103,16 +105,16 @@ def field_profile(documents: DataFrame, dataset: Dataset) -> DataFrame:
     document = F.coalesce(F.try_parse_json(wrapped), F.try_parse_json(as_text))
     items = F.variant_get(document, "$.items", "array<map<string,variant>>")
 
-    kinds = F.create_map(*(F.lit(text) for entry in _KIND_BY_OPENING.items() for text in entry))
+    type_name = F.lower(F.substring_index("type", "<", 1))
     kind, count = F.col("kind"), F.col("count")
     return (
         usable_documents(documents, dataset)
         .select("capture_hour", F.explode(items).alias("record"))
         .select("capture_hour", F.explode("record").alias("field_name", "value"))
-        .where(~F.is_variant_null("value"))
-        .groupBy("field_name", "capture_hour", F.substring(F.to_json("value"), 1, 1).alias("opening"))
+        .where(F.isnotnull("value") & ~F.is_variant_null("value"))
+        .groupBy("field_name", "capture_hour", F.schema_of_variant("value").alias("type"))
         .count()
-        .withColumn("kind", F.coalesce(F.try_element_at(kinds, "opening"), F.lit("number")))
+        .withColumn("kind", F.when(type_name.isin(*_NAMED_KINDS), type_name).otherwise("number"))
         .groupBy("field_name")
         .agg(
             F.when(F.min(kind) == F.max(kind), F.min(kind)).otherwise("mixed").alias("value_kind"),
@@ -140,6 +142,11 @@ def folder_listing(files: DataFrame) -> DataFrame:
     )
 
 
+def _judged(documents: DataFrame, dataset: Dataset) -> DataFrame:
+    usable = F.isnotnull("capture_hour") & items_of(dataset).isNotNull()
+    return bodies.with_parsed(spread(documents), "_usable", usable)
+
+
 def _origin(dataset: Dataset) -> dict[str, Column]:
     """The lineage columns of a dataset. They are computed per document, not per record."""
     path = F.col("file_path")

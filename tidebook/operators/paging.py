@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.bodies import INTEGER, parse_items
+from tidebook.functions.bodies import INTEGER, parse_items, with_parsed
 from tidebook.sources.feeds import HTTP_NOT_FOUND, HTTP_OK, LISTING
 from tidebook.workspace import materialize
 
@@ -93,15 +93,18 @@ def listed_items(
 def _page_slots(
     pages: DataFrame, chain: Sequence[str], element: str, requests: DataFrame | None
 ) -> DataFrame:
-    """One row for each recorded page, each page after a recorded one, and each first page."""
-    page, status = F.col("page_no").cast("bigint"), F.col("http_status")
-    size = F.when(status == HTTP_OK, F.array_size(parse_items(F.col("body"), element)))
-    graded = pages.select(*chain, page, status, size.alias("size"))
+    """One row for each recorded page, each page after a good one, and each first page."""
+    page, status, body = F.col("page_no").cast("bigint"), F.col("http_status"), F.col("body")
+    # Most chains end with an empty page, which is not worth starting a parser for.
+    size = F.when(body == "[]", 0).otherwise(F.array_size(parse_items(body, element)))
+    graded = with_parsed(pages, "size", F.when(status == HTTP_OK, size))
+    graded = graded.select(*chain, page, status, "size")
     if requests is not None:
         graded = graded.unionByName(requests.select(*chain), allowMissingColumns=True)
+    next_page = F.when(F.col("size") > 0, page + 1)
     own = F.col("slot").eqNullSafe(page)
     return (
-        graded.withColumn("slot", F.explode(F.array(F.lit(1), page, page + 1)))
+        graded.withColumn("slot", F.explode(F.array(F.lit(1), page, next_page)))
         .where(F.col("slot") >= 1)
         .groupBy(*chain, "slot")
         .agg(

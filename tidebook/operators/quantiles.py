@@ -11,6 +11,7 @@ The functions serve a handful of series, such as the columns of a table or the d
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -53,11 +54,6 @@ class _Span(NamedTuple):
             return self.low
         return self.high if rank == self.first_rank + self.count - 1 else None
 
-    def cell_of(self, value: Column, cells: int) -> Column:
-        if self.count <= cells:
-            return value
-        return F.floor((value - self.low) / (self.high - self.low) * cells)
-
 
 class _Cells(NamedTuple):
     """The occupied cells of one span, in ascending order."""
@@ -131,13 +127,21 @@ def as_series(df: DataFrame, value: Column, series: Column | int = 0) -> DataFra
 
 
 def _look_inside(values: DataFrame, spans: Sequence[_Span], cells: int) -> dict[_Span, _Cells]:
-    series, value = F.col("series"), F.col("value")
-    within = [(series == span.series) & value.between(span.low, span.high) for span in spans]
-    part = F.coalesce(*(F.when(test, index) for index, test in enumerate(within)))
-    cell = F.coalesce(
-        *(F.when(test, span.cell_of(value, cells)) for test, span in zip(within, spans))
+    """Count each span's values in ``cells`` equal parts, or one by one if there are no more."""
+    series, value, part = F.col("series"), F.col("value"), F.col("part")
+    tests_by_series = defaultdict(list)
+    for index, span in enumerate(spans):
+        tests_by_series[span.series].append(F.when(value.between(span.low, span.high), index))
+    span_of_value = F.coalesce(
+        *(F.when(series == key, F.coalesce(*tests)) for key, tests in tests_by_series.items())
     )
-    counted = _count_cells(values.where(part.isNotNull()), part, cell)
+    cell = value
+    if any(span.count > cells for span in spans):
+        low = F.lit([span.low for span in spans])[part]
+        width = F.lit([span.high - span.low for span in spans])[part]
+        cell = F.floor((value - low) / width * cells)
+    inside = values.withColumn("part", span_of_value).where(part.isNotNull())
+    counted = _count_cells(inside, part, cell)
     return {span: counted[index] for index, span in enumerate(spans)}
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,11 @@ from tidebook.guards import collect_at_most
 from tidebook.operators.documents import field_names, usable_documents
 from tidebook.plans.loading import set_aside
 from tidebook.schemas import HOUR_PARTS
+from tidebook.sources import storage
 from tidebook.sources.files import read_export, write_export
 from tidebook.sources.hourly import hour_folders
 from tidebook.sources.raw_zone import RawTree
-from tidebook.sources.tables import read_table
+from tidebook.sources.tables import read_table, table_path
 from tidebook.workspace import run_together
 
 log = logging.getLogger(__name__)
@@ -72,12 +74,14 @@ def refresh_raw_table(
     return CatalogChanges(added_fields, added_hours, vanished_hours)
 
 
-def register_market_tables(
-    spark: SparkSession, data_dir: str, names: Iterable[str] = MARKET_TABLES
-) -> None:
-    """Make the tables of a data folder known by name to this session's SQL, with NaN as null."""
-    for name in names:
-        without_nan(read_table(spark, data_dir, name)).createOrReplaceTempView(name)
+def register_market_tables(spark: SparkSession, data_dir: str) -> None:
+    """Make those market tables that a data folder has known to SQL by name, with NaN as null."""
+
+    def register(name: str) -> None:
+        if storage.exists(spark, table_path(data_dir, name)):
+            without_nan(read_table(spark, data_dir, name)).createOrReplaceTempView(name)
+
+    run_together(spark, [partial(register, name) for name in MARKET_TABLES])
 
 
 def export_sql(spark: SparkSession, statement: str, location: str) -> DataFrame:

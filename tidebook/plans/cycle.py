@@ -19,7 +19,7 @@ from tidebook.workspace import run_together
 
 
 def run_cycle(
-    spark: SparkSession, feed: Feed, runs: DataFrame, default_regions: Sequence[int], lake: Lake
+    spark: SparkSession, feed: Feed, default_regions: Sequence[int], lake: Lake
 ) -> DataFrame:
     """Land both feeds, resume both loads, and return the reconciliation of the loaded hours.
 
@@ -31,7 +31,7 @@ def run_cycle(
         return _load(Loader.in_lake(spark, PRICES, lake), "average_price")
 
     def orders() -> DataFrame:
-        collect_orders(spark, feed, runs, default_regions, lake.raw(ORDERS), lake.reports(ORDERS))
+        collect_orders(spark, feed, default_regions, lake.raw(ORDERS), lake.reports(ORDERS))
         return _load(Loader.in_lake(spark, ORDERS, lake), "price")
 
     results = run_together(spark, [prices, orders])

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.functions.bodies import ANY_OBJECT, INTEGER, parse_items
+from tidebook.functions.bodies import ANY_OBJECT, INTEGER, parse_items, with_parsed
 from tidebook.guards import collect_at_most
 from tidebook.operators import paging
 from tidebook.operators.joins import union_labelled
@@ -52,11 +52,11 @@ def collect_prices(spark: SparkSession, feed: Feed, raw: str, reports: str) -> N
     A call succeeds with status 200 and a wholly readable body. The others land nothing and are
     listed, with their status, in ``<reports>/failed_calls``.
     """
-    answers = feed.price_answers()
-    answered = F.col("http_status").eqNullSafe(HTTP_OK)
+    answered = F.col("http_status") == HTTP_OK
     items = parse_items(F.col("body"), ANY_OBJECT, PRICES.allows_wrapper)
-    successes = answers.where(answered & (F.array_size(items) > 0))
-    failures = answers.where(~answered | items.isNull()).select(
+    answers = with_parsed(feed.price_answers(), "size", F.when(answered, F.array_size(items)))
+    successes = answers.where(F.col("size") > 0)
+    failures = answers.where(F.isnull("size")).select(
         "response_id",
         "captured_at",
         "http_status",
@@ -74,7 +74,6 @@ def collect_prices(spark: SparkSession, feed: Feed, raw: str, reports: str) -> N
 def collect_orders(
     spark: SparkSession,
     feed: Feed,
-    runs: DataFrame,
     default_regions: Sequence[int],
     raw: str,
     reports: str,
@@ -86,6 +85,7 @@ def collect_orders(
     keeps its earlier pages and is listed in ``<reports>/failed_pages``. ``<reports>/captures`` has
     every run and region, marked as failed if it found no order at all.
     """
+    runs = feed.runs()
     if region:
         runs = runs.withColumns(
             {

@@ -23,6 +23,7 @@ from tidebook.sources.hourly import HourlyTable, HourMark, grouped_by_hour
 from tidebook.sources.keyed import KeyedTable
 from tidebook.sources.lake import Lake
 from tidebook.sources.raw_zone import RawZone, open_raw_zone
+from tidebook.sources.tables import spread
 from tidebook.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
@@ -171,5 +172,5 @@ def merge_order_files(
     zone: RawZone, latest_orders: KeyedTable, since: datetime | None = None
 ) -> None:
     """:func:`merge_sightings` for the raw order files of the hours from ``since`` on."""
-    sightings = docs.records(zone.documents(since), zone.dataset, ORDER_CORE_FIELDS)
+    sightings = docs.records(spread(zone.documents(since)), zone.dataset, ORDER_CORE_FIELDS)
     merge_sightings(sightings, latest_orders)

@@ -29,7 +29,7 @@ from tidebook.operators.ordering import top_rows
 from tidebook.schemas import PRICE_KEY
 from tidebook.sources import storage
 from tidebook.sources.tables import read_parquet
-from tidebook.workspace import materialize, run_together
+from tidebook.workspace import cached, materialize, run_together
 
 log = logging.getLogger(__name__)
 
@@ -96,13 +96,15 @@ def train_model(
     ``errors.json``. The validation set is only measured; it never stops the training.
     """
     sets = {split: splits.read_set(spark, data, split) for split in _LEARNING_SPLITS}
-    model = PriceModel(Preparation.load(spark, data), boosting.fit_trees(sets["train"], settings))
-    scored = boosting.predict(model.trees, union_labelled("split", sets))
-    by_split = scored.groupBy("split").agg(*metrics.metric_columns())
-    measured, _ = run_together(spark, [by_split.collect, lambda: model.save(spark, output)])
-
-    errors = dict.fromkeys(_LEARNING_SPLITS, {"rows": 0, "rmse": None})
-    errors.update({row.split: {"rows": row.row_count, "rmse": math.sqrt(row.mse)} for row in measured})
+    with cached(sets["train"]) as train:
+        model = PriceModel(Preparation.load(spark, data), boosting.fit_trees(train, settings))
+        scored = boosting.predict(model.trees, union_labelled("split", sets))
+        by_split = scored.groupBy("split").agg(*metrics.metric_columns())
+        measured, _ = run_together(spark, [by_split.collect, lambda: model.save(spark, output)])
+
+    errors = {split: {"rows": 0, "rmse": None} for split in sets}
+    for row in measured:
+        errors[row.split] = {"rows": row.row_count, "rmse": math.sqrt(row.mse)}
     storage.write_json(spark, storage.join(output, "errors.json"), errors)
     log.info("Trained %s: %s", output, errors)
     return errors

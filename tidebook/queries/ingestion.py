@@ -18,7 +18,7 @@ from tidebook.sources import storage
 from tidebook.sources.feeds import LISTING, ORDER_BOOK, RecordedFeed
 from tidebook.sources.lake import Lake
 from tidebook.sources.raw_zone import RawTree
-from tidebook.sources.tables import read_hubs, read_parquet, read_table
+from tidebook.sources.tables import read_hubs, read_parquet
 from tidebook.workspace import scratch_folder
 
 
@@ -47,22 +47,21 @@ def order_capture_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_type_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items on the readable pages of each region's listing."""
-    return paging.listed_items(read_table(spark, data_dir, "type_pages"))
+    return paging.listed_items(RecordedFeed(spark, data_dir).recording("type_pages"))
 
 
 def order_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the paging of each item's orders ended, to tell whole order books from broken ones."""
-    pages = read_table(spark, data_dir, "order_pages")
+    pages = RecordedFeed(spark, data_dir).recording("order_pages")
     endings = paging.chain_endings(pages, ORDER_BOOK, ANY_OBJECT)
     return endings.withColumnRenamed("record_count", "order_count")
 
 
 def capture_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a whole collection cycle into empty zones, and reconcile landed with loaded rows."""
-    runs = read_table(spark, data_dir, "order_runs")
     regions = hub_regions(read_hubs(spark, data_dir))
     lake = Lake(scratch_folder(spark, "lake"))
-    return run_cycle(spark, RecordedFeed(spark, data_dir), runs, regions, lake)
+    return run_cycle(spark, RecordedFeed(spark, data_dir), regions, lake)
 
 
 def _land_prices(spark: SparkSession, data_dir: str) -> Lake:
@@ -72,11 +71,10 @@ def _land_prices(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def _land_orders(spark: SparkSession, data_dir: str) -> Lake:
-    runs = read_table(spark, data_dir, "order_runs")
     regions = hub_regions(read_hubs(spark, data_dir))
     lake = Lake(scratch_folder(spark, "lake"))
     feed = RecordedFeed(spark, data_dir)
-    collect_orders(spark, feed, runs, regions, lake.raw(ORDERS), lake.reports(ORDERS))
+    collect_orders(spark, feed, regions, lake.raw(ORDERS), lake.reports(ORDERS))
     return lake
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.times import epoch_seconds, timestamp
-from tidebook.sources.tables import read_table
+from tidebook.sources.tables import read_table, spread
 from tidebook.workspace import materialize
 
 LISTING = ("run_id", "region_id")
@@ -39,6 +39,9 @@ class Feed(Protocol):
     def price_answers(self) -> DataFrame:
         """``response_id``, ``captured_at``, ``http_status`` and ``body`` of each price call."""
 
+    def runs(self) -> DataFrame:
+        """``run_id``, ``started_at``, ``region_name`` and ``region_id`` of each order run."""
+
     def type_pages(self, listings: DataFrame) -> DataFrame:
         """``page_no``, ``http_status`` and ``body`` for each requested run and region."""
 
@@ -48,21 +51,26 @@ class Feed(Protocol):
 
 @dataclass(frozen=True)
 class RecordedFeed:
-    """Replays the tables ``price_responses``, ``type_pages`` and ``order_pages`` of a folder."""
+    """Replays the calls, runs and pages that are recorded as tables in a data folder."""
 
     spark: SparkSession
     data_dir: str
 
     def price_answers(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "price_responses")
+        return self.recording("price_responses")
+
+    def runs(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "order_runs")
 
     def type_pages(self, listings: DataFrame) -> DataFrame:
-        pages = read_table(self.spark, self.data_dir, "type_pages")
-        return pages.join(listings, list(LISTING), "left_semi")
+        return self.recording("type_pages").join(listings, list(LISTING), "left_semi")
 
     def order_pages(self, books: DataFrame) -> DataFrame:
-        pages = read_table(self.spark, self.data_dir, "order_pages")
-        return pages.join(books, list(ORDER_BOOK), "left_semi")
+        return self.recording("order_pages").join(books, list(ORDER_BOOK), "left_semi")
+
+    def recording(self, table: str) -> DataFrame:
+        """All answers in one of the recorded tables, requested or not."""
+        return spread(read_table(self.spark, self.data_dir, table))
 
 
 def http_get(url: str, timeout: float = 30.0) -> Answer:

@@ -16,6 +16,8 @@ from tidebook.sources import storage
 
 log = logging.getLogger(__name__)
 
+MIN_HOUR_PARTITIONS = 256
+
 
 def hour_folders(spark: SparkSession, root: str) -> dict[datetime, str]:
     """The well-named hour folders below ``root``, found without listing their files."""
@@ -32,9 +34,11 @@ def at_or_after(hour: datetime) -> Column:
 def grouped_by_hour(df: DataFrame, time_column: str) -> DataFrame:
     """Bring each hour's rows together before a write, to get few files per folder.
 
-    Adaptive execution merges small hours into one task and splits a large hour over many.
+    Adaptive execution merges small hours into one task and splits a large hour over many. Starting
+    from many partitions keeps the hours unmixed, which saves the writer most of its sorting.
     """
-    return df.hint("rebalance", time_column)
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.hint("rebalance", max(configured, MIN_HOUR_PARTITIONS), time_column)
 
 
 @dataclass(frozen=True)

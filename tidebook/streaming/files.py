@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidebook.operators.documents import records, rejected_documents
 from tidebook.schemas import HOUR_PARTS
 from tidebook.sources import storage
-from tidebook.sources.hourly import HourlyTable
+from tidebook.sources.hourly import HourlyTable, grouped_by_hour
 from tidebook.sources.raw_zone import RawZone
 
 
@@ -38,8 +38,9 @@ def load_new_files(
         )
 
     documents = zone.stream(files_per_batch)
+    rows = records(grouped_by_hour(documents, "capture_hour"), zone.dataset)
     targets = [
-        (table.conform(records(documents, zone.dataset)), table.location, "records", *HOUR_PARTS),
+        (table.conform(rows), table.location, "records", *HOUR_PARTS),
         (rejected_documents(documents, zone.dataset), quarantine, "rejects"),
     ]
     with ExitStack() as running:
