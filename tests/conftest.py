@@ -12,7 +12,7 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session in a zone with daylight saving, to show that no result depends on the zone."""
+    """A local session in a zone with daylight saving, to show that no result depends on it."""
     session = build_session(
         "local[*]",
         {

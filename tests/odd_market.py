@@ -12,12 +12,20 @@ from tests.support import write_tables
 
 HUBS = [(30000142, "North", 1), (30002187, 'Sud "Est", Quai', 2), (30002659, "Twin", 2)]
 REGIONS = [(1, ' Padded, "quoted" '), (2, "Brumaël\\"), (3, ""), (4, "Two\nlines"), (5, "Idle")]
+ASKED_REGIONS = [(None, None), ("", 3), ("Far", 3), ("Far", None), ("X", 9)]
+ODD_OFFERS = [None, math.nan, 10.0, 200.0, 0.0, 1e9]
 ITEMS = [36, 1333, 32995, 81901, -7, 2**40, None]
 
 # The schedule passes through 02:00 on 8 March 2026, an hour that New York's clocks skip.
 CAPTURES = [datetime(2026, 3, 1, 2) + timedelta(hours=12 * step) for step in range(24) if step != 9]
 LATER = [CAPTURES[-1] + timedelta(hours=12 * step) for step in range(3)]
 
+STRAY_FOLDERS = [
+    "manual upload",
+    "year=2026/month=02/day=30/hour=00",
+    "year=2026/month=03/day=20/hour=7",
+]
+
 DAMAGED_BODIES = [
     "",
     " ",
@@ -61,10 +69,7 @@ def write_odd_market(folder: Path, seed: int = 7) -> str:
         price_responses=[
             (call, _call_time(dice), *_answer(dice, _body(dice, "prices"))) for call in range(40)
         ],
-        order_runs=[
-            (run, _call_time(dice), *region)
-            for run, region in enumerate([(None, None), ("", 3), ("Far", 3), ("Far", None), ("X", 9)])
-        ],
+        order_runs=[(run, _call_time(dice), *region) for run, region in enumerate(ASKED_REGIONS)],
         type_pages=[
             (run, region, *page)
             for run in range(6)
@@ -97,7 +102,7 @@ def _prices(dice: random.Random) -> list[tuple]:
         return _sometimes(dice, usual, None, math.nan, 0.0, 1e9, -50.0)
 
     return [
-        (seq, item, price(item), _sometimes(dice, 1.5, None, math.nan), time, f' raw/"{time:%d}", x')
+        (seq, item, price(item), _sometimes(dice, 1.5, None, math.nan), time, ' raw/"a", b')
         for seq, (item, time) in reversed(list(enumerate(cells)))
     ]
 
@@ -109,7 +114,7 @@ def _orders(dice: random.Random) -> list[tuple]:
         item, buying, price = dice.choice([36, *ITEMS]), dice.random() < 0.5, dice.randint(5, 210)
         first = dice.randrange(len(CAPTURES))
         for time in dice.choices(CAPTURES[first : first + 9], k=10):
-            asked = _sometimes(dice, price + 0.25, None, math.nan, 10.0, 200.0, 0.0, 1e9, chance=0.2)
+            asked = _sometimes(dice, price + 0.25, *ODD_OFFERS, chance=0.2)
             volume = _sometimes(dice, dice.randint(1, 3), None, 2**33)
             place = [_sometimes(dice, part, None, 2) for part in (region, system, 61, item)]
             side, issued = _sometimes(dice, buying, None, not buying), dice.choice(ISSUED_TEXTS)
@@ -141,8 +146,7 @@ def _body(dice: random.Random, dataset: str) -> str:
 
 def _raw_files(dice: random.Random, dataset: str) -> list[tuple]:
     hours = [f"{time:year=%Y/month=%m/day=%d/hour=%H}" for time in [*CAPTURES[10:15], *LATER]]
-    strays = ["manual upload", "year=2026/month=02/day=30/hour=00", "year=2026/month=03/day=20/hour=7"]
-    files = [(folder, _body(dice, dataset)) for folder in [*hours * 4, *strays]]
+    files = [(folder, _body(dice, dataset)) for folder in [*hours * 4, *STRAY_FOLDERS]]
     files += [(dice.choice(hours), body) for body in DAMAGED_BODIES]
 
     def name(number: int) -> str:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 TIME, ID, TEXT, NUMBER = pa.timestamp("us"), pa.int64(), pa.string(), pa.float64()
 
@@ -88,11 +89,15 @@ def price_rows(histories: Mapping[int | None, Iterable[float | None]]) -> list[t
 
 
 def frame(spark: SparkSession, name: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
-    return spark.createDataFrame(table(name, rows))
+    return _from_arrow(spark, table(name, rows))
 
 
 def columns_frame(spark: SparkSession, **columns: Iterable) -> DataFrame:
-    return spark.createDataFrame(pa.table(columns))
+    return _from_arrow(spark, pa.table(columns))
+
+
+def _from_arrow(spark: SparkSession, rows: pa.Table) -> DataFrame:
+    return spark.createDataFrame(rows, from_arrow_schema(rows.schema, prefer_timestamp_ntz=True))
 
 
 def write_file(path: Path, text: str) -> None:
@@ -146,5 +151,6 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert got.is_null().equals(wanted.is_null()), f"nulls differ in {name}"
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-9, err_msg=name)
         else:
-            differing = [pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
+            pairs = zip(got.to_pylist(), wanted.to_pylist())
+            differing = [pair for pair in pairs if pair[0] != pair[1]]
             assert not differing, f"{len(differing)} rows differ in {name}: {differing[:3]}"

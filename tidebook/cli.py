@@ -32,7 +32,7 @@ from tidebook.sources.hourly import HourlyTable
 from tidebook.sources.keyed import KeyedTable
 from tidebook.sources.lake import Lake
 from tidebook.sources.raw_zone import RawTree, open_raw_zone
-from tidebook.sources.tables import read_parquet, stream_parquet
+from tidebook.sources.tables import read_processed, stream_parquet
 from tidebook.streaming import files, orders, prices
 from tidebook.workspace import release_scratch
 
@@ -125,20 +125,20 @@ def sql(spark: SparkSession, args: Args) -> DataFrame:
 
 def explore_prices(spark: SparkSession, args: Args) -> DataFrame:
     """Publish the exploration of the price table."""
-    report = reports.explore_prices(read_parquet(spark, args.prices))
+    report = reports.explore_prices(read_processed(spark, args.prices, PRICES))
     return publish_tables(report, args.output)["summary"]
 
 
 def explore_item(spark: SparkSession, args: Args) -> DataFrame:
     """Publish the order book report of one item."""
-    tables = read_parquet(spark, args.orders), read_export(spark, args.hubs)
+    tables = read_processed(spark, args.orders, ORDERS), read_export(spark, args.hubs)
     report = reports.explore_item_orders(*tables, args.item, PriceBand(*args.band))
     return publish_tables(report, args.output)["summary"]
 
 
 def dashboard(spark: SparkSession, args: Args) -> DataFrame:
     """Publish the dashboard's tables for some items, or for all."""
-    tables = read_parquet(spark, args.prices), read_parquet(spark, args.orders)
+    tables = read_processed(spark, args.prices, PRICES), read_processed(spark, args.orders, ORDERS)
     return publish_tables(reports.dashboard(*tables, args.items), args.output)["summary"]
 
 

@@ -58,13 +58,12 @@ class Encoder:
     @classmethod
     def fit(cls, features: DataFrame, categories: list[int] | None = None) -> Encoder:
         """Fit on feature rows. The weekend flag's ``categories`` default to those that occur."""
-        flags = features.select(F.zeroifnull(CATEGORY_FEATURE)).distinct()
-        summary, medians, seen = run_together(
+        summary, medians, known = run_together(
             features.sparkSession,
             [
                 lambda: _summarize(features),
                 lambda: column_quantiles(features, HISTORY_FEATURES, [0.5]),
-                lambda: categories or [row[0] for row in collect_at_most(flags, 2, "weekend flags")],
+                lambda: categories or _categories(features),
             ],
         )
         codings = []
@@ -74,7 +73,6 @@ class Encoder:
                 raise InputError(f"there are no values of {name} to fit the encoder on")
             mean, scale = (stats.mean, stats.deviation) if stats.varies else (median, 1.0)
             codings.append(FeatureCoding(name, position, median, mean, scale))
-        known = sorted(seen)
         return cls((*codings, FeatureCoding(CATEGORY_FEATURE, len(FEATURES), 0, categories=known)))
 
     @classmethod
@@ -101,6 +99,11 @@ def read_codings(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.json(location, _SAVED_SCHEMA).withColumn("categories", listed)
 
 
+def _categories(features: DataFrame) -> list[int]:
+    flags = features.select(F.zeroifnull(CATEGORY_FEATURE)).distinct()
+    return sorted(row[0] for row in collect_at_most(flags, 2, "weekend flags"))
+
+
 def _summarize(features: DataFrame) -> Row:
     moments = [
         F.struct(

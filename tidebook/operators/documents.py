@@ -151,10 +151,11 @@ def _origin(dataset: Dataset) -> dict[str, Column]:
     """The lineage columns of a dataset. They are computed per document, not per record."""
     path = F.col("file_path")
     labelled_region = F.get_json_object("body", "$.region_id").try_cast("bigint")
+    region = F.when(F.col("bundled"), labelled_region).otherwise(paths.region_of_file(path))
     known = {
         dataset.time_column: F.col("capture_hour"),
         "file_path": path,
         "source_path": paths.folder_of(path),
-        "region_id": F.when(F.col("bundled"), labelled_region).otherwise(paths.region_of_file(path)),
+        "region_id": region,
     }
     return {name: column for name, column in known.items() if name in dataset.columns}

@@ -28,9 +28,8 @@ def filled(column: str, scope: str, next_first: bool = False) -> Column:
 def with_item_neighbours(df: DataFrame, column: str) -> DataFrame:
     """Add ``item_previous`` and ``item_next``, taken from the same item in time order."""
     history = Window.partitionBy("type_id").orderBy(_TIME)
-    return df.withColumns(
-        {"item_previous": _known_before(column, history), "item_next": _known_after(column, history)}
-    )
+    previous, following = _known_before(column, history), _known_after(column, history)
+    return df.withColumns({"item_previous": previous, "item_next": following})
 
 
 def with_table_neighbours(

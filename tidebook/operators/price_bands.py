@@ -110,12 +110,13 @@ def _trim_across_tasks(prices: DataFrame) -> DataFrame:
             _ladder_quantile(0.25).alias("q1"), _ladder_quantile(0.75).alias("q3")
         )
         price, moved = F.col("price"), size < F.max("kept_count")
+        trims = F.max("rounds") + moved.cast("int")
         lower, upper = fences(F.col("q1"), F.col("q3"))
         trimmed = (
             _within_band(ladder, materialize(quartiles, "quartiles"))
             .where(F.greatest(lower - price, price - upper) <= F.abs(price) * TOLERANCE)
             .groupBy("type_id", "price_count")
-            .agg((F.max("rounds") + moved.cast("int")).alias("rounds"), moved.alias("moved"), *stretch)
+            .agg(trims.alias("rounds"), moved.alias("moved"), *stretch)
         )
         bands = materialize(bands.where("not moved").unionByName(trimmed), "bands")
     return bands.drop("moved", "first_rank")

@@ -81,7 +81,10 @@ def train_forecaster(
             lambda: model.save(spark, output),
         ],
     )
-    verdict = {"baseline_metrics": metrics.report_section(baseline), "passed": metrics.passes_gate(own)}
+    verdict = {
+        "baseline_metrics": metrics.report_section(baseline),
+        "passed": metrics.passes_gate(own),
+    }
     metrics.write_report(spark, storage.join(output, metrics.REPORT_NAME), own, **verdict)
     log.info("Forecaster %s: %s, %s", output, own, verdict)
     return scored

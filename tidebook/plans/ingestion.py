@@ -100,7 +100,9 @@ def collect_orders(
     books = materialize(paging.listed_items(type_pages, listing_ends), "books")
 
     order_pages = feed.order_pages(books)
-    book_ends = materialize(paging.chain_endings(order_pages, ORDER_BOOK, ANY_OBJECT, books), "ends")
+    book_ends = materialize(
+        paging.chain_endings(order_pages, ORDER_BOOK, ANY_OBJECT, books), "book-ends"
+    )
     page_key = [*ORDER_BOOK, "page_no"]
     pages = (
         paging.pages_read(order_pages, book_ends, ORDER_BOOK)

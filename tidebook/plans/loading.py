@@ -69,9 +69,9 @@ class Loader:
 
         Stored hours that have expired from the raw zone are kept.
         """
-        row_count = self.load_hours()
-        if not row_count and docs.usable_documents(self.zone.documents(), self.zone.dataset).isEmpty():
-            raise InputError(f"the raw zone {self.zone.location} has no usable file")
+        zone, row_count = self.zone, self.load_hours()
+        if not row_count and docs.usable_documents(zone.documents(), zone.dataset).isEmpty():
+            raise InputError(f"the raw zone {zone.location} has no usable file")
         self.move_checkpoint()
         return row_count
 
@@ -149,7 +149,7 @@ def backfill_prices(loader: Loader) -> int:
 
 
 def refresh_features(loader: Loader, features: KeyedTable) -> None:
-    """Load new price hours, bring the stored features in line, and only then move the checkpoint."""
+    """Load new price hours, update the stored features, and only then move the checkpoint."""
     loader.load_hours(loader.checkpoint.read())
     store_features(loader.table.read(), features)
     loader.move_checkpoint()

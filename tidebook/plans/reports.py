@@ -37,27 +37,28 @@ Report = dict[str, DataFrame]
 
 def explore_prices(prices: DataFrame) -> Report:
     """Everything a first look at the price table needs, led by a one-row ``summary``."""
-    validate_input(prices, [*PRICE_KEY, "average_price"], "the price table")
+    price, time = "average_price", "processed_timestamp"
+    validate_input(prices, [*PRICE_KEY, price], "the price table")
     limits, clean, statistics, histogram, curve, weekdays = run_together(
         prices.sparkSession,
         [
-            lambda: exact_fences(prices, "average_price"),
+            lambda: exact_fences(prices, price),
             lambda: clean_prices(prices),
             lambda: profile.describe(prices),
-            lambda: distributions.histogram(prices, "average_price", PRICE_BINS),
-            lambda: distributions.density_curves(prices, "average_price", histogram_bins=PRICE_BINS),
-            lambda: distributions.weekday_box_stats(prices, "average_price", "processed_timestamp"),
+            lambda: distributions.histogram(prices, price, PRICE_BINS),
+            lambda: distributions.density_curves(prices, price, histogram_bins=PRICE_BINS),
+            lambda: distributions.weekday_box_stats(prices, price, time),
         ],
     )
     return {
         "summary": _price_summary(prices, limits, clean),
-        "first_rows": profile.first_rows(prices, "processed_timestamp", 5),
+        "first_rows": profile.first_rows(prices, time, 5),
         "missing_values": profile.null_profile(prices),
         "statistics": statistics,
         "histogram": histogram,
         "histogram_curve": curve,
         "time_line": price_analysis.mean_price_by_capture(prices),
-        "box": distributions.box_stats(prices, "average_price", limits),
+        "box": distributions.box_stats(prices, price, limits),
         "weekday_boxes": weekdays,
         "dearest_items": price_analysis.dearest_items(prices),
     }

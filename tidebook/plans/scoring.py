@@ -10,8 +10,8 @@ from tidebook.model.boosting import PriceModel
 from tidebook.model.encoder import LABEL
 from tidebook.operators import features
 from tidebook.operators.cleaning import clean_prices
-from tidebook.schemas import PRICE_KEY
-from tidebook.sources.tables import read_parquet, write_parquet
+from tidebook.schemas import PRICE_KEY, PRICES
+from tidebook.sources.tables import read_processed, write_parquet
 
 SCORE_COLUMNS = (*PRICE_KEY, LABEL, "imputed_count", "prediction")
 
@@ -27,7 +27,9 @@ def forecast_next(spark: SparkSession, prices: str, model: str, output: str) ->
     """Forecast each item's capped price at its next capture, with a causally trained model."""
     price_model = PriceModel.load(spark, model)
     upcoming = features.next_capture_features(_recent_history(spark, prices, price_model))
-    unknown = upcoming.withColumns({"last_price": F.col("price_lag_1"), "average_price": double(None)})
+    unknown = upcoming.withColumns(
+        {"last_price": F.col("price_lag_1"), "average_price": double(None)}
+    )
     forecasts = price_model.score(unknown).select(
         "type_id",
         "last_seen",
@@ -39,5 +41,5 @@ def forecast_next(spark: SparkSession, prices: str, model: str, output: str) ->
 
 
 def _recent_history(spark: SparkSession, prices: str, model: PriceModel) -> DataFrame:
-    clean = clean_prices(read_parquet(spark, prices), model.preparation.cap)
+    clean = clean_prices(read_processed(spark, prices, PRICES), model.preparation.cap)
     return features.recent_history(clean.rows.select(*PRICE_KEY, "average_price"))

@@ -26,9 +26,9 @@ from tidebook.operators.features import (
 )
 from tidebook.operators.joins import union_labelled
 from tidebook.operators.ordering import top_rows
-from tidebook.schemas import PRICE_KEY
+from tidebook.schemas import PRICE_KEY, PRICES
 from tidebook.sources import storage
-from tidebook.sources.tables import read_parquet
+from tidebook.sources.tables import read_processed
 from tidebook.workspace import cached, materialize, run_together
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,7 @@ class TrainingData(NamedTuple):
 
 def read_clean_prices(spark: SparkSession, prices: str) -> CleanPrices:
     """Read, check and clean the processed price table at ``prices``."""
-    table = read_parquet(spark, prices)
+    table = read_processed(spark, prices, PRICES)
     return clean_prices(validate_input(table, [*PRICE_KEY, *PRICE_VALUES], "the price table"))
 
 

@@ -31,7 +31,9 @@ class TrainedModel(NamedTuple):
     rows: DataFrame
 
 
-def train_in_scratch(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> TrainedModel:
+def train_in_scratch(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings
+) -> TrainedModel:
     """Prepare the folder's prices and train a model on them, both in the scratch space."""
     data, model = scratch_folder(spark, "data"), scratch_folder(spark, "model")
     prepared = training.prepare_data(spark, _prices(data_dir), data, settings.seed)

@@ -15,7 +15,7 @@ from tidebook.queries.orders import DEFAULT_ITEM
 from tidebook.queries.prices import DASHBOARD_ITEMS
 from tidebook.schemas import DATASETS, Dataset
 from tidebook.sources.files import publish_tables
-from tidebook.sources.tables import read_hubs, read_orders, read_prices, read_table
+from tidebook.sources.tables import read_hubs, read_orders, read_prices, read_processed, table_path
 from tidebook.workspace import run_together, scratch_folder
 
 DASHBOARD_SELECTIONS = {"default": (32995,), "offered": DASHBOARD_ITEMS, "none": ()}
@@ -82,7 +82,7 @@ def _for_both(
     spark: SparkSession, data_dir: str, analyse: Callable[[DataFrame, Dataset], DataFrame]
 ) -> DataFrame:
     def run(dataset: Dataset) -> DataFrame:
-        return analyse(read_table(spark, data_dir, dataset.table), dataset)
+        return analyse(read_processed(spark, table_path(data_dir, dataset.table), dataset), dataset)
 
     results = run_together(spark, [partial(run, dataset) for dataset in DATASETS.values()])
     return union_labelled("dataset", dict(zip(DATASETS, results)))

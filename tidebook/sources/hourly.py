@@ -76,7 +76,7 @@ class HourlyTable:
         """All rows, or those from the hour ``since`` on. A table not yet written is empty."""
         columns = {**self.dataset.columns, **dict.fromkeys(HOUR_PARTS, "int")}
         schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
-        locations = [self.location] if storage.exists(self.spark, self.location) else []
+        locations = storage.if_present(self.spark, self.location)
         rows = self.spark.read.schema(schema).parquet(*locations)
         return rows.where(at_or_after(since)) if since else rows
 

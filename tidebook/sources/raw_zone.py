@@ -137,7 +137,7 @@ class RawTree(RawZone):
     def _folders(self, since: datetime | None) -> list[str]:
         """What to scan: hours from ``since`` on, and the strays whose hour is unknown."""
         if since is None:
-            return [self.location] if storage.exists(self.spark, self.location) else []
+            return storage.if_present(self.spark, self.location)
         hours = storage.glob(self.spark, self.location, paths.HOUR_FOLDER_GLOB)
         entries = storage.glob(self.spark, self.location, "[!_.]*")
         return [

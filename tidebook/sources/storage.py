@@ -26,6 +26,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def if_present(spark: SparkSession, location: str) -> list[str]:
+    """The paths to give a reader so that a location not yet written reads as empty."""
+    return [location] if exists(spark, location) else []
+
+
 def glob(spark: SparkSession, root: str, pattern: str) -> list[str]:
     """The sorted locations below ``root`` that match a glob pattern."""
     filesystem, path = resolve(spark, join(root, pattern))

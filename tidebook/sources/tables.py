@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tidebook.functions.values import convert
 from tidebook.guards import InputError
+from tidebook.schemas import HOUR_PARTS, ORDERS, PRICES, Dataset
 from tidebook.sources import storage
 
 NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
@@ -21,11 +24,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "market_prices")
+    return read_processed(spark, table_path(data_dir, PRICES.table), PRICES)
 
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "market_orders")
+    return read_processed(spark, table_path(data_dir, ORDERS.table), ORDERS)
 
 
 def read_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +45,25 @@ def read_parquet(spark: SparkSession, location: str, **options: str | bool) -> D
         raise
 
 
+def read_processed(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
+    """Read a dataset's processed table, also one that another tool wrote with looser types.
+
+    Columns of another type than the declared one are converted, and a missing time column is
+    taken from the hour folders. A table in the declared form is read as it is.
+    """
+    table = read_parquet(spark, location)
+    stored = dict(table.dtypes)
+    conversions = {
+        name: convert(F.col(name).cast("string"), kind)
+        for name, kind in dataset.columns.items()
+        if stored.get(name, kind) != kind
+    }
+    if dataset.time_column not in stored and stored.keys() >= set(HOUR_PARTS):
+        parts = (F.col(name).try_cast("int") for name in HOUR_PARTS)
+        conversions[dataset.time_column] = F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
+    return table.withColumns(conversions) if conversions else table
+
+
 def write_parquet(df: DataFrame, location: str) -> DataFrame:
     """Write a new Parquet table and return a scan of it."""
     df.write.parquet(location)

@@ -38,9 +38,8 @@ def track_sightings(orders: DataFrame, output: str, checkpoint: str) -> DataFram
 
     table = KeyedTable(orders.sparkSession, output, ["order_id"])
     keep_current(orders.select("order_id", "snapshot_ts", "price"), table, checkpoint, changes)
-    return table.read().select(
-        "order_id", "row_count", "capture_count", "first_seen", "last_seen", "min_price", "max_price"
-    )
+    seen = ("row_count", "capture_count", "first_seen", "last_seen")
+    return table.read().select("order_id", *seen, "min_price", "max_price")
 
 
 def _summarize(orders: DataFrame) -> DataFrame:

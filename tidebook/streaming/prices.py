@@ -70,6 +70,8 @@ def _updated_features(new_prices: DataFrame, table: KeyedTable) -> DataFrame:
     """
 
     def combine(histories: DataFrame) -> DataFrame:
-        return features.recent_history(first_prices(histories.select("type_id", F.inline("recent"))))
+        rows = histories.select("type_id", F.inline("recent"))
+        return features.recent_history(first_prices(rows))
 
-    return features.latest_features(table.combined_with(features.recent_history(new_prices), combine))
+    history = table.combined_with(features.recent_history(new_prices), combine)
+    return features.latest_features(history)
