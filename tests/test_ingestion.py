@@ -1,17 +1,20 @@
 """Collecting from a live or recorded feed. The service is a made-up table of answers."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
 from tests.odd_market import write_odd_market
-from tests.support import assert_matches_sql, data_files, rows_of
+from tests.support import assert_matches_sql, data_files, frame, rows_of
+from tidebook.functions.bodies import INTEGER
+from tidebook.operators import paging
 from tidebook.plans import ingestion
 from tidebook.plans.cycle import run_cycle
 from tidebook.plans.ingestion import Region
 from tidebook.queries.ingestion_sql import CAPTURE_TO_TABLES
-from tidebook.schemas import ORDERS, PRICES
+from tidebook.schemas import LISTING, ORDERS, PRICES
 from tidebook.sources.feeds import LiveFeed, RecordedFeed, http_get
 from tidebook.sources.hourly import HourlyTable, HourMark
 from tidebook.sources.lake import Lake
@@ -78,9 +81,9 @@ def test_a_live_cycle_asks_for_each_page_once(spark, service, lake, calls):
     assert HourMark(spark, lake.checkpoint(ORDERS)).read() == hour
 
     failed = spark.read.parquet(f"{lake.reports(ORDERS)}/failed_pages")
-    assert rows_of(failed, "feed", "region_id", "type_id", "last_status", "pages_read") == [
-        ("orders", 1, 7, 500, 1),
-        ("types", 2, None, None, 0),
+    assert rows_of(failed, "feed", "region_id", "type_id", "http_status", "page_no") == [
+        ("orders", 1, 7, 500, 2),
+        ("types", 2, None, None, 1),
     ]
     captures = spark.read.parquet(f"{lake.reports(ORDERS)}/captures")
     assert rows_of(captures, "region_id", "order_count", "failed") == [(1, 4, False), (2, 0, True)]
@@ -111,5 +114,21 @@ def test_a_restarted_cycle_completes_a_half_published_landing(spark, lake, tmp_p
     assert data_files(f"{lake.root}/raw") == landed
 
 
+def test_a_cycle_for_an_hour_before_the_checkpoint_is_loaded_too(spark, service, lake):
+    run_cycle(spark, service, [3], lake)
+    earlier = replace(service, captured_at=CAPTURED_AT.replace(day=1))
+    counts = run_cycle(spark, earlier, [3], lake)
+    assert rows_of(counts, "landed_rows", "loaded_rows") == [(1, 1)] * 4
+
+
+def test_a_long_listing_is_read_up_to_its_first_gap(spark):
+    pages = [(1, 1, page, 200, f"[{page}]") for page in range(1, 5_000) if page != 4_001]
+    pages = frame(spark, "type_pages", pages + pages[:1] * 2_000)
+    trail = paging.follow(pages, LISTING, INTEGER)
+    assert rows_of(paging.chain_endings(trail, LISTING)) == [(1, 1, "missing", 404, 4_000, 4_000)]
+    assert paging.listed_items(pages, trail).count() == 4_000
+    assert rows_of(paging.listed_items(pages, trail, max_pages=1)) == [(1, 1, 1, 1)]
+
+
 def test_a_request_without_an_answer_is_not_an_error(tmp_path):
     assert http_get((tmp_path / "absent.json").as_uri()) == (None, None)

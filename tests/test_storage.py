@@ -1,6 +1,7 @@
 """Keyed tables, exports, the catalog and the scratch space. The damaged files are made up."""
 
 import shutil
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -28,11 +29,15 @@ def keyed(spark, tmp_path):
     return table
 
 
-def test_upserts_survive_compaction(spark, keyed):
+@pytest.mark.parametrize(("rewrite_share", "keeps_snapshot"), [(0.25, False), (100.0, True)])
+def test_changes_survive_being_folded(spark, keyed, rewrite_share, keeps_snapshot):
+    keyed = replace(keyed, rewrite_share=rewrite_share)
+    keyed.sync(columns_frame(spark, key=[1, None], value=[10, 30]))
     for value in range(4):
         keyed.upsert(columns_frame(spark, key=[None, 3], value=[value, None]))
-        assert rows_of(keyed.read()) == [(1, 10), (2, 20), (3, None), (None, value)]
-    assert len(keyed.unused_folders()) == 3
+        assert rows_of(keyed.read()) == [(1, 10), (3, None), (None, value)]
+    unused = " ".join(keyed.unused_folders())
+    assert "/0000000002-" in unused and ("/0000000001-" not in unused) == keeps_snapshot
 
 
 def test_sync_writes_only_the_differences(spark, keyed):

@@ -6,7 +6,7 @@ avoided here: no expression in this module depends on that zone or on the locale
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ _STRICT_FORM = rf"\A{_DATE}T{_CLOCK}Z\z"
 _LENIENT_FORM = rf"\A{_DATE}(?:T{_CLOCK}Z| {_CLOCK})\z"
 
 
+def utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+
+
 def timestamp(moment: datetime | None) -> Column:
     """A literal for a naive UTC time."""
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
@@ -58,9 +62,10 @@ def parse_timestamp(text: Column, strict: bool = True, pattern: str | None = Non
     if not strict:
         text = F.trim(text)
     if pattern:
-        layout = F.from_json(
+        # The JSON reader is Spark's only pattern parser that neither raises nor applies a zone.
+        parsed = F.from_json(
             F.to_json(F.array(text)), "array<timestamp_ntz>", {"timestampNTZFormat": pattern}
         )
-        return F.get(layout, 0)
+        return F.get(parsed, 0)
     well_formed = text.rlike(_STRICT_FORM if strict else _LENIENT_FORM)
     return F.when(well_formed, F.substring(text, 1, 19).try_cast("timestamp_ntz"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidebook.functions import bodies, paths
 from tidebook.functions.values import convert
 from tidebook.schemas import Dataset
-from tidebook.sources.tables import spread
+from tidebook.workspace import spread
 
 # The JSON kinds whose names are also those of VARIANT types. All other types are numbers.
 _NAMED_KINDS = ("string", "boolean", "array", "object")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.stats import QUARTILES
+from tidebook.guards import collect_at_most
 from tidebook.operators.cleaning import first_orders, first_prices
 from tidebook.operators.filters import PriceBand, in_hubs, priced, quotes
 from tidebook.operators.joins import as_of_join
 from tidebook.operators.ordering import ROWS_PER_TASK, running_totals
 
+MAX_HUBS = 1_000
+
 MARKET = ("type_id", "system_id")
 BOOK = (*MARKET, "snapshot_ts")
 BOOK_SIDE = (*BOOK, "is_buy_order")
@@ -105,19 +108,28 @@ def best_quotes(orders: DataFrame) -> DataFrame:
 def cross_hub_gaps(orders: DataFrame, hubs: DataFrame) -> DataFrame:
     """Where an item is offered in one hub for less than is bid in another at the same capture.
 
-    Orders are first reduced to one quote per hub, so a group is no larger than the hub list, and
-    only the profitable routes are ever produced.
+    One aggregation gives each item and capture a row with every hub's best bid and ask. Only the
+    few rows in which some bid exceeds some ask are then searched for their routes.
     """
-    offer = F.col("offer")
+    systems = [row[0] for row in collect_at_most(hubs.select("system_id"), MAX_HUBS, "hubs")]
+    bid, ask = _sides()
+
+    def best_in(system: int | None) -> Column:
+        system_id = F.lit(system).cast("bigint")
+        there = F.col("system_id") == system_id
+        return F.struct(
+            system_id.alias("system_id"),
+            F.max(F.when(there, bid)).alias("bid"),
+            F.min(F.when(there, ask)).alias("ask"),
+        )
+
     markets = (
-        _bid_and_ask(in_hubs(orders, hubs), *BOOK)
+        quotes(orders.where(F.col("system_id").isin(systems)))
         .groupBy("type_id", "snapshot_ts")
-        .agg(
-            F.collect_list(F.struct("system_id", "bid", "ask")).alias("hubs"),
-            (F.max("bid") > F.min("ask")).alias("crossed"),
-        )
-        .where("crossed")
+        .agg(F.array(*map(best_in, systems or [None])).alias("hubs"))
+        .where(F.array_max("hubs.bid") > F.array_min("hubs.ask"))
     )
+    offer = F.col("offer")
     higher_bids = F.filter(
         "hubs", lambda hub: (hub["bid"] > offer["ask"]) & (hub["system_id"] != offer["system_id"])
     )
@@ -179,10 +191,12 @@ def against_average_price(orders: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def _bid_and_ask(orders: DataFrame, *keys: str) -> DataFrame:
+def _sides() -> tuple[Column, Column]:
+    """An order's price as a bid and as an ask; one of the two is null."""
     buying, price = F.col("is_buy_order"), F.col("price")
-    return (
-        quotes(orders)
-        .groupBy(*keys)
-        .agg(F.max(F.when(buying, price)).alias("bid"), F.min(F.when(~buying, price)).alias("ask"))
-    )
+    return F.when(buying, price), F.when(~buying, price)
+
+
+def _bid_and_ask(orders: DataFrame, *keys: str) -> DataFrame:
+    bid, ask = _sides()
+    return quotes(orders).groupBy(*keys).agg(F.max(bid).alias("bid"), F.min(ask).alias("ask"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import random
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidebook.operators.quantiles import as_series, order_statistics
 from tidebook.workspace import materialize
 
 ROWS_PER_TASK = 1_000_000
@@ -20,6 +22,11 @@ def nulls_last(columns: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in columns]
 
 
+def sortable_columns(df: DataFrame) -> list[str]:
+    """The columns that Spark can sort and hash by, which is all but maps."""
+    return [name for name, kind in df.dtypes if "map<" not in kind]
+
+
 def top_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
 ) -> DataFrame:
@@ -110,27 +117,27 @@ def uniform_draw(seed: int, *columns: Column | str) -> Column:
 
 
 def sample_rows(df: DataFrame, count: int = 5, seed: int = 42) -> DataFrame:
-    """Draw exactly ``count`` rows without replacement, whatever order they are stored in.
+    """Draw a few rows, exactly ``count``, without replacement and without shuffling the table.
 
-    Every stored row waits an exponential random time and the earliest win. Equal rows would hash
-    alike, so their times are drawn together: the first of ``n`` copies comes after a wait of rate
-    ``n``, the next after a further wait of rate ``n - 1``, and so on.
+    The rows are thought of as sorted by a hash of their content, and random places in that order
+    are looked up. Each copy of a repeated row has its own place, and the stored order plays no
+    part.
     """
-    columns = df.columns
+    columns = sortable_columns(df)
     # Hashing skips nulls, which would confuse rows that differ only in where their nulls are.
-    identity = F.xxhash64(*columns, *map(F.isnull, columns))
+    place = uniform_draw(seed, *columns, *map(F.isnull, columns))
 
-    def add_wait(elapsed: Column, turn: Column) -> Column:
-        return elapsed - F.log(uniform_draw(seed, "_identity", turn)) / (F.col("_copies") - turn)
+    def choose(size: int) -> list[int]:
+        return random.Random(seed).sample(range(size), min(count, size))
 
+    found = order_statistics(as_series(df, place), choose).get(0)
+    drawn = list(found.at_rank.values()) if found else []
+    candidates = df.withColumn("_place", place).where(F.col("_place").isin(drawn))
+    times_drawn = F.size(F.filter(F.lit(drawn), lambda entry: entry == F.col("_place")))
     return (
-        df.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"), identity.alias("_identity"))
-        .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(count)) - 1)))
-        .withColumn("_time", F.aggregate(F.sequence(F.lit(0), "_turn"), F.lit(0.0), add_wait))
-        .orderBy("_time", *columns)
-        .limit(count)
-        .select(*columns)
+        top_per_key(candidates, ["_place"], nulls_last(columns), count)
+        .where(F.col("position") <= times_drawn)
+        .select(*df.columns)
     )
 
 

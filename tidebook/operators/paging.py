@@ -8,83 +8,82 @@ brings no records; later pages do not count, even good ones. The ending has an o
 ``missing``, ``failed``, ``unreadable``
     The chain broke off: no answer on record, a status other than 200, or a damaged body.
 
-Chains are resolved by aggregation instead of being walked, so neither a very long chain nor a
-page that was recorded very often has to fit one task.
+Chains are resolved by aggregation instead of being walked, and bodies are only ever shuffled by
+page. So neither a very long chain nor a page that was recorded very often has to fit one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.bodies import INTEGER, parse_items, with_parsed
-from tidebook.sources.feeds import HTTP_NOT_FOUND, HTTP_OK, LISTING
+from tidebook.schemas import HTTP_NOT_FOUND, HTTP_OK, LISTING
 from tidebook.workspace import materialize
 
-REGULAR_ENDS = ("empty", "not_found")
+EMPTY_PAGE = "[]"
 
 
-def chain_endings(
+def follow(
     pages: DataFrame, chain: Sequence[str], element: str, requests: DataFrame | None = None
 ) -> DataFrame:
-    """Per chain: ``outcome``, ``last_status``, ``pages_read`` and their ``record_count``.
+    """The *trail* of every chain: a row for each page read, and one for the page that ended it.
 
-    A good body is an array of ``element``. Chains in ``requests`` are listed even without pages.
+    Rows have ``page_no``, ``http_status``, ``record_count`` and, if they end the chain, its
+    ``outcome``. A good body is an array of ``element``. With ``requests``, exactly those chains
+    are followed, even ones without any page.
     """
+    page = F.col("page_no")
     slots = materialize(_page_slots(pages, chain, element, requests), "pages")
-    page, size, status = F.col("page_no"), F.col("size"), F.col("http_status")
-    outcome = (
-        F.when(~F.col("answered"), "missing")
-        .when(status == HTTP_NOT_FOUND, "not_found")
-        .when(~status.eqNullSafe(HTTP_OK), "failed")
-        .when(size.isNull(), "unreadable")
-        .otherwise("empty")
-    )
-    endings = (
-        slots.where(F.zeroifnull(size) == 0)
-        .groupBy(*chain)
+    stops = (
+        slots.groupBy(*chain)
         .agg(
-            (F.min(page) - 1).cast("int").alias("pages_read"),
-            *(F.min_by(name, page).alias(name) for name in ("answered", "http_status", "size")),
-        )
-        .select(
-            *chain,
-            outcome.alias("outcome"),
-            F.when(F.col("answered"), status).otherwise(HTTP_NOT_FOUND).alias("last_status"),
-            "pages_read",
+            F.min(F.when(F.isnotnull("outcome"), page)).alias("last_page"),
+            F.max("requested").alias("requested"),
         )
+        .where("requested")
     )
-    return (
-        slots.select(*chain, page, size)
-        .join(endings, list(chain))
-        .groupBy(*endings.columns)
-        .agg(F.sum(F.when(page <= F.col("pages_read"), size).otherwise(0)).alias("record_count"))
+    trail = slots.join(stops, list(chain)).where(page <= F.col("last_page"))
+    return materialize(trail.drop("last_page", "requested"), "trail")
+
+
+def broke_off() -> Column:
+    """True for the row of a trail at which its chain ended irregularly."""
+    return F.col("outcome").isin("missing", "failed", "unreadable")
+
+
+def chain_endings(trail: DataFrame, chain: Sequence[str]) -> DataFrame:
+    """Per chain: ``outcome``, ``last_status``, ``pages_read`` and their ``record_count``."""
+    return trail.groupBy(*chain).agg(
+        F.max("outcome").alias("outcome"),
+        F.max_by("http_status", "page_no").alias("last_status"),
+        (F.max("page_no") - 1).alias("pages_read"),
+        F.sum("record_count").alias("record_count"),
     )
 
 
-def pages_read(pages: DataFrame, endings: DataFrame, chain: Sequence[str]) -> DataFrame:
-    """``page_no`` and ``body`` of the pages before each chain's end, repeats included."""
+def pages_read(pages: DataFrame, trail: DataFrame, chain: Sequence[str]) -> DataFrame:
+    """``page_no`` and ``body`` of the pages before each chain's end, once each."""
+    key = [*chain, "page_no"]
     return (
-        pages.where(F.col("http_status") == HTTP_OK)
-        .join(endings.select(*chain, "pages_read"), list(chain))
-        .where(F.col("page_no").between(1, F.col("pages_read")))
-        .select(*chain, "page_no", "body")
+        pages.where((F.col("http_status") == HTTP_OK) & (F.col("body") != EMPTY_PAGE))
+        .select(*key, "body")
+        .dropDuplicates(key)
+        .join(trail.where(F.isnull("outcome")), key, "left_semi")
     )
 
 
 def listed_items(
-    type_pages: DataFrame, endings: DataFrame | None = None, max_pages: int | None = None
+    type_pages: DataFrame, trail: DataFrame, max_pages: int | None = None
 ) -> DataFrame:
     """The distinct items that each run found listed in each region, and on which page first."""
-    if endings is None:
-        endings = chain_endings(type_pages, LISTING, INTEGER)
-    pages = pages_read(type_pages, endings, LISTING)
     if max_pages is not None:
-        pages = pages.where(F.col("page_no") <= max_pages)
+        trail = trail.where(F.col("page_no") <= max_pages)
     return (
-        pages.withColumn("type_id", F.explode(parse_items(F.col("body"), INTEGER)))
+        pages_read(type_pages, trail, LISTING)
+        .withColumn("type_id", F.explode(parse_items(F.col("body"), INTEGER)))
         .groupBy(*LISTING, "type_id")
         .agg(F.min("page_no").alias("first_page"))
     )
@@ -94,23 +93,40 @@ def _page_slots(
     pages: DataFrame, chain: Sequence[str], element: str, requests: DataFrame | None
 ) -> DataFrame:
     """One row for each recorded page, each page after a good one, and each first page."""
-    page, status, body = F.col("page_no").cast("bigint"), F.col("http_status"), F.col("body")
+    page, status, body, size = map(F.col, ("page_no", "http_status", "body", "size"))
     # Most chains end with an empty page, which is not worth starting a parser for.
-    size = F.when(body == "[]", 0).otherwise(F.array_size(parse_items(body, element)))
-    graded = with_parsed(pages, "size", F.when(status == HTTP_OK, size))
-    graded = graded.select(*chain, page, status, "size")
+    parsed = F.when(body == EMPTY_PAGE, 0).otherwise(F.array_size(parse_items(body, element)))
+    graded = with_parsed(pages, "size", F.when(status == HTTP_OK, parsed))
+    graded = graded.select(*chain, page, status, size, F.lit(requests is None).alias("requested"))
     if requests is not None:
-        graded = graded.unionByName(requests.select(*chain), allowMissingColumns=True)
-    next_page = F.when(F.col("size") > 0, page + 1)
+        asked = requests.select(*chain, F.lit(True).alias("requested"))
+        graded = graded.unionByName(asked, allowMissingColumns=True)
+
     own = F.col("slot").eqNullSafe(page)
+    outcome = (
+        F.when(~F.col("answered"), "missing")
+        .when(status == HTTP_NOT_FOUND, "not_found")
+        .when(~status.eqNullSafe(HTTP_OK), "failed")
+        .when(size.isNull(), "unreadable")
+        .when(size == 0, "empty")
+    )
+    next_page = F.when(size > 0, F.try_add(page, F.lit(1)))
     return (
         graded.withColumn("slot", F.explode(F.array(F.lit(1), page, next_page)))
         .where(F.col("slot") >= 1)
         .groupBy(*chain, "slot")
         .agg(
+            F.max("requested").alias("requested"),
             F.max(own).alias("answered"),
             F.max(F.when(own, status)).alias("http_status"),
-            F.max(F.when(own, F.col("size"))).alias("size"),
+            F.max(F.when(own, size)).alias("size"),
+        )
+        .select(
+            *chain,
+            F.col("slot").alias("page_no"),
+            F.when(F.col("answered"), status).otherwise(HTTP_NOT_FOUND).alias("http_status"),
+            F.zeroifnull(size).alias("record_count"),
+            outcome.alias("outcome"),
+            "requested",
         )
-        .withColumnRenamed("slot", "page_no")
     )

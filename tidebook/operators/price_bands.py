@@ -8,6 +8,7 @@ with two aggregations per trim. Both ways give the same result.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,6 +25,7 @@ from tidebook.workspace import materialize
 # A price must miss a fence by more than this share of itself, so rounding never removes one.
 TOLERANCE = 1e-9
 
+BANDS_PER_BATCH = 10_000
 BAND_SCHEMA = (
     "type_id bigint, price_count bigint, kept_count bigint, "
     "band_low double, band_high double, rounds int"
@@ -46,15 +48,16 @@ def price_bands(orders: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFr
 
 
 def _trim_within_tasks(prices: DataFrame) -> DataFrame:
-    items = prices.groupBy("type_id").agg(F.collect_list("price").alias("prices"))
+    items = prices.repartition("type_id").sortWithinPartitions("type_id")
     return items.mapInArrow(_trimmer(FENCE_FACTOR, TOLERANCE), BAND_SCHEMA)
 
 
 def _trimmer(
     factor: float, tolerance: float
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task function that turns each item's list of prices into its band."""
+    """A task function that turns rows, sorted by item, into bands. It holds one item at a time."""
     fields = [
+        ("type_id", pa.int64()),
         ("price_count", pa.int64()),
         ("kept_count", pa.int64()),
         ("band_low", pa.float64()),
@@ -78,11 +81,18 @@ def _trimmer(
                 return len(prices), len(kept), kept[0], kept[-1], trims
             kept, trims = kept[inside], trims + 1
 
-    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:
-            bands = [band(prices.values.to_numpy()) for prices in batch.column("prices")]
-            result = pa.RecordBatch.from_struct_array(pa.array(bands, pa.struct(fields)))
-            yield result.add_column(0, "type_id", batch.column("type_id"))
+            items, starts = np.unique(batch["type_id"].to_numpy(), return_index=True)
+            yield from zip(items.tolist(), np.split(batch["price"].to_numpy(), starts[1:]))
+
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = (
+            (item, *band(np.concatenate([prices for _, prices in parts])))
+            for item, parts in itertools.groupby(stretches(batches), key=lambda part: part[0])
+        )
+        while rows := list(itertools.islice(bands, BANDS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(fields)))
 
     return trim
 

@@ -12,7 +12,7 @@ from tidebook.functions.stats import QUARTILES
 from tidebook.functions.times import epoch_seconds, hours_between
 from tidebook.functions.values import double, without_nan
 from tidebook.operators.joins import attach_group_stats
-from tidebook.operators.ordering import nulls_last, top_rows
+from tidebook.operators.ordering import nulls_last, sortable_columns, top_rows
 from tidebook.operators.quantiles import column_quantiles
 from tidebook.workspace import materialize
 
@@ -34,7 +34,7 @@ def shape(df: DataFrame, time_column: str) -> DataFrame:
 
 def first_rows(df: DataFrame, time_column: str, count: int) -> DataFrame:
     """The earliest rows, with ties broken by the other columns from left to right."""
-    others = [name for name, kind in df.dtypes if name != time_column and "map<" not in kind]
+    others = [name for name in sortable_columns(df) if name != time_column]
     return top_rows(without_nan(df), nulls_last([time_column, *others]), count)
 
 

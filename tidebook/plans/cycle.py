@@ -21,18 +21,18 @@ from tidebook.workspace import run_together
 def run_cycle(
     spark: SparkSession, feed: Feed, default_regions: Sequence[int], lake: Lake
 ) -> DataFrame:
-    """Land both feeds, resume both loads, and return the reconciliation of the loaded hours.
+    """Land both feeds, load both tables, and return the reconciliation of the cycle's hours.
 
     Every stage can be repeated, so a cycle that stopped is finished by running it again.
     """
 
     def prices() -> DataFrame:
-        collect_prices(spark, feed, lake.raw(PRICES), lake.reports(PRICES))
-        return _load(Loader.in_lake(spark, PRICES, lake), "average_price")
+        start = collect_prices(spark, feed, lake.raw(PRICES), lake.reports(PRICES))
+        return _load(Loader.in_lake(spark, PRICES, lake), start, "average_price")
 
     def orders() -> DataFrame:
-        collect_orders(spark, feed, default_regions, lake.raw(ORDERS), lake.reports(ORDERS))
-        return _load(Loader.in_lake(spark, ORDERS, lake), "price")
+        start = collect_orders(spark, feed, default_regions, lake.raw(ORDERS), lake.reports(ORDERS))
+        return _load(Loader.in_lake(spark, ORDERS, lake), start, "price")
 
     results = run_together(spark, [prices, orders])
     return union_labelled("dataset", dict(zip((PRICES.name, ORDERS.name), results)))
@@ -58,6 +58,6 @@ def reconcile(loader: Loader, price_column: str, since: datetime | None = None)
     )
 
 
-def _load(loader: Loader, price_column: str) -> DataFrame:
-    loader.resume()
-    return reconcile(loader, price_column)
+def _load(loader: Loader, first_hour: datetime | None, price_column: str) -> DataFrame:
+    loader.resume(first_hour)
+    return reconcile(loader, price_column, first_hour)

@@ -1,26 +1,29 @@
 """Collecting answers from a feed and landing them in the raw zone.
 
 Both jobs can be repeated: an answer that has already landed is not landed again. Each attempt
-appends its own findings to the report tables.
+appends its own findings to the report tables. Both return the first hour that they covered, or
+``None`` if the feed had nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.bodies import ANY_OBJECT, INTEGER, parse_items, with_parsed
+from tidebook.functions.times import start_of_hour
 from tidebook.guards import collect_at_most
 from tidebook.operators import paging
 from tidebook.operators.joins import union_labelled
-from tidebook.schemas import ORDERS, PRICES
+from tidebook.schemas import HTTP_OK, LISTING, ORDER_BOOK, ORDERS, PRICES
 from tidebook.sources import storage
-from tidebook.sources.feeds import HTTP_OK, LISTING, ORDER_BOOK, Feed
+from tidebook.sources.feeds import Feed
 from tidebook.sources.raw_zone import RawTree
-from tidebook.workspace import materialize, run_together
+from tidebook.workspace import run_together
 
 MAX_DEFAULT_REGIONS = 10_000
 
@@ -46,15 +49,17 @@ def covered_regions(runs: DataFrame, default_regions: Sequence[int]) -> DataFram
     )
 
 
-def collect_prices(spark: SparkSession, feed: Feed, raw: str, reports: str) -> None:
+def collect_prices(spark: SparkSession, feed: Feed, raw: str, reports: str) -> datetime | None:
     """Land every successful price call under its capture hour in the tree at ``raw``.
 
     A call succeeds with status 200 and a wholly readable body. The others land nothing and are
     listed, with their status, in ``<reports>/failed_calls``.
     """
+    calls = feed.price_answers()
+    first_hour = _first_hour(calls)
     answered = F.col("http_status") == HTTP_OK
     items = parse_items(F.col("body"), ANY_OBJECT, PRICES.allows_wrapper)
-    answers = with_parsed(feed.price_answers(), "size", F.when(answered, F.array_size(items)))
+    answers = with_parsed(calls, "size", F.when(answered, F.array_size(items)))
     successes = answers.where(F.col("size") > 0)
     failures = answers.where(F.isnull("size")).select(
         "response_id",
@@ -65,10 +70,11 @@ def collect_prices(spark: SparkSession, feed: Feed, raw: str, reports: str) -> N
     run_together(
         spark,
         [
-            lambda: RawTree(spark, raw, PRICES).land(successes, ["response_id"]),
+            lambda: RawTree(spark, raw, PRICES).land(successes, ["response_id"], first_hour),
             lambda: _report(failures, reports, "failed_calls"),
         ],
     )
+    return first_hour
 
 
 def collect_orders(
@@ -78,7 +84,7 @@ def collect_orders(
     raw: str,
     reports: str,
     region: Region | None = None,
-) -> None:
+) -> datetime | None:
     """For each run and region, list its items, page through their orders and land the pages.
 
     ``region`` stands in for the one that the runs name. A listing or order book that breaks off
@@ -94,38 +100,36 @@ def collect_orders(
             }
         )
     captures = covered_regions(runs, default_regions)
+    first_hour = _first_hour(captures)
 
     type_pages = feed.type_pages(captures)
-    listing_ends = paging.chain_endings(type_pages, LISTING, INTEGER, captures)
-    books = materialize(paging.listed_items(type_pages, listing_ends), "books")
+    listings = paging.follow(type_pages, LISTING, INTEGER, captures)
+    items = paging.listed_items(type_pages, listings)
 
-    order_pages = feed.order_pages(books)
-    book_ends = materialize(
-        paging.chain_endings(order_pages, ORDER_BOOK, ANY_OBJECT, books), "book-ends"
-    )
-    page_key = [*ORDER_BOOK, "page_no"]
-    pages = (
-        paging.pages_read(order_pages, book_ends, ORDER_BOOK)
-        .dropDuplicates(page_key)
-        .join(captures, list(LISTING))
-    )
+    order_pages = feed.order_pages(items)
+    books = paging.follow(order_pages, ORDER_BOOK, ANY_OBJECT, items)
+    pages = paging.pages_read(order_pages, books, ORDER_BOOK).join(captures, list(LISTING))
 
-    endings = union_labelled("feed", {"types": listing_ends, "orders": book_ends})
-    failures = endings.where(~F.col("outcome").isin(*paging.REGULAR_ENDS))
+    trails = union_labelled("feed", {"types": listings, "orders": books})
     run_together(
         spark,
         [
-            lambda: RawTree(spark, raw, ORDERS).land(pages, page_key),
-            lambda: _report(failures, reports, "failed_pages"),
-            lambda: _report(_capture_outcomes(captures, book_ends), reports, "captures"),
+            lambda: RawTree(spark, raw, ORDERS).land(pages, [*ORDER_BOOK, "page_no"], first_hour),
+            lambda: _report(trails.where(paging.broke_off()), reports, "failed_pages"),
+            lambda: _report(_capture_outcomes(captures, books), reports, "captures"),
         ],
     )
+    return first_hour
+
+
+def _first_hour(captures: DataFrame) -> datetime | None:
+    return captures.agg(start_of_hour(F.min("captured_at"))).first()[0]
 
 
-def _capture_outcomes(captures: DataFrame, book_ends: DataFrame) -> DataFrame:
-    totals = book_ends.groupBy(*LISTING).agg(
-        F.count("*").alias("item_count"),
-        F.count_if(~F.col("outcome").isin(*paging.REGULAR_ENDS)).alias("incomplete_items"),
+def _capture_outcomes(captures: DataFrame, books: DataFrame) -> DataFrame:
+    totals = books.groupBy(*LISTING).agg(
+        F.count("outcome").alias("item_count"),
+        F.count_if(paging.broke_off()).alias("incomplete_items"),
         F.sum("record_count").alias("order_count"),
     )
     return (

@@ -23,8 +23,7 @@ from tidebook.sources.hourly import HourlyTable, HourMark, grouped_by_hour
 from tidebook.sources.keyed import KeyedTable
 from tidebook.sources.lake import Lake
 from tidebook.sources.raw_zone import RawZone, open_raw_zone
-from tidebook.sources.tables import spread
-from tidebook.workspace import materialize, run_together
+from tidebook.workspace import materialize, run_together, spread
 
 log = logging.getLogger(__name__)
 
@@ -75,9 +74,13 @@ class Loader:
         self.move_checkpoint()
         return row_count
 
-    def resume(self) -> int:
-        """Load the checkpoint's hour again, as it may have been incomplete, and all later ones."""
-        row_count = self.load_hours(self.checkpoint.read())
+    def resume(self, redo_from: datetime | None = None) -> int:
+        """Load the checkpoint's hour again, as it may have been incomplete, and all later ones.
+
+        ``redo_from`` moves the start back to an earlier hour that is known to have new files.
+        """
+        since = self.checkpoint.read()
+        row_count = self.load_hours(min(since, redo_from) if since and redo_from else since)
         self.move_checkpoint()
         return row_count
 

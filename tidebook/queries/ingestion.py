@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.functions.bodies import ANY_OBJECT, text_fields
+from tidebook.functions.bodies import ANY_OBJECT, INTEGER, text_fields
 from tidebook.functions.paths import hour_folder
 from tidebook.operators import paging
 from tidebook.operators.documents import typed_fields
 from tidebook.plans.cycle import run_cycle
 from tidebook.plans.ingestion import collect_orders, collect_prices, hub_regions
-from tidebook.schemas import ORDER_CORE_FIELDS, ORDERS, PRICES, Dataset
+from tidebook.schemas import LISTING, ORDER_BOOK, ORDER_CORE_FIELDS, ORDERS, PRICES, Dataset
 from tidebook.sources import storage
-from tidebook.sources.feeds import LISTING, ORDER_BOOK, RecordedFeed
+from tidebook.sources.feeds import RecordedFeed
 from tidebook.sources.lake import Lake
 from tidebook.sources.raw_zone import RawTree
 from tidebook.sources.tables import read_hubs, read_parquet
@@ -47,13 +47,14 @@ def order_capture_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_type_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items on the readable pages of each region's listing."""
-    return paging.listed_items(RecordedFeed(spark, data_dir).recording("type_pages"))
+    pages = RecordedFeed(spark, data_dir).recording("type_pages")
+    return paging.listed_items(pages, paging.follow(pages, LISTING, INTEGER))
 
 
 def order_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the paging of each item's orders ended, to tell whole order books from broken ones."""
     pages = RecordedFeed(spark, data_dir).recording("order_pages")
-    endings = paging.chain_endings(pages, ORDER_BOOK, ANY_OBJECT)
+    endings = paging.chain_endings(paging.follow(pages, ORDER_BOOK, ANY_OBJECT), ORDER_BOOK)
     return endings.withColumnRenamed("record_count", "order_count")
 
 

@@ -1,4 +1,4 @@
-"""The two datasets, prices and orders, as they appear in raw files and processed tables."""
+"""The two datasets, prices and orders, as they appear in the feed, raw files and tables."""
 
 from __future__ import annotations
 
@@ -9,6 +9,13 @@ PRICE_KEY = ("type_id", "processed_timestamp")
 ORDER_KEY = ("order_id", "snapshot_ts")
 HOUR_PARTS = ("year", "month", "day", "hour")
 
+# What is asked of the paged feed: a region's item listing, and one item's orders in a region.
+LISTING = ("run_id", "region_id")
+ORDER_BOOK = ("run_id", "region_id", "type_id")
+
+HTTP_OK = 200
+HTTP_NOT_FOUND = 404
+
 ORDER_CORE_FIELDS = ("order_id", "type_id", "system_id", "is_buy_order", "price", "volume_remain")
 ORDER_SIGHTING = (*ORDER_CORE_FIELDS, "region_id", "snapshot_ts")
 

@@ -9,7 +9,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 from typing import Protocol
 
@@ -17,15 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.functions.times import epoch_seconds, timestamp
-from tidebook.sources.tables import read_table, spread
-from tidebook.workspace import materialize
-
-LISTING = ("run_id", "region_id")
-ORDER_BOOK = ("run_id", "region_id", "type_id")
-
-HTTP_OK = 200
-HTTP_NOT_FOUND = 404
+from tidebook.functions.times import epoch_seconds, timestamp, utc_now
+from tidebook.schemas import HTTP_OK, LISTING, ORDER_BOOK
+from tidebook.sources.tables import read_table
+from tidebook.workspace import materialize, spread
 
 Answer = tuple[int | None, str | None]
 Fetch = Callable[[str], Answer]
@@ -34,7 +29,10 @@ _ANSWER_FIELDS = [("page_no", pa.int32()), ("http_status", pa.int32()), ("body",
 
 
 class Feed(Protocol):
-    """A source of answers. ``http_status`` and ``body`` are null for a call that timed out."""
+    """A source of answers. ``http_status`` and ``body`` are null for a call that timed out.
+
+    A feed may repeat pages or return more than was requested; the collector picks what counts.
+    """
 
     def price_answers(self) -> DataFrame:
         """``response_id``, ``captured_at``, ``http_status`` and ``body`` of each price call."""
@@ -63,13 +61,13 @@ class RecordedFeed:
         return read_table(self.spark, self.data_dir, "order_runs")
 
     def type_pages(self, listings: DataFrame) -> DataFrame:
-        return self.recording("type_pages").join(listings, list(LISTING), "left_semi")
+        return self.recording("type_pages")
 
     def order_pages(self, books: DataFrame) -> DataFrame:
-        return self.recording("order_pages").join(books, list(ORDER_BOOK), "left_semi")
+        return self.recording("order_pages")
 
     def recording(self, table: str) -> DataFrame:
-        """All answers in one of the recorded tables, requested or not."""
+        """All answers in one of the recorded tables."""
         return spread(read_table(self.spark, self.data_dir, table))
 
 
@@ -84,10 +82,6 @@ def http_get(url: str, timeout: float = 30.0) -> Answer:
         return None, None
 
 
-def utc_now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
-
-
 @dataclass(frozen=True)
 class LiveFeed:
     """One capture of a paged HTTP service, fetched by the executors.

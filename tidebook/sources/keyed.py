@@ -39,14 +39,16 @@ class KeyedTable:
     """A full snapshot plus the rows changed since, of which the newest per key counts.
 
     Every write goes to a new folder and takes effect only when a small version file names it. A
-    write that stops midway therefore leaves the table as it was. After ``max_updates`` updates
-    the next one writes a new snapshot. Null is a key value like any other.
+    write that stops midway therefore leaves the table as it was. Beyond ``max_updates``, the
+    updates are folded into one. The snapshot is rewritten only once they have grown to
+    ``rewrite_share`` of its size. Null is a key value like any other.
     """
 
     spark: SparkSession
     location: str
     keys: Sequence[str]
     max_updates: int = 16
+    rewrite_share: float = 0.25
 
     def exists(self) -> bool:
         return self._version().number > 0
@@ -55,7 +57,9 @@ class KeyedTable:
         version = self._version()
         if version.number == 0:
             raise InputError(f"no table has been written at {self.location}")
-        return self._rows(version)
+        if len(version.folders) == 1:
+            return self._snapshot(version)
+        return self._patched(self._snapshot(version), self._newest(self._updates(version)))
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether a micro-batch is already part of the table, as it may be after a restart."""
@@ -106,37 +110,50 @@ class KeyedTable:
 
     def _apply(self, changes: DataFrame, batch: Batch | None) -> None:
         current = self._version()
-        number, folders = current.number + 1, current.folders
+        number = current.number + 1
         schema = current.schema or changes.drop("_deleted").schema.jsonValue()
-        if not folders:
-            data = changes.drop("_deleted")
-        elif len(folders) > self.max_updates:
-            data, folders = self._patched(self._rows(current), materialize(changes, "changes")), []
-        else:
-            data = changes.withColumn("_version", F.lit(number))
+        kept, data = self._arrange(current, changes.withColumn("_version", F.lit(number)))
 
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}"
-        data.write.parquet(storage.join(self.location, "data", name))
+        data.write.parquet(self._folder(name))
         batches = {**current.batches, **dict([batch] if batch else [])}
         storage.write_json(
             self.spark,
             storage.join(self.location, "versions", f"{number:010d}.json"),
-            asdict(_Version(number, schema, [*folders, name], batches)),
+            asdict(_Version(number, schema, [*kept, name], batches)),
         )
 
+    def _arrange(self, current: _Version, changes: DataFrame) -> tuple[list[str], DataFrame]:
+        """Which of the current folders the next version keeps, and what its new one holds."""
+        if not current.folders:
+            return [], changes.drop("_deleted", "_version")
+        snapshot, *updates = current.folders
+        if len(updates) < self.max_updates:
+            return current.folders, changes
+        folded = self._newest(self._updates(current).unionByName(changes))
+        sizes = [storage.size_of(self.spark, self._folder(name)) for name in current.folders]
+        if sum(sizes[1:]) < sizes[0] * self.rewrite_share:
+            return [snapshot], folded
+        return [], self._patched(self._snapshot(current), materialize(folded, "changes"))
+
     def _version(self) -> _Version:
-        files = storage.glob(self.spark, self.location, "versions/*.json")
-        return _Version(**storage.read_json(self.spark, files[-1])) if files else _Version()
+        newest = storage.last_match(self.spark, self.location, "versions/*.json")
+        return _Version(**storage.read_json(self.spark, newest)) if newest else _Version()
+
+    def _folder(self, name: str) -> str:
+        return storage.join(self.location, "data", name)
 
-    def _rows(self, version: _Version) -> DataFrame:
-        snapshot, *updates = (storage.join(self.location, "data", name) for name in version.folders)
+    def _snapshot(self, version: _Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        rows = self.spark.read.schema(schema).parquet(snapshot)
-        if not updates:
-            return rows
-        change_schema = f"{schema.toDDL()}, _deleted boolean, _version int"
-        changes = self.spark.read.schema(change_schema).parquet(*updates)
-        return self._patched(rows, first_per_key(changes, self.keys, [F.desc("_version")]))
+        return self.spark.read.schema(schema).parquet(self._folder(version.folders[0]))
+
+    def _updates(self, version: _Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        schema.add("_deleted", "boolean").add("_version", "integer")
+        return self.spark.read.schema(schema).parquet(*map(self._folder, version.folders[1:]))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return first_per_key(changes, self.keys, [F.desc("_version")])
 
     def _patched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = self._join(rows, changes, "left_anti")

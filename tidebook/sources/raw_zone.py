@@ -112,17 +112,17 @@ class RawTree(RawZone):
             .text(self.location)
         )
 
-    def land(self, answers: DataFrame, keys: Sequence[str]) -> None:
+    def land(self, answers: DataFrame, keys: Sequence[str], since: datetime | None = None) -> None:
         """Append valid feed answers (``captured_at``, ``body`` and ``keys``), each at most once.
 
         Every answer becomes one line that carries its keys and capture stamp, and answers whose
         keys are already there are skipped. So repeating a landing completes it, even one that
-        stopped halfway through publishing its files.
+        stopped halfway through publishing its files. If no answer is older than ``since``, giving
+        it spares reading the earlier hours.
         """
         answers = answers.withColumn("capture_hour", start_of_hour(F.col("captured_at")))
         if storage.exists(self.spark, self.location):
-            first_hour = answers.agg(F.min("capture_hour")).first()[0]
-            known = self.landed(answers.select(*keys).schema.toDDL(), first_hour)
+            known = self.landed(answers.select(*keys).schema.toDDL(), since)
             answers = answers.join(known, [*keys, "capture_hour"], "left_anti")
         stamped = answers.withColumn("stamp", paths.capture_stamp(F.col("captured_at")))
         self.append(stamped.withColumn("body", with_labels(F.col("body"), [*keys, "stamp"])))

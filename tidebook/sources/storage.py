@@ -37,6 +37,19 @@ def glob(spark: SparkSession, root: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
+def last_match(spark: SparkSession, root: str, pattern: str) -> str | None:
+    """The last entry of :func:`glob`, without fetching the others."""
+    filesystem, path = resolve(spark, join(root, pattern))
+    matches = filesystem.globStatus(path)
+    return matches[-1].getPath().toString() if matches else None
+
+
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes stored at or below a location."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def read_json(spark: SparkSession, location: str) -> Any:
     filesystem, path = resolve(spark, location)
     stream = filesystem.open(path)
@@ -66,8 +79,7 @@ def write_text(spark: SparkSession, location: str, text: str, replace: bool = Fa
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE if replace else rename.NONE
-    files = _hadoop(spark, "FileContext").getFileContext(filesystem.getUri(), filesystem.getConf())
-    files.rename(draft, path, options)
+    _hadoop(spark, "FileUtil").rename(filesystem, draft, path, options)
 
 
 def _hadoop(spark: SparkSession, name: str) -> JavaClass:

@@ -70,18 +70,6 @@ def write_parquet(df: DataFrame, location: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores.
-
-    Scans are split by compressed size, which understates the work in JSON bodies many times over.
-    A large scan, or a stream, is left as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores)
-
-
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A file stream reader that takes at most ``files_per_batch`` new files at a time."""
     reader = spark.readStream

@@ -12,6 +12,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from tidebook.sources import storage
 from tidebook.sources.keyed import Batch, KeyedTable
 
 
@@ -29,7 +30,7 @@ def keep_current(
 
     def apply(rows: DataFrame, number: int) -> None:
         spark = rows.sparkSession
-        batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+        batch = Batch(storage.read_json(spark, storage.join(checkpoint, "metadata"))["id"], number)
         target = replace(table, spark=spark)
         if target.has_applied(batch):
             # Stateful operators only advance if their output is consumed.

@@ -1,4 +1,4 @@
-"""Intermediate results on shared storage, and running independent Spark actions side by side.
+"""Intermediate results, and ways to keep all cores busy.
 
 Intermediate tables are written below ``spark.checkpoint.dir``, so they outlive any executor.
 """
@@ -72,6 +72,18 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has fewer splits than there are cores.
+
+    Scans are split by compressed size, which understates the work in JSON bodies many times over.
+    A large scan, or a stream, is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
