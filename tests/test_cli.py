@@ -36,6 +36,12 @@ def test_from_raw_files_to_scores(spark, run, tmp_path):
     assert export.read_text().split() == ["items", str(scored_items)]
 
 
+def test_a_ready_made_query_is_saved(spark, run, tmp_path):
+    locations = [f"--tables={data_folder('sf0.001')}", f"--output={tmp_path / 'top'}"]
+    assert run("query", *locations, "top_types_by_price") == 0
+    assert spark.read.parquet(str(tmp_path / "top")).count() == 10
+
+
 def test_bad_input_gives_a_message_and_a_failure_status(run, tmp_path, caplog):
     assert run("explore-prices", prices=tmp_path / "absent", output=tmp_path / "report") == 1
     assert "no Parquet file found" in caplog.text

@@ -200,18 +200,35 @@ def test_a_model_that_fails_the_gate_is_not_registered(spark, prices, tmp_path):
     assert promotion.registered_models(spark, str(tmp_path)).isEmpty()
 
 
-def test_the_forecaster_stays_close_to_the_baseline(spark, prices, tmp_path):
-    model = str(tmp_path / "model")
+def test_the_forecaster_stays_close_to_the_baseline(spark, folder, prices, tmp_path):
     data = forecasting.prepare_causal_data(spark, prices)
-    test = forecasting.train_forecaster(data, model).toPandas()
+    scored = forecasting.train_forecaster(data, str(tmp_path))
+    latest_captures = f"""
+        SELECT type_id, processed_timestamp, average_price AS label, price_lag_1 AS baseline
+        FROM ({prices_sql.MODEL_READY_FEATURES})
+        SEMI JOIN (FROM ({models_sql.CAUSAL_TRAINING_DATA}) WHERE split = 'test')
+        USING (processed_timestamp)"""
+    assert_matches_sql(scored.drop("prediction"), latest_captures, folder)
+
+    test = scored.toPandas()
     own, baseline = mse(test["label"], test["prediction"]), mse(test["label"], test["baseline"])
     assert own < baseline + test["label"].var() / 10
-    report = json.loads(Path(model, "evaluation.json").read_text())
+    report = json.loads((tmp_path / "evaluation.json").read_text())
     assert report["regression_metrics"]["mse"]["value"] == pytest.approx(own)
     assert report["baseline_metrics"]["mse"]["value"] == pytest.approx(baseline)
 
-    ahead = scoring.forecast_next(spark, prices, model, str(tmp_path / "ahead")).toPandas()
-    assert set(ahead["forecast_for"] - ahead["last_seen"]) == {pd.Timedelta(hours=12)}
+
+def test_items_with_four_recent_prices_get_a_forecast(spark, folder):
+    forecasts = models.forecast_next_capture(spark, folder)
+    expected = f"""
+        SELECT type_id, max(processed_timestamp) AS last_seen,
+               arg_max(average_price, processed_timestamp) AS last_price,
+               last_seen + INTERVAL 12 HOUR AS forecast_for
+        FROM (FROM ({prices_sql.CLEAN_PRICES}) WHERE type_id IS NOT NULL
+              QUALIFY rank() OVER (PARTITION BY type_id ORDER BY processed_timestamp DESC) <= 4)
+        GROUP BY type_id HAVING count(average_price) = 4"""
+    assert_matches_sql(forecasts.drop("forecast_price"), expected, folder)
+    ahead = forecasts.toPandas()
     assert mse(ahead["last_price"], ahead["forecast_price"]) < ahead["last_price"].var() / 5
 
 

@@ -6,8 +6,7 @@ import pytest
 
 from tests.odd_market import write_odd_market
 from tests.support import assert_matches_sql, data_folder, physical_plan
-
-AREAS = "prices orders charts reports ingestion loading catalog models streams".split()
+from tidebook.queries import all_queries
 
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -15,14 +14,10 @@ FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEval
 def stated_queries() -> list:
     """Pair each query with the constant of the same name in its SQL module."""
     cases = []
-    for area in AREAS:
-        queries = importlib.import_module(f"tidebook.queries.{area}")
-        statements = vars(importlib.import_module(f"tidebook.queries.{area}_sql"))
-        cases += [
-            pytest.param(query, statements[name.upper()], id=name)
-            for name, query in vars(queries).items()
-            if callable(query) and name.upper() in statements
-        ]
+    for name, query in all_queries().items():
+        statements = importlib.import_module(f"{query.__module__}_sql")
+        if statement := getattr(statements, name.upper(), None):
+            cases.append(pytest.param(query, statement, id=name))
     return cases
 
 

@@ -24,6 +24,7 @@ from tidebook.plans import (
     scoring,
     training,
 )
+from tidebook.queries import all_queries
 from tidebook.schemas import DATASETS, ORDERS, PRICE_KEY, PRICES, Dataset
 from tidebook.session import build_session
 from tidebook.sources.feeds import Feed, LiveFeed, RecordedFeed
@@ -32,7 +33,7 @@ from tidebook.sources.hourly import HourlyTable
 from tidebook.sources.keyed import KeyedTable
 from tidebook.sources.lake import Lake
 from tidebook.sources.raw_zone import RawTree, open_raw_zone
-from tidebook.sources.tables import read_processed, stream_parquet
+from tidebook.sources.tables import read_processed, stream_parquet, write_parquet
 from tidebook.streaming import files, orders, prices
 from tidebook.workspace import release_scratch
 
@@ -123,6 +124,11 @@ def sql(spark: SparkSession, args: Args) -> DataFrame:
     return catalog.export_sql(spark, args.statement, args.output)
 
 
+def query(spark: SparkSession, args: Args) -> DataFrame:
+    """Run one of the ready-made queries over a data folder and save its result as Parquet."""
+    return write_parquet(all_queries()[args.name](spark, args.tables), args.output)
+
+
 def explore_prices(spark: SparkSession, args: Args) -> DataFrame:
     """Publish the exploration of the price table."""
     report = reports.explore_prices(read_processed(spark, args.prices, PRICES))
@@ -242,6 +248,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(crawl, "raw", "quarantine").add_argument("dataset", choices=DATASETS)
     command(sql, "tables", "output").add_argument("statement")
+    options = command(query, "tables", "output")
+    names = options.add_subparsers(dest="name", required=True, metavar="QUERY")
+    for name, function in all_queries().items():
+        names.add_parser(name, help=function.__doc__.partition("\n")[0].replace("%", "%%"))
     command(explore_prices, "prices", "output")
     options = command(explore_item, "orders", "hubs", "output")
     options.add_argument("item", type=int)

@@ -31,6 +31,16 @@ def without_nan(df: DataFrame) -> DataFrame:
     return df.withColumns({name: nan_to_null(name) for name in floats})
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add new columns that are costly to compute, once per row and at this point of the plan.
+
+    The optimizer copies a plain column's expression into every filter on it and moves those
+    towards the scan. It does neither with the output of a generator.
+    """
+    row = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return df.select("*", F.inline(F.array(row)))
+
+
 def strip(text: Column) -> Column:
     """Remove outer spaces, tabs and line breaks."""
     return F.btrim(text, F.lit(WHITESPACE))

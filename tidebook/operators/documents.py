@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions import bodies, paths
-from tidebook.functions.values import convert
+from tidebook.functions.values import computed_once, convert
 from tidebook.schemas import Dataset
 from tidebook.workspace import spread
 
@@ -144,7 +144,7 @@ def folder_listing(files: DataFrame) -> DataFrame:
 
 def _judged(documents: DataFrame, dataset: Dataset) -> DataFrame:
     usable = F.isnotnull("capture_hour") & items_of(dataset).isNotNull()
-    return bodies.with_parsed(spread(documents), "_usable", usable)
+    return computed_once(spread(documents), _usable=usable)
 
 
 def _origin(dataset: Dataset) -> dict[str, Column]:

@@ -19,7 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.bodies import INTEGER, parse_items, with_parsed
+from tidebook.functions.bodies import INTEGER, parse_items
+from tidebook.functions.values import computed_once
 from tidebook.schemas import HTTP_NOT_FOUND, HTTP_OK, LISTING
 from tidebook.workspace import materialize
 
@@ -96,7 +97,7 @@ def _page_slots(
     page, status, body, size = map(F.col, ("page_no", "http_status", "body", "size"))
     # Most chains end with an empty page, which is not worth starting a parser for.
     parsed = F.when(body == EMPTY_PAGE, 0).otherwise(F.array_size(parse_items(body, element)))
-    graded = with_parsed(pages, "size", F.when(status == HTTP_OK, parsed))
+    graded = computed_once(pages, size=F.when(status == HTTP_OK, parsed))
     graded = graded.select(*chain, page, status, size, F.lit(requests is None).alias("requested"))
     if requests is not None:
         asked = requests.select(*chain, F.lit(True).alias("requested"))

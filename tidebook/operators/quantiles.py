@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.values import has_value
+from tidebook.functions.values import computed_once, has_value
 
 CELLS_PER_LOG_UNIT = 256
 CELLS_PER_SPAN = 32_768
@@ -123,7 +123,9 @@ def column_quantiles(
 
 def as_series(df: DataFrame, value: Column, series: Column | int = 0) -> DataFrame:
     """``df`` in the shape that :func:`order_statistics` takes."""
-    return df.select(F.lit(series).alias("series"), value.cast("double").alias("value"))
+    return computed_once(df, _series=F.lit(series), _value=value.cast("double")).select(
+        F.col("_series").alias("series"), F.col("_value").alias("value")
+    )
 
 
 def _look_inside(values: DataFrame, spans: Sequence[_Span], cells: int) -> dict[_Span, _Cells]:

@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.functions.bodies import ANY_OBJECT, INTEGER, parse_items, with_parsed
+from tidebook.functions.bodies import ANY_OBJECT, INTEGER, parse_items
 from tidebook.functions.times import start_of_hour
+from tidebook.functions.values import computed_once
 from tidebook.guards import collect_at_most
 from tidebook.operators import paging
 from tidebook.operators.joins import union_labelled
@@ -59,7 +60,7 @@ def collect_prices(spark: SparkSession, feed: Feed, raw: str, reports: str) -> d
     first_hour = _first_hour(calls)
     answered = F.col("http_status") == HTTP_OK
     items = parse_items(F.col("body"), ANY_OBJECT, PRICES.allows_wrapper)
-    answers = with_parsed(calls, "size", F.when(answered, F.array_size(items)))
+    answers = computed_once(calls, size=F.when(answered, F.array_size(items)))
     successes = answers.where(F.col("size") > 0)
     failures = answers.where(F.isnull("size")).select(
         "response_id",

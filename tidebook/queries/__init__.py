@@ -4,3 +4,38 @@ Each query takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that store
 new scratch folder and return what they stored. Where SQL can state a query's result, the
 neighbouring ``*_sql`` module has it, in DuckDB's dialect, as an independent test.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+AREAS = (
+    "ingestion",
+    "loading",
+    "catalog",
+    "prices",
+    "orders",
+    "charts",
+    "reports",
+    "models",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of all areas by name: their public functions that return a DataFrame."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and function.__annotations__.get("return") == "DataFrame"
+    }

@@ -9,8 +9,7 @@ from tidebook.operators.bootstrap import bootstrap_means
 from tidebook.operators.cleaning import exact_fences
 from tidebook.operators.order_books import MARKET, PRICE_POINT
 from tidebook.plans.reports import HUB_BINS, PRICE_BINS, SIDE_BINS, SIDES
-from tidebook.queries.orders import hub_orders
-from tidebook.sources.tables import read_orders, read_prices
+from tidebook.sources.tables import read_hubs, read_orders, read_prices
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,13 +27,13 @@ def price_kde(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density of plausible order prices in 100 bins per item and hub, split by side."""
-    orders = filters.in_band(hub_orders(spark, data_dir))
+    orders = _plausible_hub_orders(spark, data_dir)
     return distributions.histogram(orders, "price", HUB_BINS, MARKET, SIDES)
 
 
 def hub_price_kde(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth densities of plausible order prices per item, hub and side."""
-    orders = filters.in_band(hub_orders(spark, data_dir))
+    orders = _plausible_hub_orders(spark, data_dir)
     return distributions.density_curves(orders, "price", MARKET, SIDES)
 
 
@@ -67,3 +66,8 @@ def volume_bootstrap_band(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = filters.in_band(read_orders(spark, data_dir))
     bands = bootstrap_means(orders, PRICE_POINT, "volume_remain")
     return bands.withColumnsRenamed({"value_count": "row_count", "mean": "mean_volume"})
+
+
+def _plausible_hub_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = filters.in_band(read_orders(spark, data_dir))
+    return filters.in_hubs(orders, read_hubs(spark, data_dir))

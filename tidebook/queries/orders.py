@@ -62,7 +62,7 @@ def parse_issued_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each order was captured, per item and hub."""
-    return order_tracking.sightings(hub_orders(spark, data_dir))
+    return order_tracking.sightings(_hub_orders(spark, data_dir))
 
 
 def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +93,12 @@ def approx_item_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest and highest order price per item, hub and side."""
-    return order_books.price_ranges(hub_orders(spark, data_dir))
+    return order_books.price_ranges(_hub_orders(spark, data_dir))
 
 
 def hub_best_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best bid, best ask and spread per item, hub and capture."""
-    return order_books.best_quotes(hub_orders(spark, data_dir))
+    return order_books.best_quotes(_hub_orders(spark, data_dir))
 
 
 def cross_hub_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +127,7 @@ def item_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_bands(read_orders(spark, data_dir))
 
 
-def hub_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order rows that stand in a trade hub."""
+def _hub_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.in_hubs(read_orders(spark, data_dir), read_hubs(spark, data_dir))
 
 
