@@ -1,11 +1,13 @@
 """The command line, from raw files to scores."""
 
 import json
+import os
 
 import pytest
 
-from tests.support import data_files, data_folder
+from tests.support import data_files, data_folder, rows_of
 from tidebook import cli
+from tidebook.sources.keyed import KeyedTable
 
 
 @pytest.fixture
@@ -36,6 +38,38 @@ def test_from_raw_files_to_scores(spark, run, tmp_path):
     assert export.read_text().split() == ["items", str(scored_items)]
 
 
+def test_from_a_recorded_feed_to_reports(spark, run, tmp_path):
+    feed = data_folder("sf0.001")
+    hubs, raw, orders = f"{feed}/trade_hubs.parquet", tmp_path / "raw", tmp_path / "orders"
+    assert run("collect-orders", feed=feed, hubs=hubs, raw=raw, reports=tmp_path / "reports") == 0
+    assert run("crawl", "orders", raw=os.path.relpath(raw), quarantine=tmp_path / "strays") == 0
+    state = {"checkpoint": tmp_path / "loaded", "quarantine": tmp_path / "rejects"}
+    assert run("load-stream", "orders", raw=raw, output=orders, **state) == 0
+    assert run("merge-orders", raw=raw, output=tmp_path / "latest") == 0
+    state = {"checkpoint": tmp_path / "tracked", "output": tmp_path / "sightings"}
+    assert run("track", "sightings", source=orders, **state) == 0
+    for status in (0, 1):
+        assert run("explore-item", "36", orders=orders, hubs=hubs, output=tmp_path / "36") == status
+
+    table = spark.read.parquet(str(orders))
+    assert spark.table("raw_orders_records").count() == table.count() > 0
+    assert str(raw) in spark.sql("SHOW CREATE TABLE raw_orders").first()[0]
+    for name in ("latest", "sightings"):
+        per_order = KeyedTable(spark, str(tmp_path / name), ["order_id"]).read()
+        assert rows_of(per_order, "order_id") == rows_of(table.select("order_id").distinct())
+
+
+def test_features_can_be_tracked_from_a_streamed_table(spark, run, tmp_path):
+    raw, prices = f"{data_folder('sf0.001')}/raw_price_files.parquet", tmp_path / "prices"
+    state = {"checkpoint": tmp_path / "loaded", "quarantine": tmp_path / "rejects"}
+    assert run("load-stream", "prices", raw=raw, output=prices, **state) == 0
+    state = {"checkpoint": tmp_path / "tracked", "output": tmp_path / "features"}
+    assert run("track", "features", source=prices, **state) == 0
+    items = spark.read.parquet(str(prices)).select("type_id").dropna().distinct()
+    features = KeyedTable(spark, str(tmp_path / "features"), ["type_id"]).read()
+    assert rows_of(features, "type_id") == rows_of(items)
+
+
 def test_a_ready_made_query_is_saved(spark, run, tmp_path):
     locations = [f"--tables={data_folder('sf0.001')}", f"--output={tmp_path / 'top'}"]
     assert run("query", *locations, "top_types_by_price") == 0

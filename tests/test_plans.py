@@ -47,9 +47,13 @@ def test_large_groups_are_cut_down_before_the_shuffle(plan_of, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query))
 
 
-@pytest.mark.parametrize(
-    "query", [orders.preview_orders, orders.sample_orders, prices.top_types_by_price]
-)
+def test_sampling_shuffles_only_the_drawn_rows(plan_of):
+    _, before_the_shuffle = plan_of(orders.sample_orders).split("Exchange")
+    assert re.search(r"Filter .*xxhash64.* IN \(", before_the_shuffle)
+    assert re.search(r"WindowGroupLimit .*Partial", before_the_shuffle)
+
+
+@pytest.mark.parametrize("query", [orders.preview_orders, prices.top_types_by_price])
 def test_top_rows_need_no_full_sort(plan_of, query):
     plan = plan_of(query)
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

@@ -7,6 +7,7 @@ import dataclasses
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.guards import InputError
@@ -50,7 +51,7 @@ LOCATIONS = {
     "lake": "root of the standard folder layout",
     "prices": "processed price table",
     "orders": "processed order table",
-    "source": "Parquet folder that keeps receiving rows",
+    "source": "Parquet folder to which rows are only ever added",
     "checkpoint": "where the job remembers how far it has come",
     "quarantine": "table for the files that cannot be loaded",
     "features": "stored feature table",
@@ -283,7 +284,7 @@ def run(spark: SparkSession, args: Args) -> int:
     """Run the parsed job, show the start of its result, and return the exit status."""
     try:
         result = args.job(spark, args)
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     if result is not None:

@@ -60,16 +60,17 @@ def refresh_raw_table(
             lambda: set_aside(documents, tree.dataset, quarantine),
         ],
     )
+    root = storage.qualified(spark, tree.location)
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {table}
             (items ARRAY<MAP<STRING, STRING>>, year INT, month INT, day INT, hour INT)
-            USING JSON PARTITIONED BY (year, month, day, hour) LOCATION {_text(tree.location)}"""
+            USING JSON PARTITIONED BY (year, month, day, hour) LOCATION {_text(root)}"""
     )
     added_fields = _add_columns(spark, table, sorted(row.field_name for row in fields))
     added_hours, vanished_hours = _add_partitions(spark, table, hour_folders(spark, tree.location))
     for hour in vanished_hours:
         log.warning("The folder of %s for %s has vanished; its partition stays", table, hour)
-    _define_record_view(spark, table, quarantine)
+    _define_record_view(spark, table, storage.qualified(spark, quarantine))
     spark.catalog.refreshTable(table)
     return CatalogChanges(added_fields, added_hours, vanished_hours)
 

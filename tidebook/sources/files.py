@@ -71,7 +71,9 @@ def read_parquet_folder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each table as Parquet to a new subfolder of its name, and return what was written."""
+    """Write each table as Parquet below a new or empty folder, and return what was written."""
     spark = next(iter(tables.values())).sparkSession
+    if storage.glob(spark, folder, "*"):
+        raise InputError(f"the output folder {folder} is not empty")
     writes = [partial(write_parquet, tables[name], storage.join(folder, name)) for name in tables]
     return dict(zip(tables, run_together(spark, writes)))

@@ -21,6 +21,12 @@ def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and full path, so that it means the same in any session."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     filesystem, path = resolve(spark, location)
     return filesystem.exists(path)
