@@ -36,7 +36,8 @@ def test_positions_continue_across_slices(spark):
     assert rows_of(numbered) == [(x, 1_000 - x) for x in range(1_000)]
 
 
-def test_running_totals_continue_across_slices(spark):
+def test_running_totals_continue_across_slices(spark, monkeypatch):
+    monkeypatch.setattr("tidebook.operators.ordering.SLICE_BITS", 4)
     rows = pd.DataFrame({"key": [0] * 700 + list(range(1, 101)) * 3, "step": range(1_000)})
     totals = sliced_running_totals(
         columns_frame(spark, **rows), ["key"], F.col("step"), {"total": F.col("step")}

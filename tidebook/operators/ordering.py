@@ -14,6 +14,9 @@ from tidebook.workspace import materialize
 
 ROWS_PER_TASK = 1_000_000
 
+# A slice is at most 2 ** SLICE_BITS consecutive rows.
+SLICE_BITS = 16
+
 # monotonically_increasing_id() holds the partition above this many bits, and the row below.
 _ROW_BITS = 33
 
@@ -51,14 +54,13 @@ def top_rows(df: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
 
 
 def with_position(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Number all rows from 1: each sorted slice numbers its own, after the slices before it."""
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    rows = materialize(ranged.withColumn("_id", F.monotonically_increasing_id()), "sorted")
-    slice_no = F.shiftright("_id", _ROW_BITS).cast("int")
-    sizes = dict(rows.groupBy(slice_no).count().collect())
+    """Number all rows from 1: each sorted range numbers its own, after the ranges before it."""
+    rows = _sorted_with_ids(df, order)
+    range_no = F.shiftright("_id", _ROW_BITS).cast("int")
+    sizes = dict(rows.groupBy(range_no).count().collect())
     preceding = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     starts = F.lit(list(itertools.accumulate(preceding, initial=1)))
-    position = starts[slice_no] + F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
+    position = starts[range_no] + F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
     return rows.withColumn("position", position).drop("_id")
 
 
@@ -91,9 +93,9 @@ def running_totals(
 def sliced_running_totals(
     df: DataFrame, keys: Sequence[str], order: Column, totals: Mapping[str, Column]
 ) -> DataFrame:
-    """Running sums for keys of any size: sum within ranges, then add what came before each."""
-    ranged = df.repartitionByRange(*keys, order).withColumn("_slice", F.spark_partition_id())
-    rows = materialize(ranged, "slices")
+    """Running sums for keys of any size: sum within slices, then add what came before each."""
+    slice_no = F.shiftright("_id", SLICE_BITS)
+    rows = _sorted_with_ids(df, [*keys, order]).withColumn("_slice", slice_no)
     slice_keys = [*keys, "_slice"]
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = {name: f"_before_{name}" for name in totals}
@@ -141,6 +143,12 @@ def sample_rows(df: DataFrame, count: int = 5, seed: int = 42) -> DataFrame:
     )
 
 
+def _sorted_with_ids(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add an ``_id`` that ascends, with gaps, in ``order``. It is stored, so it cannot change."""
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ranged.withColumn("_id", F.monotonically_increasing_id()), "sorted")
+
+
 def _with_running_sums(
     df: DataFrame, keys: Sequence[str], order: Column, totals: Mapping[str, Column]
 ) -> DataFrame:

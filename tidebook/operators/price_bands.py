@@ -49,13 +49,14 @@ def price_bands(orders: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFr
 
 def _trim_within_tasks(prices: DataFrame) -> DataFrame:
     items = prices.repartition("type_id").sortWithinPartitions("type_id")
-    return items.mapInArrow(_trimmer(FENCE_FACTOR, TOLERANCE), BAND_SCHEMA)
+    return items.mapInArrow(_trimmer(), BAND_SCHEMA)
 
 
-def _trimmer(
-    factor: float, tolerance: float
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task function that turns rows, sorted by item, into bands. It holds one item at a time."""
+def _trimmer() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task function that turns rows, sorted by item, into bands. It holds one item at a time.
+
+    Its helpers are nested so that it is shipped whole, and executors need not have this package.
+    """
     fields = [
         ("type_id", pa.int64()),
         ("price_count", pa.int64()),
@@ -74,9 +75,9 @@ def _trimmer(
         kept, trims = np.sort(prices), 0
         while True:
             q1, q3 = quantile(kept, 0.25), quantile(kept, 0.75)
-            reach = (q3 - q1) * factor
+            reach = (q3 - q1) * FENCE_FACTOR
             excess = np.maximum(q1 - reach - kept, kept - (q3 + reach))
-            inside = excess <= np.abs(kept) * tolerance
+            inside = excess <= np.abs(kept) * TOLERANCE
             if inside.all():
                 return len(prices), len(kept), kept[0], kept[-1], trims
             kept, trims = kept[inside], trims + 1
@@ -101,46 +102,59 @@ def _trim_across_tasks(prices: DataFrame) -> DataFrame:
     """Trim on a ladder of distinct prices, each holding the ranks ``start`` to ``end - 1``."""
     counts = prices.groupBy("type_id", "price").agg(F.count("*").alias("copies"))
     ranked = sliced_running_totals(counts, ["type_id"], F.col("price"), {"end": F.col("copies")})
-    ladder = materialize(ranked.withColumn("start", F.col("end") - F.col("copies")), "ladder")
+    rungs = ranked.withColumn("start", F.col("end") - F.col("copies")).drop("copies")
+    ladder = materialize(rungs, "ladder")
 
-    size = F.sum("copies")
-    stretch = [
-        size.alias("kept_count"),
+    untrimmed = {"price_count": F.col("kept_count"), "rounds": F.lit(0), "moved": F.lit(True)}
+    bands = materialize(ladder.groupBy("type_id").agg(*_stretch()).withColumns(untrimmed), "bands")
+    while not (moving := bands.where("moved")).isEmpty():
+        bands = materialize(bands.where("not moved").unionByName(_trim(ladder, moving)), "bands")
+    return bands.drop("moved", "first_rank")
+
+
+def _stretch() -> list[Column]:
+    """Aggregates that describe the stretch of the ladder which a group of rungs covers."""
+    return [
+        (F.max("end") - F.min("start")).alias("kept_count"),
         F.min("price").alias("band_low"),
         F.max("price").alias("band_high"),
         F.min("start").alias("first_rank"),
     ]
-    untrimmed = ladder.groupBy("type_id").agg(
-        size.alias("price_count"), F.lit(0).alias("rounds"), F.lit(True).alias("moved"), *stretch
+
+
+def _trim(ladder: DataFrame, bands: DataFrame) -> DataFrame:
+    """The bands after one more trim, with ``moved`` telling which of them it changed."""
+    price = F.col("price")
+    lower, upper = fences(F.col("q1"), F.col("q3"))
+    moved = F.col("kept_count") < F.col("kept_before")
+    quartiles = materialize(_with_quartiles(ladder, bands), "quartiles")
+    return (
+        attach_group_stats(ladder, quartiles, ["type_id"], "price_count")
+        .where(price.between(F.col("band_low"), F.col("band_high")))
+        .where(F.greatest(lower - price, price - upper) <= F.abs(price) * TOLERANCE)
+        .groupBy("type_id", "price_count", "rounds", F.col("kept_count").alias("kept_before"))
+        .agg(*_stretch())
+        .withColumns({"rounds": F.col("rounds") + moved.cast("int"), "moved": moved})
+        .drop("kept_before")
     )
-    bands = materialize(untrimmed, "bands")
-    while not (moving := bands.where("moved")).isEmpty():
-        remaining = _within_band(ladder, moving)
-        quartiles = remaining.groupBy(*moving.columns).agg(
-            _ladder_quantile(0.25).alias("q1"), _ladder_quantile(0.75).alias("q3")
-        )
-        price, moved = F.col("price"), size < F.max("kept_count")
-        trims = F.max("rounds") + moved.cast("int")
-        lower, upper = fences(F.col("q1"), F.col("q3"))
-        trimmed = (
-            _within_band(ladder, materialize(quartiles, "quartiles"))
-            .where(F.greatest(lower - price, price - upper) <= F.abs(price) * TOLERANCE)
-            .groupBy("type_id", "price_count")
-            .agg(trims.alias("rounds"), moved.alias("moved"), *stretch)
-        )
-        bands = materialize(bands.where("not moved").unionByName(trimmed), "bands")
-    return bands.drop("moved", "first_rank")
 
 
-def _within_band(ladder: DataFrame, bands: DataFrame) -> DataFrame:
-    rungs = attach_group_stats(ladder, bands, ["type_id"], "price_count")
-    return rungs.where(F.col("price").between(F.col("band_low"), F.col("band_high")))
+def _with_quartiles(ladder: DataFrame, bands: DataFrame) -> DataFrame:
+    """Add ``q1`` and ``q3`` to the bands, from the up to four rungs that hold them."""
+    start, end = (F.col(edge) - F.col("first_rank") for edge in ("start", "end"))
+    first, third = ((F.col("kept_count") - 1) * share for share in (0.25, 0.75))
 
+    def touches(position: Column) -> Column:
+        return (start <= F.ceil(position)) & (end > F.floor(position))
 
-def _ladder_quantile(share: float) -> Column:
-    def price_at(offset: Column) -> Column:
-        return F.max(F.when(F.col("start") <= F.col("first_rank") + offset, F.col("price")))
+    def price_at(position: Column) -> Column:
+        neighbour = F.when(touches(position), F.col("price"))
+        below, above = F.min(neighbour), F.max(neighbour)
+        return below + (above - below) * (position - F.floor(position))
 
-    position = (F.col("kept_count") - 1) * share
-    below, above = price_at(F.floor(position)), price_at(F.ceil(position))
-    return below + (above - below) * F.max(position - F.floor(position))
+    return (
+        attach_group_stats(ladder, bands, ["type_id"], "price_count")
+        .where(touches(first) | touches(third))
+        .groupBy(*bands.columns)
+        .agg(price_at(first).alias("q1"), price_at(third).alias("q3"))
+    )
