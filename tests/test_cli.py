@@ -5,8 +5,9 @@ import os
 
 import pytest
 
-from tests.support import data_files, data_folder, rows_of
+from tests.support import data_files, data_folder, rows_of, run_sql
 from tidebook import cli
+from tidebook.queries.loading_sql import ETL_PRICES_INCREMENTAL
 from tidebook.sources.keyed import KeyedTable
 
 
@@ -70,6 +71,20 @@ def test_features_can_be_tracked_from_a_streamed_table(spark, run, tmp_path):
     assert rows_of(features, "type_id") == rows_of(items)
 
 
+def test_taking_over_an_existing_table(spark, run, tmp_path):
+    folder = data_folder("sf0.001")
+    raw, history = f"{folder}/raw_price_files.parquet", f"{folder}/market_prices.parquet"
+    load = {name: tmp_path / name for name in ("output", "checkpoint", "quarantine")}
+    assert run("adopt", "prices", history=history, raw=raw, **load) == 0
+    adopted = spark.read.parquet(str(load["output"])).count()
+    assert adopted == run_sql(ETL_PRICES_INCREMENTAL, folder).num_rows
+    assert run("backfill", "--since=2026-01-31T12", raw=raw, **load) == 0
+    assert run("refresh-features", raw=raw, features=tmp_path / "features", **load) == 0
+    assert spark.read.parquet(str(load["output"])).count() == adopted
+    for status in (0, 1):
+        assert run("unpack", "prices", raw=raw, output=tmp_path / "tree") == status
+
+
 def test_a_ready_made_query_is_saved(spark, run, tmp_path):
     locations = [f"--tables={data_folder('sf0.001')}", f"--output={tmp_path / 'top'}"]
     assert run("query", *locations, "top_types_by_price") == 0

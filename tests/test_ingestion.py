@@ -13,7 +13,7 @@ from tidebook.operators import paging
 from tidebook.plans import ingestion
 from tidebook.plans.cycle import run_cycle
 from tidebook.plans.ingestion import Region
-from tidebook.queries.ingestion_sql import CAPTURE_TO_TABLES
+from tidebook.queries.ingestion_sql import CAPTURE_TO_TABLES, FAILED_PRICE_CALLS
 from tidebook.schemas import LISTING, ORDERS, PRICES
 from tidebook.sources.feeds import LiveFeed, RecordedFeed, http_get
 from tidebook.sources.hourly import HourlyTable, HourMark
@@ -112,6 +112,8 @@ def test_a_restarted_cycle_completes_a_half_published_landing(spark, lake, tmp_p
     landed = data_files(f"{lake.root}/raw")
     assert_matches_sql(run_cycle(spark, feed, [1, 2], lake), CAPTURE_TO_TABLES, folder)
     assert data_files(f"{lake.root}/raw") == landed
+    failed_calls = spark.read.parquet(f"{lake.reports(PRICES)}/failed_calls")
+    assert_matches_sql(failed_calls, FAILED_PRICE_CALLS, folder)
 
 
 def test_a_cycle_for_an_hour_before_the_checkpoint_is_loaded_too(spark, service, lake):

@@ -150,6 +150,16 @@ def test_the_learning_curve_ends_at_the_models_errors(spark, trained):
     assert list(curve.index[curve["is_best"]]) == [curve["validation_rmse"].idxmin()]
 
 
+def test_the_model_queries_report_exact_split_sizes(spark, folder, complete):
+    first_cut, second_cut = int(0.7 * len(complete)), int(0.85 * len(complete))
+    sizes = (first_cut, second_cut - first_cut)
+    curve = models.boosting_learning_curve(spark, folder, TINY)
+    assert rows_of(curve, "train_rows", "validation_rows") == [sizes] * TINY.rounds
+    run = models.train_and_promote(spark, folder, TINY).first()
+    assert (run.train_rows, run.validation_rows) == sizes
+    assert run.test_rows == len(complete) - second_cut
+
+
 def test_the_most_important_feature_is_missed_most(spark, trained):
     ranking = training.feature_importance(spark, trained.model, trained.data).toPandas()
     assert len(ranking) == 8 and ranking["importance"].sum() == pytest.approx(1)

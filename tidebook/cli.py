@@ -6,6 +6,7 @@ import argparse
 import dataclasses
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,7 @@ LOCATIONS = {
     "lake": "root of the standard folder layout",
     "prices": "processed price table",
     "orders": "processed order table",
+    "history": "Parquet table of rows that were processed elsewhere",
     "source": "Parquet folder to which rows are only ever added",
     "checkpoint": "where the job remembers how far it has come",
     "quarantine": "table for the files that cannot be loaded",
@@ -89,6 +91,14 @@ def load(spark: SparkSession, args: Args) -> None:
         loader.resume()
 
 
+def adopt(spark: SparkSession, args: Args) -> None:
+    """Start an hourly table from rows processed elsewhere, and resume loading after them."""
+    dataset = DATASETS[args.dataset]
+    loader = _loader(spark, args, dataset)
+    loader.adopt(read_processed(spark, args.history, dataset))
+    loader.resume()
+
+
 def load_stream(spark: SparkSession, args: Args) -> None:
     """Load every raw file that has landed since the last run, late ones too."""
     dataset = DATASETS[args.dataset]
@@ -98,7 +108,7 @@ def load_stream(spark: SparkSession, args: Args) -> None:
 
 def backfill(spark: SparkSession, args: Args) -> None:
     """Insert prices from late files of hours before the checkpoint."""
-    loading.backfill_prices(_loader(spark, args, PRICES))
+    loading.backfill_prices(_loader(spark, args, PRICES), args.since)
 
 
 def refresh_features(spark: SparkSession, args: Args) -> None:
@@ -110,13 +120,21 @@ def refresh_features(spark: SparkSession, args: Args) -> None:
 def merge_orders(spark: SparkSession, args: Args) -> None:
     """Merge raw order files into the table of each order's last known state."""
     latest_orders = KeyedTable(spark, args.output, ["order_id"])
-    loading.merge_order_files(open_raw_zone(spark, args.raw, ORDERS), latest_orders)
+    loading.merge_order_files(open_raw_zone(spark, args.raw, ORDERS), latest_orders, args.since)
+
+
+def unpack(spark: SparkSession, args: Args) -> None:
+    """Write a raw archive's usable files out as a tree that can be crawled."""
+    dataset = DATASETS[args.dataset]
+    documents = open_raw_zone(spark, args.raw, dataset).documents()
+    catalog.unpack(documents, RawTree(spark, args.output, dataset))
 
 
 def crawl(spark: SparkSession, args: Args) -> None:
     """Register a raw tree in the catalog, or add its new hours and fields."""
     tree = RawTree(spark, args.raw, DATASETS[args.dataset])
-    log.info("%s", catalog.refresh_raw_table(tree, f"raw_{args.dataset}", args.quarantine))
+    changes = catalog.refresh_raw_table(tree, f"raw_{args.dataset}", args.quarantine, args.since)
+    log.info("%s", changes)
 
 
 def sql(spark: SparkSession, args: Args) -> DataFrame:
@@ -243,11 +261,15 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("dataset", choices=DATASETS)
     options.add_argument("--full", action="store_true", help="ignore the checkpoint")
     command(load_stream, *load_locations).add_argument("dataset", choices=DATASETS)
-    command(backfill, *load_locations)
+    command(adopt, "history", *load_locations).add_argument("dataset", choices=DATASETS)
+    _add_since(command(backfill, *load_locations))
     command(refresh_features, *load_locations, "features")
-    command(merge_orders, "raw", "output")
+    _add_since(command(merge_orders, "raw", "output"))
 
-    command(crawl, "raw", "quarantine").add_argument("dataset", choices=DATASETS)
+    command(unpack, "raw", "output").add_argument("dataset", choices=DATASETS)
+    options = command(crawl, "raw", "quarantine")
+    options.add_argument("dataset", choices=DATASETS)
+    _add_since(options)
     command(sql, "tables", "output").add_argument("statement")
     options = command(query, "tables", "output")
     names = options.add_subparsers(dest="name", required=True, metavar="QUERY")
@@ -317,6 +339,12 @@ def _loader(spark: SparkSession, args: Args, dataset: Dataset) -> loading.Loader
     return loading.Loader.between(spark, dataset, *locations)
 
 
+def _add_since(options: argparse.ArgumentParser) -> None:
+    options.add_argument(
+        "--since", type=datetime.fromisoformat, help="skip raw hours before this, as 2026-01-31T12"
+    )
+
+
 def _add_settings(options: argparse.ArgumentParser, defaults: BoostingSettings) -> None:
     for name, value in dataclasses.asdict(defaults).items():
         flag = "--" + name.replace("_", "-")

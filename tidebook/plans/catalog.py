@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.functions.values import without_nan
-from tidebook.guards import collect_at_most
+from tidebook.guards import InputError, collect_at_most
 from tidebook.operators.documents import field_names, usable_documents
 from tidebook.plans.loading import set_aside
 from tidebook.schemas import HOUR_PARTS
@@ -37,7 +37,9 @@ class CatalogChanges(NamedTuple):
 
 
 def unpack(documents: DataFrame, tree: RawTree) -> None:
-    """Write an archive's usable documents out as a tree, which SQL can then read in place."""
+    """Write an archive's usable documents out as a new tree, which SQL can read in place."""
+    if hour_folders(tree.spark, tree.location):
+        raise InputError(f"the raw tree {tree.location} already holds documents")
     tree.append(usable_documents(documents, tree.dataset))
 
 

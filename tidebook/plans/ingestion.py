@@ -1,8 +1,7 @@
 """Collecting answers from a feed and landing them in the raw zone.
 
-Both jobs can be repeated: an answer that has already landed is not landed again. Each attempt
-appends its own findings to the report tables. Both return the first hour that they covered, or
-``None`` if the feed had nothing.
+Both jobs can be repeated: nothing is landed or reported twice. Both return the first hour that
+they covered, or ``None`` if the feed had nothing.
 """
 
 from __future__ import annotations
@@ -141,4 +140,7 @@ def _capture_outcomes(captures: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def _report(findings: DataFrame, reports: str, name: str) -> None:
-    findings.hint("rebalance").write.mode("append").parquet(storage.join(reports, name))
+    spark, location = findings.sparkSession, storage.join(reports, name)
+    if storage.exists(spark, location):
+        findings = findings.subtract(spark.read.schema(findings.schema).parquet(location))
+    findings.hint("rebalance").write.mode("append").parquet(location)

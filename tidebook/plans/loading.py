@@ -132,15 +132,16 @@ def pending_hours(table: HourlyTable, checkpoint: HourMark) -> DataFrame:
     )
 
 
-def backfill_prices(loader: Loader) -> int:
+def backfill_prices(loader: Loader, since: datetime | None = None) -> int:
     """Insert prices from files of hours before the checkpoint, which a resumed load ignores.
 
-    Only items that an hour lacks are inserted, one row each. Returns the number of new rows.
+    Only items that an hour lacks are inserted, one row each. ``since`` limits how far back to
+    look. Returns the number of new rows.
     """
     checkpoint, dataset = loader.checkpoint.read(), loader.zone.dataset
     if checkpoint is None:
         return 0
-    late = loader.zone.documents().where(F.col("capture_hour") < timestamp(checkpoint))
+    late = loader.zone.documents(since).where(F.col("capture_hour") < timestamp(checkpoint))
     offered = docs.records(late, dataset).where(F.isnotnull("type_id"))
     precedence = nulls_last(["file_path", *PRICE_VALUES])
     candidates = materialize(first_per_key(offered, PRICE_KEY, precedence), "late-prices")

@@ -27,9 +27,11 @@ from tidebook.operators.order_books import MARKET
 from tidebook.schemas import ORDER_CORE_FIELDS, PRICE_KEY
 from tidebook.workspace import materialize, run_together
 
+# Bins of the price histogram, the hub densities and the dashboard's order histogram.
 PRICE_BINS = 30
 HUB_BINS = 100
 SIDE_BINS = 20
+
 SIDES = ("is_buy_order",)
 
 Report = dict[str, DataFrame]

@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,7 +41,8 @@ class KeyedTable:
     Every write goes to a new folder and takes effect only when a small version file names it. A
     write that stops midway therefore leaves the table as it was. Beyond ``max_updates``, the
     updates are folded into one. The snapshot is rewritten only once they have grown to
-    ``rewrite_share`` of its size. Null is a key value like any other.
+    ``rewrite_share`` of its size. Null is a key value like any other. There may be many readers,
+    but only one writer at a time.
     """
 
     spark: SparkSession
@@ -74,8 +75,8 @@ class KeyedTable:
     ) -> DataFrame:
         """Reduce each ``incoming`` row and the stored row of its key to one, ready to upsert.
 
-        Only the range of the first key that ``incoming`` spans is read. If that key grows with
-        time, Parquet statistics skip most of the history.
+        Files are sorted by the first key, and only the range of it that ``incoming`` spans is read.
+        If that key grows with time, Parquet statistics skip most of the history.
         """
         if not self.exists():
             return incoming
@@ -115,8 +116,8 @@ class KeyedTable:
         kept, data = self._arrange(current, changes.withColumn("_version", F.lit(number)))
 
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}"
-        data.write.parquet(self._folder(name))
-        batches = {**current.batches, **dict([batch] if batch else [])}
+        data.sortWithinPartitions(self.keys[0]).write.parquet(self._folder(name))
+        batches = current.batches | ({batch.stream: batch.number} if batch else {})
         storage.write_json(
             self.spark,
             storage.join(self.location, "versions", f"{number:010d}.json"),
@@ -160,5 +161,5 @@ class KeyedTable:
         return untouched.unionByName(changes.where(~F.col("_deleted")).select(*rows.columns))
 
     def _join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        matches: list[Column] = [F.equal_null(f"l.{key}", f"r.{key}") for key in self.keys]
+        matches = [F.equal_null(f"l.{key}", f"r.{key}") for key in self.keys]
         return left.alias("l").join(right.alias("r"), reduce(operator.and_, matches), how)
