@@ -56,7 +56,8 @@ def _endings(characters: Iterable[str]) -> np.ndarray:
 
 
 _ENDS_SPACE = _endings(filter(str.isspace, map(chr, range(0x3001))))
-_ENDS_LATIN_LETTER = _endings(filter(str.isalpha, map(chr, range(0x250))))
+# A letter must also end as one when lower-cased, which the dotted capital I does not.
+_ENDS_LATIN_LETTER = _endings(char for char in map(chr, range(0x250)) if char.lower().isalpha())
 _CUT_KINDS = bytes((byte in _SPACES) + 2 * (byte in _STOPS) for byte in range(256))
 
 
