@@ -73,8 +73,8 @@ def train_quality_model(
     ratings: DataFrame,
     column: str = "grade",
     limits: SampleLimits = SampleLimits(),
-    penalty: float = 1e-5,
-    steps: int = 120,
+    penalty: float = 1e-4,
+    steps: int = 200,
 ) -> QualityModel:
     """Fit a model on a sample, within ``limits``, of the documents that ``ratings`` grades.
 
@@ -137,7 +137,7 @@ def _tails(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def _features(texts: pa.Array) -> Sparse:
-    """Hashed features: the words, their shapes and sizes, and the text's length and variety."""
+    """Hashed words, their shapes, sizes and repeats, and the text's length and variety."""
     words = split_words(texts)
     shape, owners, lengths = (len(texts), BUCKETS), words.owners, words.lengths
     sizes = pc.binary_length(words.distinct).to_numpy()
@@ -145,16 +145,20 @@ def _features(texts: pa.Array) -> Sparse:
     starts = offsets_of(sizes)[:-1]
     shapes = chain_hashes(kinds[starts], np.bitwise_or.reduceat(kinds, starts))
 
+    per_word = [hash_values(words.distinct), shapes, np.minimum(sizes, 20)]
+    families = [_bucket(family, values)[words.codes] for family, values in enumerate(per_word)]
+    repeats = (np.diff(words.codes, prepend=-1) == 0) & (np.diff(owners, prepend=-1) == 0)
+    families.append(_bucket(len(families), repeats))
+
     entries = []
-    for family, per_word in enumerate([hash_values(words.distinct), shapes, np.minimum(sizes, 20)]):
-        counts = count_matrix(owners, _bucket(family, per_word)[words.codes], shape)
+    for buckets in families:
+        counts = count_matrix(owners, buckets, shape)
         # The roots of shares make a unit vector, whatever the length of the text.
         entries.append((counts.rows, counts.columns, np.sqrt(counts.values / lengths[counts.rows])))
-    distinct = np.bincount(entries[0][0], minlength=len(texts))
-    steps = [2 * np.log2(lengths + 1), 2 * np.log2((lengths + 1) / (distinct + 1))]
-    for family, per_text in enumerate(steps, len(entries)):
-        rows = np.arange(len(texts), dtype=np.int32)
-        entries.append((rows, _bucket(family, per_text), np.ones(len(texts))))
+    rows = np.arange(len(texts), dtype=np.int32)
+    monotony = np.log((lengths + 1) / (np.bincount(entries[0][0], minlength=len(texts)) + 1))
+    entries.append((rows, _bucket(len(entries), np.zeros(len(texts))), monotony))
+    entries.append((rows, _bucket(len(entries), np.log2(lengths + 1)), np.ones(len(texts))))
     return Sparse(*map(np.concatenate, zip(*entries)), shape)
 
 
