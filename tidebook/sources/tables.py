@@ -14,6 +14,9 @@ from tidebook.sources import storage
 
 NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
+# By default, Spark passes over files modified a week before the newest one, such as restored ones.
+ANY_FILE_AGE = "100000d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return storage.join(data_dir, f"{name}.parquet")
@@ -71,8 +74,8 @@ def write_parquet(df: DataFrame, location: str) -> DataFrame:
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A file stream reader that takes at most ``files_per_batch`` new files at a time."""
-    reader = spark.readStream
+    """A file stream reader that takes new files of any age, ``files_per_batch`` at a time."""
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
