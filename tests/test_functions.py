@@ -64,10 +64,11 @@ def test_folder_and_stamp_are_zero_padded(check):
 def test_region_comes_from_the_file_name(check):
     names = {
         "a/order_data_20260101_120000_10000002.7.json": 10000002,
-        "a/order_data_20260101_120000_10000002.json": 10000002,
         "a/order_data_20260101_120000.7.json": None,
     }
-    check(paths.region_of_file, names)
+    unnumbered = "a/order_data_20260101_120000_10000002.json"
+    check(paths.region_of_file, names | {unnumbered: None})
+    check(lambda path: paths.region_of_file(path, unnumbered=True), names | {unnumbered: 10000002})
 
 
 def test_a_given_pattern_replaces_the_standard_time_forms(check):
@@ -96,3 +97,24 @@ def test_labels_are_added_without_touching_the_records(check):
         '{"items": [{"é": 1e3}]}\n': '{"items": [{"é": 1e3}],"run_id":7}',
     }
     check(labelled, expected)
+
+
+@pytest.mark.parametrize("element", [bodies.ANY_OBJECT, bodies.ALL_FIELDS])
+def test_nothing_may_follow_a_value_even_if_it_imitates_the_frame(check, element):
+    def size(body):
+        return F.array_size(bodies.parse_items(body, element, allow_wrapper=True))
+
+    damaged = [
+        '[{"type_id":2}],"next":5',
+        '{"items":[{"type_id":3}]},"x":1',
+        '[1],"x":2',
+        '[{}],"body":[{}]',
+        '[{}],"frame_0":null}}',
+        '[{}]},"x":{"y":1',
+        '{"items":[{}]},"complete":true}',
+        "[{}],[{}]",
+        "[{}]}}",
+    ]
+    sizes = {"[{}]": 1, ' {"x": 1, "items": [{}, {}]}': 2, "null": None, '{"items": 1}': None}
+    check(bodies.is_json, dict.fromkeys(sizes, True) | dict.fromkeys(damaged, False))
+    check(size, sizes | dict.fromkeys(damaged))

@@ -102,7 +102,7 @@ def test_a_full_load_needs_a_usable_file(loader):
 def test_orders_keep_their_region_and_undeclared_fields(spark, tmp_path):
     loader = Loader.in_lake(spark, ORDERS, Lake(str(tmp_path)))
     body = '[{"order_id": 1, "range": "station", "escrow": 2.5, "tags": ["a"]}]'
-    land_text(loader, MAY, "order_data_20250501_000001_10000002.json", body)
+    land_text(loader, MAY, "order_data_20250501_000001_10000002.0.json", body)
     loader.refresh()
     row = loader.table.read().first()
     assert (row.region_id, row.range) == (10000002, "station")
@@ -165,3 +165,32 @@ def test_listing_a_tree_does_not_read_its_files(loader):
     listing = folder_listing(loader.zone.files())
     assert rows_of(listing, "capture_hour", "file_count", "total_bytes") == [(MAY, 2, 4)]
     assert "content" not in physical_plan(listing)
+
+
+def test_no_name_or_size_decides_whether_a_file_is_read(spark, loader):
+    names = ["part-1.json", "part-00000-a.c000.txt", "_b.json", ".c.json", "d 100%.json"]
+    for item, name in enumerate(names):
+        land(loader, MAY, name, item)
+    land_text(loader, MAY, "part-2.json", '[{"type_id": 9}]\n[{"ty')
+    for name in ("no bytes.json", "_none.json", "_SUCCESS", "_temporary/0/part-3.txt"):
+        land_text(loader, MAY, name, "")
+    write_file(Path(loader.zone.location, "_old/a.json"), "[]")
+    for load in (loader.refresh, loader.resume):
+        load()
+        assert stored(loader) == [(MAY, item) for item in range(len(names))]
+        assert rows_of(spark.read.parquet(loader.quarantine), "reason", "body") == [
+            ("bad_folder", "[]"),
+            ("bad_json", '[{"type_id": 9}]\n[{"ty'),
+            ("empty", ""),
+            ("empty", ""),
+        ]
+    assert rows_of(folder_listing(loader.zone.files()), "file_count") == [(8,)]
+
+
+@pytest.mark.parametrize("dataset", [PRICES, ORDERS], ids=lambda dataset: dataset.name)
+def test_the_last_value_of_a_repeated_key_counts(spark, tmp_path, dataset):
+    loader = Loader.in_lake(spark, dataset, Lake(str(tmp_path)))
+    land_text(loader, MAY, "a.json", '[{"type_id": 1, "x": 1, "type_id": 2, "x": 2}]')
+    loader.refresh()
+    row = loader.table.read().first().asDict()
+    assert row["type_id"] == 2 and row.get("extra_fields", {"x": "2"}) == {"x": "2"}

@@ -84,7 +84,7 @@ def run_cycle(spark: SparkSession, args: Args) -> DataFrame:
 
 def load(spark: SparkSession, args: Args) -> None:
     """Load raw files into an hourly table, from the checkpoint on or in full."""
-    loader = _loader(spark, args, DATASETS[args.dataset])
+    loader = _loader(spark, args, _loaded_dataset(args))
     if args.full:
         loader.refresh()
     else:
@@ -93,7 +93,7 @@ def load(spark: SparkSession, args: Args) -> None:
 
 def adopt(spark: SparkSession, args: Args) -> None:
     """Start an hourly table from rows processed elsewhere, and resume loading after them."""
-    dataset = DATASETS[args.dataset]
+    dataset = _loaded_dataset(args)
     loader = _loader(spark, args, dataset)
     loader.adopt(read_processed(spark, args.history, dataset))
     loader.resume()
@@ -101,7 +101,7 @@ def adopt(spark: SparkSession, args: Args) -> None:
 
 def load_stream(spark: SparkSession, args: Args) -> None:
     """Load every raw file that has landed since the last run, late ones too."""
-    dataset = DATASETS[args.dataset]
+    dataset = _loaded_dataset(args)
     zone, table = open_raw_zone(spark, args.raw, dataset), HourlyTable(spark, args.output, dataset)
     files.load_new_files(zone, table, args.quarantine, args.checkpoint)
 
@@ -258,10 +258,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     load_locations = ("raw", "output", "checkpoint", "quarantine")
     options = command(load, *load_locations)
-    options.add_argument("dataset", choices=DATASETS)
+    _add_dataset(options)
     options.add_argument("--full", action="store_true", help="ignore the checkpoint")
-    command(load_stream, *load_locations).add_argument("dataset", choices=DATASETS)
-    command(adopt, "history", *load_locations).add_argument("dataset", choices=DATASETS)
+    _add_dataset(command(load_stream, *load_locations))
+    _add_dataset(command(adopt, "history", *load_locations))
     _add_since(command(backfill, *load_locations))
     command(refresh_features, *load_locations, "features")
     _add_since(command(merge_orders, "raw", "output"))
@@ -339,6 +339,19 @@ def _loader(spark: SparkSession, args: Args, dataset: Dataset) -> loading.Loader
     return loading.Loader.between(spark, dataset, *locations)
 
 
+def _add_dataset(options: argparse.ArgumentParser) -> None:
+    options.add_argument("dataset", choices=DATASETS)
+    options.add_argument(
+        "--unnumbered-files",
+        action="store_true",
+        help="also take the region from order files that are named without a part number",
+    )
+
+
+def _loaded_dataset(args: Args) -> Dataset:
+    return dataclasses.replace(DATASETS[args.dataset], unnumbered_files=args.unnumbered_files)
+
+
 def _add_since(options: argparse.ArgumentParser) -> None:
     options.add_argument(
         "--since", type=datetime.fromisoformat, help="skip raw hours before this, as 2026-01-31T12"

@@ -1,13 +1,16 @@
 """All-or-nothing parsing of the JSON bodies found in feed answers and raw files.
 
 ``from_json`` stops after the first complete value and keeps what it could read of a damaged one.
-Neither is wanted here, so a body is parsed inside a frame that ends with a marker: the marker is
-reached, without error, only if the body is one whole value of the expected shape.
+Neither is wanted here, so a body is parsed as the first member of an object whose second member is
+an end marker. That object comes out undamaged and with exactly these two members only if the body
+is one whole value of the expected shape. The names in the frame are random, so no body can imitate
+them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import secrets
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,9 +21,11 @@ ANY_OBJECT = "struct<>"
 ALL_FIELDS = "map<string,string>"
 INTEGER = "bigint"
 
-_FRAME_FIELDS = "complete boolean, damaged string"
+_BARE, _WRAPPED, _END = (f"frame_{secrets.token_hex(12)}" for _ in range(3))
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"}
 
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+
 
 def text_fields(names: Iterable[str]) -> str:
     """The type of an object whose named fields are read as text, to be converted later."""
@@ -41,20 +46,36 @@ def parse_items(body: Column, element: str, allow_wrapper: Column | bool = False
 
     With ``allow_wrapper``, an object that has such an array under ``items`` is accepted too.
     """
+    kinds = {_BARE: f"array<{element}>", _WRAPPED: f"struct<items:array<{element}>>"}
 
     def whole_items(frame: Column) -> Column:
-        items = frame["body"]["items"]
-        return F.when(_is_whole(frame) & F.forall(items, F.isnotnull), items)
+        found = F.coalesce(_only_value(frame, _BARE), _only_value(frame, _WRAPPED)["items"])
+        return F.when(F.forall(found, F.isnotnull), found)
 
-    candidate = F.when(F.lit(allow_wrapper) | ~is_object(body), as_wrapped(body))
-    parsed = _parse_framed(candidate, f"body struct<items:array<{element}>>, {_FRAME_FIELDS}")
-    # Binding the frame to a lambda variable keeps it from being parsed once per use.
-    return F.transform(F.array(parsed), whole_items)[0]
+    slot = F.when(F.lit(allow_wrapper) & is_object(body), _WRAPPED).otherwise(_BARE)
+    return _parse_framed(body, slot, kinds, whole_items)
 
 
 def is_json(body: Column) -> Column:
     """True if the body is exactly one JSON value, of any shape."""
-    return F.coalesce(_is_whole(_parse_framed(body, _FRAME_FIELDS)), F.lit(False))
+    whole = _parse_framed(body, _BARE, {_BARE: "string"}, lambda frame: _is_whole(frame, _BARE))
+    return F.coalesce(whole, F.lit(False))
+
+
+def last_of_each_key(record: Column) -> Column:
+    """A parsed object in which, as in a struct, the last value of a repeated key counts."""
+    keys, size = F.map_keys(record), F.size(record)
+    lasts = F.filter(
+        F.map_entries(record),
+        lambda entry, at: F.array_position(F.reverse(keys), entry["key"]) == size - at,
+    )
+    has_repeats = F.size(F.array_distinct(keys)) < size
+    return F.when(has_repeats, F.map_from_entries(lasts)).otherwise(record)
+
+
+def with_empty_strings(body: Column) -> Column:
+    """A valid body with its string values emptied, so that each value's text shows its kind."""
+    return F.regexp_replace(body, rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")', "$1$2$3")
 
 
 def on_one_line(body: Column) -> Column:
@@ -62,17 +83,27 @@ def on_one_line(body: Column) -> Column:
     return F.replace(F.replace(body, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
 
 
-def with_labels(body: Column, labels: Iterable[str]) -> Column:
+def with_labels(body: Column, labels: Iterable[Column | str]) -> Column:
     """A valid body as one JSON object: its untouched ``items``, then the ``labels`` columns."""
     wrapped = strip(as_wrapped(body))
     members = F.substr(F.to_json(F.struct(*labels)), F.lit(2))
     return F.concat(F.left(wrapped, F.length(wrapped) - 1), F.lit(","), members)
 
 
-def _parse_framed(body: Column, schema: str) -> Column:
-    framed = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
-    return F.from_json(framed, schema, _OPTIONS)
+def _parse_framed(
+    body: Column, slot: Column | str, kinds: Mapping[str, str], read: Callable[[Column], Column]
+) -> Column:
+    """Parse a body as the kind of value that its ``slot`` takes, and ``read`` the result."""
+    parts = ['{"', slot, '":{"body":', body, f',"{_END}":null}}}}']
+    slots = ", ".join(f"{name} map<string,{kind}>" for name, kind in kinds.items())
+    parsed = F.from_json(F.concat(*map(F.lit, parts)), f"{slots}, damaged string", _OPTIONS)
+    # Binding the frame to a lambda variable keeps it from being parsed once per use.
+    return F.transform(F.array(parsed), read)[0]
+
+
+def _is_whole(frame: Column, slot: str) -> Column:
+    return frame["damaged"].isNull() & (F.map_keys(frame[slot]) == F.lit(["body", _END]))
 
 
-def _is_whole(frame: Column) -> Column:
-    return frame["complete"] & frame["damaged"].isNull()
+def _only_value(frame: Column, slot: str) -> Column:
+    return F.when(_is_whole(frame, slot), frame[slot]["body"])

@@ -13,7 +13,7 @@ HOUR_FOLDER_GLOB = "year=*/month=*/day=*/hour=*"
 STAMP_FORMAT = "%04d%02d%02d_%02d%02d%02d"
 
 _HOUR_FOLDER = r"(?:^|/)year=(?!0000)([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/hour=([0-9]{2})"
-_ORDER_FILE = r"(?:^|/)order_data_\d{8}_\d{6}_(\d+)(?:\.\d+)?\.json\z"
+_ORDER_FILE = r"(?:^|/)order_data_\d{8}_\d{6}_(\d+)"
 
 
 def folder_of(path: Column) -> Column:
@@ -36,9 +36,13 @@ def parse_hour_folder(folder: str) -> datetime | None:
         return None
 
 
-def region_of_file(path: Column) -> Column:
-    """The region id in an order file's name, or null."""
-    return F.regexp_extract(path, _ORDER_FILE, 1).try_cast("bigint")
+def region_of_file(path: Column, unnumbered: bool = False) -> Column:
+    """The region id in a name ``order_data_YYYYMMDD_HHMMSS_REGION.N.json``, or null.
+
+    With ``unnumbered``, the ``.N`` may be missing.
+    """
+    ending = r"(?:\.\d+)?\.json\z" if unnumbered else r"\.\d+\.json\z"
+    return F.regexp_extract(path, _ORDER_FILE + ending, 1).try_cast("bigint")
 
 
 def hour_partition(time: Column) -> dict[str, Column]:

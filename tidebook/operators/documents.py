@@ -16,13 +16,20 @@ from tidebook.functions.values import computed_once, convert
 from tidebook.schemas import Dataset
 from tidebook.workspace import spread
 
-# The JSON kinds whose names are also those of VARIANT types. All other types are numbers.
-_NAMED_KINDS = ("string", "boolean", "array", "object")
+# The JSON kinds by the first character of a value's text, once strings have been emptied.
+_KINDS = {"": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
-def items_of(dataset: Dataset, element: str = bodies.ANY_OBJECT) -> Column:
-    """A document's records, or null if its body is not of the dataset's shape."""
-    return bodies.parse_items(F.col("body"), element, F.col("bundled") | dataset.allows_wrapper)
+def items_of(
+    dataset: Dataset, element: str = bodies.ANY_OBJECT, body: Column | None = None
+) -> Column:
+    """A document's records, or null if its body is not of the dataset's shape.
+
+    Where a record repeats a key, the last value counts.
+    """
+    body = F.col("body") if body is None else body
+    items = bodies.parse_items(body, element, F.col("bundled") | dataset.allows_wrapper)
+    return F.transform(items, bodies.last_of_each_key) if element == bodies.ALL_FIELDS else items
 
 
 def usable_documents(documents: DataFrame, dataset: Dataset) -> DataFrame:
@@ -88,33 +95,29 @@ def records_per_hour(documents: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def field_names(documents: DataFrame, dataset: Dataset) -> DataFrame:
-    """Every distinct ``field_name`` in the records of the usable documents."""
+    """Every ``field_name`` in the usable documents, with the ``count`` of those that have it."""
     names = F.flatten(F.transform(items_of(dataset, bodies.ALL_FIELDS), F.map_keys))
     return (
         documents.where(F.isnotnull("capture_hour"))
         .select(F.explode(F.array_distinct(names)).alias("field_name"))
-        .distinct()
+        .groupBy("field_name")
+        .count()
     )
 
 
 def field_profile(documents: DataFrame, dataset: Dataset) -> DataFrame:
     """Per field with a value: its JSON kind, how many records have it, and from when to when."""
-    wrapped = bodies.as_wrapped(F.col("body"))
-    # VARIANT refuses repeated keys and bare NaN. The values of such a document count as text.
-    as_text = F.to_json(F.struct(items_of(dataset, bodies.ALL_FIELDS).alias("items")))
-    document = F.coalesce(F.try_parse_json(wrapped), F.try_parse_json(as_text))
-    items = F.variant_get(document, "$.items", "array<map<string,variant>>")
-
-    type_name = F.lower(F.substring_index("type", "<", 1))
+    items = items_of(dataset, bodies.ALL_FIELDS, bodies.with_empty_strings(F.col("body")))
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+    kind_of_value = F.coalesce(F.try_element_at(kinds, F.substring("value", 1, 1)), F.lit("number"))
     kind, count = F.col("kind"), F.col("count")
     return (
         usable_documents(documents, dataset)
         .select("capture_hour", F.explode(items).alias("record"))
         .select("capture_hour", F.explode("record").alias("field_name", "value"))
-        .where(F.isnotnull("value") & ~F.is_variant_null("value"))
-        .groupBy("field_name", "capture_hour", F.schema_of_variant("value").alias("type"))
+        .where(F.isnotnull("value"))
+        .groupBy("field_name", "capture_hour", kind_of_value.alias("kind"))
         .count()
-        .withColumn("kind", F.when(type_name.isin(*_NAMED_KINDS), type_name).otherwise("number"))
         .groupBy("field_name")
         .agg(
             F.when(F.min(kind) == F.max(kind), F.min(kind)).otherwise("mixed").alias("value_kind"),
@@ -151,7 +154,8 @@ def _origin(dataset: Dataset) -> dict[str, Column]:
     """The lineage columns of a dataset. They are computed per document, not per record."""
     path = F.col("file_path")
     labelled_region = F.get_json_object("body", "$.region_id").try_cast("bigint")
-    region = F.when(F.col("bundled"), labelled_region).otherwise(paths.region_of_file(path))
+    named_region = paths.region_of_file(path, dataset.unnumbered_files)
+    region = F.when(F.col("bundled"), labelled_region).otherwise(named_region)
     known = {
         dataset.time_column: F.col("capture_hour"),
         "file_path": path,

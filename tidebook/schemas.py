@@ -32,6 +32,8 @@ class Dataset:
         fields: Declared record fields and their SQL types.
         added_columns: Columns of the processed table that are not record fields.
         allows_wrapper: Whether a raw file may hold its array under an ``items`` key.
+        core_fields: The fields that every processed table has, whichever tool wrote it.
+        unnumbered_files: Whether a file name without a part number may still name the region.
     """
 
     name: str
@@ -41,6 +43,8 @@ class Dataset:
     fields: Mapping[str, str]
     added_columns: Mapping[str, str]
     allows_wrapper: bool
+    core_fields: tuple[str, ...]
+    unnumbered_files: bool = False
 
     @property
     def raw_prefix(self) -> str:
@@ -60,6 +64,7 @@ PRICES = Dataset(
     fields={"type_id": "bigint", "average_price": "double", "adjusted_price": "double"},
     added_columns={"source_path": "string", "file_path": "string", "seq": "bigint"},
     allows_wrapper=True,
+    core_fields=("type_id", "average_price", "adjusted_price"),
 )
 
 ORDERS = Dataset(
@@ -87,6 +92,7 @@ ORDERS = Dataset(
         "extra_fields": "map<string,string>",
     },
     allows_wrapper=False,
+    core_fields=ORDER_CORE_FIELDS,
 )
 
 DATASETS = {dataset.name: dataset for dataset in (PRICES, ORDERS)}

@@ -8,14 +8,15 @@ per file. Both give the same *documents*, with these columns:
 ``capture_hour``
     The hour its folder stands for; null for a misnamed folder.
 ``bundled``
-    True for a line of a *bundle*, a ``part-*`` file in which Spark landed many documents as JSON
-    Lines. Any other file is one document.
+    True for a line of a *bundle*, a file in which many documents were landed as JSON Lines. Each
+    such line ends with a seal that no other writer produces. Any other file is one document,
+    whatever its name.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -28,9 +29,17 @@ from tidebook.functions.times import start_of_hour, timestamp
 from tidebook.schemas import HOUR_PARTS, Dataset
 from tidebook.sources import storage
 from tidebook.sources.hourly import grouped_by_hour, hour_folders
+from tidebook.sources.skipped import is_marker, skipped_files
 from tidebook.sources.tables import read_parquet, stream_parquet, stream_reader, table_path
 
-BUNDLE_PREFIX = "part-"
+_SEAL_NAME, _SEAL_VALUE = "tidebook_bundle", "end of tidebook line"
+
+# Files are read in parts that end at a seal's value, which leaves a bundle's lines ending with the
+# seal's name and every other file in one piece.
+BUNDLE_SEPARATOR = f'"{_SEAL_VALUE}"}}\n'
+BUNDLE_LINE_END = f',"{_SEAL_NAME}":'
+
+_TEXT_OPTIONS = {"lineSep": BUNDLE_SEPARATOR, "recursiveFileLookup": True}
 
 
 @dataclass(frozen=True)
@@ -47,7 +56,11 @@ class RawZone(ABC):
 
     @abstractmethod
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The documents as a stream."""
+        """The documents as a stream, but for those that :meth:`unstreamed` gives."""
+
+    def unstreamed(self) -> DataFrame | None:
+        """The documents that a stream cannot see, if there can be any."""
+        return None
 
     @abstractmethod
     def files(self) -> DataFrame:
@@ -83,30 +96,38 @@ class RawArchive(RawZone):
 
 
 class RawTree(RawZone):
-    """A folder tree of JSON files. Like any Spark file source, it cannot see zero-byte files."""
+    """A folder tree of JSON files. All but Spark's own marker files count, even empty ones."""
 
     def documents(self, since: datetime | None = None) -> DataFrame:
         folders = self._folders(since)
-        return self._as_documents(lambda **options: self.spark.read.text(folders, **options))
+        scan = self.spark.read.text(folders, **_TEXT_OPTIONS)
+        return self._as_documents(_with_origin(scan).unionByName(skipped_files(scan, folders)))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        def read(**options: bool) -> DataFrame:
-            return stream_reader(self.spark, files_per_batch).text(self.location, **options)
+        scan = stream_reader(self.spark, files_per_batch).text(self.location, **_TEXT_OPTIONS)
+        return self._as_documents(_with_origin(scan))
 
-        return self._as_documents(read)
+    def unstreamed(self) -> DataFrame:
+        folders = self._folders(None)
+        scan = self.spark.read.text(folders, **_TEXT_OPTIONS)
+        return self._as_documents(skipped_files(scan, folders))
 
     def files(self) -> DataFrame:
         listing = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
-        return listing.select("path", "modificationTime", "length").toDF(
-            "file_path", "landed_at", "size"
-        )
+        skipped = skipped_files(listing, [self.location])
+        skipped = skipped.withColumn("size", F.octet_length("value")).drop("value")
+        return skipped.union(listing.select("path", "modificationTime", "length"))
+
+    def append(self, documents: DataFrame, labels: Sequence[str] = ()) -> None:
+        """Add valid JSON bodies, as bundles, to the folders of their ``capture_hour``.
 
-    def append(self, documents: DataFrame) -> None:
-        """Add valid JSON bodies, as bundles, to the folders of their ``capture_hour``."""
+        The columns named in ``labels`` are stored beside each body.
+        """
+        line = with_labels(F.col("body"), [*labels, F.lit(_SEAL_VALUE).alias(_SEAL_NAME)])
         (
-            grouped_by_hour(documents.select("capture_hour", "body"), "capture_hour")
+            grouped_by_hour(documents.select("capture_hour", "body", *labels), "capture_hour")
             .withColumns(paths.hour_partition(F.col("capture_hour")))
-            .select(on_one_line(F.col("body")), *HOUR_PARTS)
+            .select(on_one_line(line), *HOUR_PARTS)
             .write.mode("append")
             .partitionBy(*HOUR_PARTS)
             .text(self.location)
@@ -125,44 +146,38 @@ class RawTree(RawZone):
             known = self.landed(answers.select(*keys).schema.toDDL(), since)
             answers = answers.join(known, [*keys, "capture_hour"], "left_anti")
         stamped = answers.withColumn("stamp", paths.capture_stamp(F.col("captured_at")))
-        self.append(stamped.withColumn("body", with_labels(F.col("body"), [*keys, "stamp"])))
+        self.append(stamped, [*keys, "stamp"])
 
     def landed(self, schema: str, since: datetime | None = None) -> DataFrame:
         """The members named in ``schema``, and the ``capture_hour``, of every landed answer."""
         hours = hour_folders(self.spark, self.location)
         folders = [folder for hour, folder in hours.items() if since is None or hour >= since]
-        lines = self.spark.read.load(folders, "json", schema, pathGlobFilter=f"{BUNDLE_PREFIX}*")
-        return lines.withColumn("capture_hour", _capture_hour("_metadata.file_path"))
+        lines = self.spark.read.load(folders, "json", f"{schema}, {_SEAL_NAME} string")
+        placed = lines.withColumn("capture_hour", _capture_hour("_metadata.file_path"))
+        return placed.where(F.col(_SEAL_NAME) == _SEAL_VALUE).drop(_SEAL_NAME)
 
     def _folders(self, since: datetime | None) -> list[str]:
         """What to scan: hours from ``since`` on, and the strays whose hour is unknown."""
         if since is None:
             return storage.if_present(self.spark, self.location)
         hours = storage.glob(self.spark, self.location, paths.HOUR_FOLDER_GLOB)
-        entries = storage.glob(self.spark, self.location, "[!_.]*")
+        entries = storage.glob(self.spark, self.location, "*")
         return [
             *(folder for folder in hours if (paths.parse_hour_folder(folder) or since) >= since),
-            *(entry for entry in entries if not entry.rpartition("/")[2].startswith("year=")),
+            *(entry for entry in entries if _is_stray(entry.rpartition("/")[2])),
         ]
 
     @staticmethod
-    def _as_documents(read_text: Callable[..., DataFrame]) -> DataFrame:
-        def scan(bundled: bool) -> DataFrame:
-            # Conditions on file metadata prune the listing, so each file is read by one scan only.
-            is_bundle = F.col("_metadata.file_name").startswith(BUNDLE_PREFIX)
-            return (
-                read_text(wholetext=not bundled, recursiveFileLookup=True)
-                .where(is_bundle if bundled else ~is_bundle)
-                .select(
-                    F.col("_metadata.file_path").alias("file_path"),
-                    F.col("_metadata.file_modification_time").alias("landed_at"),
-                    F.col("value").alias("body"),
-                    F.lit(bundled).alias("bundled"),
-                )
-            )
-
-        documents = scan(bundled=False).unionByName(scan(bundled=True))
-        return documents.withColumn("capture_hour", _capture_hour("file_path"))
+    def _as_documents(parts: DataFrame) -> DataFrame:
+        text = F.col("value")
+        bundled = text.endswith(BUNDLE_LINE_END)
+        return parts.select(
+            "file_path",
+            "landed_at",
+            F.when(bundled, F.concat(text, F.lit(BUNDLE_SEPARATOR))).otherwise(text).alias("body"),
+            bundled.alias("bundled"),
+            _capture_hour("file_path").alias("capture_hour"),
+        )
 
 
 def open_raw_zone(spark: SparkSession, location: str, dataset: Dataset) -> RawZone:
@@ -176,5 +191,14 @@ def archive_in(spark: SparkSession, data_dir: str, dataset: Dataset) -> RawArchi
     return RawArchive(spark, table_path(data_dir, dataset.archive), dataset)
 
 
+def _is_stray(name: str) -> bool:
+    return not (name.startswith("year=") or is_marker(name))
+
+
+def _with_origin(scan: DataFrame) -> DataFrame:
+    landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
+    return scan.select("_metadata.file_path", landed_at, "value")
+
+
 def _capture_hour(path_column: str) -> Column:
     return paths.hour_of_folder(paths.folder_of(F.col(path_column)))

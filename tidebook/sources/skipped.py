@@ -1,0 +1,103 @@
+"""The files that Spark's file sources pass over in silence: empty ones and hidden ones.
+
+A file is hidden if its name, or that of a folder above it, starts with ``_`` or ``.``. No Spark
+reader opens such a file, so it is copied to the scratch space under a plain name and read there.
+"""
+
+from __future__ import annotations
+
+import itertools
+import re
+from collections.abc import Iterator, Sequence
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidebook.sources import storage
+from tidebook.workspace import scratch_folder
+
+# What Spark and Hadoop put beside data while writing it and afterwards.
+_MARKER = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|\..*\.crc|.*\._COPYING_"
+)
+
+
+def is_marker(name: str) -> bool:
+    return _MARKER.fullmatch(name) is not None
+
+
+def skipped_files(scan: DataFrame, locations: Sequence[str]) -> DataFrame:
+    """``file_path``, ``landed_at`` and text ``value`` of what a scan of ``locations`` omits."""
+    spark = scan.sparkSession
+    hidden = [status for location in locations for status in _hidden_files(spark, location)]
+    empty = _empty_files(scan, locations)
+    return empty.unionByName(_read_copies(spark, hidden)) if hidden else empty
+
+
+def _empty_files(scan: DataFrame, locations: Sequence[str]) -> DataFrame:
+    """Spark's listing has them, but no task is given one. Their time of arrival is unknown."""
+    spark = scan.sparkSession
+    # The listing stays in the JVM; fetching it would take one call per file.
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark)
+    filled = spark.read.load(list(locations), "binaryFile", recursiveFileLookup=True)
+    return (
+        listed.select(_as_scanned("value"))
+        .join(filled.select("_metadata.file_path"), "file_path", "left_anti")
+        .withColumns({"landed_at": F.lit(None).cast("timestamp"), "value": F.lit("")})
+    )
+
+
+def _hidden_files(spark: SparkSession, location: str) -> Iterator[JavaObject]:
+    """Search level by level, fetching only the entries with a hidden name."""
+    filesystem, root = storage.resolve(spark, location)
+
+    def files_at(status: JavaObject) -> Iterator[JavaObject]:
+        if is_marker(status.getPath().getName()):
+            return
+        if status.isFile():
+            yield status
+        else:
+            for entry in filesystem.listStatus(status.getPath()):
+                yield from files_at(entry)
+
+    def matches(pattern: str) -> Sequence[JavaObject]:
+        return filesystem.globStatus(root.suffix(pattern)) or []
+
+    if _is_hidden(root.getName()) and (status := filesystem.getFileStatus(root)).isFile():
+        yield from files_at(status)
+    for depth in itertools.takewhile(lambda depth: matches("/*" * depth), itertools.count(1)):
+        for status in matches("/*" * (depth - 1) + "/[_.]*"):
+            *parents, name = status.getPath().toString().split("/")[-depth:]
+            if _is_hidden(name) and not any(map(_is_hidden, parents)):
+                yield from files_at(status)
+
+
+def _is_hidden(name: str) -> bool:
+    """Spark takes a name like ``_key=value`` for a partition, and reads it."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def _read_copies(spark: SparkSession, files: Sequence[JavaObject]) -> DataFrame:
+    folder, originals = scratch_folder(spark, "hidden-files"), []
+    for number, status in enumerate(files):
+        path = status.getPath()
+        storage.copy(spark, path.toString(), storage.join(folder, str(number)))
+        originals.append((str(number), path.toUri().toString(), status.getModificationTime()))
+    texts = spark.read.text(folder, wholetext=True).select("_metadata.file_name", "value")
+    return (
+        spark.createDataFrame(originals, "file_name string, file_path string, landed_at long")
+        .join(texts, "file_name", "left")
+        .select(
+            _as_scanned("file_path"),
+            F.timestamp_millis("landed_at").alias("landed_at"),
+            F.coalesce("value", F.lit("")).alias("value"),
+        )
+    )
+
+
+def _as_scanned(uri: str) -> Column:
+    """A URI as a scan reports it, which is without an empty authority."""
+    return F.regexp_replace(uri, r"\A([^/]*:)///", "$1/").alias("file_path")
