@@ -1,5 +1,6 @@
 """Keyed tables, exports, the catalog and the scratch space. The damaged files are made up."""
 
+import json
 import shutil
 from dataclasses import replace
 from datetime import datetime
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, capture, columns_frame, rows_of, write_file
 from tidebook import workspace
 from tidebook.guards import InputError, collect_at_most
+from tidebook.operators.documents import field_profile
 from tidebook.plans import catalog
 from tidebook.schemas import ORDERS, PRICES
 from tidebook.sources import files, storage
@@ -55,6 +57,23 @@ def test_combining_sees_the_stored_rows_of_its_keys_only(spark, keyed):
     assert rows_of(keyed.combined_with(incoming, add_up)) == [(0, 1), (2, 21), (None, 31)]
 
 
+def test_a_small_batch_with_one_old_key_reads_little_and_leaves_no_scratch(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(2_000_000, numPartitions=4))
+    incoming = columns_frame(spark, id=[5, *range(1_999_900, 2_000_100)])
+    with workspace.short_lived_scratch(spark):
+        merged = table.combined_with(incoming, lambda rows: rows)
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            assert len(merged.collect()) == 201 + 101
+        finally:
+            spark.conf.unset("spark.sql.adaptive.enabled")
+        (copy, *_) = (file for file in merged.inputFiles() if "incoming" in file)
+    scan = merged._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 101 <= scan.metrics().apply("numOutputRows").value() < 100_000
+    assert not storage.exists(spark, copy)
+
+
 def test_a_failed_update_leaves_the_table_as_it_was(spark, keyed):
     value = F.when(F.col("id") < 90, 0).otherwise(F.raise_error("lost")).cast("bigint")
     with pytest.raises((Py4JJavaError, SparkRuntimeException)):
@@ -127,7 +146,7 @@ def test_a_catalog_refresh_adds_hours_and_fields_and_drops_nothing(spark, tmp_pa
     write_file(day / "hour=00/cut.json", '[{"type_id": 8}, {"ty')
     write_file(day / "hour=12/a.json", '[{"type_id": 3, "it\'s new": true}]')
     changes = catalog.refresh_raw_table(tree, "crawled", quarantine)
-    assert changes == (["it's new"], [datetime(2025, 5, 1, 12)], [datetime(2025, 5, 1, 1)])
+    assert changes == (["it's new"], [datetime(2025, 5, 1, 12)], [datetime(2025, 5, 1, 1)], 0)
     assert "vanished" in caplog.text and spark.sql("SHOW PARTITIONS crawled").count() == 3
     assert rows_of(spark.table("crawled_records"), "hour", "type_id", "it's new") == [
         (0, "1", None),
@@ -136,6 +155,38 @@ def test_a_catalog_refresh_adds_hours_and_fields_and_drops_nothing(spark, tmp_pa
     ]
 
 
+def test_no_field_name_disturbs_the_record_view(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(catalog, "MAX_COLUMNS", 20)
+    hour = tmp_path / "raw/year=2025/month=05/day=01/hour=00"
+    odd = '{"id": 0, "id": 1, "ID": "other", "items": [{"a": 1}, {"a": 2}], "hour": "noon"}'
+    write_file(hour / "a.json", f'[\n{odd},\n{{"id": 2, "items": 3}}\n]')
+    write_file(hour / "wide.json", json.dumps([{"id": 3} | {f"w{n}": n for n in range(50)}]))
+    tree = RawTree(spark, str(tmp_path / "raw"), ORDERS)
+    changes = catalog.refresh_raw_table(tree, "odd_names", str(tmp_path / "rejects"))
+    assert len(changes.added_fields) + changes.mapped_fields == 54 and changes.mapped_fields > 30
+
+    first, second, wide = rows_of(spark.table("odd_names_records"), "id", "hour", "all_fields")
+    assert json.loads(first[2].pop("items")) == [{"a": 1}, {"a": 2}]
+    assert first == ("1", 0, {"id": "1", "ID": "other", "hour": "noon"})
+    assert second == ("2", 0, {"id": "2", "items": "3"}) and len(wide[2]) == 51
+
+
+def test_field_kinds_survive_repeated_keys(spark, tmp_path):
+    body = r"""[{"a": "1", "a": 1, "b": {"k": 1, "k": 2}, "c": "{", "d\":": true},
+                {"a": -2.5, "b": {}, "c": "\\", "d\":": "true", "e": ["x", ":"], "f": null},
+                {"a": 3e2, "c": "", "items": [{"a": "no"}]}]"""
+    write_file(tmp_path / "year=2025/month=05/day=01/hour=00/a.json", body)
+    profile = field_profile(RawTree(spark, str(tmp_path), ORDERS).documents(), ORDERS)
+    assert rows_of(profile, "field_name", "value_kind", "record_count", "string_count") == [
+        ("a", "number", 3, 0),
+        ("b", "object", 2, 0),
+        ("c", "string", 3, 3),
+        ('d":', "mixed", 2, 1),
+        ("e", "array", 1, 0),
+        ("items", "array", 1, 0),
+    ]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (file, *_) = workspace.materialize(spark.range(3), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

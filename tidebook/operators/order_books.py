@@ -36,7 +36,7 @@ def price_ranges(orders: DataFrame, band: PriceBand = PriceBand()) -> DataFrame:
 
 
 def daily_hub_ranges(orders: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Each day's price range per item, hub and side. Works on a stream of orders too."""
+    """Each day's price range per item, hub and side."""
     return (
         quotes(orders)
         .join(hubs.select("system_id", "hub_name"), "system_id")

@@ -23,7 +23,7 @@ from tidebook.sources.hourly import HourlyTable, HourMark, grouped_by_hour
 from tidebook.sources.keyed import KeyedTable
 from tidebook.sources.lake import Lake
 from tidebook.sources.raw_zone import RawZone, open_raw_zone
-from tidebook.workspace import materialize, run_together, spread
+from tidebook.workspace import materialize, run_together, short_lived_scratch, spread
 
 log = logging.getLogger(__name__)
 
@@ -169,7 +169,8 @@ def store_features(prices: DataFrame, features: KeyedTable) -> None:
 
 def merge_sightings(sightings: DataFrame, latest_orders: KeyedTable) -> None:
     """Fold order rows into the table of last known states. Order and repeats do not matter."""
-    latest_orders.upsert(latest_orders.combined_with(latest_states(sightings), latest_states))
+    with short_lived_scratch(latest_orders.spark):
+        latest_orders.upsert(latest_orders.combined_with(latest_states(sightings), latest_states))
 
 
 def merge_order_files(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import operator
 import uuid
 from collections.abc import Callable, Sequence
@@ -9,15 +10,21 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, NumericType, StructType, TimestampNTZType
 
+from tidebook.functions.times import epoch_seconds
+from tidebook.functions.values import double
 from tidebook.guards import InputError
 from tidebook.operators.ordering import first_per_key
 from tidebook.sources import storage
 from tidebook.workspace import materialize
 
+# A merge reads at most this many stretches of the first key, chosen on a grid of _KEY_BINS.
+MAX_KEY_RANGES = 64
+_KEY_BINS = 4_096
+
 
 class Batch(NamedTuple):
     """One micro-batch of one stream."""
@@ -75,16 +82,13 @@ class KeyedTable:
     ) -> DataFrame:
         """Reduce each ``incoming`` row and the stored row of its key to one, ready to upsert.
 
-        Files are sorted by the first key, and only the range of it that ``incoming`` spans is read.
-        If that key grows with time, Parquet statistics skip most of the history.
+        Files are sorted by the first key, and only the stretches of it that ``incoming`` touches
+        are read. Parquet statistics skip the rest, also between a few old keys and the new ones.
         """
         if not self.exists():
             return incoming
         incoming = materialize(incoming, "incoming")
-        leading = F.col(self.keys[0])
-        bounds = incoming.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
-        low, high = (F.lit(bound).cast(incoming.schema[self.keys[0]].dataType) for bound in bounds)
-        nearby = self.read().where(leading.isNull() | leading.between(low, high))
+        nearby = self.read().where(_touched(incoming, self.keys[0]))
         stored = self._join(nearby.select(*incoming.columns), incoming, "left_semi")
         return combine(stored.unionByName(incoming))
 
@@ -135,7 +139,8 @@ class KeyedTable:
         sizes = [storage.size_of(self.spark, self._folder(name)) for name in current.folders]
         if sum(sizes[1:]) < sizes[0] * self.rewrite_share:
             return [snapshot], folded
-        return [], self._patched(self._snapshot(current), materialize(folded, "changes"))
+        rewritten = self._patched(self._snapshot(current), materialize(folded, "changes"))
+        return [], rewritten.repartitionByRange(*self.keys)
 
     def _version(self) -> _Version:
         newest = storage.last_match(self.spark, self.location, "versions/*.json")
@@ -163,3 +168,26 @@ class KeyedTable:
     def _join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         matches = [F.equal_null(f"l.{key}", f"r.{key}") for key in self.keys]
         return left.alias("l").join(right.alias("r"), reduce(operator.and_, matches), how)
+
+
+def _touched(rows: DataFrame, name: str) -> Column:
+    """A few ranges that hold all values of a column and leave out the widest gaps between them."""
+    key, kind = F.col(name), rows.schema[name].dataType
+    if isinstance(kind, DateType | TimestampNTZType):
+        place = epoch_seconds(key.cast("timestamp_ntz")).cast("double")
+    else:
+        place = key.cast("double") if isinstance(kind, NumericType) else double(0)
+    start, end = map(double, rows.agg(F.min(place), F.max(place)).first())
+    bins = (
+        rows.where(key.isNotNull())
+        .groupBy(F.zeroifnull(F.width_bucket(place, start, end, _KEY_BINS)).alias("bin"))
+        .agg(F.min(key).cast("string").alias("low"), F.max(key).cast("string").alias("high"))
+    )
+    bins = sorted(bins.collect())
+    widest = sorted(range(1, len(bins)), key=lambda at: bins[at - 1].bin - bins[at].bin)
+    cuts = sorted({0, *widest[: MAX_KEY_RANGES - 1], len(bins)})
+    ranges = (
+        key.between(F.lit(bins[first].low).cast(kind), F.lit(bins[after - 1].high).cast(kind))
+        for first, after in itertools.pairwise(cuts)
+    )
+    return reduce(operator.or_, ranges, key.isNull())

@@ -10,13 +10,20 @@ from tidebook.operators.order_books import MARKET, daily_hub_ranges
 from tidebook.sources.keyed import KeyedTable
 from tidebook.streaming.sinks import keep_current
 
+_DAY_KEY = ("snapshot_date", *MARKET, "is_buy_order")
+
 
 def track_daily_ranges(
     orders: DataFrame, hubs: DataFrame, output: str, checkpoint: str
 ) -> DataFrame:
-    """Keep each day's price range per item, hub and side."""
-    table = KeyedTable(orders.sparkSession, output, ["snapshot_date", *MARKET, "is_buy_order"])
-    keep_current(daily_hub_ranges(orders, hubs), table, checkpoint)
+    """Keep each day's price range per item, hub and side. A batch reads only its own days."""
+
+    def changes(batch: DataFrame, table: KeyedTable) -> DataFrame:
+        return table.combined_with(daily_hub_ranges(batch, hubs), _widen)
+
+    table = KeyedTable(orders.sparkSession, output, _DAY_KEY)
+    needed = orders.select("snapshot_ts", *MARKET, "is_buy_order", "price")
+    keep_current(needed, table, checkpoint, changes)
     return table.read()
 
 
@@ -42,6 +49,15 @@ def track_sightings(orders: DataFrame, output: str, checkpoint: str) -> DataFram
     return table.read().select("order_id", *seen, "min_price", "max_price")
 
 
+def _widen(ranges: DataFrame) -> DataFrame:
+    return ranges.groupBy(*_DAY_KEY).agg(
+        F.max("hub_name").alias("hub_name"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        F.sum("row_count").alias("row_count"),
+    )
+
+
 def _summarize(orders: DataFrame) -> DataFrame:
     return (
         without_nan(orders)

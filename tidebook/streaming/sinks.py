@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from tidebook.sources import storage
 from tidebook.sources.keyed import Batch, KeyedTable
+from tidebook.workspace import short_lived_scratch
 
 
 def keep_current(
@@ -36,7 +37,8 @@ def keep_current(
             # Stateful operators only advance if their output is consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            target.upsert(changes(rows, target) if changes else rows, batch)
+            with short_lived_scratch(spark):
+                target.upsert(changes(rows, target) if changes else rows, batch)
 
     (
         stream.writeStream.outputMode("update")

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,7 +25,7 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
-_SCRATCH_NAME = f"tidebook-{uuid.uuid4().hex}"
+_scope = ContextVar("scratch_scope", default=f"tidebook-{uuid.uuid4().hex}")
 _setup_lock = threading.Lock()
 
 
@@ -45,15 +46,26 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder inside this process's scratch space."""
-    return storage.join(shared_root(spark), _SCRATCH_NAME, f"{label}-{uuid.uuid4().hex[:12]}")
+    return storage.join(shared_root(spark), _scope.get(), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch space this process made. DataFrames built on it become unreadable."""
-    filesystem, folder = storage.resolve(spark, storage.join(shared_root(spark), _SCRATCH_NAME))
+    filesystem, folder = storage.resolve(spark, storage.join(shared_root(spark), _scope.get()))
     filesystem.delete(folder, True)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give this thread a scratch space of its own for the length of a block."""
+    outer = _scope.set(storage.join(_scope.get(), f"block-{uuid.uuid4().hex[:12]}"))
+    try:
+        yield
+        release_scratch(spark)
+    finally:
+        _scope.reset(outer)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into the scratch space and return a scan of the result.
 
