@@ -1,6 +1,9 @@
 """Streams give the batch result however they are cut, stopped and restarted."""
 
 import json
+import os
+import time
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -8,19 +11,33 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_market import write_odd_market
-from tests.support import assert_matches_sql, assert_same_rows, data_files, rows_of, write_file
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    frame,
+    rows_of,
+    write_file,
+)
 from tidebook.model.boosting import BoostingSettings
+from tidebook.plans.loading import Loader
 from tidebook.plans.scoring import score_latest
 from tidebook.queries import loading_sql, streams_sql
 from tidebook.queries.models import train_in_scratch
 from tidebook.schemas import ORDER_SIGHTING, ORDERS, PRICES
 from tidebook.sources.hourly import HourlyTable
+from tidebook.sources.lake import Lake
 from tidebook.sources.raw_zone import RawArchive, RawTree
 from tidebook.sources.tables import read_hubs, stream_parquet, table_path
 from tidebook.streaming import orders, prices
 from tidebook.streaming.files import load_new_files
 
 
+def backdate(file: Path) -> None:
+    month_ago = time.time() - 30 * 86_400
+    os.utime(file, (month_ago, month_ago))
+
+
 @pytest.fixture(scope="module")
 def market(tmp_path_factory):
     return write_odd_market(tmp_path_factory.mktemp("market"))
@@ -31,6 +48,7 @@ def replay(market, tmp_path):
     """Deliver a table as three shuffled files, running a job after the first two and the last.
 
     In between, the newest commit of each checkpoint is lost, as in a crash just after a write.
+    The last file keeps a modification time of a month ago, as after a restore.
     """
 
     def run(table: str, job):
@@ -46,6 +64,7 @@ def replay(market, tmp_path):
                 assert lost
                 for commit in lost:
                     commit.unlink()
+        backdate(source / "2.parquet")
         return job(str(source), str(tmp_path / "output"), str(checkpoint))
 
     return run
@@ -68,12 +87,13 @@ def test_summaries(spark, market, replay, table, track, statement):
     assert_matches_sql(replay(table, job), statement, market)
 
 
-def test_daily_ranges(spark, market, replay):
+def test_daily_ranges_need_no_state_store(spark, market, replay, tmp_path):
     def job(source, *targets):
         rows = stream_parquet(spark, source, files_per_batch=1)
         return orders.track_daily_ranges(rows, read_hubs(spark, market), *targets)
 
     assert_matches_sql(replay(ORDERS.table, job), streams_sql.STREAM_HUB_DAILY_RANGE, market)
+    assert not (tmp_path / "checkpoint/state").exists()
 
 
 def test_scores_equal_those_of_the_batch_job(spark, market, replay, tmp_path):
@@ -106,9 +126,10 @@ def test_a_late_file_joins_its_hour_and_an_idle_run_writes_nothing(spark, tmp_pa
     tree = RawTree(spark, str(tmp_path / "raw"), PRICES)
     table = HourlyTable(spark, str(tmp_path / "table"), PRICES)
 
-    def land(day: int, item: int) -> None:
-        folder = Path(tree.location, f"year=2025/month=05/day={day:02d}/hour=00")
-        write_file(folder / f"{item}.json", json.dumps([{"type_id": item}], indent=1))
+    def land(day: int, item: int, prefix: str = "") -> Path:
+        file = Path(tree.location, f"year=2025/month=05/day={day:02d}/hour=00/{prefix}{item}.json")
+        write_file(file, json.dumps([{"type_id": item}], indent=1))
+        return file
 
     def load() -> set[Path]:
         load_new_files(tree, table, str(tmp_path / "quarantine"), str(tmp_path / "checkpoint"))
@@ -116,7 +137,32 @@ def test_a_late_file_joins_its_hour_and_an_idle_run_writes_nothing(spark, tmp_pa
 
     land(day=1, item=1)
     land(day=9, item=2)
+    land(day=9, item=0).write_text("")
     assert load() == load()
-    land(day=1, item=3)
+    backdate(land(day=1, item=3))
+    land(day=9, item=4, prefix="_")
+    load()
     load()
-    assert rows_of(table.read(), "day", "type_id") == [(1, 1), (1, 3), (9, 2)]
+    assert rows_of(table.read(), "day", "type_id") == [(1, 1), (1, 3), (9, 2), (9, 4)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine")), "reason") == [("empty",)]
+
+
+def test_stream_and_batch_loads_take_turns_on_an_adopted_table(spark, tmp_path):
+    loader = Loader.in_lake(spark, PRICES, Lake(str(tmp_path)))
+
+    def land(day: int, item: int) -> None:
+        folder = Path(loader.zone.location, f"year=2025/month=05/day={day:02d}/hour=00")
+        write_file(folder / f"{item}.json", json.dumps([{"type_id": item, "average_price": 2.5}]))
+
+    def stream() -> None:
+        load_new_files(loader.zone, loader.table, loader.quarantine, str(tmp_path / "stream"))
+
+    history = [(day, day, 2.5, None, datetime(2025, 5, day)) for day in (1, 2)]
+    loader.adopt(frame(spark, PRICES.table, history))
+    land(day=1, item=1)
+    expected = [(1, 1), (2, 2)]
+    for load, day, item in [(stream, 1, 3), (stream, 3, 4), (loader.resume, 3, 5), (stream, 3, 6)]:
+        land(day, item)
+        load()
+        expected.append((day, item))
+        assert rows_of(loader.table.read(), "day", "type_id") == sorted(expected)

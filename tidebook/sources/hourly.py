@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.paths import HOUR_FOLDER_GLOB, hour_partition, parse_hour_folder
+from tidebook.guards import InputError
 from tidebook.schemas import HOUR_PARTS, Dataset
 from tidebook.sources import storage
 
@@ -25,12 +27,6 @@ def hour_folders(spark: SparkSession, root: str) -> dict[datetime, str]:
     return {hour: folder for folder in folders if (hour := parse_hour_folder(folder))}
 
 
-def at_or_after(hour: datetime) -> Column:
-    """A condition on the partition columns alone, so that earlier hours are never opened."""
-    parts = [F.lit(getattr(hour, name)).alias(name) for name in HOUR_PARTS]
-    return F.struct(*HOUR_PARTS) >= F.struct(*parts)
-
-
 def grouped_by_hour(df: DataFrame, time_column: str) -> DataFrame:
     """Bring each hour's rows together before a write, to get few files per folder.
 
@@ -74,11 +70,15 @@ class HourlyTable:
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """All rows, or those from the hour ``since`` on. A table not yet written is empty."""
-        columns = {**self.dataset.columns, **dict.fromkeys(HOUR_PARTS, "int")}
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
-        locations = storage.if_present(self.spark, self.location)
-        rows = self.spark.read.schema(schema).parquet(*locations)
-        return rows.where(at_or_after(since)) if since else rows
+        if since is None:
+            return self._reader().parquet(*storage.if_present(self.spark, self.location))
+        return self.read_hours(lambda hour: hour >= since)
+
+    def read_hours(self, wanted: Callable[[datetime], bool]) -> DataFrame:
+        """The rows of some hours. The files of the others are not even listed."""
+        hours, reader = hour_folders(self.spark, self.location), self._reader()
+        folders = [folder for hour, folder in hours.items() if wanted(hour)]
+        return (reader.option("basePath", self.location) if folders else reader).parquet(*folders)
 
     def latest_hour(self) -> datetime | None:
         return max(hour_folders(self.spark, self.location), default=None)
@@ -100,7 +100,14 @@ class HourlyTable:
         ]
         return rows.select(*columns).withColumns(hour_partition(F.col(self.dataset.time_column)))
 
+    def _reader(self) -> DataFrameReader:
+        columns = {**self.dataset.columns, **dict.fromkeys(HOUR_PARTS, "int")}
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+        return self.spark.read.schema(schema)
+
     def _write(self, rows: DataFrame, mode: str) -> int:
+        if storage.exists(self.spark, storage.join(self.location, "_spark_metadata")):
+            raise InputError(f"{self.location} has a file sink's log, which would hide new rows")
         written = Observation()
         (
             self.conform(rows)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from tidebook.operators.documents import records, rejected_documents
-from tidebook.schemas import HOUR_PARTS
+from tidebook.operators.documents import records
+from tidebook.plans.loading import set_aside
 from tidebook.sources import storage
-from tidebook.sources.hourly import HourlyTable, grouped_by_hour
+from tidebook.sources.hourly import HourlyTable
 from tidebook.sources.raw_zone import RawZone
+from tidebook.workspace import run_together
 
 
 def load_new_files(
@@ -23,30 +24,50 @@ def load_new_files(
 ) -> None:
     """Append the records of every file not seen before, however late it is, and then stop.
 
-    Files that do not count go to ``quarantine``. Spark's file sink logs what it has written, which
-    makes each file count exactly once across restarts. Readers trust that log, so both targets
-    must be written by this job alone.
+    Files that do not count go to ``quarantine``. Both targets are plain Parquet in which every row
+    names its file, and a file that they already have is passed over. So each file counts once
+    across restarts, and batch loads can take turns with this job on the same table.
     """
 
-    def start(rows: DataFrame, location: str, name: str, *partitions: str) -> StreamingQuery:
-        return (
-            rows.writeStream.format("parquet")
-            .partitionBy(*partitions)
-            .option("checkpointLocation", storage.join(checkpoint, name))
-            .trigger(availableNow=True)
-            .start(location)
+    def load(documents: DataFrame, _: int | None = None) -> None:
+        spark = documents.sparkSession
+        run_together(
+            spark,
+            [
+                lambda: _append_missing(documents, replace(table, spark=spark)),
+                lambda: set_aside(documents, zone.dataset, quarantine),
+            ],
         )
 
-    documents = zone.stream(files_per_batch)
-    rows = records(grouped_by_hour(documents, "capture_hour"), zone.dataset)
-    targets = [
-        (table.conform(rows), table.location, "records", *HOUR_PARTS),
-        (rejected_documents(documents, zone.dataset), quarantine, "rejects"),
-    ]
-    with ExitStack() as running:
-        queries = []
-        for target in targets:
-            queries.append(start(*target))
-            running.callback(queries[-1].stop)
-        for query in queries:
-            query.awaitTermination()
+    (
+        zone.stream(files_per_batch)
+        .writeStream.foreachBatch(load)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    if (others := zone.unstreamed()) is not None:
+        reader = zone.spark.read.schema("file_path string")
+        rejected = reader.parquet(*storage.if_present(zone.spark, quarantine))
+        others = others.join(rejected, "file_path", "left_anti")
+        if not others.isEmpty():
+            load(others)
+
+
+def _append_missing(documents: DataFrame, table: HourlyTable) -> None:
+    """One task writes all rows of a raw file, so a write that stops leaves all or none of them."""
+    dataset, stored = table.dataset, None
+    if table.latest_hour() is not None:
+        hours = {row.capture_hour for row in documents.select("capture_hour").distinct().collect()}
+        stored = table.read_hours(lambda hour: hour in hours)
+        documents = documents.join(stored.select("file_path").distinct(), "file_path", "left_anti")
+    # Paths sort by hour, so ranges of them also keep the files per folder few.
+    rows = records(documents.repartitionByRange("file_path"), dataset)
+
+    # Rows adopted from elsewhere name no file, and are recognised by their values.
+    if stored is not None and not (adopted := stored.where(F.isnull("file_path"))).isEmpty():
+        values = F.struct(dataset.time_column, *dataset.core_fields)
+        known = adopted.select(values.alias("_known"))
+        rows = rows.join(known, values == F.col("_known"), "left_anti").repartition("file_path")
+    table.append(rows)
