@@ -7,12 +7,13 @@ from datetime import datetime
 import pytest
 
 from tests.odd_market import write_odd_market
-from tests.support import assert_matches_sql, data_files, frame, rows_of
+from tests.support import assert_matches_sql, data_files, frame, rows_of, write_tables
 from tidebook.functions.bodies import INTEGER
 from tidebook.operators import paging
 from tidebook.plans import ingestion
 from tidebook.plans.cycle import run_cycle
 from tidebook.plans.ingestion import Region
+from tidebook.queries.ingestion import failed_price_calls
 from tidebook.queries.ingestion_sql import CAPTURE_TO_TABLES, FAILED_PRICE_CALLS
 from tidebook.schemas import LISTING, ORDERS, PRICES
 from tidebook.sources.feeds import LiveFeed, RecordedFeed, http_get
@@ -116,6 +117,28 @@ def test_a_restarted_cycle_completes_a_half_published_landing(spark, lake, tmp_p
     assert_matches_sql(failed_calls, FAILED_PRICE_CALLS, folder)
 
 
+def test_a_live_cycle_that_is_started_again_later_lands_nothing_twice(
+    spark, service, lake, monkeypatch
+):
+    def crash(*_):
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(HourMark, "save", crash)
+        run_cycle(spark, service, [3], lake)
+    later = replace(service, captured_at=CAPTURED_AT.replace(second=59))
+    counts = run_cycle(spark, later, [3], lake)
+    assert rows_of(counts, "landed_rows", "loaded_rows") == [(1, 1)] * 2
+
+
+def test_every_call_that_lands_nothing_is_listed(spark, tmp_path):
+    answers = [(200, '[{"type_id": 1}]'), (200, "[]"), (200, "[{"), (500, "[]"), (None, None)]
+    calls = [(number, CAPTURED_AT, *answer) for number, answer in enumerate(answers)]
+    listed = failed_price_calls(spark, write_tables(tmp_path, price_responses=calls))
+    expected = [(1, "empty"), (2, "unreadable"), (3, "failed"), (4, "failed")]
+    assert rows_of(listed, "response_id", "outcome") == expected
+
+
 def test_a_cycle_for_an_hour_before_the_checkpoint_is_loaded_too(spark, service, lake):
     run_cycle(spark, service, [3], lake)
     earlier = replace(service, captured_at=CAPTURED_AT.replace(day=1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from tidebook.operators.joins import union_labelled
 from tidebook.plans.ingestion import collect_orders, collect_prices
 from tidebook.plans.loading import Loader
 from tidebook.schemas import ORDERS, PRICES
-from tidebook.sources.feeds import Feed
+from tidebook.sources import storage
+from tidebook.sources.feeds import Feed, LiveFeed
 from tidebook.sources.lake import Lake
 from tidebook.workspace import run_together
 
@@ -23,8 +25,13 @@ def run_cycle(
 ) -> DataFrame:
     """Land both feeds, load both tables, and return the reconciliation of the cycle's hours.
 
-    Every stage can be repeated, so a cycle that stopped is finished by running it again.
+    Every stage can be repeated, so a cycle that stopped is finished by running it again. A live
+    feed's capture time is kept in the lake until then, so the second run is the same capture.
     """
+    is_live = isinstance(feed, LiveFeed)
+    if is_live:
+        feed = replace(feed, captured_at=_unfinished_capture(spark, lake) or feed.captured_at)
+        _note_capture(spark, lake, feed.captured_at)
 
     def prices() -> DataFrame:
         start = collect_prices(spark, feed, lake.raw(PRICES), lake.reports(PRICES))
@@ -35,6 +42,8 @@ def run_cycle(
         return _load(Loader.in_lake(spark, ORDERS, lake), start, "price")
 
     results = run_together(spark, [prices, orders])
+    if is_live:
+        _note_capture(spark, lake, None)
     return union_labelled("dataset", dict(zip((PRICES.name, ORDERS.name), results)))
 
 
@@ -58,6 +67,18 @@ def reconcile(loader: Loader, price_column: str, since: datetime | None = None)
     )
 
 
+def _unfinished_capture(spark: SparkSession, lake: Lake) -> datetime | None:
+    if not storage.exists(spark, lake.cycle_state):
+        return None
+    started = storage.read_json(spark, lake.cycle_state)["unfinished_capture"]
+    return started and datetime.fromisoformat(started)
+
+
+def _note_capture(spark: SparkSession, lake: Lake, unfinished: datetime | None) -> None:
+    state = {"unfinished_capture": unfinished and unfinished.isoformat()}
+    storage.write_json(spark, lake.cycle_state, state, replace=True)
+
+
 def _load(loader: Loader, first_hour: datetime | None, price_column: str) -> DataFrame:
     loader.resume(first_hour)
     return reconcile(loader, price_column, first_hour)

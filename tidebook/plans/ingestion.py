@@ -52,8 +52,8 @@ def covered_regions(runs: DataFrame, default_regions: Sequence[int]) -> DataFram
 def collect_prices(spark: SparkSession, feed: Feed, raw: str, reports: str) -> datetime | None:
     """Land every successful price call under its capture hour in the tree at ``raw``.
 
-    A call succeeds with status 200 and a wholly readable body. The others land nothing and are
-    listed, with their status, in ``<reports>/failed_calls``.
+    A call lands if it has status 200 and a wholly readable body with records. The others are listed
+    in ``<reports>/failed_calls`` with their status, as ``failed``, ``unreadable`` or ``empty``.
     """
     calls = feed.price_answers()
     first_hour = _first_hour(calls)
@@ -61,11 +61,9 @@ def collect_prices(spark: SparkSession, feed: Feed, raw: str, reports: str) -> d
     items = parse_items(F.col("body"), ANY_OBJECT, PRICES.allows_wrapper)
     answers = computed_once(calls, size=F.when(answered, F.array_size(items)))
     successes = answers.where(F.col("size") > 0)
-    failures = answers.where(F.isnull("size")).select(
-        "response_id",
-        "captured_at",
-        "http_status",
-        F.when(answered, "unreadable").otherwise("failed").alias("outcome"),
+    outcome = F.when(F.col("size") == 0, "empty").when(answered, "unreadable").otherwise("failed")
+    failures = answers.where(F.zeroifnull("size") == 0).select(
+        "response_id", "captured_at", "http_status", outcome.alias("outcome")
     )
     run_together(
         spark,

@@ -63,8 +63,8 @@ FROM (SELECT run_id, region_id, started_at, unnest(items) AS record
 
 FAILED_PRICE_CALLS = f"""{_FEED}
 SELECT response_id, captured_at, http_status,
-       if(http_status = 200, 'unreadable', 'failed') AS outcome
-FROM calls WHERE http_status IS DISTINCT FROM 200 OR items IS NULL
+       if(http_status = 200, if(items IS NULL, 'unreadable', 'empty'), 'failed') AS outcome
+FROM calls WHERE http_status IS DISTINCT FROM 200 OR coalesce(len(items), 0) = 0
 """
 
 ORDER_CAPTURE_OUTCOMES = f"""{_FEED}

@@ -14,6 +14,10 @@ class Lake:
 
     root: str
 
+    @property
+    def cycle_state(self) -> str:
+        return storage.join(self.root, "checkpoints", "cycle.json")
+
     def raw(self, dataset: Dataset) -> str:
         return storage.join(self.root, dataset.raw_prefix)
 
