@@ -1,6 +1,7 @@
 """Random and approximate results, against exact or brute-force versions."""
 
 from collections import Counter
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -100,6 +101,18 @@ def test_bootstrap_bands_agree_with_plain_resampling(spark):
     assert_same_rows(bootstrap_means(rows.repartition(5), ["key"], "x").toArrow(), bands.toArrow())
 
 
+def test_bootstrap_bands_are_as_good_at_every_size(spark):
+    random, sizes = np.random.default_rng(6), [30, 1_024, 1_025, 2_048, 2_049, 100_000]
+    groups = {size: random.normal(100, 5, size) for size in sizes}
+    rows = columns_frame(spark, key=np.repeat(sizes, sizes), x=np.concatenate([*groups.values()]))
+    bands = bootstrap_means(rows, ["key"], "x").collect()
+    assert len(bands) == len(sizes)
+    for band in bands:
+        # The resampled mean of normal values is normal, for all that a test can tell.
+        exact = NormalDist(band.mean, groups[band.key].std() / band.key**0.5)
+        assert 0.01 < exact.cdf(band.ci_low) < 0.05 and 0.95 < exact.cdf(band.ci_high) < 0.99
+
+
 def test_bootstrap_of_single_and_equal_values(spark):
     rows = columns_frame(spark, key=[1, 1, 2, 2, 3, 3], x=[4.0, None, 7.0, 7.0, 1.0, 3.0])
     expected = [(1, 1, 4.0, None, None), (2, 2, 7.0, 7.0, 7.0), (3, 2, 2.0, 1.0, 3.0)]

@@ -1,11 +1,8 @@
 """Bootstrap confidence bands around group means.
 
-Resampling rows would multiply the table by the number of resamples. Instead, Spark reduces each
-group to a bounded number of strata of similar values, and a resample draws how many rows it takes
-from each stratum. In a small group every distinct value is a stratum, which is the plain
-bootstrap. In a large one, strata are about 6% as wide as their distance from the nearer end of
-the group's range, and the little spread left inside them is added as normal noise of the exact
-variance. Long tails thus keep their shape, and the cost does not grow with the group.
+This is the Poisson bootstrap: in each resample, every row is drawn a Poisson(1) number of times, so
+a value that occurs ``n`` times is drawn Poisson(n) times. No draw depends on another. A group can
+therefore be resampled in slices of its distinct values, whose totals per resample simply add up.
 """
 
 from __future__ import annotations
@@ -15,16 +12,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.values import has_value
 from tidebook.operators.joins import attach_group_stats
-from tidebook.workspace import materialize
+from tidebook.workspace import materialize, spread
 
-SMALL_GROUP_ROWS = 1_024
-STRATA_PER_LOGIT = 16
-MAX_LOGIT = 64.0
+ROWS_PER_SLICE = 2_048
+
+BatchMapper = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def bootstrap_means(
@@ -37,7 +34,7 @@ def bootstrap_means(
 ) -> DataFrame:
     """Per non-null key: ``value_count``, ``mean`` and the percentile band ``ci_low``, ``ci_high``.
 
-    A group with a single value has no band.
+    A group with a single value has no band. A resample that draws nothing has no mean.
     """
     value, mean, low, high = F.col("_value"), F.col("mean"), F.col("_low"), F.col("_high")
     rows = df.select(*keys, F.col(column).cast("double").alias("_value"))
@@ -49,76 +46,71 @@ def bootstrap_means(
         F.max(value).alias("_high"),
     )
     groups = materialize(summary, "groups")
-
-    strata = (
+    slice_count = F.ceil(F.col("value_count") / ROWS_PER_SLICE)
+    slices = (
         attach_group_stats(rows, groups.where(low < high), keys, "value_count")
-        .groupBy(*groups.columns, _stratum(value, low, high))
-        .agg(
-            F.struct(
-                F.avg(value).alias("centre"),
-                F.count("*").alias("size"),
-                F.var_pop(value).alias("variance"),
-            ).alias("_stratum")
-        )
+        .groupBy(*groups.columns, value)
+        .count()
+        .groupBy(*groups.columns, F.pmod(F.xxhash64(value), slice_count).alias("_slice"))
+        .agg(F.sort_array(F.collect_list(F.struct(value, "count"))).alias("_values"))
+    )
+    slices = spread(materialize(slices, "slices"))
+    tails = [(1 - level) / 2, (1 + level) / 2]
+    schema = f"{groups.schema.toDDL()}, _result array<double>"
+
+    def band(sums: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        return np.quantile(sums[draws > 0] / draws[draws > 0], tails)
+
+    # Where a slice is the whole group there is nothing to add up, which spares a shuffle.
+    whole = slices.where(slice_count == 1).mapInArrow(_resampler(resamples, seed, band), schema)
+    totals = _resampler(resamples, seed, lambda sums, draws: np.concatenate([sums, draws]))
+    result, number = F.col("_result"), F.col("_resample")
+    added_up = (
+        slices.where(slice_count > 1)
+        .mapInArrow(totals, schema)
+        .withColumn("_resample", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))))
+        .groupBy(*groups.columns, number)
+        .agg(F.try_divide(F.sum(result[number]), F.sum(result[resamples + number])).alias("_mean"))
         .groupBy(*groups.columns)
-        .agg(F.sort_array(F.collect_list("_stratum")).alias("_strata"))
+        .agg(F.percentile("_mean", tails).alias("_result"))
     )
-    banded = strata.mapInArrow(
-        _resampler(resamples, level, seed),
-        f"{groups.schema.toDDL()}, ci_low double, ci_high double",
-    ).withColumns(
+    banded = whole.unionByName(added_up).withColumns(
         {
-            "ci_low": F.least(F.greatest("ci_low", low), mean),
-            "ci_high": F.greatest(F.least("ci_high", high), mean),
+            "ci_low": F.least(F.greatest(result[0], low), mean),
+            "ci_high": F.greatest(F.least(result[1], high), mean),
         }
     )
     only_value = F.when(F.col("value_count") > 1, mean)
     constant = groups.where(low == high).withColumns({"ci_low": only_value, "ci_high": only_value})
-    return banded.unionByName(constant).drop("_low", "_high")
-
-
-def _stratum(value: Column, low: Column, high: Column) -> Column:
-    logit = (
-        F.when(value == low, -MAX_LOGIT)
-        .when(value == high, MAX_LOGIT)
-        .otherwise(F.log(value - low) - F.log(high - value))
-    )
-    bounded = F.greatest(F.least(logit, F.lit(MAX_LOGIT)), F.lit(-MAX_LOGIT))
-    is_small = F.col("value_count") <= SMALL_GROUP_ROWS
-    return F.when(is_small, value).otherwise(F.floor(bounded * STRATA_PER_LOGIT))
+    return banded.drop("_result").unionByName(constant).drop("_low", "_high")
 
 
 def _resampler(
-    resamples: int, level: float, seed: int
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task function that replaces ``_strata`` by the two ends of the band."""
-    ranks = np.arange(resamples)
-    tail_ranks = np.array([1 - level, 1 + level]) / 2 * (resamples - 1)
+    resamples: int, seed: int, report: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> BatchMapper:
+    """A task function that gives ``report`` each slice's sum and number of draws per resample."""
 
     def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Draws depend only on the seed and the stratum sizes, which most small groups share.
-        @lru_cache(maxsize=32)
-        def draw(sizes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-            random, count = np.random.default_rng([seed, *sizes]), sum(sizes)
-            taken = random.multinomial(count, np.divide(sizes, count), resamples)
-            return taken / count, random.standard_normal(resamples) / np.sqrt(count)
+        # Draws depend only on the seed, the slice and its counts, which most small groups share.
+        @lru_cache(maxsize=1)
+        def draw(slice_no: int, *counts: int) -> tuple[np.ndarray, np.ndarray]:
+            random = np.random.default_rng([seed, slice_no, *counts])
+            taken = random.poisson(counts, (resamples, len(counts))).astype(float)
+            return taken, taken.sum(axis=1)
 
         for batch in batches:
-            strata = batch.column("_strata")
-            centres, sizes, variances = (part.to_numpy() for part in strata.flatten().flatten())
-            ends = np.cumsum(strata.value_lengths().to_numpy()).tolist()
+            lists = batch["_values"]
+            values, counts = (part.to_numpy() for part in lists.flatten().flatten())
+            ends = np.cumsum(lists.value_lengths().to_numpy()).tolist()
             spans = [slice(start, end) for start, end in zip([0, *ends], ends)]
-            patterns = [tuple(sizes[span].tolist()) for span in spans]
-            bands = np.empty((2, len(spans)))
+            numbers = batch["_slice"].to_pylist()
+            patterns = [(number, *counts[span].tolist()) for number, span in zip(numbers, spans)]
+            results = [None] * len(spans)
             for row in sorted(range(len(spans)), key=patterns.__getitem__):
-                shares, noise = draw(patterns[row])
-                means = shares @ centres[spans[row]]
-                means += noise * np.sqrt(shares @ variances[spans[row]])
-                bands[:, row] = np.interp(tail_ranks, ranks, np.sort(means))
-            yield (
-                batch.drop_columns("_strata")
-                .append_column("ci_low", pa.array(bands[0]))
-                .append_column("ci_high", pa.array(bands[1]))
+                taken, draws = draw(*patterns[row])
+                results[row] = report(taken @ values[spans[row]], draws)
+            yield batch.drop_columns(["_slice", "_values"]).append_column(
+                "_result", pa.array(results, pa.list_(pa.float64()))
             )
 
     return resample
