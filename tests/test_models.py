@@ -1,5 +1,6 @@
 """Splits, training, the quality gate and scoring. Models are judged on held-out rows."""
 
+import inspect
 import json
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 
 from tests.support import (
     assert_matches_sql,
+    assert_same_rows,
     columns_frame,
     data_files,
     data_folder,
@@ -21,7 +23,7 @@ from tidebook.guards import InputError
 from tidebook.model import boosting, metrics, splits
 from tidebook.model.boosting import COMPACT, BoostingSettings, PriceModel
 from tidebook.plans import forecasting, promotion, scoring, training
-from tidebook.queries import models, models_sql, prices_sql
+from tidebook.queries import models, models_sql, prices_sql, streams
 
 TINY = BoostingSettings(rounds=2, max_depth=4)
 
@@ -107,7 +109,7 @@ def test_the_csv_sets_hold_the_encoded_rows(folder, trained):
                    USING (type_id, processed_timestamp)"""
     assert_matches_sql(trained.rows.drop("split"), expected, folder)
     for split in splits.SPLITS:
-        files = data_files(f"{trained.data}/{split}")
+        files = data_files(splits.set_location(trained.data, split))
         lines = [line for file in files for line in file.read_text().splitlines()]
         written = sorted(tuple(map(float, line.split(","))) for line in lines)
         assert written == rows_of(splits.rows_of(trained.rows, split), *splits.SET_COLUMNS)
@@ -253,3 +255,34 @@ def test_the_backtest_tests_each_period_on_the_ones_before(spark, prices, comple
         assert row.label_variance == pytest.approx(test["average_price"].var(ddof=0))
         assert row.baseline_mse == pytest.approx(mse(test["average_price"], test["price_lag_1"]))
         assert row.mae**2 <= row.mse <= row.baseline_mse + row.label_variance / 10
+
+
+def test_trees_of_full_depth_fit_closer_without_losing_held_out_rows(spark, trained, tmp_path):
+    errors = training.train_model(spark, trained.data, str(tmp_path), BoostingSettings(rounds=4))
+    compact = json.loads(Path(trained.model, "errors.json").read_text())
+    assert max(tree.depth for tree in PriceModel.load(spark, str(tmp_path)).trees.trees) == 10
+    assert errors["train"]["rmse"] < compact["train"]["rmse"]
+    assert errors["validation"]["rmse"] < 1.2 * compact["validation"]["rmse"]
+
+
+def test_features_are_ranked_by_the_full_size_model_unless_told_otherwise(spark, folder):
+    default = inspect.signature(models.model_feature_importance).parameters["settings"].default
+    ranking = models.model_feature_importance(spark, folder, TINY).toPandas()
+    assert default == BoostingSettings() and list(ranking["position"]) == list(range(1, 9))
+    assert ranking["importance"].sum() == pytest.approx(1) and ranking["contains_label"].any()
+
+
+def test_the_batch_and_stream_queries_score_every_item_alike(spark, folder):
+    scores = models.score_prices(spark, folder).toArrow()
+    items = run_sql("SELECT DISTINCT type_id FROM market_prices WHERE type_id NOT NULL", folder)
+    assert_same_rows(scores.select(["type_id"]), items)
+    assert_same_rows(streams.stream_price_scoring(spark, folder).toArrow(), scores)
+
+
+def test_the_forecasting_queries_stay_close_to_the_baseline(spark):
+    folder = data_folder("sf0.001")
+    test = models.train_causal_forecaster(spark, folder).toPandas()
+    own, baseline = mse(test["label"], test["prediction"]), mse(test["label"], test["baseline"])
+    assert own < baseline + test["label"].var() / 10
+    periods = models.walk_forward_backtest(spark, folder).collect()
+    assert periods and all(row.mse <= row.baseline_mse + row.label_variance / 10 for row in periods)

@@ -110,12 +110,15 @@ def train_model(
     return errors
 
 
-def evaluate_model(spark: SparkSession, model: str, data: str, report: str) -> DataFrame:
-    """Score the test set with a saved model, write the JSON report, and return the scored rows."""
+def evaluate_model(
+    spark: SparkSession, model: str, data: str, report: str
+) -> tuple[DataFrame, metrics.Metrics]:
+    """Score the test set with a saved model and write the JSON report. Returns rows and errors."""
     trees = PriceModel.load(spark, model).trees
     scored = boosting.predict(trees, splits.read_set(spark, data, "test"))
-    metrics.write_report(spark, report, metrics.measure(scored))
-    return scored
+    measured = metrics.measure(scored)
+    metrics.write_report(spark, report, measured)
+    return scored, measured
 
 
 def learning_curve(spark: SparkSession, model: str, data: str) -> DataFrame:

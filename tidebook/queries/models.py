@@ -94,19 +94,19 @@ def evaluate_price_model(
     """The scored test set, each row beside the errors in the written evaluation report."""
     trained = train_in_scratch(spark, data_dir, settings)
     report = storage.join(scratch_folder(spark, "evaluation"), metrics.REPORT_NAME)
-    scored = training.evaluate_model(spark, trained.model, trained.data, report)
+    scored, measured = training.evaluate_model(spark, trained.model, trained.data, report)
     return scored.select(
         LABEL,
         "prediction",
-        F.lit(scored.count()).cast("bigint").alias("test_rows"),
+        F.lit(measured["row_count"]).cast("bigint").alias("test_rows"),
         *(double(value).alias(name) for name, value in metrics.read_report(spark, report).items()),
     )
 
 
 def model_feature_importance(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = COMPACT
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
-    """The eight features ranked by how much the model relies on them."""
+    """The eight features ranked by how much the price model relies on them."""
     trained = train_in_scratch(spark, data_dir, settings)
     return training.feature_importance(spark, trained.model, trained.data)
 
