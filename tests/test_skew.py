@@ -82,7 +82,7 @@ def test_fills_reach_across_blocks_and_captures(spark, share_known):
     expected = np.column_stack([gappy.ffill().bfill(), gappy.bfill().ffill()])
 
     def filled(type_id=None):
-        neighbours = fills.with_table_neighbours(rows, "x", type_id, block_bits=3)
+        neighbours = fills.with_table_neighbours(rows, "x", type_id, items_per_block=3)
         found = rows_of(neighbours, "processed_timestamp", "type_id", *both_ways)
         return np.array([row[2:] for row in found], dtype=float)
 

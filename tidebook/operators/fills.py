@@ -6,17 +6,18 @@ The input has one row per item and capture. The functions add ``<scope>_previous
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidebook.workspace import materialize
 
-BLOCK_BITS = 14
+ITEMS_PER_BLOCK = 100_000
+MAX_BLOCKS = 1_024
 
 _TIME = "processed_timestamp"
-_AFTER_ALL_IDS = (1 << 63) - 1
 
 
 def filled(column: str, scope: str, next_first: bool = False) -> Column:
@@ -33,20 +34,24 @@ def with_item_neighbours(df: DataFrame, column: str) -> DataFrame:
 
 
 def with_table_neighbours(
-    df: DataFrame, column: str, type_id: int | None = None, block_bits: int = BLOCK_BITS
+    df: DataFrame, column: str, type_id: int | None = None, items_per_block: int = ITEMS_PER_BLOCK
 ) -> DataFrame:
     """Add ``table_previous`` and ``table_next``, over all rows ordered by time and item.
 
     One window over that order would put the table in one task. Instead, rows look within their
-    block of at most ``2 ** block_bits`` item ids, blocks look within their capture, and captures
-    look at each other; each level sees only the first and last known value of the one below.
+    block, a range of about ``items_per_block`` items, blocks look within their capture, and
+    captures look at each other; each level sees only the first and last known value of the one
+    below. ``df`` is computed once.
 
     With ``type_id``, only that item's rows are returned, with the same values.
     """
-    block = F.coalesce(F.shiftright("type_id", block_bits), F.lit(_AFTER_ALL_IDS))
-    rows = df.withColumns(
+    seen = Observation()
+    counted = df.observe(seen, F.approx_count_distinct("type_id").alias("items"))
+    stored = materialize(counted, "gappy-rows")
+    cuts = _block_cuts(stored, math.ceil(seen.get["items"] / items_per_block))
+    rows = stored.withColumns(
         {
-            "_block": block,
+            "_block": _block_of(F.col("type_id"), cuts),
             "_item": F.zeroifnull("type_id"),
             "_first": F.col(column),
             "_last": F.col(column),
@@ -56,13 +61,32 @@ def with_table_neighbours(
     captures = _look_around(_edges(blocks, [_TIME], "_block"), [], _TIME, None)
     blocks = _look_around(blocks, [_TIME], "_block", captures)
     if type_id is not None:
-        rows = rows.where(F.col("_block") == type_id >> block_bits)
+        rows = rows.where(F.col("_block") == _block_of(F.lit(type_id), cuts))
     rows = _look_around(rows, [_TIME, "_block"], "_item", blocks)
     if type_id is not None:
         rows = rows.where(F.col("type_id") == type_id)
     return rows.select(*df.columns, "table_previous", "table_next")
 
 
+def _block_cuts(rows: DataFrame, blocks: int) -> list[int]:
+    """The item ids at which blocks of about equally many rows begin, but for the first."""
+    blocks = min(blocks, MAX_BLOCKS)
+    shares = [number / blocks for number in range(1, blocks)]
+    return rows.agg(F.percentile_approx("type_id", shares)).first()[0] if shares else []
+
+
+def _block_of(item: Column, cuts: Sequence[int]) -> Column:
+    """A binary search among the cuts. Rows without an item come after all others."""
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(item < cuts[middle], search(low, middle)).otherwise(search(middle + 1, high))
+
+    return F.when(item.isNull(), len(cuts) + 1).otherwise(search(0, len(cuts)))
+
+
 def _edges(members: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     """The first and last known value of each group."""
     place_if_known = F.when(F.isnotnull("_first"), F.col(order))

@@ -37,17 +37,18 @@ def follow(
     are followed, even ones without any page.
     """
     page = F.col("page_no")
-    slots = materialize(_page_slots(pages, chain, element, requests), "pages")
+    slots = _page_slots(pages, chain, element, requests)
     stops = (
         slots.groupBy(*chain)
         .agg(
             F.min(F.when(F.isnotnull("outcome"), page)).alias("last_page"),
-            F.max("requested").alias("requested"),
+            F.max("requested").alias("wanted"),
         )
-        .where("requested")
+        .where("wanted")
     )
+    # Both sides of this join use every column of the slots, so they share one scan and shuffle.
     trail = slots.join(stops, list(chain)).where(page <= F.col("last_page"))
-    return materialize(trail.drop("last_page", "requested"), "trail")
+    return materialize(trail.select(*slots.columns), "trail").drop("requested")
 
 
 def broke_off() -> Column:
@@ -71,8 +72,8 @@ def pages_read(pages: DataFrame, trail: DataFrame, chain: Sequence[str]) -> Data
     return (
         pages.where((F.col("http_status") == HTTP_OK) & (F.col("body") != EMPTY_PAGE))
         .select(*key, "body")
-        .dropDuplicates(key)
         .join(trail.where(F.isnull("outcome")), key, "left_semi")
+        .dropDuplicates(key)
     )
 
 

@@ -20,7 +20,7 @@ from tidebook.operators import (
     price_analysis,
     profile,
 )
-from tidebook.operators.cleaning import CleanPrices, Fences, clean_prices, exact_fences
+from tidebook.operators.cleaning import CleanPrices, Fences, clean_prices
 from tidebook.operators.filters import PriceBand
 from tidebook.operators.joins import union_labelled
 from tidebook.operators.order_books import MARKET
@@ -41,22 +41,24 @@ def explore_prices(prices: DataFrame) -> Report:
     """Everything a first look at the price table needs, led by a one-row ``summary``."""
     price, time = "average_price", "processed_timestamp"
     validate_input(prices, [*PRICE_KEY, price], "the price table")
-    limits, clean, statistics, histogram, curve, weekdays = run_together(
+    clean, statistics, histogram, curve, weekdays = run_together(
         prices.sparkSession,
         [
-            lambda: exact_fences(prices, price),
             lambda: clean_prices(prices),
-            lambda: profile.describe(prices),
+            lambda: profile.describe(prices).toArrow(),
             lambda: distributions.histogram(prices, price, PRICE_BINS),
             lambda: distributions.density_curves(prices, price, histogram_bins=PRICE_BINS),
             lambda: distributions.weekday_box_stats(prices, price, time),
         ],
     )
+    # The statistics have one row per column, and the quartiles that the fences are made from.
+    (own,) = (row for row in statistics.to_pylist() if row["column_name"] == price)
+    limits = Fences.around([own["q1"], own["median"], own["q3"]] if own["value_count"] else None)
     return {
         "summary": _price_summary(prices, limits, clean),
         "first_rows": profile.first_rows(prices, time, 5),
         "missing_values": profile.null_profile(prices),
-        "statistics": statistics,
+        "statistics": prices.sparkSession.createDataFrame(statistics),
         "histogram": histogram,
         "histogram_curve": curve,
         "time_line": price_analysis.mean_price_by_capture(prices),
