@@ -61,9 +61,9 @@ def labelled_sample(
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    marks = materialize(marks, "labels")
+    present = docs.select("doc_id").join(lookup_table(marks, "labels"), "doc_id")
+    marks = materialize(present.distinct(), "labelled")
     drawn = (
         marks.join(lookup_table(marks.groupBy("label").count(), "label-counts"), "label")
         .withColumn("turn", uniform_draw(limits.seed, "doc_id") * F.col("count"))
