@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import string
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Mapping
@@ -24,6 +25,7 @@ BROADCAST_BYTES = 32 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-code.zip"
+_shipping = threading.Lock()
 
 
 def ascii_lower(text: Column | str) -> Column:
@@ -97,8 +99,12 @@ def apply_to_text(
 def ship_package(spark: SparkSession) -> None:
     """Make this library importable in the session's Python workers, however it was started."""
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+    with _shipping:
+        if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            context.addPyFile(_write_archive(spark))
+
+
+def _write_archive(spark: SparkSession) -> str:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
@@ -111,4 +117,4 @@ def ship_package(spark: SparkSession) -> None:
         stream.write(content.getvalue())
     finally:
         stream.close()
-    context.addPyFile(storage.qualified(spark, location))
+    return storage.qualified(spark, location)
