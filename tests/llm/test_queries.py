@@ -8,6 +8,7 @@ import corpus_pipeline
 from tests.llm.support import documents, odd_documents, prose, write_folder
 from tests.support import assert_same_rows, data_folder, rows_of
 from tidebook.llm import queries, queries_sql
+from tidebook.llm.__main__ import parse_arguments
 from tidebook.workspace import materialize
 
 STATED = {
@@ -15,16 +16,6 @@ STATED = {
     queries.benchmark_overlap: queries_sql.BENCHMARK_OVERLAP,
     queries.url_verdicts: queries_sql.URL_VERDICTS,
 }
-OTHERS = [
-    queries.quality_grades,
-    queries.toxicity_scores,
-    queries.class_model_scores,
-    queries.embedding_dedup,
-    queries.bpe_round_trip,
-    queries.minhash_dedup,
-    queries.token_files,
-    corpus_pipeline.run,
-]
 
 
 @pytest.mark.parametrize("query", STATED)
@@ -37,11 +28,16 @@ def test_queries_match_their_sql(spark, query):
     assert_same_rows(query(spark, folder).toArrow(), expected)
 
 
-@pytest.mark.parametrize("query", [*STATED, *OTHERS])
+@pytest.mark.parametrize("query", [*queries.ALL_QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_folder(tmp_path)).collect() == []
 
 
+def test_the_command_line_offers_every_query():
+    for query in queries.ALL_QUERIES:
+        assert parse_arguments([query.__name__, "--tables=in", "--output=out"]).query is query
+
+
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     # The insult, the notice and the benchmark question are made up for the test.
     def text(seed: int, *more: str) -> str:

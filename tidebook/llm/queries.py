@@ -140,6 +140,20 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_store(spark, location).mapInArrow(_with_checksums, schema)
 
 
+ALL_QUERIES = (
+    line_dedup,
+    benchmark_overlap,
+    quality_grades,
+    toxicity_scores,
+    class_model_scores,
+    embedding_dedup,
+    bpe_round_trip,
+    url_verdicts,
+    minhash_dedup,
+    token_files,
+)
+
+
 def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sums = [zlib.crc32(ids.values.to_numpy().astype(ID_TYPE)) for ids in batch["ids"]]
