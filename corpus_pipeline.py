@@ -36,6 +36,8 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     reaches the next stage. ``n_chars`` is brought up to date.
     """
     cleaned = strip_boilerplate(docs, keep_first=True)
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
