@@ -25,10 +25,11 @@ from tidebook.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tidebook.llm.token_store import OrcLayout, read_token_store, write_token_store
 
 FRAGMENTS = [
-    *" \t\n\r\x0b\x1c\x85  　.,!?'<|>-07aAsßàéİΣ東🙂́\x00",
+    *" \t\n\r\x0b\x1c\x85\xa0 　.,!?'<|>-07aAsßàéİΣ東🙂́\x00",
     *["'ll", "'S", "the", "ing", "</w>", "<|endoftext|>", "<|startoftext|>", "  ", "aaaa"],
 ]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=30).map("".join)
+PARTS = st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")
+TEXTS = st.lists(PARTS, max_size=30).map("".join)
 
 
 @cache
@@ -59,6 +60,14 @@ def test_any_texts_encode_and_decode_as_in_the_library(name, texts):
     assert codec(name).decode(ids).to_pylist() == [expected_text(name, row) for row in expected]
 
 
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_cuts_are_safe_after_every_character_and_between_all_fragments(name):
+    texts = [f"{char}. a{char}\n\n{char}  b" for char in map(chr, range(0x3100))]
+    texts += map("".join, itertools.product(FRAGMENTS, repeat=3))
+    found = codec(name).encode(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != expected_ids(name, text)] == []
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_prefixes_give_what_repeated_merging_gives(seed):
     draw, tokens, merges = random.Random(seed), ["a", "b"], []
@@ -140,7 +149,8 @@ def test_odd_rows_are_all_stored_in_order_without_gaps(spark, tmp_path, as_if_la
 def test_stripes_indexes_and_bloom_filters_spare_a_reader_the_other_rows(spark, tmp_path):
     rows = [(2 * number, " ".join(prose(number, 8))) for number in range(6_000)]
     layout = OrcLayout(stripe_bytes=64 << 10, bloom_false_positives=0.0001)
-    write_token_store(documents(spark, rows), str(tmp_path), tokenizer_path(BYTE_TOKENIZER), 2, layout)
+    docs = documents(spark, rows)
+    write_token_store(docs, str(tmp_path), tokenizer_path(BYTE_TOKENIZER), 2, layout)
     files = [orc.ORCFile(file) for file in Path(tmp_path, "documents").glob("*.orc")]
     assert sum(file.nstripes for file in files) > len(files)
 
