@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Working memory is a small multiple of the text that is handled at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -40,17 +41,23 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     cuts = np.flatnonzero(np.diff(starts // max_bytes)) + 1
     for first, end in zip([0, *cuts], [*cuts, len(texts)]):
         yield texts[first:end]
+    # Workers are reused, and NumPy cannot use what Arrow's allocator holds on to.
+    pa.default_memory_pool().release_unused()
 
 
 def row_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The rows behind the :func:`slices` of the column ``text``. No slice is empty."""
+    """The rows regrouped by the :func:`slices` of their ``text``. No slice is empty."""
+    rest: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        others, first = batch.drop_columns("text"), 0
-        for texts in slices(batch["text"], max_bytes):
-            yield others.slice(first, len(texts)).append_column("text", texts)
-            first += len(texts)
+        texts = batch["text"].fill_null("")
+        rows = pa.concat_batches([*rest, batch.drop_columns("text").append_column("text", texts)])
+        ends = offsets_of([len(part) for part in slices(rows["text"], max_bytes)])
+        *full, last = (rows[first:end] for first, end in itertools.pairwise(ends))
+        yield from full
+        rest = [last]
+    yield from rest
 
 
 def split_words(texts: pa.Array) -> Words:

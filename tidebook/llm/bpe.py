@@ -13,7 +13,7 @@ import json
 import math
 import re
 from collections.abc import Callable, Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import ahocorasick
 import pyarrow as pa
@@ -24,7 +24,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tidebook.guards import InputError
 from tidebook.llm.batches import as_lists, as_strings, offsets_of, row_slices
-from tidebook.llm.frames import ids_and_texts, ship_package
+from tidebook.llm.frames import ids_and_texts, prepare_workers
 from tidebook.llm.pieces import ID_TYPE, PieceEncoder, read_tokenizer
 
 CACHED_PAIRS = 1 << 18
@@ -65,18 +65,27 @@ class WordEncoder:
         for token, spelling in spellings.items():
             self._automaton.add_word(spelling, (token, len(spelling)))
         self._automaton.make_automaton()
-        self._compatible = lru_cache(CACHED_PAIRS)(self._stay_apart)
+        self._compatible: dict[int, bool] = {}
 
     def encode(self, word: str) -> list[int]:
         # Entry i is the last token of the prefix that ends at i, and where the one before it ends.
         lasts: list[int] = []
         previous: list[int] = []
-        compatible, pending = self._compatible, 0
+        known, pending = self._compatible, 0
         for end, (token, length) in self._automaton.iter(word + self._end):
-            if end == pending and (length > end or compatible(lasts[end - length], token)):
-                lasts.append(token)
-                previous.append(end - length)
-                pending += 1
+            if end != pending:
+                continue
+            if length <= end:
+                fits = known.get(pair := lasts[end - length] << 32 | token)
+                if fits is None:
+                    if len(known) >= CACHED_PAIRS:
+                        known.clear()
+                    fits = known[pair] = self._stay_apart(lasts[end - length], token)
+                if not fits:
+                    continue
+            lasts.append(token)
+            previous.append(end - length)
+            pending += 1
 
         ids, end = [], pending - 1
         while end >= 0:
@@ -108,7 +117,9 @@ class Codec:
     """
 
     def __init__(self, tokenizer_file: str) -> None:
-        self._config = config = json.loads(read_tokenizer(tokenizer_file))
+        self._definition = read_tokenizer(tokenizer_file)
+        config = json.loads(self._definition)
+        self._has_decoder = config["decoder"] is not None
         model = config["model"]
         self._suffix = model.get("end_of_word_suffix") or ""
         alphabet = pre_tokenizers.ByteLevel.alphabet()
@@ -132,16 +143,17 @@ class Codec:
         if tokens.null_count:
             offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
         lists = as_lists(tokens.drop_null(), offsets)
-        if self._config["decoder"]:
+        if self._has_decoder:
             return pa.array(as_strings(pc.binary_join(lists, b"")), pa.string())
         return pc.binary_join(lists, b" ").cast(pa.string())
 
     @cached_property
     def _encoder(self) -> PieceEncoder:
-        model = self._config["model"]
+        config = json.loads(self._definition)
+        model = config["model"]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         encode_word = WordEncoder(model["vocab"], merges, self._suffix).encode
-        without_merges = {**self._config, "model": {**model, "vocab": {}, "merges": []}}
+        without_merges = {**config, "model": {**model, "vocab": {}, "merges": []}}
         steps = Tokenizer.from_str(json.dumps({**without_merges, "added_tokens": []}))
         normalize = steps.normalizer.normalize_str if steps.normalizer else str
         split = steps.pre_tokenizer.pre_tokenize_str
@@ -163,13 +175,14 @@ class Codec:
     @cached_property
     def _spellings(self) -> tuple[pa.Array, pa.Array]:
         """All ids, and the bytes that each decodes to."""
+        vocabulary = json.loads(self._definition)["model"]["vocab"]
         spellings = {
             number: (
                 token.translate(_HIDDEN_BYTES).encode("latin-1")
-                if self._config["decoder"] and token not in self._added
+                if self._has_decoder and token not in self._added
                 else token.encode()
             )
-            for token, number in (self._config["model"]["vocab"] | self._added).items()
+            for token, number in (vocabulary | self._added).items()
         }
         return pa.array(spellings.keys(), pa.int32()), pa.array(spellings.values(), pa.binary())
 
@@ -188,7 +201,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Null and unknown ids are passed over, and a null list gives an empty text.
     """
-    ship_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(Codec(tokenizer_file))
 
     @F.arrow_udf("string")
@@ -217,7 +230,7 @@ def _map_encodings(
     schema: str,
     columns: Callable[[Codec, pa.ListArray], dict[str, pa.Array]],
 ) -> DataFrame:
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(Codec(tokenizer_file))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidebook.guards import InputError
 from tidebook.llm.components import connected_components, merge_labels
-from tidebook.llm.frames import broadcast_if_small, lookup_table, ship_package
+from tidebook.llm.frames import broadcast_if_small, lookup_table, prepare_workers
 from tidebook.llm.quantised import Quantised, possible_pairs, quantise, rescaled
 from tidebook.operators.joins import attach_group_stats
 from tidebook.workspace import materialize
@@ -51,7 +51,7 @@ def embedding_duplicate_groups(
     """
     if not -1 <= threshold <= 1:
         raise InputError("a cosine threshold lies between -1 and 1")
-    ship_package(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     vec_id, vector = F.col("vec_id"), F.col("embedding")
     usable = vec_id.isNotNull() & _has_direction(vector)
     hashes = [F.when(usable, F.xxhash64(F.lit(name), vector)).alias(name) for name in _CONTENT]

@@ -22,7 +22,9 @@ from tidebook.workspace import materialize, shared_root
 Model = TypeVar("Model")
 
 BROADCAST_BYTES = 32 << 20
+ARROW_BATCH_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-code.zip"
 _shipping = threading.Lock()
@@ -86,7 +88,7 @@ def apply_to_text(
     spark: SparkSession, model: Model, method: Callable[[Model, pa.Array], pa.Array], kind: str
 ) -> Column:
     """The column of type ``kind`` that a model of bounded size computes from ``text``."""
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf(kind)
@@ -96,8 +98,14 @@ def apply_to_text(
     return apply_model(F.col("text").cast("string"))
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable in the session's Python workers, however it was started."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in the session's Python workers, and keep their batches small.
+
+    A batch is held several times over outside the JVM's heap. Unless the session has chosen a size,
+    it is set to ``ARROW_BATCH_BYTES``; no result depends on it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
     context = spark.sparkContext
     with _shipping:
         if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):

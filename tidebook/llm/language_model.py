@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tidebook.guards import InputError
 from tidebook.llm.batches import as_bytes, as_lists, offsets_of, row_slices, split_words
-from tidebook.llm.frames import ids_and_texts, ship_package
+from tidebook.llm.frames import ids_and_texts, prepare_workers
 from tidebook.llm.word_classes import class_bigrams, exchange_classes
 from tidebook.workspace import materialize, scratch_folder
 
@@ -102,7 +102,7 @@ def encode_corpus(
             yield _encode_block(block, rows)
 
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     flag = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
     blocks = ids_and_texts(docs, flag.alias("training")).mapInArrow(encode, _BLOCK_SCHEMA)
     location = scratch_folder(spark, "blocks")

@@ -30,7 +30,7 @@ from tidebook.llm.frames import (
     broadcast_if_small,
     document_key,
     lookup_table,
-    ship_package,
+    prepare_workers,
     unused_name,
 )
 from tidebook.llm.minhash import MinHash
@@ -111,7 +111,7 @@ def _sketches(docs: DataFrame, method: MinHash) -> DataFrame:
                 }
             )
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return materialize(_keyed_texts(docs).mapInArrow(sketch, _SKETCH_SCHEMA), "sketches")
 
 

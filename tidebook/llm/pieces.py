@@ -7,6 +7,7 @@ exactly that of encoding the whole text.
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 from collections.abc import Callable, Iterable
@@ -21,7 +22,7 @@ from tidebook.llm.batches import as_bytes, as_lists, offsets_of
 ID_TYPE = np.dtype("<i4")
 
 MAX_TOKENIZER_BYTES = 64 << 20
-CACHED_PIECES = 600_000
+CACHED_PIECES = 500_000
 LONGEST_CACHED_PIECE = 48
 
 _SPACES, _STOPS = b" \t\n\r", b".,;:!?"
@@ -109,7 +110,7 @@ def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class PieceEncoder:
-    """Encodes texts through a function from pieces to ids, remembering recent pieces."""
+    """Encodes texts through a function from pieces to ids, remembering a bounded number of them."""
 
     def __init__(self, encode_pieces: Callable[[list[str]], Iterable[list[int]]]) -> None:
         self._encode_pieces = encode_pieces
@@ -129,12 +130,12 @@ class PieceEncoder:
         encoded = self._encode_pieces([pieces[at].decode(errors="replace") for at in new])
         for at, ids in zip(new, encoded):
             packed[at] = np.array(ids, ID_TYPE).tobytes()
-        if len(self._known) + len(new) > CACHED_PIECES:
-            # Starting over from this batch keeps the frequent pieces and follows a drifting corpus.
-            self._known, new = {}, range(min(len(pieces), CACHED_PIECES))
         self._known.update(
             (pieces[at], packed[at]) for at in new if len(pieces[at]) <= LONGEST_CACHED_PIECE
         )
+        if len(self._known) > CACHED_PIECES:
+            # Frequent pieces are met early and stay; the later half follows a drifting corpus.
+            self._known = dict(itertools.islice(self._known.items(), CACHED_PIECES // 2))
         return packed
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidebook.llm.batches import as_lists, row_slices
-from tidebook.llm.frames import broadcast_if_small, ids_and_texts, ship_package
+from tidebook.llm.frames import broadcast_if_small, ids_and_texts, prepare_workers
 from tidebook.llm.pieces import PieceEncoder, read_tokenizer
 from tidebook.sources import storage
 
@@ -90,7 +90,7 @@ def write_token_store(
     partition. Texts are sorted before they are encoded, so the ids are never shuffled.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(_LibraryEncoder(read_tokenizer(tokenizer_file)))
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
