@@ -26,8 +26,10 @@ from tidebook.llm.frames import (
 from tidebook.operators.joins import union_by_name
 from tidebook.workspace import materialize
 
-# A word is a run of ASCII letters, digits and any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and any characters beyond ASCII. Java looks up listed
+# characters in a table but tries ranges one after another, so the separators are listed.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 _POSITION_MASK = (1 << 31) - 1
 
