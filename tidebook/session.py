@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat their plans, pass after pass and batch after batch. With one class loader for the
+    # whole application and room in the cache, the generated code is compiled only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
