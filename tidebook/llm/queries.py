@@ -21,7 +21,7 @@ from tidebook.llm.token_store import read_token_store, write_token_store
 from tidebook.llm.toxicity import score_toxicity, train_toxicity_model
 from tidebook.llm.url_rules import ALLOW, BLOCK, judge_urls
 from tidebook.sources.tables import read_table
-from tidebook.workspace import scratch_folder
+from tidebook.workspace import scratch_folder, spread
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -74,7 +74,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
         .when((F.col("quality") == 1) & (F.col("toxic") == 0), CIVIL_PROSE)
     )
     ratings = read_table(spark, data_dir, "labels").where(~held_out).withColumn("grade", grade)
-    graded = grade_quality(docs, train_quality_model(docs, ratings), min_grade=ABUSIVE_PROSE)
+    graded = grade_quality(spread(docs), train_quality_model(docs, ratings), ABUSIVE_PROSE)
     return graded.select(
         "doc_id", held_out.alias("held_out"), "expected_grade", "tail_probability", "kept"
     )
@@ -84,13 +84,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic. A third of them is held out of training."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(1, 3)
     model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    scored = score_toxicity(docs, model)
+    scored = score_toxicity(spread(docs), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a class bigram model. A seventh is held out of training."""
-    corpus = language_model.encode_corpus(read_documents(spark, data_dir), ~_in_fold(2, 7))
+    docs = spread(read_documents(spark, data_dir))
+    corpus = language_model.encode_corpus(docs, ~_in_fold(2, 7))
     model = language_model.train_class_model(corpus)
     return language_model.score_corpus(corpus, model).select(
         "doc_id",
@@ -111,7 +112,8 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    return bpe.round_trip(read_documents(spark, data_dir), tokenizer_path(WORD_TOKENIZER)).select(
+    docs = spread(read_documents(spark, data_dir))
+    return bpe.round_trip(docs, tokenizer_path(WORD_TOKENIZER)).select(
         "doc_id",
         "n_tokens",
         F.sha2("packed_ids", 256).alias("ids_sha256"),
@@ -128,7 +130,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, which share 80% of their four-word shingles."""
-    return near_duplicate_groups(read_documents(spark, data_dir), MinHash(shingle_words=4))
+    docs = spread(read_documents(spark, data_dir))
+    return near_duplicate_groups(docs, MinHash(shingle_words=4))
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
