@@ -177,5 +177,9 @@ def merge_order_files(
     zone: RawZone, latest_orders: KeyedTable, since: datetime | None = None
 ) -> None:
     """:func:`merge_sightings` for the raw order files of the hours from ``since`` on."""
-    sightings = docs.records(spread(zone.documents(since)), zone.dataset, ORDER_CORE_FIELDS)
-    merge_sightings(sightings, latest_orders)
+    merge_sightings(raw_sightings(zone, since), latest_orders)
+
+
+def raw_sightings(zone: RawZone, since: datetime | None = None) -> DataFrame:
+    """The core fields of every order in the raw files of the hours from ``since`` on."""
+    return docs.records(spread(zone.documents(since)), zone.dataset, ORDER_CORE_FIELDS)

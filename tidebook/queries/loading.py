@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.times import timestamp
 from tidebook.operators.joins import union_labelled
-from tidebook.plans import loading
+from tidebook.plans import loading, order_tables
 from tidebook.plans.loading import Loader
 from tidebook.schemas import (
     DATASETS,
@@ -85,6 +85,14 @@ def upsert_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_orders.read()
 
 
+def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of every order and the time it held, from stored orders and then raw files."""
+    history = order_tables.open_version_history(spark, scratch_folder(spark, "order-versions"))
+    order_tables.merge_versions(read_orders(spark, data_dir), history)
+    order_tables.merge_versions(loading.raw_sightings(archive_in(spark, data_dir, ORDERS)), history)
+    return history.read().drop("captures")
+
+
 def quarantine_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw files that no load can use, each with its reason."""
     lake = Lake(scratch_folder(spark, "lake"))

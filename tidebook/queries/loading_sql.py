@@ -26,6 +26,7 @@ raw_orders AS (
 )"""
 
 _PRICE_ROW = "type_id, average_price, adjusted_price, processed_timestamp"
+_STATE = "type_id, system_id, is_buy_order, price, volume_remain"
 
 
 def _resumed(stored: str, raw: str, time: str) -> str:
@@ -38,7 +39,7 @@ resumed AS (
 )"""
 
 
-_RESUMED_PRICES = f"""{RAW_RECORDS}, {_resumed("prices", "raw_prices", "processed_timestamp")}"""
+RESUMED_PRICES = f"""{RAW_RECORDS}, {_resumed("prices", "raw_prices", "processed_timestamp")}"""
 
 ETL_PRICES = f"{RAW_RECORDS} SELECT {_PRICE_ROW}, source_path, {HOUR_NUMBERS} FROM raw_prices"
 
@@ -46,7 +47,7 @@ ETL_ORDERS = f"""{RAW_RECORDS}
 SELECT {SIGHTING}, location_id, volume_total, duration, issued, min_volume FROM raw_orders
 """
 
-ETL_PRICES_INCREMENTAL = f"""{_RESUMED_PRICES}
+ETL_PRICES_INCREMENTAL = f"""{RESUMED_PRICES}
 SELECT {_PRICE_ROW}, source_path, next_checkpoint FROM resumed
 """
 
@@ -63,7 +64,7 @@ QUALIFY row_number() OVER (PARTITION BY type_id, processed_timestamp
                            ORDER BY file_path, average_price, adjusted_price) = 1
 """
 
-REFRESH_FEATURES_FROM_RAW = f"""{_RESUMED_PRICES},
+REFRESH_FEATURES_FROM_RAW = f"""{RESUMED_PRICES},
 {cleaning_steps("resumed", "seq, file_path, average_price, adjusted_price")}
 SELECT * FROM complete
 """
@@ -77,6 +78,25 @@ QUALIFY row_number() OVER (
     ORDER BY snapshot_ts DESC, volume_remain, price, type_id, system_id, is_buy_order) = 1
 """
 
+ORDER_VERSION_HISTORY = f"""{RAW_RECORDS},
+kept AS (
+    SELECT * FROM (SELECT {SIGHTING} FROM order_rows UNION ALL SELECT {SIGHTING} FROM raw_orders)
+    WHERE order_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY order_id, snapshot_ts
+                               ORDER BY volume_remain, price, type_id, system_id, is_buy_order) = 1
+),
+runs AS (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY snapshot_ts)
+              - row_number() OVER (PARTITION BY order_id, {_STATE} ORDER BY snapshot_ts) AS run
+    FROM kept
+)
+SELECT order_id, row_number() OVER life::INT AS version_no, min(snapshot_ts) AS valid_from,
+       lead(min(snapshot_ts)) OVER life AS valid_to, max(snapshot_ts) AS last_seen,
+       count(*) AS capture_count, {_STATE}
+FROM runs GROUP BY order_id, run, {_STATE}
+WINDOW life AS (PARTITION BY order_id ORDER BY min(snapshot_ts))
+"""
+
 QUARANTINE_RAW_FILES = f"""
 WITH {RAW_FILES}
 SELECT dataset, file_path,

@@ -8,8 +8,10 @@ from tidebook.functions.values import without_nan
 from tidebook.operators import cleaning, filters, order_books, order_tracking, ordering, profile
 from tidebook.operators.filters import PriceBand
 from tidebook.operators.price_bands import price_bands
+from tidebook.plans.order_tables import store_daily_trades
 from tidebook.schemas import ORDER_KEY, ORDER_SIGHTING
 from tidebook.sources.tables import read_hubs, read_orders, read_prices, read_table
+from tidebook.workspace import scratch_folder
 
 # The item and the hub system that lookups use unless told otherwise.
 DEFAULT_ITEM = 36
@@ -127,6 +129,11 @@ def item_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_bands(read_orders(spark, data_dir))
 
 
+def daily_trade_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store how much of each item was traded per day and region, judging by shrinking orders."""
+    return store_daily_trades(read_orders(spark, data_dir), scratch_folder(spark, "daily-trades"))
+
+
 def _hub_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.in_hubs(read_orders(spark, data_dir), read_hubs(spark, data_dir))
 

@@ -192,3 +192,20 @@ SELECT type_id, max(len(kept)) AS price_count, min(len(kept)) AS kept_count,
        max(list_min(kept)) AS band_low, min(list_max(kept)) AS band_high, max(rounds) AS rounds
 FROM trims GROUP BY type_id
 """
+
+DAILY_TRADE_VOLUMES = f"""
+WITH {ORDER_ROWS},
+steps AS (
+    SELECT *, lag(volume_remain) OVER (PARTITION BY order_id ORDER BY snapshot_ts) - volume_remain
+              AS units
+    FROM (SELECT * FROM order_rows {_FIRST_OF_CAPTURE})
+    WHERE type_id IS NOT NULL AND region_id IS NOT NULL AND price + volume_remain IS NOT NULL
+)
+SELECT snapshot_ts::DATE AS snapshot_date, region_id, type_id,
+       count(DISTINCT order_id) AS order_count, count(*) FILTER (units > 0) AS trade_count,
+       coalesce(sum(units) FILTER (units > 0), 0)::BIGINT AS traded_volume,
+       coalesce(sum(units * price) FILTER (units > 0), 0) AS turnover,
+       turnover / nullif(traded_volume, 0) AS mean_trade_price,
+       min(price) FILTER (units > 0) AS low_price, max(price) FILTER (units > 0) AS high_price
+FROM steps GROUP BY snapshot_date, region_id, type_id
+"""

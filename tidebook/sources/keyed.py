@@ -92,13 +92,21 @@ class KeyedTable:
         stored = self._join(nearby.select(*incoming.columns), incoming, "left_semi")
         return combine(stored.unionByName(incoming))
 
-    def sync(self, rows: DataFrame) -> None:
-        """Make the table equal ``rows``, writing only the updates, inserts and deletions."""
+    def sharing_first_key(self, incoming: DataFrame) -> DataFrame:
+        """The rows whose first key occurs in ``incoming``, which is read several times."""
+        first = self.keys[0]
+        nearby = self.read().where(_touched(incoming, first))
+        wanted = incoming.select(F.col(first).alias("_wanted")).distinct()
+        return nearby.join(wanted, F.equal_null(first, "_wanted"), "left_semi")
+
+    def sync(self, rows: DataFrame, in_place_of: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of some stored rows, by default all, writing only what differs."""
         if not self.exists():
             self.upsert(rows)
             return
         row = F.struct(*rows.columns)
-        stored = self.read().select(*self.keys, row.alias("_old"))
+        replaced = self.read() if in_place_of is None else in_place_of
+        stored = replaced.select(*self.keys, row.alias("_old"))
         wanted = rows.select(*self.keys, row.alias("_new"))
         changes = (
             self._join(stored, wanted, "full")
