@@ -24,6 +24,7 @@ AREAS = (
     "charts",
     "reports",
     "models",
+    "monitoring",
     "streams",
 )
 
