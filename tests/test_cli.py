@@ -5,9 +5,11 @@ import os
 
 import pytest
 
-from tests.support import data_files, data_folder, rows_of, run_sql
+from tests.support import assert_matches_sql, data_files, data_folder, rows_of, run_sql
 from tidebook import cli
-from tidebook.queries.loading_sql import ETL_PRICES_INCREMENTAL
+from tidebook.plans.order_tables import open_version_history
+from tidebook.queries.loading_sql import ETL_PRICES_INCREMENTAL, ORDER_VERSION_HISTORY
+from tidebook.queries.orders_sql import DAILY_TRADE_VOLUMES
 from tidebook.sources.keyed import KeyedTable
 
 
@@ -85,6 +87,36 @@ def test_taking_over_an_existing_table(spark, run, tmp_path):
         assert run("unpack", "prices", raw=raw, output=tmp_path / "tree") == status
 
 
+def test_tables_derived_from_orders(spark, run, tmp_path):
+    folder = data_folder("sf0.001")
+    raw, orders = f"{folder}/raw_order_files.parquet", f"{folder}/market_orders.parquet"
+    versions, trades = str(tmp_path / "versions"), str(tmp_path / "trades")
+    assert run("merge-versions", raw=raw, output=versions) == 0
+    assert run("merge-versions", "--since=2000-01-01T00", orders=orders, output=versions) == 0
+    history = open_version_history(spark, versions).read().drop("captures")
+    assert_matches_sql(history, ORDER_VERSION_HISTORY, folder)
+
+    assert run("daily-trades", orders=orders, output=trades) == 0
+    assert run("daily-trades", "--since=2026-01-20", orders=orders, output=trades) == 0
+    assert spark.read.parquet(trades).count() == run_sql(DAILY_TRADE_VOLUMES, folder).num_rows
+
+
+def test_after_a_full_load_nothing_is_missing_or_new(spark, run, tmp_path):
+    places = {}
+    for name in ("prices", "orders"):
+        raw = f"{data_folder('sf0.001')}/raw_{name[:-1]}_files.parquet"
+        state = {"checkpoint": tmp_path / f"{name}.json", "quarantine": tmp_path / f"bad {name}"}
+        assert run("load", name, raw=raw, output=tmp_path / name, **state) == 0
+        places |= {name: tmp_path / name, f"raw-{name}": raw}
+    audit, drift = str(tmp_path / "audit"), str(tmp_path / "drift")
+    assert run("audit", output=audit, **places) == 0
+    assert run("drift", prices=places["prices"], raw=places["raw-prices"], output=drift) == 0
+
+    outcomes = rows_of(spark.read.parquet(f"{audit}/summary"), "dataset", "status", "extra_rows")
+    assert set(outcomes) == {("prices", "loaded", 0), ("orders", "loaded", 0)}
+    assert rows_of(spark.read.parquet(drift), "new_rows", "ks_distance") == [(0, None)] * 8
+
+
 def test_a_ready_made_query_is_saved(spark, run, tmp_path):
     locations = [f"--tables={data_folder('sf0.001')}", f"--output={tmp_path / 'top'}"]
     assert run("query", *locations, "top_types_by_price") == 0

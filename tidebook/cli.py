@@ -6,11 +6,12 @@ import argparse
 import dataclasses
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tidebook.functions.times import timestamp
 from tidebook.guards import InputError
 from tidebook.model.boosting import COMPACT, BoostingSettings
 from tidebook.model.metrics import MIN_R2
@@ -21,6 +22,8 @@ from tidebook.plans import (
     forecasting,
     ingestion,
     loading,
+    monitoring,
+    order_tables,
     promotion,
     reports,
     scoring,
@@ -48,6 +51,8 @@ LOCATIONS = {
     "feed": "base URL of the market service, or a folder with a recording of it",
     "hubs": "table of trade hubs (.parquet, .csv or .json)",
     "raw": "raw tree, or a raw archive ending in .parquet",
+    "raw-prices": "raw tree or archive of the prices",
+    "raw-orders": "raw tree or archive of the orders",
     "reports": "folder for the tables of failed calls and pages",
     "lake": "root of the standard folder layout",
     "prices": "processed price table",
@@ -123,6 +128,40 @@ def merge_orders(spark: SparkSession, args: Args) -> None:
     loading.merge_order_files(open_raw_zone(spark, args.raw, ORDERS), latest_orders, args.since)
 
 
+def merge_versions(spark: SparkSession, args: Args) -> None:
+    """Merge processed orders or raw order files into the history of each order's states."""
+    if args.orders:
+        sightings = read_processed(spark, args.orders, ORDERS)
+        if args.since:
+            sightings = sightings.where(sightings[ORDERS.time_column] >= timestamp(args.since))
+    else:
+        sightings = loading.raw_sightings(open_raw_zone(spark, args.raw, ORDERS), args.since)
+    order_tables.merge_versions(sightings, order_tables.open_version_history(spark, args.output))
+
+
+def daily_trades(spark: SparkSession, args: Args) -> DataFrame:
+    """Estimate the trades of each day, region and item, and store them as a daily table."""
+    rows = read_processed(spark, args.orders, ORDERS)
+    return order_tables.store_daily_trades(rows, args.output, args.since)
+
+
+def audit(spark: SparkSession, args: Args) -> DataFrame:
+    """Report the raw records that the processed tables lack, changing neither."""
+    places = [(PRICES, args.raw_prices, args.prices), (ORDERS, args.raw_orders, args.orders)]
+    pairs = [
+        (open_raw_zone(spark, raw, _as_named(dataset, args)), read_processed(spark, table, dataset))
+        for dataset, raw, table in places
+    ]
+    return monitoring.audit_tables(pairs, args.output)
+
+
+def drift(spark: SparkSession, args: Args) -> DataFrame:
+    """Report how far the features of prices not yet loaded have moved from the stored ones."""
+    stored = read_processed(spark, args.prices, PRICES)
+    report = monitoring.price_feature_drift(stored, open_raw_zone(spark, args.raw, PRICES))
+    return write_parquet(report, args.output)
+
+
 def unpack(spark: SparkSession, args: Args) -> None:
     """Write a raw archive's usable files out as a tree that can be crawled."""
     dataset = DATASETS[args.dataset]
@@ -265,6 +304,16 @@ def build_parser() -> argparse.ArgumentParser:
     _add_since(command(backfill, *load_locations))
     command(refresh_features, *load_locations, "features")
     _add_since(command(merge_orders, "raw", "output"))
+    options = command(merge_versions, "output")
+    source = options.add_mutually_exclusive_group(required=True)
+    for location in ("orders", "raw"):
+        source.add_argument(f"--{location}", help=LOCATIONS[location])
+    _add_since(options)
+    command(daily_trades, "orders", "output").add_argument(
+        "--since", type=date.fromisoformat, help="keep the stored days before this, as 2026-01-31"
+    )
+    _add_file_naming(command(audit, "raw-prices", "raw-orders", "prices", "orders", "output"))
+    command(drift, "prices", "raw", "output")
 
     command(unpack, "raw", "output").add_argument("dataset", choices=DATASETS)
     options = command(crawl, "raw", "quarantine")
@@ -341,6 +390,10 @@ def _loader(spark: SparkSession, args: Args, dataset: Dataset) -> loading.Loader
 
 def _add_dataset(options: argparse.ArgumentParser) -> None:
     options.add_argument("dataset", choices=DATASETS)
+    _add_file_naming(options)
+
+
+def _add_file_naming(options: argparse.ArgumentParser) -> None:
     options.add_argument(
         "--unnumbered-files",
         action="store_true",
@@ -349,7 +402,11 @@ def _add_dataset(options: argparse.ArgumentParser) -> None:
 
 
 def _loaded_dataset(args: Args) -> Dataset:
-    return dataclasses.replace(DATASETS[args.dataset], unnumbered_files=args.unnumbered_files)
+    return _as_named(DATASETS[args.dataset], args)
+
+
+def _as_named(dataset: Dataset, args: Args) -> Dataset:
+    return dataclasses.replace(dataset, unnumbered_files=args.unnumbered_files)
 
 
 def _add_since(options: argparse.ArgumentParser) -> None:
