@@ -20,7 +20,7 @@ from tests.llm.support import documents, in_order, odd_documents, prose, sample_
 from tests.support import columns_frame, data_folder, physical_plan, rows_of
 from tidebook.guards import InputError
 from tidebook.llm import bpe, queries
-from tidebook.llm.pieces import read_tokenizer, tokenizer_path
+from tidebook.llm.pieces import PieceEncoder, read_tokenizer, tokenizer_path
 from tidebook.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tidebook.llm.token_store import OrcLayout, read_token_store, write_token_store
 
@@ -97,6 +97,22 @@ def test_a_full_cache_changes_nothing(monkeypatch):
         assert found.to_pylist() == [expected_ids(WORD_TOKENIZER, text)]
 
 
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_the_bare_model_behind_pieces_equals_the_library_with_an_added_word(name, monkeypatch):
+    monkeypatch.setattr("tidebook.llm.pieces._MAX_CHUNKS", 2)
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    tokenizer.add_special_tokens(["ingthe"])
+    encode = PieceEncoder(
+        json.loads(tokenizer.to_str()),
+        lambda word: [token.id for token in tokenizer.model.tokenize(word)],
+    )
+    pairs = list(map("".join, itertools.product(FRAGMENTS, repeat=2)))
+    letters = [f"{char} A{char}{char}" for char in map(chr, range(0x400))]
+    for texts in ([""], ["singthem Singthe", "x" * 99], pairs, letters, ["", ""], pairs):
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_a_tokenizer_that_merges_across_words_is_refused(tmp_path):
     config = json.loads(read_tokenizer(tokenizer_path(BYTE_TOKENIZER)))
     config["pre_tokenizer"]["use_regex"] = False

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import math
-import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
 
@@ -20,22 +19,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import pre_tokenizers
 
 from tidebook.guards import InputError
 from tidebook.llm.batches import as_lists, as_strings, offsets_of, row_slices
 from tidebook.llm.frames import ids_and_texts, prepare_workers
-from tidebook.llm.pieces import ID_TYPE, PieceEncoder, read_tokenizer
+from tidebook.llm.pieces import BATCH_BYTES, HIDDEN_BYTES, ID_TYPE, PieceEncoder, read_tokenizer
 
 CACHED_PAIRS = 1 << 18
 
 # The byte-level alphabet has no space, so one can stand for the end of a word.
 _WORD_END = " "
 
-# The bytes that the byte-level alphabet shows as themselves; the rest follow from U+0100 on.
-_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), 0x100))
-
 
 class WordEncoder:
     """Encodes one word of the byte-level alphabet with a vocabulary and its ranked merges."""
@@ -152,25 +147,7 @@ class Codec:
         config = json.loads(self._definition)
         model = config["model"]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        encode_word = WordEncoder(model["vocab"], merges, self._suffix).encode
-        without_merges = {**config, "model": {**model, "vocab": {}, "merges": []}}
-        steps = Tokenizer.from_str(json.dumps({**without_merges, "added_tokens": []}))
-        normalize = steps.normalizer.normalize_str if steps.normalizer else str
-        split = steps.pre_tokenizer.pre_tokenize_str
-        longest_first = sorted(self._added, key=len, reverse=True)
-        around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-
-        def encode_piece(piece: str) -> list[int]:
-            ids = []
-            for part in around_added(piece):
-                if part in self._added:
-                    ids.append(self._added[part])
-                else:
-                    for word, _ in split(normalize(part)):
-                        ids += encode_word(word)
-            return ids
-
-        return PieceEncoder(lambda pieces: map(encode_piece, pieces))
+        return PieceEncoder(config, WordEncoder(model["vocab"], merges, self._suffix).encode)
 
     @cached_property
     def _spellings(self) -> tuple[pa.Array, pa.Array]:
@@ -178,7 +155,7 @@ class Codec:
         vocabulary = json.loads(self._definition)["model"]["vocab"]
         spellings = {
             number: (
-                token.translate(_HIDDEN_BYTES).encode("latin-1")
+                token.translate(HIDDEN_BYTES).encode("latin-1")
                 if self._has_decoder and token not in self._added
                 else token.encode()
             )
@@ -234,7 +211,7 @@ def _map_encodings(
     shared = docs.sparkSession.sparkContext.broadcast(Codec(tokenizer_file))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in row_slices(batches):
+        for rows in row_slices(batches, BATCH_BYTES):
             ids = shared.value.encode(rows["text"])
             counts = pc.list_value_length(ids).cast(pa.int64())
             yield pa.record_batch(

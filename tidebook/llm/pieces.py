@@ -7,26 +7,37 @@ exactly that of encoding the whole text.
 
 from __future__ import annotations
 
-import itertools
+import codecs
 import json
 import os
+import re
 from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 from tidebook.guards import InputError
-from tidebook.llm.batches import as_bytes, as_lists, offsets_of
+from tidebook.llm.batches import as_bytes, as_lists, as_strings, offsets_of
 
 ID_TYPE = np.dtype("<i4")
+ID_LISTS = pa.list_(pa.int32())
 
 MAX_TOKENIZER_BYTES = 64 << 20
-CACHED_PIECES = 500_000
+BATCH_BYTES = 4 << 20
+CACHED_PIECES = 1 << 20
 LONGEST_CACHED_PIECE = 48
 
+_MAX_CHUNKS = 256
 _SPACES, _STOPS = b" \t\n\r", b".,;:!?"
 
+# The bytes that the byte-level alphabet shows as themselves; the rest follow from U+0100 on.
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), 0x100))
+_SIGNS = {byte: sign for sign, byte in HIDDEN_BYTES.items()}
+_ALPHABET = "".join(chr(_SIGNS.get(byte, byte)) for byte in range(256))
+
 # The steps before the merges under which the cuts are known to change nothing.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _NORMALIZERS = [
@@ -58,7 +69,9 @@ def _endings(characters: Iterable[str]) -> np.ndarray:
 
 _ENDS_SPACE = _endings(filter(str.isspace, map(chr, range(0x3001))))
 # A letter must also end as one when lower-cased, which the dotted capital I does not.
-_ENDS_LATIN_LETTER = _endings(char for char in map(chr, range(0x250)) if char.lower().isalpha())
+_LATIN_LETTERS = "".join(char for char in map(chr, range(0x250)) if char.lower().isalpha())
+_ENDS_LATIN_LETTER = _endings(_LATIN_LETTERS)
+_PLAIN_WORD = f" ?[{_LATIN_LETTERS}]+"
 _CUT_KINDS = bytes((byte in _SPACES) + 2 * (byte in _STOPS) for byte in range(256))
 
 
@@ -110,33 +123,88 @@ def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class PieceEncoder:
-    """Encodes texts through a function from pieces to ids, remembering a bounded number of them."""
+    """Encodes texts, given a tokenizer's JSON and a function from one byte-level word to its ids.
+
+    A bounded number of pieces is remembered in an Arrow table, which each call scans once against
+    its own distinct pieces. No Python object is made for a known piece, and calls should bring
+    about ``BATCH_BYTES`` of text.
+    """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[list[int]]]) -> None:
-        self._encode_pieces = encode_pieces
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, config: dict, encode_word: Callable[[str], list[int]]) -> None:
+        self._encode_piece = _piece_function(config, encode_word)
+        self._known = pa.schema({"piece": pa.large_binary(), "ids": ID_LISTS}).empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         pieces, firsts = cut_into_pieces(texts)
         numbered = pieces.dictionary_encode()
-        packed = self._packed_ids(as_bytes(numbered.dictionary).tolist())
-        gathered = pa.array(packed, pa.large_binary()).take(numbered.indices)
-        offsets = offsets_of(pc.binary_length(gathered).to_numpy())[firsts] // ID_TYPE.itemsize
-        return as_lists(np.frombuffer(gathered.buffers()[2], ID_TYPE, offsets[-1]), offsets)
-
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, pieces))
-        new = [at for at, ids in enumerate(packed) if ids is None]
-        encoded = self._encode_pieces([pieces[at].decode(errors="replace") for at in new])
-        for at, ids in zip(new, encoded):
-            packed[at] = np.array(ids, ID_TYPE).tobytes()
-        self._known.update(
-            (pieces[at], packed[at]) for at in new if len(pieces[at]) <= LONGEST_CACHED_PIECE
-        )
-        if len(self._known) > CACHED_PIECES:
+        gathered = self._ids_of(numbered.dictionary).take(numbered.indices)
+        return as_lists(gathered.values, gathered.offsets.to_numpy()[firsts])
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        places = pc.index_in(self._known["piece"], distinct)
+        parts = self._known["ids"].filter(places.is_valid()).chunks
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), found)
+        if len(missing):
+            new = distinct.take(missing)
+            parts.append(self._encode_new(new))
+            self._remember(new, parts[-1])
+        order = np.argsort(np.concatenate([found, missing]))
+        return pa.chunked_array(parts, ID_LISTS).combine_chunks().take(order)
+
+    def _encode_new(self, pieces: pa.Array) -> pa.ListArray:
+        ids, offsets = [], [0]
+        for piece in as_strings(pieces):
+            ids += self._encode_piece(piece)
+            offsets.append(len(ids))
+        return as_lists(pa.array(ids, pa.int32()), np.array(offsets))
+
+    def _remember(self, pieces: pa.Array, ids: pa.ListArray) -> None:
+        is_short = pc.less_equal(pc.binary_length(pieces), LONGEST_CACHED_PIECE)
+        added = pa.table([pieces, ids], schema=self._known.schema).filter(is_short)
+        known = pa.concat_tables([self._known, added])
+        if len(known) > CACHED_PIECES:
             # Frequent pieces are met early and stay; the later half follows a drifting corpus.
-            self._known = dict(itertools.islice(self._known.items(), CACHED_PIECES // 2))
-        return packed
+            known = known[: CACHED_PIECES // 2]
+        self._known = known.combine_chunks() if known["ids"].num_chunks > _MAX_CHUNKS else known
+
+
+def _piece_function(
+    config: dict, encode_word: Callable[[str], list[int]]
+) -> Callable[[str], list[int]]:
+    """Extend ``encode_word`` to pieces, by a tokenizer's added tokens, normalizer and splitter."""
+    no_model = {**config["model"], "vocab": {}, "merges": []}
+    steps = Tokenizer.from_str(json.dumps({**config, "model": no_model, "added_tokens": []}))
+    normalize = steps.normalizer.normalize_str if steps.normalizer else str
+    split = steps.pre_tokenizer.pre_tokenize_str
+    added = {token["content"]: token["id"] for token in config["added_tokens"]}
+    around_added = re.compile(f"({_any_of(added)})").split
+
+    # All that the supported steps can do to a plain word is to lower its case and drop its space.
+    plain_added = _any_of(token for token in added if re.fullmatch(_PLAIN_WORD, token))
+    is_plain = re.compile(f"(?!.*(?:{plain_added})){_PLAIN_WORD}").fullmatch
+    lowers, drops_space = normalize("A") == "a", split(" a")[0][0] == "a"
+
+    def encode_piece(piece: str) -> list[int]:
+        if is_plain(piece):
+            word = piece.lower() if lowers else piece
+            data = (word.lstrip() if drops_space else word).encode()
+            return encode_word(codecs.charmap_decode(data, "strict", _ALPHABET)[0])
+        ids = []
+        for part in around_added(piece):
+            if part in added:
+                ids.append(added[part])
+            else:
+                for word, _ in split(normalize(part)):
+                    ids += encode_word(word)
+        return ids
+
+    return encode_piece
+
+
+def _any_of(texts: Iterable[str]) -> str:
+    """A pattern for the longest of these texts; without any, one that never matches."""
+    return "|".join(map(re.escape, sorted(texts, key=len, reverse=True))) or "(?!)"
 
 
 def _steps(component: dict | None, members: str) -> list[dict]:

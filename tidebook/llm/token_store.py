@@ -9,8 +9,7 @@ store without it is unfinished and cannot be read.
 
 from __future__ import annotations
 
-import itertools
-import os
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -24,7 +23,7 @@ from tokenizers import Tokenizer
 
 from tidebook.llm.batches import as_lists, row_slices
 from tidebook.llm.frames import broadcast_if_small, ids_and_texts, prepare_workers
-from tidebook.llm.pieces import PieceEncoder, read_tokenizer
+from tidebook.llm.pieces import BATCH_BYTES, PieceEncoder, read_tokenizer
 from tidebook.sources import storage
 
 DOCUMENT_SCHEMA = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
@@ -62,18 +61,9 @@ class _LibraryEncoder:
 
     @cached_property
     def encode(self) -> PieceEncoder:
-        # Spark already gives every core a task.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode_pieces(pieces: list[str]) -> Iterator[list[int]]:
-            for some in itertools.batched(pieces, _PIECES_PER_CALL):
-                for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                    yield encoding.ids
-
-        return PieceEncoder(encode_pieces)
+        tokenize = Tokenizer.from_str(self.definition).model.tokenize
+        config = json.loads(self.definition)
+        return PieceEncoder(config, lambda word: [token.id for token in tokenize(word)])
 
 
 def write_token_store(
@@ -95,7 +85,7 @@ def write_token_store(
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, written = TaskContext.get().partitionId(), 0
-        for rows in row_slices(batches):
+        for rows in row_slices(batches, BATCH_BYTES):
             ids = shared.value.encode(rows["text"])
             bounds = ids.offsets.to_numpy()
             offsets = bounds + np.arange(len(bounds))
