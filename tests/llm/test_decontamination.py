@@ -58,6 +58,14 @@ def test_spans_cover_passages_of_a_full_window_and_no_shorter_ones(spark):
     assert clean.columns == docs.columns and rows_of(clean, "doc_id") == [(2,)]
 
 
+def test_only_ascii_characters_separate_words_or_change_case(spark):
+    items = [(1, "left right"), (2, "leftaright"), (3, "leftäright")]
+    docs = [(code, "{0}left{0}right{0}".format(chr(code))) for code in range(256)]
+    docs += [(256 + code, f"LEFT{chr(code)}Right") for code in range(256)]
+    found = find_contamination(documents(spark, docs), frame(spark, "benchmark", items))
+    assert rows_of(found, *RESULT) == brute_force(docs, items, 10)
+
+
 def test_odd_documents_and_items(spark, as_if_large):
     items = [
         (1, " ".join(prose(905, 60_000)[-11:])),

@@ -9,14 +9,15 @@ fingerprint stands for in the benchmark, and compared with them word for word.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.guards import InputError
 from tidebook.llm.frames import (
-    ascii_lower,
     broadcast_if_small,
     document_key,
     lookup_table,
@@ -26,12 +27,8 @@ from tidebook.llm.frames import (
 from tidebook.operators.joins import union_by_name
 from tidebook.workspace import materialize
 
-# A word is a run of ASCII letters, digits and any characters beyond ASCII. Java looks up listed
-# characters in a table but tries ranges one after another, so the separators are listed.
-_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
-WORD = f"[^{_SEPARATORS}]+"
-
-_POSITION_MASK = (1 << 31) - 1
+# A word is a run of ASCII letters, digits and any characters beyond ASCII.
+_SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 
 
 @dataclass(frozen=True)
@@ -44,25 +41,32 @@ class _Winnowing:
     def gram(self) -> int:
         return self.span // 2 + 1
 
-    def gram_hash(self, position: Column) -> Column:
-        return F.xxhash64(*(F.get("words", position + step) for step in range(self.gram)))
-
-    def with_runs(self, texts: DataFrame, length: Column) -> DataFrame:
-        """One row per run of ``length`` words, ``span`` or more, with the run's ``start``."""
-        size = F.size("words")
-        # A rank is a hash with the position in its low bits, so the leftmost of equals is lowest.
-        ranks = F.transform(
-            _positions(size - self.gram + 1),
-            lambda at: self.gram_hash(at).bitwiseAND(~_POSITION_MASK).bitwiseOR(at.cast("long")),
+    def with_choices(self, texts: DataFrame, length: Column) -> DataFrame:
+        """One row per run of ``length`` words, ``span`` or more, with the run's ``start``.
+
+        Its ``fingerprint`` is the lowest k-gram hash in the first ``span`` words, the leftmost of
+        equals, and lies ``lead`` words in. It ``is_new`` unless the run before chose it too.
+        """
+        start, fingerprint = F.col("start"), F.col("fingerprint")
+        # Spark interprets lambdas, so only words are hashed in one and the rest is compiled.
+        # Words and k-grams are numbered from the one just before the run.
+        words = {f"word{at}": F.get("hashes", start + (at - 1)) for at in range(self.span + 1)}
+        grams = {
+            f"gram{at}": _gram_hash(list(words)[at : at + self.gram])
+            for at in range(self.span - self.gram + 2)
+        }
+        left_behind, *inside = map(F.col, grams)
+        lead = F.coalesce(*(F.when(gram == fingerprint, at) for at, gram in enumerate(inside)))
+        just_entered = F.col("lead") == len(inside) - 1
+        return (
+            texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+            .withColumn("start", F.explode(_positions(F.size("hashes") - length + 1)))
+            .withColumns(words)
+            .withColumns(grams)
+            .withColumn("fingerprint", F.least(*inside) if len(inside) > 1 else inside[0])
+            .withColumn("lead", lead)
+            .withColumn("is_new", (start == 0) | (left_behind <= fingerprint) | just_entered)
         )
-        starts = F.explode(_positions(size - length + 1))
-        return texts.withColumn("ranks", ranks).withColumn("start", starts)
-
-    def choice(self, start: Column) -> Column:
-        """The position of the lowest k-gram in the ``span`` words from ``start``."""
-        ranks = [F.get("ranks", start + step) for step in range(self.span - self.gram + 1)]
-        lowest = F.least(*ranks) if len(ranks) > 1 else ranks[0]
-        return lowest.bitwiseAND(_POSITION_MASK).cast("int")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -80,7 +84,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
     def added(found: Column) -> dict[str, Column]:
         return {
-            "n_words": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
+            "n_words": _word_count().cast("long"),
             "n_hit": F.zeroifnull(found["n_hit"]).cast("long"),
             "contaminated": found.isNotNull(),
             "item_ids": F.coalesce(found["item_ids"], F.array()),
@@ -137,25 +141,22 @@ def _matches(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
 
 def _item_windows(items: DataFrame, scheme: _Winnowing) -> DataFrame:
     """Each window with its fingerprint, which starts ``lead`` words into it."""
-    position = scheme.choice(F.col("start"))
-    return scheme.with_runs(items.where(F.col("span") == scheme.span), F.col("length")).select(
-        "item_id",
-        "length",
-        _phrase(),
-        scheme.gram_hash(position).alias("fingerprint"),
-        (position - F.col("start")).alias("lead"),
-    )
+    runs = scheme.with_choices(items.where(F.col("span") == scheme.span), F.col("length"))
+    return runs.select("item_id", "length", _phrase(), "fingerprint", "lead")
 
 
 def _fingerprints(texts: DataFrame, scheme: _Winnowing) -> DataFrame:
     """Each chosen k-gram once, although neighbouring runs mostly choose the same."""
-    start, position = F.col("start"), F.col("position")
-    return (
-        scheme.with_runs(texts.select("key", _words().alias("words")), F.lit(scheme.span))
-        .withColumn("position", scheme.choice(start))
-        .where((start == 0) | (position != scheme.choice(start - 1)))
-        .select("key", "position", scheme.gram_hash(position).alias("fingerprint"))
-    )
+    runs = scheme.with_choices(texts.select("key", _words().alias("words")), F.lit(scheme.span))
+    choice = F.struct((F.col("start") + F.col("lead")).alias("position"), "fingerprint")
+    # A filter would be pushed below the hashes and compute each of them many times over.
+    return runs.select("key", F.inline(F.when(F.col("is_new"), F.array(choice))))
+
+
+def _gram_hash(word_hashes: list[str]) -> Column:
+    """A polynomial hash without carries, which therefore cannot overflow."""
+    terms = (F.shiftleft(word, power) for power, word in enumerate(word_hashes))
+    return reduce(lambda total, term: total.bitwiseXOR(term), terms)
 
 
 def _summaries(matches: DataFrame) -> DataFrame:
@@ -178,7 +179,20 @@ def _summaries(matches: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower("text"), F.lit(WORD), 0)
+    """One pass lowers the case and blanks the separators; splitting then needs no pattern."""
+    blanks = " " * len(_SEPARATORS)
+    plain = F.translate(
+        "text", string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + blanks
+    )
+    return F.array_remove(F.split(plain, " "), "")
+
+
+def _word_count() -> Column:
+    """Shrink each word and its gap to one character. An extra word takes up the opening gap."""
+    # Java looks up listed characters in a table but tries ranges one after another.
+    listed = "".join(rf"\x{ord(char):02X}" for char in _SEPARATORS)
+    padded = F.concat_ws(" ", F.lit("w"), "text")
+    return F.octet_length(F.regexp_replace(padded, f"[^{listed}]+[{listed}]*", "w")) - 1
 
 
 def _phrase() -> Column:
