@@ -1,4 +1,4 @@
-"""Small corpora and plain reference computations. All texts here are made up for the tests."""
+"""Small corpora and brute-force computations. All texts here are made up for the tests."""
 
 from __future__ import annotations
 

@@ -1,5 +1,6 @@
 """Winnowing against a comparison of every window. Items and documents are made up."""
 
+import itertools
 import random
 
 import pytest
@@ -14,7 +15,12 @@ from tests.llm.support import (
     prose,
 )
 from tests.support import rows_of
-from tidebook.llm.decontamination import drop_contaminated, find_contamination
+from tidebook.llm.decontamination import (
+    _fingerprints,
+    _Winnowing,
+    drop_contaminated,
+    find_contamination,
+)
 
 RESULT = ("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
 
@@ -47,6 +53,15 @@ def test_every_shared_window_is_found_among_many_equal_grams(spark, window, voca
     assert rows_of(found, *RESULT) == expected and {row[-1] for row in expected} == {True, False}
 
 
+def test_a_third_of_the_grams_are_chosen_once_and_every_window_holds_one(spark):
+    texts = frame(spark, "documents", [(1, " ".join(prose(1, 3_000)))])
+    chosen = _fingerprints(texts.withColumnRenamed("doc_id", "key"), _Winnowing(10))
+    positions = [position for (position,) in rows_of(chosen, "position")]
+    gaps = {after - before for before, after in itertools.pairwise([-1, *positions, 2_995])}
+    assert gaps == {1, 2, 3, 4, 5}
+    assert len(positions) == pytest.approx(1_000, rel=0.06)
+
+
 def test_spans_cover_passages_of_a_full_window_and_no_shorter_ones(spark):
     item = [f"q{number}" for number in range(30)]
     text = " ".join(["Intro:", *item[:12], "and", *item[15:24], "then", *item[20:]]).upper()
