@@ -12,28 +12,40 @@ from pyspark.sql import functions as F
 from tests.llm.support import documents, in_order, odd_documents, sample_table, spaced_words
 from tests.support import data_folder, rows_of
 from tidebook.llm import queries
+from tidebook.llm.batches import pack_numbers
 from tidebook.llm.language_model import (
     ClassSettings,
     encode_corpus,
     score_corpus,
     train_class_model,
 )
-from tidebook.llm.word_classes import class_bigrams, exchange_classes
+from tidebook.llm.word_classes import count_bigrams, exchange_classes
+from tidebook.workspace import materialize
 
 GRAMMAR = [["the", "a", "some"], ["cat", "dog", "bird", "fish"], ["runs", "sleeps"]]
 
 
+def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, count: int) -> np.ndarray:
+    membership = np.eye(count)[classes]
+    return membership.T @ bigrams @ membership
+
+
 def likelihood(bigrams: np.ndarray, classes: np.ndarray) -> float:
     pairs = class_bigrams(bigrams, classes, classes.max() + 1)
     cells, sizes = pairs[pairs > 0], pairs.sum(axis=1)[pairs.any(axis=1)]
     return cells @ np.log(cells) - 2 * sizes @ np.log(sizes)
 
 
-def test_exchange_ends_where_no_single_move_helps():
+@pytest.mark.parametrize("shards", [1, 5])
+def test_exchange_ends_where_no_single_move_helps(spark, shards):
     words = np.random.default_rng(3).zipf(1.3, 3_000) % 25
     bigrams = np.zeros((25, 25))
     np.add.at(bigrams, (np.roll(words, 1), words), 1)
-    classes = exchange_classes(bigrams, 5, max_sweeps=50)
+    sequences = spark.createDataFrame([(pack_numbers(words),)], "numbers binary")
+    table = materialize(count_bigrams(sequences, shards), "bigrams")
+    start = np.array([0, *(1 + np.arange(24) % 4)], np.uint8)
+    classes, pairs = exchange_classes(table, shards, start, 5, max_sweeps=50)
+    assert (pairs == class_bigrams(bigrams, classes, 5)).all()
     assert (classes == 0).tolist() == [True] + [False] * 24
     for word, target in itertools.product(range(1, 25), range(1, 5)):
         moved = np.where(np.arange(25) == word, target, classes)
@@ -43,9 +55,9 @@ def test_exchange_ends_where_no_single_move_helps():
 def test_parts_of_speech_become_classes_and_scores_follow_the_formula(spark):
     draw = random.Random(5)
     texts = [" ".join(map(draw.choice, GRAMMAR * 2)) for _ in range(200)]
-    settings = ClassSettings(classes=4, frequent_words=9, ending_groups=1, smoothing=1.0)
+    settings = ClassSettings(classes=4, ending_groups=1, smoothing=1.0)
     model = train_class_model(encode_corpus(documents(spark, enumerate(texts))), settings)
-    kind = {bytes(row.word): model.unit_classes[row.unit] for row in model.vocabulary.collect()}
+    kind = {bytes(row.word): row.kind for row in model.vocabulary.collect()}
     assert sorted(tuple({kind[word.encode()] for word in part}) for part in GRAMMAR) == [
         (1,),
         (2,),
@@ -69,10 +81,20 @@ def test_parts_of_speech_become_classes_and_scores_follow_the_formula(spark):
     assert expected[0] > expected[1] + 5
 
 
+def test_thousands_of_words_that_end_alike_are_classed_by_their_own_contexts(spark):
+    frames = ["the n{}ing sleeps", "we v{}ing it"]
+    texts = [frame.format(number) for number in range(2_500) for frame in frames]
+    corpus = encode_corpus(documents(spark, enumerate(texts)), block_bytes=5_000)
+    model = train_class_model(corpus)
+    kind = {bytes(row.word): row.kind for row in model.vocabulary.collect()}
+    nouns, verbs = ({kind[b"%c%ding" % (part, n)] for n in range(2_500)} for part in b"nv")
+    assert nouns.isdisjoint(verbs)
+
+
 def test_counts_are_exact_over_many_blocks_of_odd_rows(spark, as_if_large):
     rows = [row[:2] for row in odd_documents()] + sample_table("documents", "doc_id", "text")
     corpus = encode_corpus(documents(spark, rows), F.col("doc_id") % 3 != 1, block_bytes=20_000)
-    scores = score_corpus(corpus, train_class_model(corpus, ClassSettings(8, 50, 20)))
+    scores = score_corpus(corpus, train_class_model(corpus, ClassSettings(8, 20)))
 
     held_out = {doc_id: doc_id is None or doc_id % 3 == 1 for doc_id, _ in rows}
     tokenized = [(doc_id, [*spaced_words(text), None]) for doc_id, text in rows]

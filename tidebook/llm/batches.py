@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 
 # Working memory is a small multiple of the text that is handled at once.
 SLICE_BYTES = 1 << 20
@@ -92,6 +93,23 @@ def chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Compress integers from 0 up. Most are small, so their bytes are grouped by significance."""
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    planes = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T[:width]
+    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+
+
+def unpack_numbers(packed: pa.BinaryScalar) -> np.ndarray:
+    content = memoryview(packed.as_py())
+    planes = np.frombuffer(zstandard.decompress(content[1:]), np.uint8).reshape(content[0], -1)
+    numbers = planes[-1].astype(np.int64)
+    for plane in planes[-2::-1]:
+        numbers <<= 8
+        numbers |= plane
+    return numbers
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each run starts when runs of these lengths are laid end to end, and the total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -2,10 +2,9 @@
 
 ``P(word | previous word) = P(class | previous class) * P(word | class)``.
 
-Classes come from exchange clustering of *units*. Each of the most frequent words is a unit. All
-other words, too rare for their neighbours to say much, share a unit with those that end alike,
-which also gives a class to words never seen. Bigrams are counted over all training text, and the
-matrix of unit bigrams has the same size for any corpus.
+Classes come from exchange clustering of every training word, on the exact counts of its own
+bigrams. A word seen once starts with those that end alike. A word never seen belongs to the classes
+in the shares in which they hold the training words that end like it.
 
 Emissions use every word's exact count. That vocabulary grows with the corpus and stays a table:
 documents are stored in blocks, and each block joins its distinct words with it once. However common
@@ -16,30 +15,39 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidebook.guards import InputError
-from tidebook.llm.batches import as_bytes, as_lists, offsets_of, row_slices, split_words
+from tidebook.llm.batches import (
+    as_bytes,
+    as_lists,
+    offsets_of,
+    pack_numbers,
+    row_slices,
+    split_words,
+    unpack_numbers,
+)
 from tidebook.llm.frames import ids_and_texts, prepare_workers
-from tidebook.llm.word_classes import class_bigrams, exchange_classes
-from tidebook.workspace import materialize, scratch_folder
+from tidebook.llm.word_classes import count_bigrams, exchange_classes
+from tidebook.workspace import materialize, scratch_folder, short_lived_scratch
 
 BLOCK_BYTES = 16 << 20
-MAX_UNITS = 4_096
-LONGEST_FREQUENT_WORD = 64
+SHARD_TOKENS = 1 << 20
 ENDING_BYTES = 3
 
-# The token that ends a text. No word is empty. It has code 0 in every block, and unit and class 0.
+# The token that ends a text. No word is empty. It has code 0 in every block, and class 0.
 _END = b""
 
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _BLOCK_SCHEMA = (
     "block long, doc_ids array<long>, training array<boolean>, lengths array<long>, codes binary, "
     "words array<binary>, endings array<smallint>, counts array<long>"
@@ -54,7 +62,6 @@ class ClassSettings:
     """The size of a model. ``smoothing`` is how many transitions of the overall mix are added."""
 
     classes: int = 64
-    frequent_words: int = 1_023
     ending_groups: int = 1_024
     max_sweeps: int = 8
     smoothing: float = 64.0
@@ -62,26 +69,20 @@ class ClassSettings:
     def __post_init__(self) -> None:
         if self.classes < 2 or self.ending_groups < 1 or self.smoothing <= 0:
             raise InputError("a model needs two classes, an ending group and some smoothing")
-        if self.units > MAX_UNITS:
-            raise InputError(f"frequent words and ending groups must stay below {MAX_UNITS}")
-
-    @property
-    def units(self) -> int:
-        return 1 + self.frequent_words + self.ending_groups
-
-    def ending_unit(self, ending: Column | np.ndarray) -> Column | np.ndarray:
-        return 1 + self.frequent_words + ending % self.ending_groups
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. All but ``vocabulary`` (``word``, ``count``, ``unit``) is of fixed size."""
+    """A trained model. All but ``vocabulary`` (``word``, ``count``, ``kind``) is of fixed size.
+
+    ``kind`` is a word's class. ``ending_shares`` has each ending group's shares of the classes.
+    """
 
     settings: ClassSettings
     vocabulary: DataFrame
     tokens: int
     distinct_tokens: int
-    unit_classes: np.ndarray
+    ending_shares: np.ndarray
     transitions: np.ndarray
     class_totals: np.ndarray
 
@@ -101,58 +102,56 @@ def encode_corpus(
         for block, rows in enumerate(row_slices(batches, block_bytes), first):
             yield _encode_block(block, rows)
 
-    spark = docs.sparkSession
-    prepare_workers(spark)
+    prepare_workers(docs.sparkSession)
     flag = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
     blocks = ids_and_texts(docs, flag.alias("training")).mapInArrow(encode, _BLOCK_SCHEMA)
-    location = scratch_folder(spark, "blocks")
-    # A row holds megabytes, and Parquet readers and writers hold a whole row group.
-    options = {"parquet.block.row.count.limit": 1, "compression": "zstd"}
-    blocks.write.options(**options).parquet(location)
-    return spark.read.schema(_BLOCK_SCHEMA).parquet(location)
+    return _store_large_rows(blocks, "blocks")
 
 
-def train_class_model(corpus: DataFrame, settings: ClassSettings = ClassSettings()) -> ClassModel:
-    """Count all training tokens of an encoded corpus and cluster its words.
+def train_class_model(
+    corpus: DataFrame, settings: ClassSettings = ClassSettings(), shard_tokens: int = SHARD_TOKENS
+) -> ClassModel:
+    """Count all training tokens of an encoded corpus and cluster all its words.
 
     Emissions are add-one estimates within a class, which has one extra place for unseen words.
     Transitions are smoothed towards the overall mix of classes. So even a model of no text gives
-    every text a finite score. Among equally frequent words, those first in byte order get a unit.
+    every text a finite score. The words are dealt to one shard per ``shard_tokens`` tokens.
     """
-    counts = (
-        corpus.select(F.inline(F.arrays_zip("words", "endings", "counts")))
-        .toDF("word", "ending", "count")
-        .where("count > 0")
-        .groupBy("word", "ending")
-        .agg(F.sum("count").alias("count"))
-    )
-    counts = materialize(counts, "vocabulary")
-    commonest = (
-        counts.where(F.length("word").between(1, LONGEST_FREQUENT_WORD))
-        .orderBy(F.desc("count"), "word")
-        .limit(settings.frequent_words)
-    )
-    frequent = pa.array([_END, *(row.word for row in commonest.collect())], pa.binary())
-    ranks = pa.table({"word": frequent, "rank": np.arange(len(frequent), dtype=np.int32)})
-    ranks = F.broadcast(corpus.sparkSession.createDataFrame(ranks))
-    unit = F.coalesce("rank", settings.ending_unit(F.col("ending"))).alias("unit")
-    vocabulary = counts.join(ranks, "word", "left").select("word", "count", unit)
-
-    bigrams = _unit_bigrams(corpus, frequent, settings)
-    classes = exchange_classes(bigrams, settings.classes, settings.max_sweeps)
-    pairs = class_bigrams(bigrams, classes, settings.classes)
+    spark = corpus.sparkSession
+    prepare_workers(spark)
+    with _short_lived_shuffles(spark):
+        total = corpus.select(F.explode("counts").alias("count")).agg(F.sum("count")).first()[0]
+        shards = 1 + (total or 0) // shard_tokens
+        numbered = materialize(_number_words(corpus, shards, settings), "words")
+        start = _starting_classes(numbered, shards, settings.classes)
+        with short_lived_scratch(spark):
+            sequences = _store_large_rows(_training_sequences(corpus, numbered), "sequences")
+            bigrams = _store_large_rows(count_bigrams(sequences, shards), "bigrams", "shard")
+            classes, pairs = exchange_classes(
+                bigrams, shards, start, settings.classes, settings.max_sweeps
+            )
+    shared = spark.sparkContext.broadcast(classes)
+
+    @F.arrow_udf("int")
+    def class_of(numbers: pa.Array) -> pa.Array:
+        return pa.array(shared.value[numbers.to_numpy()], pa.int32())
+
+    classified = materialize(numbered.withColumn("kind", class_of("number")), "vocabulary")
+    vocabulary = classified.select("word", "count", "kind")
+
     tokens = pairs.sum(axis=1)
     mix = (tokens + 1) / (tokens + 1).sum()
     transitions = (pairs + settings.smoothing * mix) / (tokens[:, None] + settings.smoothing)
 
     words = np.zeros(settings.classes)
-    for number, count in vocabulary.groupBy("unit").count().collect():
-        words[classes[number]] += count
+    for kind, count in vocabulary.groupBy("kind").count().collect():
+        words[kind] = count
     totals = tokens + words + 1
     # The end is all that its class ever holds.
     totals[0] = tokens[0] + 1
     sizes = int(tokens.sum()), int(words.sum())
-    return ClassModel(settings, vocabulary, *sizes, classes, transitions, totals)
+    endings = _ending_shares(classified, settings)
+    return ClassModel(settings, vocabulary, *sizes, endings, transitions, totals)
 
 
 def score_corpus(corpus: DataFrame, model: ClassModel) -> DataFrame:
@@ -162,20 +161,23 @@ def score_corpus(corpus: DataFrame, model: ClassModel) -> DataFrame:
     training), ``base_score`` (log10 probability under add-one unigrams, for comparison), ``score``
     (log10 probability under the model) and ``perplexity``.
     """
-    settings, unit_classes = model.settings, model.unit_classes
-    log_steps = np.log10(model.transitions / model.class_totals)
+    settings = model.settings
+    # A token's kind is its class or, if it was never seen, its ending group's mix of classes.
+    shares = np.vstack([np.eye(settings.classes), model.ending_shares])
+    class_steps = model.transitions / model.class_totals
     log_total = np.log10(model.tokens + model.distinct_tokens + 1)
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        units = settings.ending_unit(block["endings"][0].values.to_numpy())
-        counts = np.zeros(len(units), np.int64)
-        units[known["code"].to_numpy()] = known["unit"].to_numpy()
+        endings = block["endings"][0].values.to_numpy().astype(np.int32)
+        kinds = settings.classes + endings % settings.ending_groups
+        counts = np.zeros(len(kinds), np.int64)
+        kinds[known["code"].to_numpy()] = known["kind"].to_numpy()
         counts[known["code"].to_numpy()] = known["count"].to_numpy()
-        codes, lengths = _unpack(block["codes"][0]), block["lengths"][0].values.to_numpy()
+        codes, lengths = unpack_numbers(block["codes"][0]), block["lengths"][0].values.to_numpy()
         starts = offsets_of(lengths)[:-1]
-        classes = unit_classes[units][codes]
+        classes = kinds[codes]
         # Every text follows an end token, the first one by wrapping around.
-        steps = log_steps[np.roll(classes, 1), classes]
+        steps = np.log10(shares @ class_steps @ shares.T)[np.roll(classes, 1), classes]
         log_counts = np.add.reduceat(np.log10(counts + 1)[codes], starts)
         return pa.table(
             {
@@ -188,11 +190,7 @@ def score_corpus(corpus: DataFrame, model: ClassModel) -> DataFrame:
             }
         )
 
-    known = (
-        corpus.select(F.col("block").alias("asker"), F.posexplode("words").alias("code", "word"))
-        .join(model.vocabulary, "word")
-        .drop("word")
-    )
+    known = _look_up(corpus, model.vocabulary)
     blocks = corpus.drop("words", "counts").groupBy("block")
     scores = blocks.cogroup(known.groupBy("asker")).applyInArrow(score, _SCORE_SCHEMA)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
@@ -215,7 +213,7 @@ def _encode_block(block: int, rows: pa.RecordBatch) -> pa.RecordBatch:
             "doc_ids": one_list(rows["doc_id"]),
             "training": one_list(rows["training"]),
             "lengths": one_list(lengths),
-            "codes": [_pack(codes)],
+            "codes": [pack_numbers(codes)],
             "words": one_list(distinct),
             "endings": one_list(hashes[endings.indices.to_numpy()]),
             "counts": one_list(np.bincount(codes[trained], minlength=len(distinct))),
@@ -223,39 +221,100 @@ def _encode_block(block: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _unit_bigrams(corpus: DataFrame, frequent: pa.Array, settings: ClassSettings) -> np.ndarray:
-    """How often each unit follows each unit in the training texts. Tasks sum their blocks first."""
-    size = settings.units
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for training, lengths, codes, words, endings in zip(*batch.columns):
-                ranks = pc.index_in(words.values, frequent).fill_null(-1).to_numpy()
-                units = np.where(ranks < 0, settings.ending_unit(endings.values.to_numpy()), ranks)
-                flags = training.values.to_numpy(zero_copy_only=False)
-                sequence = units[_unpack(codes)[np.repeat(flags, lengths.values.to_numpy())]]
-                np.add.at(totals, np.roll(sequence, 1) * size + sequence, 1)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells.astype(np.int32), "count": totals[cells]})
-
-    sums = (
-        corpus.select("training", "lengths", "codes", "words", "endings")
-        .mapInArrow(count, "cell int, count long")
-        .groupBy("cell")
-        .agg(F.sum("count").alias("count"))
-        .toArrow()
+def _look_up(corpus: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """What the vocabulary says of each word that a block, the ``asker``, has a ``code`` for."""
+    return (
+        corpus.select(F.col("block").alias("asker"), F.posexplode("words").alias("code", "word"))
+        .join(vocabulary, "word")
+        .drop("word")
     )
-    bigrams = np.zeros(size * size)
-    bigrams[sums["cell"].to_numpy()] = sums["count"].to_numpy()
-    return bigrams.reshape(size, size)
 
 
-def _pack(codes: np.ndarray) -> bytes:
-    """Most codes are small, so their bytes compress best when grouped by significance."""
-    return zstandard.compress(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+def _number_words(corpus: DataFrame, shards: int, settings: ClassSettings) -> DataFrame:
+    """``word``, ``count``, ending ``group`` and ``number``. In a shard, common words come first."""
+    shard = F.pmod(F.xxhash64("word"), F.lit(shards))
+    row = F.row_number().over(Window.partitionBy(shard).orderBy(F.desc("count"), "word")) - 1
+    return (
+        corpus.select(F.inline(F.arrays_zip("words", "endings", "counts")))
+        .toDF("word", "ending", "count")
+        .where("count > 0")
+        .groupBy("word", "ending")
+        .agg(F.sum("count").alias("count"))
+        .select(
+            "word",
+            "count",
+            (F.col("ending") % settings.ending_groups).alias("group"),
+            (row.cast("long") * shards + shard).alias("number"),
+        )
+    )
 
 
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+def _starting_classes(numbered: DataFrame, shards: int, count: int) -> np.ndarray:
+    """By word number: the end has class 0, and the words are dealt to the others in turn.
+
+    Words seen once go by their ending instead. Dealt evenly, they make all classes look alike.
+    """
+    dtype = np.min_scalar_type(count - 1)
+
+    def gather(words: pa.Table) -> pa.Table:
+        kinds = words.sort_by("number")["kind"].to_numpy().astype(dtype)
+        return pa.table({"shard": words["shard"][:1], "kinds": [kinds.tobytes()]})
+
+    number, is_end = F.col("number"), F.length("word") == 0
+    last, end = numbered.agg(F.max(number), F.max(F.when(is_end, number))).first()
+    rank = number - (number > (end or 0)).cast("long")
+    place = F.when(F.col("count") == 1, F.col("group")).otherwise(rank)
+    kind = F.when(is_end, 0).otherwise(1 + place % (count - 1))
+    words = numbered.select((number % shards).alias("shard"), number, kind.alias("kind"))
+    gathered = words.groupBy("shard").applyInArrow(gather, "shard long, kinds binary")
+    classes = np.zeros(1 + (last or 0), dtype)
+    for shard, packed in gathered.collect():
+        kinds = np.frombuffer(packed, dtype)
+        classes[shard::shards][: len(kinds)] = kinds
+    return classes
+
+
+def _training_sequences(corpus: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The training tokens of each block, as packed word ``numbers``."""
+
+    def renumber(block: pa.Table, known: pa.Table) -> pa.Table:
+        codes = unpack_numbers(block["codes"][0])
+        numbers = np.zeros(codes.max() + 1, np.int64)
+        numbers[known["code"].to_numpy()] = known["number"].to_numpy()
+        flags = block["training"][0].values.to_numpy(zero_copy_only=False)
+        trained = np.repeat(flags, block["lengths"][0].values.to_numpy())
+        return pa.table({"numbers": [pack_numbers(numbers[codes[trained]])]})
+
+    known = _look_up(corpus, numbered.select("word", "number"))
+    blocks = corpus.select("block", "training", "lengths", "codes").groupBy("block")
+    return blocks.cogroup(known.groupBy("asker")).applyInArrow(renumber, "numbers binary")
+
+
+def _ending_shares(classified: DataFrame, settings: ClassSettings) -> np.ndarray:
+    """Per ending group, each class's share of its words, with one word of the overall mix added."""
+    votes = np.zeros((settings.ending_groups, settings.classes))
+    sizes = classified.where("kind > 0").groupBy("group", "kind").count().toArrow()
+    groups, kinds, counts = (column.to_numpy() for column in sizes.columns)
+    votes[groups, kinds] = counts
+    overall = votes.sum(axis=0)[1:] + 1
+    votes[:, 1:] += overall / overall.sum()
+    return votes / votes.sum(axis=1, keepdims=True)
+
+
+def _store_large_rows(df: DataFrame, label: str, *folders_by: str) -> DataFrame:
+    location = scratch_folder(df.sparkSession, label)
+    # A row holds megabytes, and Parquet readers and writers hold a whole row group.
+    options = {"parquet.block.row.count.limit": 1, "compression": "zstd"}
+    df.write.options(**options).parquet(location, partitionBy=list(folders_by) or None)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)

@@ -1,67 +1,310 @@
-"""Exchange clustering: word classes under which a class bigram model fits the corpus best."""
+"""Exchange clustering: word classes under which a class bigram model fits the corpus best.
+
+Words are numbered, and word ``n`` is row ``n // shards`` of shard ``n % shards``. A table holds,
+per shard, the exact counts of all words that follow and precede each of its words. Tasks choose the
+moves. They are sent the matrix of class bigrams and the classes, a byte for each word.
+"""
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tidebook.llm.batches import offsets_of, pack_numbers, unpack_numbers
 
-def exchange_classes(bigrams: np.ndarray, count: int, max_sweeps: int) -> np.ndarray:
-    """Assign the rows of a square matrix of bigram counts to ``count`` classes.
+BIGRAM_SCHEMA = (
+    "shard long, following binary, following_counts binary, "
+    "preceding binary, preceding_counts binary"
+)
 
-    Row 0 is the boundary between texts and has class 0 to itself. In turn, each other word is taken
-    out of its class and put where the likelihood gains most, until a sweep moves none.
-    """
-    totals = bigrams.sum(axis=1)
-    order = 1 + np.argsort(-totals[1:], kind="stable")
-    classes = np.zeros(len(bigrams), np.int64)
-    classes[order] = 1 + np.arange(len(order)) % (count - 1)
-    pairs = class_bigrams(bigrams, classes, count)
+# Shards do not see each other's moves, so a sweep lets them move in turns.
+TURNS = 3
+# Words weighed in one step: no more than so many, with about this share of all tokens.
+STEP_WORDS = 1_024
+STEP_SHARE = 1 / 256
+MERGE_ENTRIES = 1 << 20
+
+_NEIGHBOUR_BITS = 32
+_LEAST_GAIN = 1e-6
+
+
+class Neighbours(NamedTuple):
+    """How often ``words`` stand on one side of a shard's ``rows``, which are in ascending order."""
+
+    rows: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+
+    def between(self, first: int, end: int) -> Neighbours:
+        part = slice(*np.searchsorted(self.rows, [first, end]))
+        return Neighbours(self.rows[part] - first, self.words[part], self.counts[part])
+
+    def where(self, mask: np.ndarray) -> Neighbours:
+        chosen = np.flatnonzero(mask)
+        return Neighbours(*(column[chosen] for column in self))
+
+
+def count_bigrams(sequences: DataFrame, shards: int) -> DataFrame:
+    """One row of ``BIGRAM_SCHEMA`` per shard, from packed word ``numbers`` read as cycles."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in batch["numbers"]:
+                numbers = unpack_numbers(packed)
+                homes = (numbers % shards).astype(np.min_scalar_type(shards))
+                order, bounds = np.argsort(homes, kind="stable"), offsets_of(np.bincount(homes))
+                for shard in np.flatnonzero(np.diff(bounds)):
+                    places = order[bounds[shard] : bounds[shard + 1]]
+                    rows = numbers[places] // shards << _NEIGHBOUR_BITS
+                    sides = (rows | numbers.take(places + step, mode="wrap") for step in (1, -1))
+                    yield _shard_row(shard, [np.unique(keys, return_counts=True) for keys in sides])
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, pieces in itertools.groupby(_rows(batches), lambda row: row[0].as_py()):
+            sides = [], []
+            for _, *packed in pieces:
+                for parts, gaps, counts in zip(sides, packed[::2], packed[1::2]):
+                    parts.append((unpack_numbers(gaps).cumsum(), unpack_numbers(counts)))
+                    merged, *waiting = (len(keys) for keys, _ in parts)
+                    if sum(waiting) > max(merged, MERGE_ENTRIES):
+                        parts[:] = [_sum_by_key(parts)]
+            yield _shard_row(shard, [_sum_by_key(parts) for parts in sides])
+
+    return (
+        sequences.mapInArrow(deal, BIGRAM_SCHEMA)
+        .repartitionById(shards, F.col("shard").cast("int"))
+        .sortWithinPartitions("shard")
+        .mapInArrow(merge, BIGRAM_SCHEMA)
+    )
+
+
+def exchange_classes(
+    bigrams: DataFrame, shards: int, start: np.ndarray, count: int, max_sweeps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Every word's class, and how often each of the ``count`` classes is followed by each.
+
+    The boundary between texts starts in class 0 and has it to itself. A sweep offers every other
+    word the class where the likelihood gains most, until one moves none. If several shards' moves
+    do harm together, half of the shards wait for the next sweep, so the likelihood only rises.
+    """
+    broadcast = bigrams.sparkSession.sparkContext.broadcast
+    classes, shared = start, broadcast(start)
+    pairs = _class_bigrams(bigrams, shards, shared, count)
+    draw = np.random.default_rng(0)
     for _ in range(max_sweeps):
-        before = classes.copy()
-        for word in order[totals[order] > 0]:
-            repeats, old = bigrams[word, word], classes[word]
-            following = np.bincount(classes, bigrams[word], count)
-            preceding = np.bincount(classes, bigrams[:, word], count)
-            following[old] -= repeats
-            preceding[old] -= repeats
-            _add_word(pairs, old, -following, -preceding, -repeats)
-            classes[word] = new = 1 + np.argmax(_gains(pairs, following, preceding, repeats)[1:])
-            _add_word(pairs, new, following, preceding, repeats)
-        if (classes == before).all():
+        before = classes
+        for turn in np.array_split(draw.permutation(shards), min(TURNS, shards)):
+            due = bigrams.where(F.col("shard").isin(turn.tolist()))
+            proposed = _propose(due, shards, shared, pairs)
+            movers = [shard for shard in turn if shard in proposed]
+            while movers:
+                trial = classes.copy()
+                for shard in movers:
+                    trial[shard::shards] = np.frombuffer(proposed[shard], classes.dtype)
+                offered = broadcast(trial)
+                counted = _class_bigrams(bigrams, shards, offered, count)
+                if _improvement(pairs, counted) > 0:
+                    shared.destroy()
+                    classes, shared, pairs = trial, offered, counted
+                    break
+                offered.destroy()
+                movers = movers[: len(movers) // 2]
+        if classes is before:
             break
-    return classes
+    shared.destroy()
+    return classes, pairs
+
+
+def _class_bigrams(bigrams: DataFrame, shards: int, shared: Broadcast, count: int) -> np.ndarray:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, pairs = shared.value, np.zeros((count, count))
+        for shard, *packed in _rows(batches):
+            rows, words, counts = _neighbours(*packed)
+            own = classes[shard.as_py() :: shards]
+            pairs += _tally(own[rows], classes[words], counts, pairs.shape)
+        yield pa.record_batch({"pairs": [pack_numbers(pairs.ravel())]})
+
+    following = _one_task_per_core(bigrams.select("shard", "following", "following_counts"))
+    sums = following.mapInArrow(add_up, "pairs binary").toArrow()["pairs"]
+    return sum(map(unpack_numbers, sums), np.zeros(count * count)).reshape(count, count)
+
+
+def _propose(
+    bigrams: DataFrame, shards: int, shared: Broadcast, pairs: np.ndarray
+) -> dict[int, bytes]:
+    """The new classes of each shard in which a word would move."""
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, *packed in _rows(batches):
+            classes = shared.value.copy()
+            own = np.arange(shard.as_py(), len(classes), shards)
+            _sweep(own, _neighbours(*packed[:2]), _neighbours(*packed[2:]), classes, pairs)
+            if (classes[own] != shared.value[own]).any():
+                yield pa.record_batch({"shard": [shard], "classes": [classes[own].tobytes()]})
+
+    proposals = _one_task_per_core(bigrams).mapInArrow(propose, "shard long, classes binary")
+    return dict(proposals.collect())
 
 
-def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, count: int) -> np.ndarray:
-    """How often each class is followed by each class."""
-    membership = np.eye(count)[classes]
-    return membership.T @ bigrams @ membership
+def _one_task_per_core(bigrams: DataFrame) -> DataFrame:
+    """There are many passes, and a task costs about as much to start as a shard does to count."""
+    cores = bigrams.sparkSession.sparkContext.defaultParallelism
+    return bigrams.select("shard", *bigrams.drop("shard").columns).coalesce(cores)
 
 
-def _add_word(
-    pairs: np.ndarray, target: int, following: np.ndarray, preceding: np.ndarray, repeats: float
+def _sweep(
+    own: np.ndarray,
+    following: Neighbours,
+    preceding: Neighbours,
+    classes: np.ndarray,
+    pairs: np.ndarray,
 ) -> None:
-    pairs[target] += following
-    pairs[:, target] += preceding
-    pairs[target, target] += repeats
+    """Move a shard's words within ``classes``. If moves clash, the best are made first."""
+    totals = np.bincount(following.rows, following.counts)
+    marks = totals.cumsum() // (STEP_SHARE * pairs.sum()) + np.arange(len(totals)) // STEP_WORDS
+    for first, end in itertools.pairwise([0, *np.flatnonzero(np.diff(marks)) + 1, len(totals)]):
+        words, old = own[first:end], classes[own[first:end]]
+        after, before = following.between(first, end), preceding.between(first, end)
+        gains = _gains(words, after, before, classes, pairs)
+        best, each = 1 + gains[:, 1:].argmax(axis=1), np.arange(len(words))
+        profit = np.where(old > 0, gains[each, best] - gains[each, old], 0)
+        movers = np.argsort(-profit, kind="stable")[: np.count_nonzero(profit > _LEAST_GAIN)]
+        while len(movers):
+            new = old.copy()
+            new[movers] = best[movers]
+            after, before = (side.where((new != old)[side.rows]) for side in (after, before))
+            trial = pairs + _move(words, new, after, before, classes, pairs.shape)
+            if _improvement(pairs, trial) > 0:
+                pairs = trial
+                break
+            classes[words] = old
+            movers = movers[: len(movers) // 2]
+
+
+def _move(
+    words: np.ndarray,
+    new: np.ndarray,
+    after: Neighbours,
+    before: Neighbours,
+    classes: np.ndarray,
+    shape: tuple[int, int],
+) -> np.ndarray:
+    """Give the words their new ``classes``, and return the change in the class bigrams."""
+    old, firsts, seconds = classes[words], classes[before.words], classes[after.words]
+    classes[words] = new
+    # A bigram of two moved words goes along with its first word.
+    counts = before.counts * (firsts == classes[before.words])
+    return (
+        _tally(new[after.rows], classes[after.words], after.counts, shape)
+        - _tally(old[after.rows], seconds, after.counts, shape)
+        + _tally(firsts, new[before.rows], counts, shape)
+        - _tally(firsts, old[before.rows], counts, shape)
+    )
 
 
 def _gains(
-    pairs: np.ndarray, following: np.ndarray, preceding: np.ndarray, repeats: float
+    words: np.ndarray, after: Neighbours, before: Neighbours, classes: np.ndarray, pairs: np.ndarray
 ) -> np.ndarray:
-    """Per class, how the log-likelihood changes if it takes in a word with these neighbours."""
-    now = _n_log_n(pairs)
-    as_first = _n_log_n(pairs + following) - now
-    as_second = _n_log_n(pairs + preceding[:, None]) - now
-    np.fill_diagonal(as_first, 0)
-    np.fill_diagonal(as_second, 0)
-    as_both = _n_log_n(pairs.diagonal() + following + preceding + repeats) - now.diagonal()
-    # Pairs with the word are out of the matrix, but their other members still belong to a class.
-    sizes = pairs.sum(axis=1) + preceding
-    growth = _n_log_n(sizes + following.sum() + repeats) - _n_log_n(sizes)
-    return as_first.sum(axis=1) + as_second.sum(axis=0) + as_both - 2 * growth
+    """Per word and class, the log-likelihood gained if the word, taken out alone, is put there."""
+    shape, each, old = (len(words), len(pairs)), np.arange(len(words)), classes[words]
+    following = _tally(after.rows, classes[after.words], after.counts, shape)
+    preceding = _tally(before.rows, classes[before.words], before.counts, shape)
+    totals, sizes = following.sum(axis=1), pairs.sum(axis=1)
+    doubled = after.where(after.words == words[after.rows])
+    repeats = np.bincount(doubled.rows, doubled.counts, len(words))
+    following[each, old] -= repeats
+    preceding[each, old] -= repeats
+
+    distinct, kinds = np.unique(totals, return_inverse=True)
+    gains = _summed_growth(pairs.T, following) + _summed_growth(pairs, preceding)
+    gains -= 2 * _growth(sizes, distinct[:, None])[kinds]
+
+    # Those sums misjudge a class's pairs with itself and with the class that the word leaves.
+    met = np.flatnonzero((following > 0) | (preceding > 0) | (repeats > 0)[:, None])
+    row, to = np.divmod(met, len(pairs))
+    home, ahead, behind = old[row], following.take(met), preceding.take(met)
+    inner, outward, inward = pairs[to, to], pairs[home, to], pairs[to, home]
+    both = ahead + behind + repeats[row]
+    mend = _growth(inner + ahead, both - ahead) - _growth(inner, behind)
+    for cell, taken, added in ((inward, behind, following), (outward, ahead, preceding)):
+        added = added[row, home]
+        hit = np.flatnonzero(taken * added)
+        cell, taken, added = cell[hit], taken[hit], added[hit]
+        mend[hit] += _growth(cell - taken, added) - _growth(cell, added)
+    gains[row, to] += mend
+
+    ahead, behind = np.where(to == home, both, ahead), np.where(to == home, 0, behind)
+    lost = np.bincount(row, _growth(outward, -ahead) + _growth(inward, -behind), len(words))
+    gains[each, old] = 2 * _growth(sizes[old], -totals) - lost
+    return gains
+
+
+def _summed_growth(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Entry ``[w, t]`` sums the growth of ``cells[c, t]`` by ``counts[w, c]`` over all ``c``."""
+    sums = (counts == 1) @ _growth(cells, 1)
+    rows, columns = np.divmod(np.flatnonzero(counts > 1), len(cells))
+    keys = counts[rows, columns].astype(np.int64) * len(cells) + columns
+    keys, kinds = np.unique(keys, return_inverse=True)
+    table = _growth(cells[keys % len(cells)], keys[:, None] // len(cells))
+    lengths = np.bincount(rows, minlength=len(counts))
+    starts = offsets_of(lengths)
+    for length in np.unique(lengths[lengths > 0]):
+        alike = np.flatnonzero(lengths == length)
+        sums[alike] += table[kinds[starts[alike] + np.arange(length)[:, None]]].sum(axis=0)
+    return sums
+
+
+def _improvement(pairs: np.ndarray, trial: np.ndarray) -> float:
+    """How much higher the log-likelihood is with the class bigrams of ``trial``."""
+    change = trial - pairs
+    return _growth(pairs, change).sum() - 2 * _growth(pairs.sum(axis=1), change.sum(axis=1)).sum()
+
+
+def _growth(counts: np.ndarray, added: np.ndarray | int) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
+
+
+def _tally(
+    rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, shape: tuple[int, int]
+) -> np.ndarray:
+    cells = rows.astype(np.int64, copy=False) * shape[1] + columns
+    return np.bincount(cells, counts, shape[0] * shape[1]).astype(float, copy=False).reshape(shape)
+
+
+def _sum_by_key(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.add.reduceat(counts[order], starts)
+
+
+def _shard_row(shard: int, sides: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    row = {"shard": [shard]}
+    for name, (keys, counts) in zip(("following", "preceding"), sides):
+        row[name] = [pack_numbers(np.diff(keys, prepend=0))]
+        row[f"{name}_counts"] = [pack_numbers(counts)]
+    return pa.record_batch(row)
+
+
+def _neighbours(gaps: pa.BinaryScalar, counts: pa.BinaryScalar) -> Neighbours:
+    keys = unpack_numbers(gaps)
+    rows = keys.cumsum(out=keys) >> _NEIGHBOUR_BITS
+    keys &= (1 << _NEIGHBOUR_BITS) - 1
+    return Neighbours(rows, keys, unpack_numbers(counts))
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, ...]]:
+    for batch in batches:
+        yield from zip(*batch.columns)
