@@ -52,8 +52,9 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``ids`` of every document."""
-    return bpe.encode(docs, tokenizer_path(WORD_TOKENIZER))
+    """``doc_id``, ``n_tokens``, ``ids`` and the digest of what they decode to, per document."""
+    coded = bpe.encode_and_decode(docs, tokenizer_path(WORD_TOKENIZER))
+    return coded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [

@@ -1,14 +1,18 @@
 """The ready-made corpus queries and the pipeline over whole data folders."""
 
+import hashlib
+
 import duckdb
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import documents, odd_documents, prose, write_folder
 from tests.support import assert_same_rows, data_folder, rows_of
 from tidebook.llm import queries, queries_sql
 from tidebook.llm.__main__ import parse_arguments
+from tidebook.llm.pieces import tokenizer_path
 from tidebook.workspace import materialize
 
 STATED = {
@@ -38,6 +42,16 @@ def test_the_command_line_offers_every_query():
         assert parse_arguments([query.__name__, "--tables=in", "--output=out"]).query is query
 
 
+def test_the_last_stage_decodes_the_ids_of_every_document(spark, tmp_path):
+    texts = ["Two words", "Größe, naïve: 12 €", " ".join(prose(1, 100, 300)), "", None]
+    coded = corpus_pipeline.as_token_ids(spark, documents(spark, enumerate(texts)), str(tmp_path))
+    tokenizer = Tokenizer.from_file(tokenizer_path(queries.WORD_TOKENIZER))
+    for text, row in zip(texts, coded.orderBy("doc_id").collect(), strict=True):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        decoded = tokenizer.decode(ids, skip_special_tokens=False)
+        assert (row.ids, row.decoded_sha256) == (ids, hashlib.sha256(decoded.encode()).hexdigest())
+
+
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     # The insult, the notice and the benchmark question are made up for the test.
     def text(seed: int, *more: str) -> str:
@@ -61,5 +75,5 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
     assert [doc for doc, text, _ in before if notice in (text or "")] == [0]
     assert all(n_chars == (None if text is None else len(text)) for _, text, n_chars in before)
-    assert docs.columns == ["doc_id", "n_tokens", "ids"]
+    assert docs.columns == ["doc_id", "n_tokens", "ids", "decoded_sha256"]
     assert docs.count() == len(clean) + len(set(odd_documents()))

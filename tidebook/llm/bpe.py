@@ -188,6 +188,15 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return encoded.withColumn("decoded", decode_ids(F.col("ids").cast("array<int>")))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """:func:`decode` applied to :func:`encode`, with one Python worker per task instead of two."""
+
+    def columns(codec: Codec, ids: pa.ListArray) -> dict[str, pa.Array]:
+        return {"ids": ids, "decoded": codec.decode(ids)}
+
+    return _map_encodings(docs, tokenizer_file, "ids array<int>, decoded string", columns)
+
+
 def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """:func:`encode` and :func:`decode` in one pass.
 
