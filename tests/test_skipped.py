@@ -1,0 +1,26 @@
+"""Hidden files of a raw tree. Their contents are made up."""
+
+import pytest
+
+from tidebook.sources.skipped import skipped_files
+
+
+@pytest.mark.parametrize("mounted", [False, True])
+def test_hidden_files_are_read_in_place_when_tasks_run(spark, tmp_path, mounted):
+    bodies = {"_backfill/a b.json": "[1,\n2]", "_backfill/[x].json": "[3]", ".c": "[4]", "_d": ""}
+    (tmp_path / "_backfill").mkdir()
+    (tmp_path / "plain.json").write_text("[]")
+    for name, body in bodies.items():
+        (tmp_path / name).write_text("?" * len(body))
+    location = str(tmp_path)
+    if mounted:
+        link = "fs.viewfs.mounttable.skipped.link./raw"
+        spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+        location = "viewfs://skipped/raw"
+
+    skipped = skipped_files(spark.read.text(location, recursiveFileLookup=True), [location])
+    # A copy taken while planning would still hold the question marks.
+    for name, body in bodies.items():
+        (tmp_path / name).write_text(body)
+    found = sorted((row.value, row["size"]) for row in skipped.collect())
+    assert found == sorted((body, len(body)) for body in bodies.values())

@@ -101,7 +101,8 @@ class RawTree(RawZone):
     def documents(self, since: datetime | None = None) -> DataFrame:
         folders = self._folders(since)
         scan = self.spark.read.text(folders, **_TEXT_OPTIONS)
-        return self._as_documents(_with_origin(scan).unionByName(skipped_files(scan, folders)))
+        skipped = skipped_files(scan, folders).drop("size")
+        return self._as_documents(_with_origin(scan).unionByName(skipped))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         scan = stream_reader(self.spark, files_per_batch).text(self.location, **_TEXT_OPTIONS)
@@ -114,8 +115,7 @@ class RawTree(RawZone):
 
     def files(self) -> DataFrame:
         listing = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
-        skipped = skipped_files(listing, [self.location])
-        skipped = skipped.withColumn("size", F.octet_length("value")).drop("value")
+        skipped = skipped_files(listing, [self.location]).drop("value")
         return skipped.union(listing.select("path", "modificationTime", "length"))
 
     def append(self, documents: DataFrame, labels: Sequence[str] = ()) -> None:

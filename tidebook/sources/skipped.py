@@ -1,7 +1,7 @@
 """The files that Spark's file sources pass over in silence: empty ones and hidden ones.
 
-A file is hidden if its name, or that of a folder above it, starts with ``_`` or ``.``. No Spark
-reader opens such a file, so it is copied to the scratch space under a plain name and read there.
+A file is hidden if its name, or that of a folder above it, starts with ``_`` or ``.``. Spark's
+listings leave it out, so it is listed here and handed to Spark's text reader, which runs in tasks.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.sources import storage
-from tidebook.workspace import scratch_folder
 
 # What Spark and Hadoop put beside data while writing it and afterwards.
 _MARKER = re.compile(
@@ -28,11 +27,11 @@ def is_marker(name: str) -> bool:
 
 
 def skipped_files(scan: DataFrame, locations: Sequence[str]) -> DataFrame:
-    """``file_path``, ``landed_at`` and text ``value`` of what a scan of ``locations`` omits."""
+    """``file_path``, ``landed_at``, ``size`` and text ``value`` of what the scan omits."""
     spark = scan.sparkSession
     hidden = [status for location in locations for status in _hidden_files(spark, location)]
     empty = _empty_files(scan, locations)
-    return empty.unionByName(_read_copies(spark, hidden)) if hidden else empty
+    return empty.unionByName(_read_in_tasks(spark, hidden)) if hidden else empty
 
 
 def _empty_files(scan: DataFrame, locations: Sequence[str]) -> DataFrame:
@@ -46,7 +45,8 @@ def _empty_files(scan: DataFrame, locations: Sequence[str]) -> DataFrame:
     return (
         listed.select(_as_scanned("value"))
         .join(filled.select("_metadata.file_path"), "file_path", "left_anti")
-        .withColumns({"landed_at": F.lit(None).cast("timestamp"), "value": F.lit("")})
+        .withColumn("landed_at", F.lit(None).cast("timestamp"))
+        .withColumns({"size": F.lit(0).cast("long"), "value": F.lit("")})
     )
 
 
@@ -80,24 +80,55 @@ def _is_hidden(name: str) -> bool:
     return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
 
-def _read_copies(spark: SparkSession, files: Sequence[JavaObject]) -> DataFrame:
-    folder, originals = scratch_folder(spark, "hidden-files"), []
-    for number, status in enumerate(files):
-        path = status.getPath()
-        storage.copy(spark, path.toString(), storage.join(folder, str(number)))
-        originals.append((str(number), path.toUri().toString(), status.getModificationTime()))
-    texts = spark.read.text(folder, wholetext=True).select("_metadata.file_name", "value")
+def _read_in_tasks(spark: SparkSession, files: Sequence[JavaObject]) -> DataFrame:
+    listed = [
+        (number, status.getPath().toUri().toString(), status.getModificationTime(), status.getLen())
+        for number, status in enumerate(files)
+    ]
     return (
-        spark.createDataFrame(originals, "file_name string, file_path string, landed_at long")
-        .join(texts, "file_name", "left")
+        spark.createDataFrame(listed, "number int, file_path string, landed_at long, size long")
+        # A broadcast join would gather the texts in one place.
+        .join(_whole_texts(spark, files).hint("merge"), "number", "left")
         .select(
             _as_scanned("file_path"),
             F.timestamp_millis("landed_at").alias("landed_at"),
+            "size",
             F.coalesce("value", F.lit("")).alias("value"),
         )
     )
 
 
+def _whole_texts(spark: SparkSession, files: Sequence[JavaObject]) -> DataFrame:
+    """The ``value`` of each file that is not empty, and its ``number`` in the list.
+
+    This is the scan behind ``spark.read.text`` without its listing. Unlike a reader in Python, it
+    reaches every file system that Spark does, with the session's settings.
+    """
+    jvm, session = spark._jvm, spark._jsparkSession
+    sql, scala, state = jvm.org.apache.spark.sql, jvm.PythonUtils, session.sessionState()
+    sources = sql.execution.datasources
+    as_path = jvm.org.apache.spark.paths.SparkPath.fromFileStatus
+    as_row, as_part = sql.catalyst.InternalRow.fromSeq, sources.PartitionedFile
+    as_seq, no_hosts = scala.toSeq, spark.sparkContext._gateway.new_array(jvm.String, 0)
+    no_items, no_entries = as_seq([]), scala.toScalaMap({})
+
+    parts = [
+        as_part(as_row(as_seq([number])), as_path(status), 0, size, no_hosts, 0, size, no_entries)
+        for number, status in enumerate(files)
+        if (size := status.getLen())
+    ]
+    task_bytes = state.conf().filesMaxPartitionBytes()
+    tasks = sources.FilePartition.getFilePartitions(session, as_seq(parts), task_bytes)
+    text, label = map(sql.types.StructType.fromDDL, ("value string", "number int"))
+    schema, settings = text.add("number", "int"), scala.toScalaMap({"wholetext": "true"})
+    reader = sources.text.TextFileFormat().buildReaderWithPartitionValues(
+        session, text, label, text, no_items, settings, state.newHadoopConf()
+    )
+    options = sql.catalyst.FileSourceOptions(settings)
+    rows = sources.FileScanRDD(session, reader, tasks, schema, no_items, no_entries, options)
+    return DataFrame(session.internalCreateDataFrame(rows, schema, False), spark)
+
+
 def _as_scanned(uri: str) -> Column:
     """A URI as a scan reports it, which is without an empty authority."""
     return F.regexp_replace(uri, r"\A([^/]*:)///", "$1/").alias("file_path")

@@ -56,13 +56,6 @@ def size_of(spark: SparkSession, location: str) -> int:
     return filesystem.getContentSummary(path).getLength()
 
 
-def copy(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a file, also from one file system to another."""
-    settings = spark._jsc.hadoopConfiguration()
-    ends = *resolve(spark, source), *resolve(spark, target)
-    _hadoop(spark, "FileUtil").copy(*ends, False, settings)
-
-
 def read_json(spark: SparkSession, location: str) -> Any:
     filesystem, path = resolve(spark, location)
     stream = filesystem.open(path)
