@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 
-from tidebook.llm import frames
+from tidebook import workers
 from tidebook.llm.batches import row_slices
 
 
@@ -20,8 +20,8 @@ def test_rows_are_regrouped_by_size_whatever_batches_they_came_in():
 def test_a_batch_size_that_the_session_has_chosen_is_kept(spark):
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     spark.conf.set(setting, "9m")
-    frames.prepare_workers(spark)
+    workers.prepare_workers(spark)
     assert spark.conf.get(setting) == "9m"
     spark.conf.unset(setting)
-    frames.prepare_workers(spark)
-    assert int(spark.conf.get(setting)) == frames.ARROW_BATCH_BYTES
+    workers.prepare_workers(spark)
+    assert int(spark.conf.get(setting)) == workers.ARROW_BATCH_BYTES

@@ -122,3 +122,26 @@ def owners_of(lengths: np.ndarray) -> np.ndarray:
 
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def as_parts(joined: bytes | pa.Buffer, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The stretches of ``joined`` from each offset to the next, without a copy."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(joined)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def byte_offsets(values: pa.Array) -> np.ndarray:
+    """Where each string starts when all are joined, and the total."""
+    return offsets_of(pc.binary_length(values).to_numpy())
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the runs with these starts and lengths, one run after the other."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def runs_within(costs: np.ndarray, budget: int) -> Iterator[slice]:
+    """Consecutive rows that, but for the last of each run, cost less than ``budget`` together."""
+    cuts = np.flatnonzero(np.diff(offsets_of(costs)[:-1] // budget, prepend=-1))
+    return itertools.starmap(slice, itertools.pairwise([*cuts, len(costs)]))

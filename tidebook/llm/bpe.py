@@ -23,8 +23,9 @@ from tokenizers import pre_tokenizers
 
 from tidebook.guards import InputError
 from tidebook.llm.batches import as_lists, as_strings, offsets_of, row_slices
-from tidebook.llm.frames import ids_and_texts, prepare_workers
+from tidebook.llm.frames import ids_and_texts
 from tidebook.llm.pieces import BATCH_BYTES, HIDDEN_BYTES, ID_TYPE, PieceEncoder, read_tokenizer
+from tidebook.workers import prepare_workers
 
 CACHED_PAIRS = 1 << 18
 

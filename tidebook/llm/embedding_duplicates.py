@@ -12,14 +12,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidebook.guards import InputError
 from tidebook.llm.components import connected_components, merge_labels
-from tidebook.llm.frames import broadcast_if_small, lookup_table, prepare_workers
+from tidebook.llm.frames import broadcast_if_small, has_direction, lookup_table
 from tidebook.llm.quantised import Quantised, possible_pairs, quantise, rescaled
 from tidebook.operators.joins import attach_group_stats
+from tidebook.workers import prepare_workers
 from tidebook.workspace import materialize
 
 TILE_ROWS = 4_096
@@ -53,7 +54,7 @@ def embedding_duplicate_groups(
         raise InputError("a cosine threshold lies between -1 and 1")
     prepare_workers(embeddings.sparkSession)
     vec_id, vector = F.col("vec_id"), F.col("embedding")
-    usable = vec_id.isNotNull() & _has_direction(vector)
+    usable = vec_id.isNotNull() & has_direction(vector)
     hashes = [F.when(usable, F.xxhash64(F.lit(name), vector)).alias(name) for name in _CONTENT]
     hashed = embeddings.select(vec_id.cast("long").alias("vec_id"), vector, *hashes)
     rows = materialize(hashed, "vectors")
@@ -82,12 +83,6 @@ def embedding_duplicate_groups(
     )
 
 
-def _has_direction(vector: Column) -> Column:
-    # NaN sorts above infinity, so the two extremes tell whether all components are finite.
-    reach = F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
-    return ~F.exists(vector, lambda part: part.isNull()) & (reach > 0) & (reach < float("inf"))
-
-
 def _tiled(rows: DataFrame, tile_rows: int) -> DataFrame:
     """The distinct vectors, each with its lowest id as ``node``, its ``copies`` and ``tile``."""
     distinct = rows.groupBy(*_CONTENT).agg(

@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import string
-import threading
-import uuid
-import zipfile
 from collections.abc import Callable, Mapping
-from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -16,18 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.llm.batches import slices
-from tidebook.sources import storage
-from tidebook.workspace import materialize, shared_root
+from tidebook.workers import prepare_workers
+from tidebook.workspace import materialize
 
 Model = TypeVar("Model")
 
 BROADCAST_BYTES = 32 << 20
-ARROW_BATCH_BYTES = 2 << 20
-
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_PACKAGE = Path(__file__).resolve().parents[1]
-_ARCHIVE = f"{_PACKAGE.name}-code.zip"
-_shipping = threading.Lock()
 
 
 def ascii_lower(text: Column | str) -> Column:
@@ -46,6 +35,13 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"))
 
 
+def has_direction(vector: Column) -> Column:
+    """True for a vector whose components are all finite numbers, and not all zero."""
+    # NaN sorts above infinity, so the two extremes tell whether all components are finite.
+    reach = F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
+    return ~F.exists(vector, lambda part: part.isNull()) & (reach > 0) & (reach < float("inf"))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its rows, as JSON, fit in ``BROADCAST_BYTES``.
 
@@ -96,33 +92,3 @@ def apply_to_text(
         return pa.concat_arrays([method(shared.value, part) for part in slices(texts)])
 
     return apply_model(F.col("text").cast("string"))
-
-
-def prepare_workers(spark: SparkSession) -> None:
-    """Make this library importable in the session's Python workers, and keep their batches small.
-
-    A batch is held several times over outside the JVM's heap. Unless the session has chosen a size,
-    it is set to ``ARROW_BATCH_BYTES``; no result depends on it.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
-    context = spark.sparkContext
-    with _shipping:
-        if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
-            context.addPyFile(_write_archive(spark))
-
-
-def _write_archive(spark: SparkSession) -> str:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    # Executors that join later fetch it too, so it stays outside the releasable scratch space.
-    location = storage.join(shared_root(spark), f"code-{uuid.uuid4().hex}", _ARCHIVE)
-    filesystem, path = storage.resolve(spark, location)
-    stream = filesystem.create(path, False)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    return storage.qualified(spark, location)

@@ -35,8 +35,9 @@ from tidebook.llm.batches import (
     split_words,
     unpack_numbers,
 )
-from tidebook.llm.frames import ids_and_texts, prepare_workers
+from tidebook.llm.frames import ids_and_texts
 from tidebook.llm.word_classes import count_bigrams, exchange_classes
+from tidebook.workers import prepare_workers
 from tidebook.workspace import materialize, scratch_folder, short_lived_scratch
 
 BLOCK_BYTES = 16 << 20

@@ -26,16 +26,11 @@ from pyspark.sql import functions as F
 
 from tidebook.llm.batches import as_lists, row_slices
 from tidebook.llm.components import connected_components
-from tidebook.llm.frames import (
-    broadcast_if_small,
-    document_key,
-    lookup_table,
-    prepare_workers,
-    unused_name,
-)
+from tidebook.llm.frames import broadcast_if_small, document_key, lookup_table, unused_name
 from tidebook.llm.minhash import MinHash
 from tidebook.operators.joins import attach_group_stats
 from tidebook.operators.ordering import first_per_key
+from tidebook.workers import prepare_workers
 from tidebook.workspace import materialize
 
 CELL_BYTES = 4 << 20

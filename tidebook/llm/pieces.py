@@ -21,6 +21,8 @@ from tokenizers import Tokenizer
 from tidebook.guards import InputError
 from tidebook.llm.batches import as_bytes, as_lists, as_strings, offsets_of
 
+Cutter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
+
 ID_TYPE = np.dtype("<i4")
 ID_LISTS = pa.list_(pa.int32())
 
@@ -122,20 +124,20 @@ def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.searchsorted(cuts, text_starts)
 
 
-class PieceEncoder:
-    """Encodes texts, given a tokenizer's JSON and a function from one byte-level word to its ids.
+class PieceCache:
+    """Encodes texts, given a way to ``cut`` them and a function from one piece to its ids.
 
     A bounded number of pieces is remembered in an Arrow table, which each call scans once against
     its own distinct pieces. No Python object is made for a known piece, and calls should bring
     about ``BATCH_BYTES`` of text.
     """
 
-    def __init__(self, config: dict, encode_word: Callable[[str], list[int]]) -> None:
-        self._encode_piece = _piece_function(config, encode_word)
+    def __init__(self, cut: Cutter, encode_piece: Callable[[str], list[int]]) -> None:
+        self._cut, self._encode_piece = cut, encode_piece
         self._known = pa.schema({"piece": pa.large_binary(), "ids": ID_LISTS}).empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        pieces, firsts = cut_into_pieces(texts)
+        pieces, firsts = self._cut(texts)
         numbered = pieces.dictionary_encode()
         gathered = self._ids_of(numbered.dictionary).take(numbered.indices)
         return as_lists(gathered.values, gathered.offsets.to_numpy()[firsts])
@@ -169,6 +171,13 @@ class PieceEncoder:
         self._known = known.combine_chunks() if known["ids"].num_chunks > _MAX_CHUNKS else known
 
 
+class PieceEncoder(PieceCache):
+    """The cache for a tokenizer's JSON and a function from one byte-level word to its ids."""
+
+    def __init__(self, config: dict, encode_word: Callable[[str], list[int]]) -> None:
+        super().__init__(cut_into_pieces, _piece_function(config, encode_word))
+
+
 def _piece_function(
     config: dict, encode_word: Callable[[str], list[int]]
 ) -> Callable[[str], list[int]]:

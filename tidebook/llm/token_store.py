@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidebook.llm.batches import as_lists, row_slices
-from tidebook.llm.frames import broadcast_if_small, ids_and_texts, prepare_workers
+from tidebook.llm.frames import broadcast_if_small, ids_and_texts
 from tidebook.llm.pieces import BATCH_BYTES, PieceEncoder, read_tokenizer
 from tidebook.sources import storage
+from tidebook.workers import prepare_workers
 
 DOCUMENT_SCHEMA = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 SHARD_SCHEMA = "shard int, first_doc_id long, last_doc_id long, tokens long, shard_start long"
