@@ -19,6 +19,7 @@ STATED = {
     queries.line_dedup: queries_sql.LINE_DEDUP,
     queries.benchmark_overlap: queries_sql.BENCHMARK_OVERLAP,
     queries.url_verdicts: queries_sql.URL_VERDICTS,
+    queries.benchmark_search: queries_sql.BENCHMARK_SEARCH,
 }
 
 

@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.llm import bpe, language_model
+from tidebook.llm.alignment import TokenizerPair, link_corpus, link_support
 from tidebook.llm.boilerplate import remove_boilerplate
 from tidebook.llm.decontamination import find_contamination
 from tidebook.llm.embedding_duplicates import embedding_duplicate_groups
+from tidebook.llm.lexical_search import search_documents
 from tidebook.llm.minhash import MinHash
 from tidebook.llm.near_duplicates import near_duplicate_groups
+from tidebook.llm.neighbours import search_index, write_index
 from tidebook.llm.pieces import ID_TYPE, tokenizer_path
 from tidebook.llm.quality import grade_quality, train_quality_model
 from tidebook.llm.token_store import read_token_store, write_token_store
@@ -25,7 +28,9 @@ from tidebook.workspace import scratch_folder, spread
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 DOCUMENT_END_ID = 2
+QUERY_ID_STEP = 20
 
 URL_RULES = [
     {"host": "net", "path": "/", "verdict": BLOCK},
@@ -143,6 +148,27 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_store(spark, location).mapInArrow(_with_checksums, schema)
 
 
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
+    tokenizers = TokenizerPair.from_files(*map(tokenizer_path, (BYTE_TOKENIZER, PIECE_TOKENIZER)))
+    corpus = link_corpus(spread(read_documents(spark, data_dir)), tokenizers)
+    sizes = ("n_a", "n_b", "n_groups", "n_links")
+    return link_support(corpus).select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    items = read_table(spark, data_dir, "benchmark")
+    return search_documents(spread(read_documents(spark, data_dir)), items)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the twenty embeddings found to have the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    index = write_index(embeddings, scratch_folder(spark, "index"))
+    return search_index(index, embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0))
+
+
 ALL_QUERIES = (
     line_dedup,
     benchmark_overlap,
@@ -154,6 +180,9 @@ ALL_QUERIES = (
     url_verdicts,
     minhash_dedup,
     token_files,
+    token_alignment,
+    benchmark_search,
+    nearest_neighbours,
 )
 
 

@@ -72,3 +72,26 @@ ruled AS (
 )
 SELECT *, if(rule IN ('net/', 'example.com/de/'), 'block', 'allow') AS verdict FROM ruled
 """
+
+BENCHMARK_SEARCH = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, unnest({_WORDS}) AS term FROM documents) GROUP BY ALL
+),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM counts GROUP BY doc_id),
+norms AS (SELECT doc_id, 25 + 75 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths),
+weights AS (
+    SELECT term,
+           floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1))) AS w
+    FROM counts GROUP BY term
+),
+scores AS (
+    SELECT item_id, doc_id, sum(w::BIGINT * (1000000000 * tf // (1000 * tf + 8 * m))) AS score
+    FROM (SELECT item_id, unnest({_WORDS}) AS term FROM benchmark)
+    JOIN counts USING (term) JOIN weights USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL HAVING score > 0
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score::BIGINT AS score
+FROM scores QUALIFY rank <= 10
+"""
