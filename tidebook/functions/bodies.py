@@ -63,14 +63,26 @@ def is_json(body: Column) -> Column:
 
 
 def last_of_each_key(record: Column) -> Column:
-    """A parsed object in which, as in a struct, the last value of a repeated key counts."""
-    keys, size = F.map_keys(record), F.size(record)
-    lasts = F.filter(
+    """A parsed object in which, as in a struct, the last value of a repeated key counts.
+
+    An object with repeats is sorted by key and position, and the last entry of each run is kept.
+    """
+
+    def ends_of_runs(entries: Column) -> Column:
+        lasts = F.filter(entries, lambda own, at: ~own.key.eqNullSafe(F.get(entries, at + 1).key))
+        return F.map_from_entries(F.transform(lasts, lambda own: F.struct(own.key, own.value)))
+
+    placed = F.transform(
         F.map_entries(record),
-        lambda entry, at: F.array_position(F.reverse(keys), entry["key"]) == size - at,
+        lambda own, at: F.struct(own.key.alias("key"), at, own.value.alias("value")),
     )
-    has_repeats = F.size(F.array_distinct(keys)) < size
-    return F.when(has_repeats, F.map_from_entries(lasts)).otherwise(record)
+    has_repeats = F.size(F.array_distinct(F.map_keys(record))) < F.size(record)
+    return F.when(has_repeats, _applied(ends_of_runs, F.sort_array(placed))).otherwise(record)
+
+
+def is_array_on_one_line(body: Column) -> Column:
+    """True for a valid body whose elements Spark's JSON reader takes as rows, just as they are."""
+    return body.rlike(r"\A[ \t]*+\[[^\r\n]*+\s*+\z") & F.is_valid_utf8(body)
 
 
 def with_empty_strings(body: Column) -> Column:
@@ -97,8 +109,12 @@ def _parse_framed(
     parts = ['{"', slot, '":{"body":', body, f',"{_END}":null}}}}']
     slots = ", ".join(f"{name} map<string,{kind}>" for name, kind in kinds.items())
     parsed = F.from_json(F.concat(*map(F.lit, parts)), f"{slots}, damaged string", _OPTIONS)
-    # Binding the frame to a lambda variable keeps it from being parsed once per use.
-    return F.transform(F.array(parsed), read)[0]
+    return _applied(read, parsed)
+
+
+def _applied(function: Callable[[Column], Column], value: Column) -> Column:
+    """Binding a value to a lambda variable keeps it from being computed once per use."""
+    return F.transform(F.array(value), function)[0]
 
 
 def _is_whole(frame: Column, slot: str) -> Column:
