@@ -22,6 +22,7 @@ from tests.support import (
 from tidebook.guards import InputError
 from tidebook.model import boosting, metrics, splits
 from tidebook.model.boosting import COMPACT, BoostingSettings, PriceModel
+from tidebook.model.curves import error_curves
 from tidebook.plans import forecasting, promotion, scoring, training
 from tidebook.queries import models, models_sql, prices_sql, streams
 
@@ -142,7 +143,7 @@ def test_the_evaluation_report_describes_the_test_rows(spark, folder, complete):
 
 
 def test_the_learning_curve_ends_at_the_models_errors(spark, trained):
-    curve = training.learning_curve(spark, trained.model, trained.data).toPandas()
+    curve = training.learning_curve(spark, trained.model).toPandas()
     errors = json.loads(Path(trained.model, "errors.json").read_text())
     assert list(curve["round_no"]) == list(range(1, COMPACT.rounds + 1))
     for split in ("train", "validation"):
@@ -152,6 +153,23 @@ def test_the_learning_curve_ends_at_the_models_errors(spark, trained):
     assert list(curve.index[curve["is_best"]]) == [curve["validation_rmse"].idxmin()]
 
 
+def test_one_pass_gives_the_errors_that_spark_finds_set_by_set(trained):
+    sets = {split: splits.rows_of(trained.rows, split) for split in (*splits.SPLITS, "none")}
+    trees = trained.fitted.trees
+    curves = error_curves(trees, sets)
+    assert curves.pop("none") == (0, [None] * COMPACT.rounds)
+    for split, curve in curves.items():
+        expected = trees.evaluateEachIteration(boosting.with_vector(sets[split]), "squared")
+        assert curve == (sets[split].count(), pytest.approx(np.sqrt(expected), rel=1e-9))
+    assert boosting.predict(trees, trained.rows).columns == [*trained.rows.columns, "prediction"]
+
+
+@pytest.mark.parametrize("query", [models.boosting_learning_curve, models.train_and_promote])
+def test_a_model_is_not_loaded_by_the_run_that_trained_it(spark, monkeypatch, query):
+    monkeypatch.delattr(PriceModel, "load")
+    assert query(spark, data_folder("sf0.001"), TINY).collect()
+
+
 def test_the_model_queries_report_exact_split_sizes(spark, folder, complete):
     first_cut, second_cut = int(0.7 * len(complete)), int(0.85 * len(complete))
     sizes = (first_cut, second_cut - first_cut)
@@ -258,7 +276,8 @@ def test_the_backtest_tests_each_period_on_the_ones_before(spark, prices, comple
 
 
 def test_trees_of_full_depth_fit_closer_without_losing_held_out_rows(spark, trained, tmp_path):
-    errors = training.train_model(spark, trained.data, str(tmp_path), BoostingSettings(rounds=4))
+    training.train_model(spark, trained.data, str(tmp_path), BoostingSettings(rounds=4))
+    errors = json.loads(Path(tmp_path, "errors.json").read_text())
     compact = json.loads(Path(trained.model, "errors.json").read_text())
     assert max(tree.depth for tree in PriceModel.load(spark, str(tmp_path)).trees.trees) == 10
     assert errors["train"]["rmse"] < compact["train"]["rmse"]

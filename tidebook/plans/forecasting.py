@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.times import timestamp
-from tidebook.guards import collect_at_most
+from tidebook.guards import collect_at_most, require_columns
 from tidebook.model import boosting, metrics, splits
 from tidebook.model.boosting import COMPACT, BoostingSettings, Preparation, PriceModel
 from tidebook.model.encoder import LABEL, Encoder
+from tidebook.operators.book_features import with_earlier_books
 from tidebook.operators.features import add_features, complete_rows
 from tidebook.plans.training import TrainingData, learning_rows, read_clean_prices
-from tidebook.schemas import PRICE_KEY
+from tidebook.schemas import ORDER_SIGHTING, ORDERS, PRICE_KEY
 from tidebook.sources import storage
+from tidebook.sources.tables import read_processed, write_parquet
 from tidebook.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
@@ -60,6 +62,14 @@ def prepare_causal_data(spark: SparkSession, prices: str) -> TrainingData:
     return TrainingData(rows, Preparation(clean.cap, encoder))
 
 
+def prepare_book_data(spark: SparkSession, prices: str, orders: str, output: str) -> DataFrame:
+    """Write the causal training rows, each with what its item's order book showed before it."""
+    books = read_processed(spark, orders, ORDERS)
+    require_columns(books, ORDER_SIGHTING, "the order table")
+    rows = prepare_causal_data(spark, prices).encoded()
+    return write_parquet(with_earlier_books(rows, "processed_timestamp", books), output)
+
+
 def train_forecaster(
     data: TrainingData, output: str, settings: BoostingSettings = COMPACT
 ) -> DataFrame:

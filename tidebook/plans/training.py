@@ -7,15 +7,16 @@ from __future__ import annotations
 
 import logging
 import math
-from functools import partial
 from typing import NamedTuple
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.guards import validate_input
 from tidebook.model import boosting, metrics, splits
 from tidebook.model.boosting import BoostingSettings, Preparation, PriceModel
+from tidebook.model.curves import ErrorCurve, error_curves
 from tidebook.model.encoder import FEATURES, LABEL, Encoder
 from tidebook.operators.cleaning import PRICE_VALUES, CleanPrices, clean_prices
 from tidebook.operators.features import (
@@ -24,7 +25,6 @@ from tidebook.operators.features import (
     add_features,
     complete_rows,
 )
-from tidebook.operators.joins import union_labelled
 from tidebook.operators.ordering import top_rows
 from tidebook.schemas import PRICE_KEY, PRICES
 from tidebook.sources import storage
@@ -34,6 +34,7 @@ from tidebook.workspace import cached, materialize, run_together
 log = logging.getLogger(__name__)
 
 _LEARNING_SPLITS = ("train", "validation")
+_ERRORS_NAME = "errors.json"
 
 
 class TrainingData(NamedTuple):
@@ -89,83 +90,82 @@ def prepare_data(spark: SparkSession, prices: str, output: str, seed: int = 42)
 
 def train_model(
     spark: SparkSession, data: str, output: str, settings: BoostingSettings = BoostingSettings()
-) -> dict[str, dict[str, float]]:
+) -> PriceModel:
     """Train on the train set in ``data`` and save the model, with its encoder, to ``output``.
 
-    Returns the ``rows`` and ``rmse`` of the train and validation sets, which are also saved as
-    ``errors.json``. The validation set is only measured; it never stops the training.
+    While it is saved, one pass measures the train and validation sets after every round; see
+    :func:`training_errors`. The validation set never stops the training.
     """
     sets = {split: splits.read_set(spark, data, split) for split in _LEARNING_SPLITS}
     with cached(sets["train"]) as train:
         model = PriceModel(Preparation.load(spark, data), boosting.fit_trees(train, settings))
-        scored = boosting.predict(model.trees, union_labelled("split", sets))
-        by_split = scored.groupBy("split").agg(*metrics.metric_columns())
-        measured, _ = run_together(spark, [by_split.collect, lambda: model.save(spark, output)])
+        curves, _ = run_together(
+            spark, [lambda: error_curves(model.trees, sets), lambda: model.save(spark, output)]
+        )
+    errors = {split: {"rmse": curve.rmse, **curve._asdict()} for split, curve in curves.items()}
+    storage.write_json(spark, storage.join(output, _ERRORS_NAME), errors)
+    log.info("Trained %s to an RMSE of %s", output, {split: curves[split].rmse for split in sets})
+    return model
+
 
-    errors = {split: {"rows": 0, "rmse": None} for split in sets}
-    for row in measured:
-        errors[row.split] = {"rows": row.row_count, "rmse": math.sqrt(row.mse)}
-    storage.write_json(spark, storage.join(output, "errors.json"), errors)
-    log.info("Trained %s: %s", output, errors)
-    return errors
+def training_errors(spark: SparkSession, model: str) -> dict[str, ErrorCurve]:
+    """The train and validation errors that were saved with a model."""
+    saved = storage.read_json(spark, storage.join(model, _ERRORS_NAME))
+    return {split: ErrorCurve(own["rows"], own["rmse_by_round"]) for split, own in saved.items()}
 
 
 def evaluate_model(
-    spark: SparkSession, model: str, data: str, report: str
+    spark: SparkSession, model: PriceModel | str, data: str, report: str
 ) -> tuple[DataFrame, metrics.Metrics]:
-    """Score the test set with a saved model and write the JSON report. Returns rows and errors."""
-    trees = PriceModel.load(spark, model).trees
-    scored = boosting.predict(trees, splits.read_set(spark, data, "test"))
+    """Score the test set and write the JSON report. Returns the rows and their errors."""
+    scored = boosting.predict(_trees_of(spark, model), splits.read_set(spark, data, "test"))
     measured = metrics.measure(scored)
     metrics.write_report(spark, report, measured)
     return scored, measured
 
 
-def learning_curve(spark: SparkSession, model: str, data: str) -> DataFrame:
+def learning_curve(spark: SparkSession, model: str) -> DataFrame:
     """Train and validation error after every round, to see where more trees stop helping."""
-    trees = PriceModel.load(spark, model).trees
-    sets = [splits.read_set(spark, data, split) for split in _LEARNING_SPLITS]
-    train_rows, validation_rows = run_together(spark, [rows.count for rows in sets])
-    train, validation = run_together(
-        spark, [partial(boosting.rmse_by_round, trees, rows) for rows in sets]
-    )
-    best = validation.index(min(validation))
+    errors = training_errors(spark, model)
+    train, validation = (errors[split] for split in _LEARNING_SPLITS)
+    rounds = list(zip(train.rmse_by_round, validation.rmse_by_round))
+    best = min(range(len(rounds)), key=lambda index: rounds[index][1] or 0)
     return spark.createDataFrame(
         [
-            (index + 1, train_rows, validation_rows, *errors, index == best)
-            for index, errors in enumerate(zip(train, validation))
+            (index + 1, train.rows, validation.rows, *both, index == best)
+            for index, both in enumerate(rounds)
         ],
         "round_no int, train_rows bigint, validation_rows bigint, "
         "train_rmse double, validation_rmse double, is_best boolean",
     )
 
 
-def feature_importance(spark: SparkSession, model: str, data: str) -> DataFrame:
+def feature_importance(spark: SparkSession, model: PriceModel | str, data: str) -> DataFrame:
     """Rank the features by their share of the trees' split gain.
 
     ``rmse_without`` is the validation error once the feature is held at its encoded zero, to be
     read beside the model's own ``rmse``. ``contains_label`` marks the features that are computed
     from the price being predicted, unless the data was prepared causally.
     """
-    trees = PriceModel.load(spark, model).trees
-    validation = splits.read_set(spark, data, "validation")
-    own_mse = metrics.measure(boosting.predict(trees, validation))["mse"]
-
-    feature = F.col("feature")
-    held = validation.withColumn("feature", F.explode(F.lit(list(FEATURES)))).withColumns(
-        {name: F.when(feature == name, 0.0).otherwise(F.col(name)) for name in FEATURES}
+    trees, feature = _trees_of(spark, model), F.col("feature")
+    held = (
+        splits.read_set(spark, data, "validation")
+        .withColumn("feature", F.explode(F.lit([None, *FEATURES])))
+        .withColumns({name: F.when(feature == name, 0).otherwise(F.col(name)) for name in FEATURES})
     )
-    gains = trees.featureImportances.toArray().tolist()
-    ranking = (
-        boosting.predict(trees, held)
-        .groupBy(feature)
-        .agg(*metrics.metric_columns())
-        .select(
-            feature,
-            F.map_from_arrays(F.lit(list(FEATURES)), F.lit(gains))[feature].alias("importance"),
-            F.sqrt(F.lit(own_mse)).alias("rmse"),
-            F.sqrt("mse").alias("rmse_without"),
-            feature.isin(*TREND_FEATURES).alias("contains_label"),
-        )
+    errors = boosting.predict(trees, held).groupBy(feature).agg(*metrics.metric_columns())
+    rmse = {row.feature: math.sqrt(row.mse) for row in errors.collect()}
+    ranking = spark.createDataFrame(
+        [
+            (name, gain, rmse.get(None), rmse.get(name), name in TREND_FEATURES)
+            for name, gain in zip(FEATURES, trees.featureImportances.toArray().tolist())
+        ],
+        "feature string, importance double, rmse double, rmse_without double, "
+        "contains_label boolean",
     )
     return top_rows(ranking, [F.desc("importance"), feature], len(FEATURES))
+
+
+def _trees_of(spark: SparkSession, model: PriceModel | str) -> GBTRegressionModel:
+    """A model that is still at hand is not loaded again."""
+    return (PriceModel.load(spark, model) if isinstance(model, str) else model).trees

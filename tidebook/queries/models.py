@@ -17,18 +17,19 @@ from tidebook.model.boosting import COMPACT, BoostingSettings, Preparation, Pric
 from tidebook.model.encoder import FEATURES, LABEL, read_codings
 from tidebook.operators.features import add_features
 from tidebook.plans import forecasting, promotion, scoring, training
-from tidebook.schemas import PRICE_KEY, PRICES
+from tidebook.schemas import ORDERS, PRICE_KEY, PRICES
 from tidebook.sources import storage
 from tidebook.sources.tables import table_path
 from tidebook.workspace import scratch_folder
 
 
 class TrainedModel(NamedTuple):
-    """Where a model and its CSV sets were saved, and the encoded rows behind those sets."""
+    """Where a model and its CSV sets were saved, the rows behind those sets, and the model."""
 
     model: str
     data: str
     rows: DataFrame
+    fitted: PriceModel
 
 
 def train_in_scratch(
@@ -37,8 +38,8 @@ def train_in_scratch(
     """Prepare the folder's prices and train a model on them, both in the scratch space."""
     data, model = scratch_folder(spark, "data"), scratch_folder(spark, "model")
     prepared = training.prepare_data(spark, _prices(data_dir), data, settings.seed)
-    training.train_model(spark, data, model, settings)
-    return TrainedModel(model, data, prepared.encoded())
+    fitted = training.train_model(spark, data, model, settings)
+    return TrainedModel(model, data, prepared.encoded(), fitted)
 
 
 def preprocess_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def train_price_model(
 ) -> DataFrame:
     """Train and save the price model, and return its prediction for every prepared row."""
     trained = train_in_scratch(spark, data_dir, settings)
-    scored = boosting.predict(PriceModel.load(spark, trained.model).trees, trained.rows)
+    scored = boosting.predict(trained.fitted.trees, trained.rows)
     return scored.select(*PRICE_KEY, "split", LABEL, "prediction")
 
 
@@ -84,8 +85,7 @@ def boosting_learning_curve(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
     """The price model's train and validation error after every boosting round."""
-    trained = train_in_scratch(spark, data_dir, settings)
-    return training.learning_curve(spark, trained.model, trained.data)
+    return training.learning_curve(spark, train_in_scratch(spark, data_dir, settings).model)
 
 
 def evaluate_price_model(
@@ -108,7 +108,7 @@ def model_feature_importance(
 ) -> DataFrame:
     """The eight features ranked by how much the price model relies on them."""
     trained = train_in_scratch(spark, data_dir, settings)
-    return training.feature_importance(spark, trained.model, trained.data)
+    return training.feature_importance(spark, trained.fitted, trained.data)
 
 
 def score_prices(
@@ -132,6 +132,13 @@ def causal_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.encoded()
 
 
+def order_book_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a training table in which each label has the order book of just before its capture."""
+    orders, output = table_path(data_dir, ORDERS.table), scratch_folder(spark, "data")
+    table = forecasting.prepare_book_data(spark, _prices(data_dir), orders, output)
+    return table.drop(*FEATURES)
+
+
 def train_causal_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest captures, forecast by a model of the earlier ones and by the baseline."""
     data = forecasting.prepare_causal_data(spark, _prices(data_dir))

@@ -1,6 +1,7 @@
 """What the model queries with a fixed result return, in DuckDB SQL."""
 
 from tidebook.operators.features import HISTORY_FEATURES
+from tidebook.queries.orders_sql import DEDUP_ORDER_SNAPSHOTS
 from tidebook.queries.shared_sql import PRICE_ROWS, cleaning_steps
 
 _CLEANED = f"WITH {PRICE_ROWS}, {cleaning_steps()}"
@@ -69,3 +70,27 @@ SELECT type_id, processed_timestamp, split, average_price AS label, {_encoded("t
        is_weekend::DOUBLE AS is_weekend
 FROM divided
 """
+
+ORDER_BOOK_TRAINING_DATA = f"""
+WITH labelled AS ({CAUSAL_TRAINING_DATA}),
+usable AS (
+    SELECT * FROM ({DEDUP_ORDER_SNAPSHOTS})
+    WHERE COLUMNS('^(region_id|type_id|is_buy_order|price|volume_remain)$') IS NOT NULL
+),
+taken AS (
+    SELECT processed_timestamp, region_id, max(snapshot_ts) AS snapshot_ts
+    FROM (SELECT DISTINCT processed_timestamp FROM labelled)
+    JOIN (SELECT DISTINCT region_id, snapshot_ts FROM usable) ON snapshot_ts < processed_timestamp
+    GROUP BY ALL
+)
+SELECT type_id, processed_timestamp, split, label, count(order_id) AS order_count,
+       min(snapshot_ts) AS oldest_snapshot, max(price) FILTER (is_buy_order) AS best_bid,
+       min(price) FILTER (NOT is_buy_order) AS best_ask,
+       coalesce(sum(volume_remain) FILTER (is_buy_order), 0)::BIGINT AS buy_volume,
+       coalesce(sum(volume_remain) FILTER (NOT is_buy_order), 0)::BIGINT AS sell_volume,
+       (buy_volume - sell_volume) / nullif(buy_volume + sell_volume, 0) AS volume_imbalance
+FROM labelled
+LEFT JOIN (FROM usable JOIN taken USING (region_id, snapshot_ts))
+USING (type_id, processed_timestamp)
+GROUP BY type_id, processed_timestamp, split, label
+"""
