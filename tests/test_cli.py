@@ -30,6 +30,7 @@ def test_from_raw_files_to_scores(spark, run, tmp_path):
     assert run("prepare", prices=prices, output=data) == 0
     assert run("train", "--rounds=2", "--max-depth=4", data=data, output=model) == 0
     assert run("evaluate", model=model, data=data, output=tmp_path / "report.json") == 0
+    assert run("learning-curve", model=model, output=tmp_path / "curve") == 0
     assert run("score", prices=prices, model=model, output=tmp_path / "scores") == 0
     statement = "SELECT count(DISTINCT type_id) AS items FROM market_prices"
     assert run("sql", statement, tables=tmp_path, output=tmp_path / "items") == 0
@@ -45,7 +46,8 @@ def test_from_a_recorded_feed_to_reports(spark, run, tmp_path):
     feed = data_folder("sf0.001")
     hubs, raw, orders = f"{feed}/trade_hubs.parquet", tmp_path / "raw", tmp_path / "orders"
     assert run("collect-orders", feed=feed, hubs=hubs, raw=raw, reports=tmp_path / "reports") == 0
-    assert run("crawl", "orders", raw=os.path.relpath(raw), quarantine=tmp_path / "strays") == 0
+    assert run("crawl", "orders", raw=os.path.relpath(raw), log=tmp_path / "catalog") == 0
+    assert run("list-files", "orders", raw=raw, output=tmp_path / "manifest") == 0
     state = {"checkpoint": tmp_path / "loaded", "quarantine": tmp_path / "rejects"}
     assert run("load-stream", "orders", raw=raw, output=orders, **state) == 0
     assert run("merge-orders", raw=raw, output=tmp_path / "latest") == 0
@@ -55,7 +57,8 @@ def test_from_a_recorded_feed_to_reports(spark, run, tmp_path):
         assert run("explore-item", "36", orders=orders, hubs=hubs, output=tmp_path / "36") == status
 
     table = spark.read.parquet(str(orders))
-    assert spark.table("raw_orders_records").count() == table.count() > 0
+    assert spark.table("raw_orders").count() == table.count() > 0
+    assert spark.read.parquet(str(tmp_path / "manifest")).count() == len(data_files(raw))
     assert str(raw) in spark.sql("SHOW CREATE TABLE raw_orders").first()[0]
     for name in ("latest", "sightings"):
         per_order = KeyedTable(spark, str(tmp_path / name), ["order_id"]).read()

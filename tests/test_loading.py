@@ -1,6 +1,7 @@
 """Loads from a tree of real files: reruns, failures and late files. The files are made up."""
 
 import json
+import time
 from datetime import datetime
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from tidebook.operators.documents import folder_listing
 from tidebook.plans import loading
 from tidebook.plans.loading import Loader
 from tidebook.schemas import ORDERS, PRICE_KEY, PRICES
+from tidebook.sources import raw_zone
 from tidebook.sources.hourly import HourlyTable, HourMark
 from tidebook.sources.keyed import KeyedTable
 from tidebook.sources.lake import Lake
@@ -60,7 +62,7 @@ def test_resuming_redoes_the_boundary_hour_and_keeps_history(loader):
     for _ in range(2):
         loader.resume()
         assert stored(loader) == [(APRIL, 1), (MAY, 2), (MAY, 4), (LATER, 5)]
-    assert not [file for file in loader.zone.documents(MAY).inputFiles() if "month=04" in file]
+    assert rows_of(loader.zone.files(MAY), "capture_hour") == [(MAY,), (MAY,), (LATER,)]
 
 
 @pytest.mark.parametrize(("owner", "step"), [(HourlyTable, "replace_hours"), (HourMark, "save")])
@@ -194,3 +196,33 @@ def test_the_last_value_of_a_repeated_key_counts(spark, tmp_path, dataset):
     loader.refresh()
     row = loader.table.read().first().asDict()
     assert row["type_id"] == 2 and row.get("extra_fields", {"x": "2"}) == {"x": "2"}
+
+
+def test_a_record_with_very_many_repeated_keys_loads_in_seconds(spark, tmp_path):
+    loader = Loader.in_lake(spark, ORDERS, Lake(str(tmp_path)))
+    members = ", ".join(f'"k{number % 99_000}": {number}' for number in range(100_000))
+    land_text(loader, MAY, "a.json", f'[{{"order_id": 1, {members}, "order_id": 2}}]')
+    started = time.monotonic()
+    loader.refresh()
+    assert time.monotonic() - started < 60
+    row = loader.table.read().first()
+    assert row.order_id == 2
+    assert row.extra_fields == {f"k{number % 99_000}": str(number) for number in range(100_000)}
+
+
+@pytest.mark.parametrize("items", [(1,), ()], ids=["with rows", "without rows"])
+def test_a_load_lists_the_tree_once_and_ignores_what_lands_meanwhile(
+    spark, loader, monkeypatch, items
+):
+    list_files, listings = raw_zone.list_files, []
+
+    def list_then_land(*arguments):
+        listings.append(list_files(*arguments))
+        land(loader, MAY, "meanwhile.json", 2)
+        land_text(loader, MAY, "meanwhile.html", "<html>")
+        return listings[-1]
+
+    land(loader, MAY, "a.json", *items)
+    monkeypatch.setattr(raw_zone, "list_files", list_then_land)
+    assert (loader.refresh(), len(listings)) == (len(items), 1)
+    assert spark.read.parquet(loader.quarantine).isEmpty()

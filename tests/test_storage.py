@@ -1,7 +1,5 @@
-"""Keyed tables, exports, the catalog and the scratch space. The damaged files are made up."""
+"""Keyed tables, exports, field kinds and the scratch space. The odd files are made up."""
 
-import json
-import shutil
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -16,7 +14,6 @@ from tests.support import assert_same_rows, capture, columns_frame, rows_of, wri
 from tidebook import workspace
 from tidebook.guards import InputError, collect_at_most
 from tidebook.operators.documents import field_profile
-from tidebook.plans import catalog
 from tidebook.schemas import ORDERS, PRICES
 from tidebook.sources import files, storage
 from tidebook.sources.keyed import KeyedTable
@@ -130,47 +127,6 @@ def test_loosely_typed_processed_tables_are_converted(spark, tmp_path):
     assert rows_of(orders, "price", "snapshot_ts") == [(5.0, capture(0))]
 
 
-def test_a_catalog_refresh_adds_hours_and_fields_and_drops_nothing(spark, tmp_path, caplog):
-    day = tmp_path / "raw zone/year=2025/month=05/day=01"
-    tree, quarantine = RawTree(spark, str(tmp_path / "raw zone"), PRICES), str(tmp_path / "rejects")
-    write_file(day / "hour=00/a.json", '[{"type_id": 1}, {}]')
-    write_file(day / "hour=00/error.json", '{"error": "resting"}')
-    write_file(day / "hour=00/none.json", '{"items": []}')
-    write_file(day / "hour=01/a.json", '{"items": [{"type_id": 2}]}')
-    write_file(day / "hour=7/a.json", '[{"type_id": 7}]')
-    assert catalog.refresh_raw_table(tree, "crawled", quarantine).added_fields == ["type_id"]
-    records = spark.table("crawled_records")
-    assert rows_of(records, "hour", "type_id") == [(0, "1"), (0, None), (1, "2")]
-
-    shutil.rmtree(day / "hour=01")
-    write_file(day / "hour=00/cut.json", '[{"type_id": 8}, {"ty')
-    write_file(day / "hour=12/a.json", '[{"type_id": 3, "it\'s new": true}]')
-    changes = catalog.refresh_raw_table(tree, "crawled", quarantine)
-    assert changes == (["it's new"], [datetime(2025, 5, 1, 12)], [datetime(2025, 5, 1, 1)], 0)
-    assert "vanished" in caplog.text and spark.sql("SHOW PARTITIONS crawled").count() == 3
-    assert rows_of(spark.table("crawled_records"), "hour", "type_id", "it's new") == [
-        (0, "1", None),
-        (0, None, None),
-        (12, "3", "true"),
-    ]
-
-
-def test_no_field_name_disturbs_the_record_view(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(catalog, "MAX_COLUMNS", 20)
-    hour = tmp_path / "raw/year=2025/month=05/day=01/hour=00"
-    odd = '{"id": 0, "id": 1, "ID": "other", "items": [{"a": 1}, {"a": 2}], "hour": "noon"}'
-    write_file(hour / "a.json", f'[\n{odd},\n{{"id": 2, "items": 3}}\n]')
-    write_file(hour / "wide.json", json.dumps([{"id": 3} | {f"w{n}": n for n in range(50)}]))
-    tree = RawTree(spark, str(tmp_path / "raw"), ORDERS)
-    changes = catalog.refresh_raw_table(tree, "odd_names", str(tmp_path / "rejects"))
-    assert len(changes.added_fields) + changes.mapped_fields == 54 and changes.mapped_fields > 30
-
-    first, second, wide = rows_of(spark.table("odd_names_records"), "id", "hour", "all_fields")
-    assert json.loads(first[2].pop("items")) == [{"a": 1}, {"a": 2}]
-    assert first == ("1", 0, {"id": "1", "ID": "other", "hour": "noon"})
-    assert second == ("2", 0, {"id": "2", "items": "3"}) and len(wide[2]) == 51
-
-
 def test_field_kinds_survive_repeated_keys(spark, tmp_path):
     body = r"""[{"a": "1", "a": 1, "b": {"k": 1, "k": 2}, "c": "{", "d\":": true},
                 {"a": -2.5, "b": {}, "c": "\\", "d\":": "true", "e": ["x", ":"], "f": null},

@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.odd_market import write_odd_market
 from tests.support import (
@@ -166,3 +167,42 @@ def test_stream_and_batch_loads_take_turns_on_an_adopted_table(spark, tmp_path):
         load()
         expected.append((day, item))
         assert rows_of(loader.table.read(), "day", "type_id") == sorted(expected)
+
+
+def test_a_run_without_new_files_opens_no_body_and_no_stored_row(spark, tmp_path, monkeypatch):
+    loader = Loader.in_lake(spark, PRICES, Lake(str(tmp_path)))
+    hour = Path(loader.zone.location, "year=2025/month=05/day=01/hour=00")
+    for name, body in {"a.json": "[{}]", "_b.json": "[{}]", "c.json": "", ".d": "<html>"}.items():
+        write_file(hour / name, body)
+
+    def load() -> set[Path]:
+        load_new_files(loader.zone, loader.table, loader.quarantine, str(tmp_path / "stream"), 3)
+        return set(tmp_path.rglob("*"))
+
+    written = load()
+    assert loader.table.read().count() == spark.read.parquet(loader.quarantine).count() == 2
+    assert {commit.name for commit in tmp_path.glob("stream/commits/[0-9]*")} == {"0", "1"}
+    for file in data_files(loader.table.location) | data_files(loader.quarantine):
+        file.write_text("no longer Parquet")
+    monkeypatch.setattr(RawTree, "read", None)
+    assert load() == written
+
+
+def test_files_in_the_ledger_are_loaded_by_the_next_run_if_this_one_fails(
+    spark, tmp_path, monkeypatch
+):
+    loader = Loader.in_lake(spark, PRICES, Lake(str(tmp_path)))
+    hour = Path(loader.zone.location, "year=2025/month=05/day=01/hour=00")
+
+    def load() -> None:
+        load_new_files(loader.zone, loader.table, loader.quarantine, str(tmp_path / "stream"))
+
+    write_file(hour / "_a.json", '[{"type_id": 1}]')
+    write_file(hour / "b.json", "")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("tidebook.streaming.files.set_aside", None)
+        load()
+    write_file(hour / "c.json", '[{"type_id": 2}]')
+    load()
+    assert rows_of(loader.table.read(), "type_id") == [(1,), (2,)]
+    assert rows_of(spark.read.parquet(loader.quarantine), "reason") == [("empty",)]

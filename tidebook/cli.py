@@ -11,10 +11,11 @@ from datetime import date, datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.functions.times import timestamp
+from tidebook.functions.times import timestamp, utc_now
 from tidebook.guards import InputError
 from tidebook.model.boosting import COMPACT, BoostingSettings
 from tidebook.model.metrics import MIN_R2
+from tidebook.operators.documents import folder_listing
 from tidebook.operators.filters import PriceBand
 from tidebook.plans import (
     catalog,
@@ -29,6 +30,7 @@ from tidebook.plans import (
     scoring,
     training,
 )
+from tidebook.plans.raw_catalog import RawCatalog
 from tidebook.queries import all_queries
 from tidebook.schemas import DATASETS, ORDERS, PRICE_KEY, PRICES, Dataset
 from tidebook.session import build_session
@@ -61,6 +63,7 @@ LOCATIONS = {
     "source": "Parquet folder to which rows are only ever added",
     "checkpoint": "where the job remembers how far it has come",
     "quarantine": "table for the files that cannot be loaded",
+    "log": "folder for the catalog's log, its ledger of files and its cleaned hours",
     "features": "stored feature table",
     "tables": "folder with the market tables",
     "data": "folder with the prepared CSV sets and their encoder",
@@ -162,18 +165,30 @@ def drift(spark: SparkSession, args: Args) -> DataFrame:
     return write_parquet(report, args.output)
 
 
+def list_files(spark: SparkSession, args: Args) -> DataFrame:
+    """Store the manifest of a raw zone, and show the size of its hour folders."""
+    listed = open_raw_zone(spark, args.raw, DATASETS[args.dataset]).files().drop("body")
+    return folder_listing(write_parquet(listed, args.output)).orderBy("folder", ascending=False)
+
+
 def unpack(spark: SparkSession, args: Args) -> None:
-    """Write a raw archive's usable files out as a tree that can be crawled."""
+    """Write a raw archive's usable files out as a tree."""
     dataset = DATASETS[args.dataset]
     documents = open_raw_zone(spark, args.raw, dataset).documents()
     catalog.unpack(documents, RawTree(spark, args.output, dataset))
 
 
-def crawl(spark: SparkSession, args: Args) -> None:
-    """Register a raw tree in the catalog, or add its new hours and fields."""
-    tree = RawTree(spark, args.raw, DATASETS[args.dataset])
-    changes = catalog.refresh_raw_table(tree, f"raw_{args.dataset}", args.quarantine, args.since)
-    log.info("%s", changes)
+def crawl(spark: SparkSession, args: Args) -> DataFrame:
+    """Refresh the catalog table of a raw zone, such as raw_prices, and log what has changed."""
+    zone = open_raw_zone(spark, args.raw, DATASETS[args.dataset])
+    raw_catalog = RawCatalog(zone, f"raw_{args.dataset}", args.log)
+    if args.scheduled:
+        raw_catalog.catch_up(args.at or utc_now())
+    else:
+        raw_catalog.refresh(args.at)
+    if args.statement:
+        return spark.sql(args.statement)
+    return raw_catalog.log().drop("folder", "partitions").orderBy("refresh_no", ascending=False)
 
 
 def sql(spark: SparkSession, args: Args) -> DataFrame:
@@ -214,11 +229,21 @@ def prepare(spark: SparkSession, args: Args) -> None:
         training.prepare_data(spark, args.prices, args.output, args.seed)
 
 
+def prepare_books(spark: SparkSession, args: Args) -> DataFrame:
+    """Write a training table of earlier prices and of the order book before each capture."""
+    return forecasting.prepare_book_data(spark, args.prices, args.orders, args.output)
+
+
 def train(spark: SparkSession, args: Args) -> None:
     """Train the price model on prepared sets."""
     training.train_model(spark, args.data, args.output, _settings(args))
 
 
+def learning_curve(spark: SparkSession, args: Args) -> DataFrame:
+    """Save a trained model's train and validation error after every round, and show the best."""
+    return write_parquet(training.learning_curve(spark, args.model), args.output).where("is_best")
+
+
 def evaluate(spark: SparkSession, args: Args) -> None:
     """Score the test set with a saved model and write the JSON report."""
     training.evaluate_model(spark, args.model, args.data, args.output)
@@ -315,10 +340,17 @@ def build_parser() -> argparse.ArgumentParser:
     _add_file_naming(command(audit, "raw-prices", "raw-orders", "prices", "orders", "output"))
     command(drift, "prices", "raw", "output")
 
-    command(unpack, "raw", "output").add_argument("dataset", choices=DATASETS)
-    options = command(crawl, "raw", "quarantine")
+    for job in (list_files, unpack):
+        command(job, "raw", "output").add_argument("dataset", choices=DATASETS)
+    options = command(crawl, "raw", "log")
     options.add_argument("dataset", choices=DATASETS)
-    _add_since(options)
+    options.add_argument(
+        "--at", type=datetime.fromisoformat, help="take only files that landed before this UTC time"
+    )
+    options.add_argument(
+        "--scheduled", action="store_true", help="run the refreshes due at 00:00 on odd days"
+    )
+    options.add_argument("--statement", help="SQL to run on the table afterwards")
     command(sql, "tables", "output").add_argument("statement")
     options = command(query, "tables", "output")
     names = options.add_subparsers(dest="name", required=True, metavar="QUERY")
@@ -333,7 +365,9 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(prepare, "prices", "output")
     options.add_argument("--causal", action="store_true", help="use earlier prices only")
     options.add_argument("--seed", type=int, default=BoostingSettings.seed)
+    command(prepare_books, "prices", "orders", "output")
     _add_settings(command(train, "data", "output"), BoostingSettings())
+    command(learning_curve, "model", "output")
     command(evaluate, "model", "data", "output")
     options = command(promote, "prices", "output")
     options.add_argument("--min-r2", type=float, default=MIN_R2)

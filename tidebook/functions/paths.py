@@ -27,6 +27,15 @@ def hour_of_folder(folder: Column) -> Column:
     return text.try_cast("timestamp_ntz")
 
 
+def hour_of_file(path: Column) -> Column:
+    return hour_of_folder(folder_of(path))
+
+
+def name_of_hour(hour: datetime) -> str:
+    """An hour's folder, below the root of its tree."""
+    return HOUR_FOLDER_FORMAT % hour.timetuple()[:4]
+
+
 def parse_hour_folder(folder: str) -> datetime | None:
     """:func:`hour_of_folder` for one name from a directory listing."""
     match = re.search(rf"{_HOUR_FOLDER}\Z", folder)

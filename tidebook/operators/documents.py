@@ -19,6 +19,9 @@ from tidebook.workspace import spread
 # The JSON kinds by the first character of a value's text, once strings have been emptied.
 _KINDS = {"": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
+# A file name that Spark neither hides nor takes for that of a compressed file.
+_PLAIN_NAME = r"/[A-Za-z0-9][\w.-]*\.json\z"
+
 
 def items_of(
     dataset: Dataset, element: str = bodies.ANY_OBJECT, body: Column | None = None
@@ -94,14 +97,29 @@ def records_per_hour(documents: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def field_names(documents: DataFrame, dataset: Dataset) -> DataFrame:
-    """Every ``field_name`` in the usable documents, with the ``count`` of those that have it."""
-    names = F.flatten(F.transform(items_of(dataset, bodies.ALL_FIELDS), F.map_keys))
+def survey_files(documents: DataFrame, dataset: Dataset) -> DataFrame:
+    """Per file, from one parse: whether it is ``rejected``, its ``records`` and their ``fields``.
+
+    A field counts if some record has a value for it. A file is ``plain`` if Spark's JSON reader,
+    pointed at its folder, would find the same records in it.
+    """
+
+    def filled_keys(record: Column) -> Column:
+        return F.map_keys(F.map_filter(record, lambda _, value: value.isNotNull()))
+
+    parsed = F.when(F.isnotnull("capture_hour"), items_of(dataset, bodies.ALL_FIELDS))
+    items, has_plain_name = F.col("items"), F.col("file_path").rlike(_PLAIN_NAME)
+    fields = F.array_distinct(F.flatten(F.transform(items, filled_keys)))
+    is_plain = items.isNotNull() & has_plain_name & bodies.is_array_on_one_line(F.col("body"))
     return (
-        documents.where(F.isnotnull("capture_hour"))
-        .select(F.explode(F.array_distinct(names)).alias("field_name"))
-        .groupBy("field_name")
-        .count()
+        computed_once(spread(documents), items=parsed)
+        .groupBy("file_path", "capture_hour")
+        .agg(
+            F.bool_or(items.isNull()).alias("rejected"),
+            F.zeroifnull(F.sum(F.array_size(items))).alias("records"),
+            F.array_distinct(F.flatten(F.collect_set(fields))).alias("fields"),
+            F.every(is_plain).alias("plain"),
+        )
     )
 
 

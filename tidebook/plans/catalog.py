@@ -1,94 +1,31 @@
-"""Making the raw zone and the market tables known to SQL, and exporting query results."""
+"""Restoring raw archives, making the market tables known to SQL, and exporting query results."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
-from datetime import datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidebook.functions.bodies import ALL_FIELDS
 from tidebook.functions.values import without_nan
 from tidebook.guards import InputError
-from tidebook.operators.documents import field_names, usable_documents
-from tidebook.plans.loading import set_aside
-from tidebook.schemas import HOUR_PARTS
+from tidebook.operators.documents import usable_documents
 from tidebook.sources import storage
 from tidebook.sources.files import read_export, write_export
 from tidebook.sources.hourly import hour_folders
-from tidebook.sources.raw_zone import BUNDLE_LINE_END, BUNDLE_SEPARATOR, RawTree
+from tidebook.sources.raw_zone import RawTree
 from tidebook.sources.tables import read_table, table_path
-from tidebook.workspace import materialize, run_together
-
-log = logging.getLogger(__name__)
+from tidebook.workspace import run_together
 
 MARKET_TABLES = ("market_prices", "market_orders", "market_regions", "trade_hubs")
-MAX_COLUMNS = 2_000
-
-_OWN_COLUMNS = ("all_fields", *HOUR_PARTS)
-
-
-class CatalogChanges(NamedTuple):
-    """What a refresh found. ``mapped_fields`` counts the fields without a column of their own."""
-
-    added_fields: list[str]
-    added_hours: list[datetime]
-    vanished_hours: list[datetime]
-    mapped_fields: int
 
 
 def unpack(documents: DataFrame, tree: RawTree) -> None:
-    """Write an archive's usable documents out as a new tree, which SQL can read in place."""
+    """Write an archive's usable documents out as a new tree."""
     if hour_folders(tree.spark, tree.location):
         raise InputError(f"the raw tree {tree.location} already holds documents")
     tree.append(usable_documents(documents, tree.dataset))
 
 
-def refresh_raw_table(
-    tree: RawTree, table: str, quarantine: str, since: datetime | None = None
-) -> CatalogChanges:
-    """Register a raw tree as a partitioned JSON table, or bring its registration up to date.
-
-    New hour folders become partitions, and fields found in the hours from ``since`` on become text
-    columns of every partition. Nothing is ever dropped; vanished folders are only logged.
-
-    That table shows the files as Spark's JSON reader sees them. The view ``<table>_records`` shows
-    them as a load does: one row per record, wrappers undone, quarantined files left out. Its map
-    ``all_fields`` has every field under its exact name, also those that cannot be a column: a
-    partition's name, a second spelling in another case, and the rarest beyond ``MAX_COLUMNS``.
-    Like any table, neither sees files with hidden names.
-    """
-    spark, documents = tree.spark, tree.documents(since)
-    fields, _ = run_together(
-        spark,
-        [
-            lambda: materialize(field_names(documents, tree.dataset), "fields"),
-            lambda: set_aside(documents, tree.dataset, quarantine),
-        ],
-    )
-    commonest = fields.orderBy(F.desc("count"), "field_name").limit(MAX_COLUMNS).collect()
-    root, folders = storage.qualified(spark, tree.location), hour_folders(spark, tree.location)
-    texts = f"{table}_texts"
-    _create_table(spark, table, "_corrupt_record", "JSON", root)
-    _create_table(spark, texts, "value", f"TEXT OPTIONS (lineSep {_text(BUNDLE_SEPARATOR)})", root)
-
-    added_fields = _add_columns(spark, table, [row.field_name for row in commonest])
-    _add_partitions(spark, texts, folders)
-    added_hours, vanished_hours = _add_partitions(spark, table, folders)
-    for hour in vanished_hours:
-        log.warning("The folder of %s for %s has vanished; its partition stays", table, hour)
-    columns = spark.table(table).columns[1 : -len(HOUR_PARTS)]
-    _define_record_view(spark, f"{table}_records", texts, columns, quarantine)
-    for name in (table, texts):
-        spark.catalog.refreshTable(name)
-    mapped_fields = fields.where(~F.col("field_name").isin(columns)).count()
-    return CatalogChanges(added_fields, added_hours, vanished_hours, mapped_fields)
-
-
 def register_market_tables(spark: SparkSession, data_dir: str) -> None:
     """Make those market tables that a data folder has known to SQL by name, with NaN as null."""
 
@@ -104,81 +41,3 @@ def export_sql(spark: SparkSession, statement: str, location: str) -> DataFrame:
     result = spark.sql(statement)
     write_export(result, location, "csv")
     return read_export(spark, location, result.schema, "csv")
-
-
-def _create_table(spark: SparkSession, table: str, column: str, source: str, root: str) -> None:
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {table}
-            ({column} STRING, year INT, month INT, day INT, hour INT)
-            USING {source} PARTITIONED BY (year, month, day, hour) LOCATION {_text(root)}"""
-    )
-
-
-def _add_columns(spark: SparkSession, table: str, fields: Sequence[str]) -> list[str]:
-    """Add the unknown fields that there is room for. Of several spellings, the first is taken."""
-    known = {name.lower() for name in (*spark.table(table).columns, *_OWN_COLUMNS)}
-    spellings: dict[str, str] = {}
-    for name in fields:
-        if name and name.lower() not in known and len(known) + len(spellings) < MAX_COLUMNS:
-            spellings.setdefault(name.lower(), name)
-    new = sorted(spellings.values())
-    if new:
-        columns = ", ".join(f"{_name(name)} STRING" for name in new)
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({columns})")
-    return new
-
-
-def _add_partitions(
-    spark: SparkSession, table: str, folders: Mapping[datetime, str]
-) -> tuple[list[datetime], list[datetime]]:
-    """Add the unknown folders. Returns their hours, and the known hours that have no folder."""
-    known = {
-        datetime(*(int(part.partition("=")[2]) for part in row.partition.split("/")))
-        for row in spark.sql(f"SHOW PARTITIONS {table}").collect()
-    }
-
-    def clause(hour: datetime) -> str:
-        values = ", ".join(f"{name}={getattr(hour, name)}" for name in HOUR_PARTS)
-        return f"PARTITION ({values}) LOCATION {_text(folders[hour])}"
-
-    new = sorted(folders.keys() - known)
-    if new:
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(map(clause, new))}")
-    return new, sorted(known - folders.keys())
-
-
-def _define_record_view(
-    spark: SparkSession, view: str, texts: str, columns: Sequence[str], quarantine: str
-) -> None:
-    """Bodies need no checking here, because all that are not valid are in the quarantine."""
-    fields = [f"all_fields[{_text(name)}] AS {_name(name)}" for name in columns]
-    rejected = f"parquet.{_name(storage.qualified(spark, quarantine))}"
-    spark.sql(
-        rf"""CREATE OR REPLACE VIEW {view} AS
-            WITH documents AS (
-                SELECT *, CASE WHEN endswith(value, {_text(BUNDLE_LINE_END)}) THEN value || '0}}'
-                               WHEN value RLIKE '^\\s*[{{]' THEN value
-                               ELSE '{{"items":' || value || '}}' END AS wrapped
-                FROM (SELECT *, _metadata.file_path FROM {texts})
-                LEFT ANTI JOIN {rejected} USING (file_path)
-            ),
-            parsed AS (
-                SELECT *, map_entries(record) AS entries, reverse(map_keys(record)) AS backwards
-                FROM documents LATERAL VIEW
-                explode(from_json(wrapped, 'items array<{ALL_FIELDS}>').items) AS record
-            ),
-            records AS (
-                SELECT *, map_from_entries(filter(entries, (entry, place) ->
-                    array_position(backwards, entry.key) = size(entries) - place)) AS all_fields
-                FROM parsed
-            )
-            SELECT {", ".join([*fields, *_OWN_COLUMNS])} FROM records"""
-    )
-
-
-def _name(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -33,7 +33,8 @@ class Loader:
     """Moves one dataset from its raw zone to its processed table, whole hours at a time.
 
     Loading an hour replaces it, and the checkpoint moves only after the write. A load that stops
-    at any point can therefore simply be run again.
+    at any point can therefore simply be run again. A load lists the zone once, so its rows and its
+    quarantine describe the same files even while more are landing.
     """
 
     zone: RawZone
@@ -68,8 +69,9 @@ class Loader:
 
         Stored hours that have expired from the raw zone are kept.
         """
-        zone, row_count = self.zone, self.load_hours()
-        if not row_count and docs.usable_documents(zone.documents(), zone.dataset).isEmpty():
+        zone, documents = self.zone, self.zone.documents()
+        row_count = self._load(documents)
+        if not row_count and docs.usable_documents(documents, zone.dataset).isEmpty():
             raise InputError(f"the raw zone {zone.location} has no usable file")
         self.move_checkpoint()
         return row_count
@@ -92,9 +94,15 @@ class Loader:
 
     def load_hours(self, since: datetime | None = None) -> int:
         """Replace the hours from ``since`` on that have records, leaving the checkpoint alone."""
-        dataset, documents = self.zone.dataset, self.zone.documents(since)
-        # Shuffling documents is cheaper than shuffling their records, and spreads the parsing too.
-        rows = docs.records(grouped_by_hour(documents, "capture_hour"), dataset)
+        return self._load(self.zone.documents(since))
+
+    def move_checkpoint(self) -> None:
+        if latest := self.table.latest_hour():
+            self.checkpoint.save(latest)
+
+    def _load(self, documents: DataFrame) -> int:
+        dataset = self.zone.dataset
+        rows = docs.records(self.zone.by_hour(documents), dataset)
         row_count, _ = run_together(
             self.zone.spark,
             [
@@ -105,10 +113,6 @@ class Loader:
         log.info("Loaded %d rows of %s into %s", row_count, dataset.name, self.table.location)
         return row_count
 
-    def move_checkpoint(self) -> None:
-        if latest := self.table.latest_hour():
-            self.checkpoint.save(latest)
-
 
 def set_aside(documents: DataFrame, dataset: Dataset, quarantine: str) -> DataFrame:
     """Add the documents that cannot be loaded to a quarantine table, each once, and return it."""

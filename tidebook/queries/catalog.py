@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from tidebook.operators import documents
 from tidebook.operators.joins import union_labelled
 from tidebook.plans import catalog
+from tidebook.plans.raw_catalog import RawCatalog
 from tidebook.schemas import DATASETS, HOUR_PARTS, Dataset
-from tidebook.sources.lake import Lake
-from tidebook.sources.raw_zone import RawTree, archive_in
+from tidebook.sources.raw_zone import archive_in
 from tidebook.workspace import run_together, scratch_folder
 
 DAILY_MARKET_SIZE = """
@@ -31,18 +32,31 @@ LEFT JOIN market_regions USING (region_id)
 
 def catalog_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register both raw zones as catalog tables, and count their records per hour through SQL."""
-    lake = Lake(scratch_folder(spark, "lake"))
 
-    def register(dataset: Dataset) -> DataFrame:
-        tree = RawTree(spark, lake.raw(dataset), dataset)
-        table = f"raw_{dataset.name}_{uuid.uuid4().hex[:8]}"
-        catalog.unpack(archive_in(spark, data_dir, dataset).documents(), tree)
-        catalog.refresh_raw_table(tree, table, lake.quarantine(dataset))
-        records = spark.table(f"{table}_records")
-        return records.groupBy(*HOUR_PARTS).agg(F.count("*").alias("record_count"))
+    def count_records(raw: RawCatalog) -> DataFrame:
+        raw.refresh()
+        return spark.table(raw.table).groupBy(*HOUR_PARTS).agg(F.count("*").alias("record_count"))
 
-    counts = run_together(spark, [partial(register, dataset) for dataset in DATASETS.values()])
-    return union_labelled("dataset", dict(zip(DATASETS, counts)))
+    return _on_new_catalogs(spark, data_dir, count_records)
+
+
+def catalog_refresh_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both catalogs' scheduled refreshes from the start, and return what each one changed."""
+
+    def read_log(raw: RawCatalog) -> DataFrame:
+        raw.catch_up()
+        return raw.log().select(
+            "refresh_at",
+            "new_files",
+            "rejected_files",
+            "added_partitions",
+            "updated_partitions",
+            F.array_join("added_fields.field", ",").alias("added_fields"),
+            "field_count",
+            "record_count",
+        )
+
+    return _on_new_catalogs(spark, data_dir, read_log)
 
 
 def catalog_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +83,14 @@ def adhoc_sql_export(
     """Run a statement over the market tables, save it as CSV, and return the saved result."""
     catalog.register_market_tables(spark, data_dir)
     return catalog.export_sql(spark, statement, scratch_folder(spark, "export"))
+
+
+def _on_new_catalogs(
+    spark: SparkSession, data_dir: str, job: Callable[[RawCatalog], DataFrame]
+) -> DataFrame:
+    def run(dataset: Dataset) -> DataFrame:
+        table, location = f"raw_{dataset.name}_{uuid.uuid4().hex[:8]}", scratch_folder(spark, "log")
+        return job(RawCatalog(archive_in(spark, data_dir, dataset), table, location))
+
+    results = run_together(spark, [partial(run, dataset) for dataset in DATASETS.values()])
+    return union_labelled("dataset", dict(zip(DATASETS, results)))

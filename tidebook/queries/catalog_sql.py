@@ -6,6 +6,41 @@ CATALOG_RAW_ZONE = f"""
 WITH {RAW_FILES} SELECT dataset, {HOUR_NUMBERS}, count(*) AS record_count FROM records GROUP BY ALL
 """
 
+CATALOG_REFRESH_LOG = f"""
+WITH {RAW_FILES},
+taken AS (
+    SELECT *, if(capture_hour IS NULL, NULL, len(items)) AS size,
+           list_filter([landed_at::DATE + 1, landed_at::DATE + 2],
+                       lambda date: day(date) % 2 = 1)[1]::TIMESTAMP AS refresh_at
+    FROM files
+),
+grown AS (
+    SELECT dataset, refresh_at,
+           refresh_at = min(refresh_at) OVER (PARTITION BY dataset, capture_hour) AS is_added
+    FROM (SELECT DISTINCT dataset, refresh_at, capture_hour FROM taken WHERE size > 0)
+),
+fields AS (
+    SELECT dataset, field_name, min(refresh_at) AS refresh_at
+    FROM (SELECT *, unnest(json_keys(record)) AS field_name FROM records)
+    JOIN taken USING (dataset, file_path)
+    WHERE json_type(record -> field_name) <> 'NULL' GROUP BY ALL
+)
+SELECT dataset, refresh_at, new_files, rejected_files, coalesce(added, 0) AS added_partitions,
+       coalesce(updated, 0) AS updated_partitions, coalesce(listed, '') AS added_fields,
+       sum(coalesce(new_fields, 0)) OVER so_far::BIGINT AS field_count,
+       sum(coalesce(new_records, 0)) OVER so_far::BIGINT AS record_count
+FROM (SELECT dataset, refresh_at, count(*) AS new_files, count(*) - count(size) AS rejected_files,
+             sum(size) AS new_records
+      FROM taken GROUP BY ALL)
+LEFT JOIN (SELECT dataset, refresh_at, count(*) FILTER (is_added) AS added,
+                  count(*) FILTER (NOT is_added) AS updated
+           FROM grown GROUP BY ALL) USING (dataset, refresh_at)
+LEFT JOIN (SELECT dataset, refresh_at, count(*) AS new_fields,
+                  string_agg(field_name, ',' ORDER BY field_name) AS listed
+           FROM fields GROUP BY ALL) USING (dataset, refresh_at)
+WINDOW so_far AS (PARTITION BY dataset ORDER BY refresh_at)
+"""
+
 CATALOG_SCHEMA_MERGE = f"""
 WITH {RAW_FILES},
 fields AS (

@@ -29,17 +29,11 @@ from tidebook.functions.times import start_of_hour, timestamp
 from tidebook.schemas import HOUR_PARTS, Dataset
 from tidebook.sources import storage
 from tidebook.sources.hourly import grouped_by_hour, hour_folders
-from tidebook.sources.skipped import is_marker, skipped_files
+from tidebook.sources.manifest import MANIFEST_SCHEMA, list_files, read_files
 from tidebook.sources.tables import read_parquet, stream_parquet, stream_reader, table_path
 
 _SEAL_NAME, _SEAL_VALUE = "tidebook_bundle", "end of tidebook line"
-
-# Files are read in parts that end at a seal's value, which leaves a bundle's lines ending with the
-# seal's name and every other file in one piece.
-BUNDLE_SEPARATOR = f'"{_SEAL_VALUE}"}}\n'
-BUNDLE_LINE_END = f',"{_SEAL_NAME}":'
-
-_TEXT_OPTIONS = {"lineSep": BUNDLE_SEPARATOR, "recursiveFileLookup": True}
+_LINE_END = f',"{_SEAL_NAME}":"{_SEAL_VALUE}"}}\n'
 
 
 @dataclass(frozen=True)
@@ -51,72 +45,91 @@ class RawZone(ABC):
     dataset: Dataset
 
     @abstractmethod
-    def documents(self, since: datetime | None = None) -> DataFrame:
-        """The documents, leaving out those of hours before ``since``."""
+    def files(self, since: datetime | None = None) -> DataFrame:
+        """``file_path``, ``landed_at``, ``size`` in bytes and ``capture_hour`` of the files.
+
+        Those of hours before ``since`` are left out. This lists the zone, once: files that land
+        afterwards are in no result that is derived from it.
+        """
 
     @abstractmethod
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The documents as a stream, but for those that :meth:`unstreamed` gives."""
+    def arrivals(self, ledger: str, files_per_batch: int | None = None) -> DataFrame:
+        """:meth:`files` as a stream. A zone may note at ``ledger`` which ones it has offered."""
 
-    def unstreamed(self) -> DataFrame | None:
-        """The documents that a stream cannot see, if there can be any."""
-        return None
+    @abstractmethod
+    def read(self, files: DataFrame) -> DataFrame:
+        """The documents of some whole rows of :meth:`files` or :meth:`arrivals`."""
 
     @abstractmethod
-    def files(self) -> DataFrame:
-        """``file_path``, ``landed_at`` and ``size`` in bytes of every file."""
+    def by_hour(self, documents: DataFrame) -> DataFrame:
+        """What :meth:`read` gave, with each hour in few tasks and each file in one."""
+
+    def documents(self, since: datetime | None = None) -> DataFrame:
+        """The documents of one listing, leaving out those of hours before ``since``."""
+        return self.read(self.files(since))
 
 
 class RawArchive(RawZone):
     """A raw tree packed into a Parquet table of ``file_path``, ``landed_at`` and ``body``."""
 
-    def documents(self, since: datetime | None = None) -> DataFrame:
-        documents = self._as_documents(read_parquet(self.spark, self.location))
+    def files(self, since: datetime | None = None) -> DataFrame:
+        files = self._as_files(read_parquet(self.spark, self.location))
         if since is None:
-            return documents
+            return files
         # Hour folders sort by time, so Parquet statistics can skip this range of paths unread.
         prefix = self.dataset.raw_prefix
-        first_folder = storage.join(prefix, paths.HOUR_FOLDER_FORMAT % since.timetuple()[:4])
+        first_folder = storage.join(prefix, paths.name_of_hour(since))
         earlier = F.col("file_path").between(storage.join(prefix, "year="), first_folder)
         hour = F.col("capture_hour")
-        return documents.where(~earlier & (hour.isNull() | (hour >= timestamp(since))))
+        return files.where(~earlier & (hour.isNull() | (hour >= timestamp(since))))
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        return self._as_documents(stream_parquet(self.spark, self.location, files_per_batch))
+    def arrivals(self, ledger: str, files_per_batch: int | None = None) -> DataFrame:
+        return self._as_files(stream_parquet(self.spark, self.location, files_per_batch))
 
-    def files(self) -> DataFrame:
-        size = F.octet_length("body").cast("bigint").alias("size")
-        return self.documents().select("file_path", "landed_at", size)
+    def read(self, files: DataFrame) -> DataFrame:
+        bundled = F.lit(False).alias("bundled")
+        return files.select("file_path", "landed_at", "body", bundled, "capture_hour")
+
+    def by_hour(self, documents: DataFrame) -> DataFrame:
+        # Shuffling documents is cheaper than shuffling their records, and spreads the parsing too.
+        return grouped_by_hour(documents, "capture_hour")
 
     @staticmethod
-    def _as_documents(archive: DataFrame) -> DataFrame:
-        return archive.select("file_path", "landed_at", "body").withColumns(
-            {"bundled": F.lit(False), "capture_hour": _capture_hour("file_path")}
-        )
+    def _as_files(archive: DataFrame) -> DataFrame:
+        """The body comes along, and is read only if it is used."""
+        size = F.octet_length("body").cast("bigint").alias("size")
+        return archive.select("file_path", "landed_at", size, _capture_hour(), "body")
 
 
 class RawTree(RawZone):
     """A folder tree of JSON files. All but Spark's own marker files count, even empty ones."""
 
-    def documents(self, since: datetime | None = None) -> DataFrame:
-        folders = self._folders(since)
-        scan = self.spark.read.text(folders, **_TEXT_OPTIONS)
-        skipped = skipped_files(scan, folders).drop("size")
-        return self._as_documents(_with_origin(scan).unionByName(skipped))
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        scan = stream_reader(self.spark, files_per_batch).text(self.location, **_TEXT_OPTIONS)
-        return self._as_documents(_with_origin(scan))
+    def files(self, since: datetime | None = None) -> DataFrame:
+        return list_files(self.spark, self.location, since).select("*", _capture_hour())
 
-    def unstreamed(self) -> DataFrame:
-        folders = self._folders(None)
-        scan = self.spark.read.text(folders, **_TEXT_OPTIONS)
-        return self._as_documents(skipped_files(scan, folders))
+    def arrivals(self, ledger: str, files_per_batch: int | None = None) -> DataFrame:
+        """Add the files that the ledger lacks to it, and stream the ledger.
 
-    def files(self) -> DataFrame:
-        listing = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
-        skipped = skipped_files(listing, [self.location]).drop("value")
-        return skipped.union(listing.select("path", "modificationTime", "length"))
+        The stream's own log, which Spark keeps on the driver, then names only the ledger's parts.
+        """
+        storage.make_folder(self.spark, ledger)
+        offered = self.spark.read.schema(MANIFEST_SCHEMA).parquet(ledger)
+        new = list_files(self.spark, self.location).join(offered, "file_path", "left_anti")
+        if not new.isEmpty():
+            writer = new.hint("rebalance").sortWithinPartitions("file_path").write.mode("append")
+            writer.option("maxRecordsPerFile", files_per_batch or 0).parquet(ledger)
+        reader = stream_reader(self.spark, 1 if files_per_batch else None)
+        return reader.schema(MANIFEST_SCHEMA).parquet(ledger).select("*", _capture_hour())
+
+    def read(self, files: DataFrame) -> DataFrame:
+        body = F.col("content").cast("string")
+        bundled = body.endswith(_LINE_END).alias("bundled")
+        parts = read_files(files, self.location, _LINE_END)
+        return parts.select("file_path", "landed_at", body.alias("body"), bundled, _capture_hour())
+
+    def by_hour(self, documents: DataFrame) -> DataFrame:
+        # The files were dealt out by hour before they were read, so no body has to move.
+        return documents
 
     def append(self, documents: DataFrame, labels: Sequence[str] = ()) -> None:
         """Add valid JSON bodies, as bundles, to the folders of their ``capture_hour``.
@@ -153,32 +166,9 @@ class RawTree(RawZone):
         hours = hour_folders(self.spark, self.location)
         folders = [folder for hour, folder in hours.items() if since is None or hour >= since]
         lines = self.spark.read.load(folders, "json", f"{schema}, {_SEAL_NAME} string")
-        placed = lines.withColumn("capture_hour", _capture_hour("_metadata.file_path"))
+        placed = lines.select("*", _capture_hour("_metadata.file_path"))
         return placed.where(F.col(_SEAL_NAME) == _SEAL_VALUE).drop(_SEAL_NAME)
 
-    def _folders(self, since: datetime | None) -> list[str]:
-        """What to scan: hours from ``since`` on, and the strays whose hour is unknown."""
-        if since is None:
-            return storage.if_present(self.spark, self.location)
-        hours = storage.glob(self.spark, self.location, paths.HOUR_FOLDER_GLOB)
-        entries = storage.glob(self.spark, self.location, "*")
-        return [
-            *(folder for folder in hours if (paths.parse_hour_folder(folder) or since) >= since),
-            *(entry for entry in entries if _is_stray(entry.rpartition("/")[2])),
-        ]
-
-    @staticmethod
-    def _as_documents(parts: DataFrame) -> DataFrame:
-        text = F.col("value")
-        bundled = text.endswith(BUNDLE_LINE_END)
-        return parts.select(
-            "file_path",
-            "landed_at",
-            F.when(bundled, F.concat(text, F.lit(BUNDLE_SEPARATOR))).otherwise(text).alias("body"),
-            bundled.alias("bundled"),
-            _capture_hour("file_path").alias("capture_hour"),
-        )
-
 
 def open_raw_zone(spark: SparkSession, location: str, dataset: Dataset) -> RawZone:
     """An archive if the location ends in ``.parquet``, otherwise a tree."""
@@ -191,14 +181,5 @@ def archive_in(spark: SparkSession, data_dir: str, dataset: Dataset) -> RawArchi
     return RawArchive(spark, table_path(data_dir, dataset.archive), dataset)
 
 
-def _is_stray(name: str) -> bool:
-    return not (name.startswith("year=") or is_marker(name))
-
-
-def _with_origin(scan: DataFrame) -> DataFrame:
-    landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
-    return scan.select("_metadata.file_path", landed_at, "value")
-
-
-def _capture_hour(path_column: str) -> Column:
-    return paths.hour_of_folder(paths.folder_of(F.col(path_column)))
+def _capture_hour(path_column: str = "file_path") -> Column:
+    return paths.hour_of_file(F.col(path_column)).alias("capture_hour")

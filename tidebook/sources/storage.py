@@ -27,6 +27,18 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def behind_mounts(spark: SparkSession, location: str) -> str:
+    """:func:`qualified`, with a mount point replaced by the store that it stands for."""
+    filesystem, path = resolve(spark, location)
+    follow = filesystem.resolvePath if filesystem.exists(path) else filesystem.makeQualified
+    return follow(path).toString()
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    filesystem, path = resolve(spark, location)
+    filesystem.mkdirs(path)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     filesystem, path = resolve(spark, location)
     return filesystem.exists(path)

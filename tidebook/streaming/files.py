@@ -26,44 +26,38 @@ def load_new_files(
 
     Files that do not count go to ``quarantine``. Both targets are plain Parquet in which every row
     names its file, and a file that they already have is passed over. So each file counts once
-    across restarts, and batch loads can take turns with this job on the same table.
+    across restarts, and batch loads can take turns with this job on the same table. A run without
+    new files only lists the zone: it opens no raw file and neither of the targets.
     """
 
-    def load(documents: DataFrame, _: int | None = None) -> None:
-        spark = documents.sparkSession
+    def load(files: DataFrame, _: int) -> None:
+        spark = files.sparkSession
         run_together(
             spark,
             [
-                lambda: _append_missing(documents, replace(table, spark=spark)),
-                lambda: set_aside(documents, zone.dataset, quarantine),
+                lambda: _append_missing(zone, files, replace(table, spark=spark)),
+                lambda: set_aside(zone.read(files), zone.dataset, quarantine),
             ],
         )
 
     (
-        zone.stream(files_per_batch)
+        zone.arrivals(storage.join(checkpoint, "ledger"), files_per_batch)
         .writeStream.foreachBatch(load)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    if (others := zone.unstreamed()) is not None:
-        reader = zone.spark.read.schema("file_path string")
-        rejected = reader.parquet(*storage.if_present(zone.spark, quarantine))
-        others = others.join(rejected, "file_path", "left_anti")
-        if not others.isEmpty():
-            load(others)
 
 
-def _append_missing(documents: DataFrame, table: HourlyTable) -> None:
+def _append_missing(zone: RawZone, files: DataFrame, table: HourlyTable) -> None:
     """One task writes all rows of a raw file, so a write that stops leaves all or none of them."""
     dataset, stored = table.dataset, None
     if table.latest_hour() is not None:
-        hours = {row.capture_hour for row in documents.select("capture_hour").distinct().collect()}
+        hours = {row.capture_hour for row in files.select("capture_hour").distinct().collect()}
         stored = table.read_hours(lambda hour: hour in hours)
-        documents = documents.join(stored.select("file_path").distinct(), "file_path", "left_anti")
-    # Paths sort by hour, so ranges of them also keep the files per folder few.
-    rows = records(documents.repartitionByRange("file_path"), dataset)
+        files = files.join(stored.select("file_path").distinct(), "file_path", "left_anti")
+    rows = records(zone.by_hour(zone.read(files)), dataset)
 
     # Rows adopted from elsewhere name no file, and are recognised by their values.
     if stored is not None and not (adopted := stored.where(F.isnull("file_path"))).isEmpty():
