@@ -75,15 +75,6 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return write_parquet(df, scratch_folder(df.sparkSession, label))
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for the length of a block. Lost parts are read again."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than there are cores.
 
