@@ -1,15 +1,21 @@
 """Cross-site line removal. The pages are made up for the tests."""
 
 import hashlib
+from collections import defaultdict
 
-from tests.llm.support import documents, in_order, odd_documents
-from tests.support import rows_of
+import pytest
+from pyspark.sql import functions as F
+
+from tests.llm.support import documents, in_order, odd_documents, sample_table
+from tests.support import data_folder, rows_of
 from tidebook.llm.boilerplate import (
     Spread,
+    _sites_of,
     boilerplate_lines,
     remove_boilerplate,
     strip_boilerplate,
 )
+from tidebook.llm.queries import line_dedup
 
 THREE_SITES = Spread(min_sites=3)
 
@@ -63,3 +69,26 @@ def test_odd_rows_pass_unchanged_and_a_very_long_page_is_cleaned_whole(spark):
     rows = rows_of(remove_boilerplate(docs, THREE_SITES), "doc_id", "text", "n_removed", "key")
     assert [row[:2] for row in rows if not row[2]] == in_order(row[:2] for row in odd_documents())
     assert (999, long_page.replace("\nAccept cookies", ""), 30_000, "x") in rows
+
+
+def test_the_sample_documents_match_plain_sets_of_sites(spark):
+    rows, sites = sample_table("documents", "doc_id", "text", "source"), defaultdict(set)
+    for _, text, source in rows:
+        for line in text.encode().split(b"\n"):
+            sites[line.strip()].add(source)
+    shared = {line for line, own in sites.items() if line and len(own - {None}) >= 5}
+    expected = []
+    for doc_id, text, _ in rows:
+        lines = text.split("\n") if text else []
+        kept = [line for line in lines if line.encode().strip() not in shared]
+        expected.append((doc_id, len(lines), len(lines) - len(kept), "\n".join(kept)))
+    assert shared and rows_of(line_dedup(spark, data_folder("sf0.001"))) == in_order(expected)
+
+
+@pytest.mark.parametrize("sites", [5, 30_000])
+def test_a_hot_line_is_recounted_without_a_hot_task(spark, as_if_large, sites):
+    line = F.when(F.col("id") < 30_000, 0).otherwise(F.col("id")).alias("line_hash")
+    sightings = spark.range(60_000).select(line, F.xxhash64(F.col("id") % sites).alias("site"))
+    found = _sites_of(spark.range(60_000).toDF("line_hash"), sightings)
+    sizes = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 + sites and max(sizes) < 2 * sum(sizes) / len(sizes)

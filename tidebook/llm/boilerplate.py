@@ -14,12 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.frames import document_key, lookup_table, unused_name, with_facts
+from tidebook.llm.frames import document_key, is_small, lookup_table, unused_name, with_facts
 from tidebook.workspace import materialize
 
 # An estimate is trusted if it lies more than this many standard errors from the threshold.
 SAFE_ERRORS = 6
 
+SALTS = 32
+
 _PADDING = " \t\r\f\v"
 
 
@@ -125,7 +127,7 @@ def _widespread(lines: DataFrame, spread: Spread) -> DataFrame:
     estimates = materialize(estimates.where(sites >= low), "site-estimates")
     close = estimates.where(sites <= high).select("line_hash", "first_doc")
     counted = (
-        lines.join(lookup_table(close, "close-calls"), "line_hash")
+        _sites_of(materialize(close, "close-calls"), lines.select("line_hash", "site"))
         .groupBy("line_hash", "first_doc")
         .agg(F.count_distinct("site").alias("sites"), F.lit(True).alias("exact"))
         .where(sites >= spread.min_sites)
@@ -133,5 +135,17 @@ def _widespread(lines: DataFrame, spread: Spread) -> DataFrame:
     return estimates.where(sites > high).withColumn("exact", F.lit(False)).unionByName(counted)
 
 
+def _sites_of(wanted: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The sightings of the wanted lines. No line can swamp a task, whatever the session's settings.
+
+    Before a shuffle, a line that is common on few sites is reduced, and one on many is salted.
+    """
+    if is_small(wanted):
+        return sightings.join(F.broadcast(wanted), "line_hash")
+    salted = sightings.distinct().withColumn("salt", F.pmod("site", F.lit(SALTS)))
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    return salted.join(wanted.withColumn("salt", every_salt), ["line_hash", "salt"])
+
+
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(_PADDING))

@@ -42,13 +42,18 @@ def has_direction(vector: Column) -> Column:
     return ~F.exists(vector, lambda part: part.isNull()) & (reach > 0) & (reach < float("inf"))
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether a stored table's rows, as JSON, fit in ``BROADCAST_BYTES``."""
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its rows, as JSON, fit in ``BROADCAST_BYTES``.
+    """Mark a stored table for broadcast if it :func:`is_small`.
 
     A larger one is joined by shuffle. Being a plain scan, it lets Spark split a hot key there.
     """
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def lookup_table(df: DataFrame, label: str) -> DataFrame:
