@@ -78,3 +78,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert all(n_chars == (None if text is None else len(text)) for _, text, n_chars in before)
     assert docs.columns == ["doc_id", "n_tokens", "ids", "decoded_sha256"]
     assert docs.count() == len(clean) + len(set(odd_documents()))
+
+
+def test_edited_copies_on_many_sources_end_as_one_whole_document(spark, tmp_path):
+    def edited(copy: int) -> str:
+        words = prose(1, 600)
+        words[copy * 60] = "changed"
+        return "\n".join(" ".join(words[first : first + 20]) for first in range(0, 600, 20))
+
+    docs = documents(spark, [(copy, edited(copy), f"site {copy}") for copy in range(10)])
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialize(stage(spark, docs, str(tmp_path)), name)
+    assert rows_of(docs, "doc_id", "text") == [(0, edited(0))]

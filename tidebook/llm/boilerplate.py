@@ -62,7 +62,8 @@ def remove_boilerplate(
 
     Every row is returned, also a repeated one and one that has lost all its lines. A null text
     stays null; it has no lines, nor has an empty one. A null site counts as no site, but its
-    documents are cleaned like any other, and so are those with a null id.
+    documents are cleaned like any other, and so are those with a null id. A very long text is
+    cleaned from end to end.
     """
     name, text = unused_name(docs), F.col("text")
     counts = {
@@ -74,13 +75,18 @@ def remove_boilerplate(
 
 
 def strip_boilerplate(
-    docs: DataFrame, spread: Spread = Spread(), keep_first: bool = False
+    docs: DataFrame, spread: Spread = Spread(), keep_first: bool = False, max_loss: float = 1.0
 ) -> DataFrame:
-    """Like :func:`remove_boilerplate`, but add no column and drop the rows that it leaves blank."""
+    """Like :func:`remove_boilerplate`, but add no column and drop the rows that it leaves blank.
+
+    Any other row that would lose more than ``max_loss`` of its bytes is left whole. It is likely an
+    edited copy of a widespread text, which near-duplicate removal would not recognise by a scrap.
+    """
     name = unused_name(docs)
     marked = _with_removals(docs, name, spread, keep_first)
     filled = F.filter(F.split("text", "\n"), lambda line: _trimmed(line) != "")
-    return _without_lines(marked.where(F.isnull(name) | (F.size(name) < F.size(filled))), name)
+    not_blank = marked.where(F.isnull(name) | (F.size(name) < F.size(filled)))
+    return _without_lines(not_blank, name, max_loss)
 
 
 def _with_removals(docs: DataFrame, name: str, spread: Spread, keep_first: bool) -> DataFrame:
@@ -94,14 +100,18 @@ def _with_removals(docs: DataFrame, name: str, spread: Spread, keep_first: bool)
     return with_facts(docs, document_key(), removals, lambda found: {name: found["positions"]})
 
 
-def _without_lines(docs: DataFrame, positions: str) -> DataFrame:
+def _without_lines(docs: DataFrame, positions: str, max_loss: float = 1.0) -> DataFrame:
     name = unused_name(docs)
     lines = F.col(name)
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
     rest = F.array_join(F.transform(staying, lambda position: lines[position]), "\n")
-    text = F.when(F.isnull(positions), F.col("text")).otherwise(rest)
-    split = docs.withColumn(name, F.split("text", "\n"))
-    return split.withColumn("text", text).drop(name, positions)
+    is_enough = F.octet_length(name) >= (1 - max_loss) * F.octet_length("text")
+    return (
+        docs.withColumn(name, F.when(F.isnotnull(positions), F.split("text", "\n")))
+        .withColumn(name, F.when(F.isnotnull(positions), rest))
+        .withColumn("text", F.when(is_enough, F.col(name)).otherwise(F.col("text")))
+        .drop(name, positions)
+    )
 
 
 def _occurrences(docs: DataFrame, site: str) -> DataFrame:
