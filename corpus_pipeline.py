@@ -4,7 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is a data folder wi
 ``documents``, ``labels`` and ``benchmark``. Its result is written as Parquet to the shared scratch
 space and read back as the next stage's ``docs``. All stages but the last return the columns that
 they were given, whatever their names. Null and empty texts pass through and end as no tokens,
-repeated rows end as one, and an empty table stays empty.
+repeated rows end as one, and an empty table stays empty. Every stage reads a very long text to its
+end. A value exactly at a threshold counts as reaching it, and of equal texts the lowest id stays.
 """
 
 from __future__ import annotations
@@ -33,9 +34,10 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Remove the lines that five or more sources share, and the documents that had no others.
 
     Each such line stays in the first document that has it, so one copy of a syndicated article
-    reaches the next stage. ``n_chars`` is brought up to date.
+    reaches the next stage. So do its edited copies, whole: a document that would lose most of its
+    text is left for that stage to judge. ``n_chars`` is brought up to date.
     """
-    cleaned = strip_boilerplate(docs, keep_first=True)
+    cleaned = strip_boilerplate(docs, keep_first=True, max_loss=0.5)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
