@@ -1,5 +1,6 @@
 """Winnowing against a comparison of every window. Items and documents are made up."""
 
+import hashlib
 import itertools
 import random
 
@@ -13,14 +14,19 @@ from tests.llm.support import (
     odd_documents,
     plain_words,
     prose,
+    sample_table,
 )
-from tests.support import rows_of
+from tests.support import data_folder, physical_plan, rows_of
 from tidebook.llm.decontamination import (
+    _benchmark_windows,
     _fingerprints,
+    _matches,
     _Winnowing,
     drop_contaminated,
     find_contamination,
 )
+from tidebook.llm.queries import benchmark_overlap
+from tidebook.workspace import materialize
 
 RESULT = ("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
 
@@ -55,7 +61,7 @@ def test_every_shared_window_is_found_among_many_equal_grams(spark, window, voca
 
 def test_a_third_of_the_grams_are_chosen_once_and_every_window_holds_one(spark):
     texts = frame(spark, "documents", [(1, " ".join(prose(1, 3_000)))])
-    chosen = _fingerprints(texts.withColumnRenamed("doc_id", "key"), _Winnowing(10))
+    chosen = _fingerprints(texts.withColumnRenamed("doc_id", "key"), [_Winnowing(10)])
     positions = [position for (position,) in rows_of(chosen, "position")]
     gaps = {after - before for before, after in itertools.pairwise([-1, *positions, 2_995])}
     assert gaps == {1, 2, 3, 4, 5}
@@ -95,3 +101,33 @@ def test_odd_documents_and_items(spark, as_if_large):
     benchmark = cluttered(frame(spark, "benchmark", items))
     found = find_contamination(documents(spark, odd_documents()), benchmark)
     assert rows_of(found, *RESULT) == brute_force(odd_documents(), items, 10)
+
+
+def test_a_stem_that_all_items_share_is_one_row_per_occurrence(spark):
+    stem = " ".join(f"q{number}" for number in range(11))
+    docs = documents(spark, [(doc, f"d{doc} {stem}") for doc in range(200)])
+    benchmark = frame(spark, "benchmark", [(item, f"{stem} a{item}") for item in range(300)])
+    assert _matches(docs, *_benchmark_windows(benchmark, 10)).count() == 2 * 200
+    found = rows_of(find_contamination(docs, benchmark), "n_hit", "item_ids")
+    assert found == [(11, list(range(300)))] * 200
+
+
+def test_all_schemes_share_one_scan(spark):
+    texts = materialize(frame(spark, "documents", [(1, " ".join(prose(1, 50)))]), "texts")
+    texts, schemes = texts.withColumnRenamed("doc_id", "key"), [*map(_Winnowing, (1, 2, 4, 8, 10))]
+    together = _fingerprints(texts, schemes)
+    assert physical_plan(together).count("FileScan") == 1
+    apart = [row for scheme in schemes for row in rows_of(_fingerprints(texts, [scheme]))]
+    assert rows_of(together) == sorted(apart)
+
+
+def test_the_sample_documents_match_a_comparison_of_every_window(spark):
+    def digest(ids: list[int]) -> str:
+        return hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
+
+    docs = sample_table("documents", "doc_id", "text")
+    expected = [
+        (*sizes, len(ids), digest(ids), hit)
+        for *sizes, ids, hit in brute_force(docs, sample_table("benchmark", "item_id", "text"), 10)
+    ]
+    assert rows_of(benchmark_overlap(spark, data_folder("sf0.001"))) == expected

@@ -10,6 +10,7 @@ fingerprint stands for in the benchmark, and compared with them word for word.
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,13 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.guards import InputError
-from tidebook.llm.frames import (
-    broadcast_if_small,
-    document_key,
-    lookup_table,
-    unused_name,
-    with_facts,
-)
+from tidebook.llm.frames import document_key, lookup_table, unused_name, with_facts
 from tidebook.operators.joins import union_by_name
 from tidebook.workspace import materialize
 
@@ -41,11 +36,11 @@ class _Winnowing:
     def gram(self) -> int:
         return self.span // 2 + 1
 
-    def with_choices(self, texts: DataFrame, length: Column) -> DataFrame:
-        """One row per run of ``length`` words, ``span`` or more, with the run's ``start``.
+    def with_choices(self, runs: DataFrame) -> DataFrame:
+        """Choose a k-gram among the ``span`` words from each ``start`` of :func:`_runs`.
 
-        Its ``fingerprint`` is the lowest k-gram hash in the first ``span`` words, the leftmost of
-        equals, and lies ``lead`` words in. It ``is_new`` unless the run before chose it too.
+        Its ``fingerprint`` is the lowest k-gram hash there, the leftmost of equals, and lies
+        ``lead`` words in. It ``is_new`` unless the run before chose it too.
         """
         start, fingerprint = F.col("start"), F.col("fingerprint")
         # Spark interprets lambdas, so only words are hashed in one and the rest is compiled.
@@ -59,9 +54,7 @@ class _Winnowing:
         lead = F.coalesce(*(F.when(gram == fingerprint, at) for at, gram in enumerate(inside)))
         just_entered = F.col("lead") == len(inside) - 1
         return (
-            texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-            .withColumn("start", F.explode(_positions(F.size("hashes") - length + 1)))
-            .withColumns(words)
+            runs.withColumns(words)
             .withColumns(grams)
             .withColumn("fingerprint", F.least(*inside) if len(inside) > 1 else inside[0])
             .withColumn("lead", lead)
@@ -91,18 +84,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
             "spans": F.coalesce(found["spans"], F.array()),
         }
 
-    return with_facts(docs, document_key(), _summaries(_matches(docs, benchmark, window)), added)
+    windows, schemes = _benchmark_windows(benchmark, window)
+    summaries = _summaries(_matches(docs, windows, schemes), windows)
+    return with_facts(docs, document_key(), summaries, added)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The unchanged rows in which :func:`find_contamination` finds nothing."""
     name = unused_name(docs)
-    leaks = _matches(docs, benchmark, window).select(F.col("key").alias(name)).distinct()
+    matches = _matches(docs, *_benchmark_windows(benchmark, window))
+    leaks = matches.select(F.col("key").alias(name)).distinct()
     return docs.join(lookup_table(leaks, "leaks"), document_key() == F.col(name), "left_anti")
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """Every occurrence of a window: ``key``, ``start``, ``length`` and ``item_id``."""
+def _benchmark_windows(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[_Winnowing]]:
+    """Each item's distinct windows, stored, and the schemes that they were winnowed with."""
     if window < 1:
         raise InputError("a window needs at least one word")
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
@@ -115,15 +111,25 @@ def _matches(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     schemes = [_Winnowing(span) for span in sorted(spans)]
 
     windows = union_by_name(*(_item_windows(items, scheme) for scheme in schemes))
-    windows = materialize(windows.distinct(), "windows")
-    phrases = broadcast_if_small(windows.select("phrase", "length", "item_id"))
+    return materialize(windows.distinct(), "windows"), schemes
+
+
+def _phrases(windows: DataFrame) -> DataFrame:
+    """The distinct windows. Those of the same items have the same digest in ``holders``."""
+    holders = F.bit_xor(F.xxhash64("item_id")).alias("holders")
+    return windows.groupBy("phrase", "length").agg(holders)
+
+
+def _matches(docs: DataFrame, windows: DataFrame, schemes: Sequence[_Winnowing]) -> DataFrame:
+    """One row per occurrence, however many items share it: ``key``, ``start`` and its phrase."""
+    phrases = lookup_table(_phrases(windows), "phrases")
     extents = windows.groupBy("fingerprint").agg(
         F.collect_set(F.struct("lead", "length")).alias("extents")
     )
     texts = docs.select(document_key().alias("key"), "text")
     start = F.col("position") - F.col("lead")
     hits = (
-        union_by_name(*(_fingerprints(texts, scheme) for scheme in schemes))
+        _fingerprints(texts, schemes)
         .join(lookup_table(extents, "extents"), "fingerprint")
         .select("key", "position", F.inline("extents"))
         .where(start >= 0)
@@ -141,16 +147,28 @@ def _matches(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
 
 def _item_windows(items: DataFrame, scheme: _Winnowing) -> DataFrame:
     """Each window with its fingerprint, which starts ``lead`` words into it."""
-    runs = scheme.with_choices(items.where(F.col("span") == scheme.span), F.col("length"))
+    runs = scheme.with_choices(_runs(items.where(F.col("span") == scheme.span), F.col("length")))
     return runs.select("item_id", "length", _phrase(), "fingerprint", "lead")
 
 
-def _fingerprints(texts: DataFrame, scheme: _Winnowing) -> DataFrame:
-    """Each chosen k-gram once, although neighbouring runs mostly choose the same."""
-    runs = scheme.with_choices(texts.select("key", _words().alias("words")), F.lit(scheme.span))
-    choice = F.struct((F.col("start") + F.col("lead")).alias("position"), "fingerprint")
+def _fingerprints(texts: DataFrame, schemes: Sequence[_Winnowing]) -> DataFrame:
+    """From one scan, each scheme's chosen k-grams, once although neighbouring runs often agree."""
+    start, shortest = F.col("start"), min(scheme.span for scheme in schemes)
+    runs = _runs(texts.select("key", _words().alias("words")), F.lit(shortest))
+    choice = F.struct((start + F.col("lead")).alias("position"), "fingerprint")
+    names = [f"choice{scheme.span}" for scheme in schemes]
+    for name, scheme in zip(names, schemes):
+        counts = F.col("is_new") & (start + scheme.span <= F.size("hashes"))
+        runs = scheme.with_choices(runs).withColumn(name, F.when(counts, choice))
     # A filter would be pushed below the hashes and compute each of them many times over.
-    return runs.select("key", F.inline(F.when(F.col("is_new"), F.array(choice))))
+    chosen = runs.select("key", F.inline(F.when(F.coalesce(*names).isNotNull(), F.array(*names))))
+    return chosen.where(F.isnotnull("fingerprint"))
+
+
+def _runs(texts: DataFrame, length: Column) -> DataFrame:
+    """One row per ``start`` of ``length`` of the ``words``, with the ``hashes`` of them all."""
+    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    return hashed.withColumn("start", F.explode(_positions(F.size("hashes") - length + 1)))
 
 
 def _gram_hash(word_hashes: list[str]) -> Column:
@@ -159,14 +177,14 @@ def _gram_hash(word_hashes: list[str]) -> Column:
     return reduce(lambda total, term: total.bitwiseXOR(term), terms)
 
 
-def _summaries(matches: DataFrame) -> DataFrame:
+def _summaries(matches: DataFrame, windows: DataFrame) -> DataFrame:
     """Per document, the matching items and the hit words as a count and as runs."""
     covered = F.transform(
         F.collect_set(F.struct("start", "length")),
         lambda place: F.sequence(place["start"], place["start"] + place["length"] - 1),
     )
     per_document = matches.groupBy("key").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.collect_set("holders").alias("holders"),
         F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit"),
     )
     firsts = F.filter("hit", lambda word, at: ~F.get("hit", at - 1).eqNullSafe(word - 1))
@@ -175,7 +193,18 @@ def _summaries(matches: DataFrame) -> DataFrame:
         firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end"))
     )
     n_hit = F.size("hit").alias("n_hit")
-    return per_document.select("key", "item_ids", n_hit, spans.alias("spans"))
+    found = materialize(per_document.select("key", "holders", n_hit, spans.alias("spans")), "found")
+
+    # Items are attached last, and once for all the phrases of a document that share them.
+    examples = _phrases(windows).groupBy("holders").agg(F.min("phrase").alias("phrase"))
+    members = windows.join(examples, "phrase").select("holders", "item_id")
+    items = (
+        found.select("key", F.explode("holders").alias("holders"))
+        .join(lookup_table(members, "members"), "holders")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    return found.drop("holders").join(items, "key")
 
 
 def _words() -> Column:
