@@ -5,10 +5,11 @@ import math
 import numpy as np
 import pytest
 
-from tests.llm.support import cluttered, components_of, frame
+from tests.llm.support import cluttered, components_of, frame, write_folder
 from tests.support import rows_of
 from tidebook.llm.embedding_duplicates import embedding_duplicate_groups
 from tidebook.llm.quantised import possible_pairs, quantise
+from tidebook.llm.queries import embedding_dedup
 
 
 def cosines(vectors: np.ndarray) -> np.ndarray:
@@ -33,16 +34,19 @@ def test_the_bound_keeps_every_close_pair_and_few_others(dimensions):
     assert set(zip(*np.nonzero(exact >= 0.9))) < possible <= set(zip(*np.nonzero(exact >= 0.86)))
 
 
-def test_links_and_components_over_many_tiles(spark, as_if_large):
+def test_links_and_components_over_many_tiles(spark, as_if_large, tmp_path):
     vectors = clusters(400, 16)
     vectors = np.concatenate([vectors, np.tile(vectors[5], (200, 1)), vectors[:30]])
     linked = (cosines(vectors) >= 0.9) & ~np.eye(len(vectors), dtype=bool)
     lowest = components_of(np.argwhere(linked).tolist())
     embeddings = frame(spark, "embeddings", enumerate(vectors))
-    assert rows_of(embedding_duplicate_groups(embeddings, tile_rows=64)) == [
+    expected = [
         (vec_id, links, lowest.get(vec_id, vec_id), lowest.get(vec_id, vec_id) == vec_id)
         for vec_id, links in enumerate(linked.sum(axis=1))
     ]
+    assert rows_of(embedding_duplicate_groups(embeddings, tile_rows=64)) == expected
+    folder = write_folder(tmp_path, embeddings=enumerate(vectors))
+    assert rows_of(embedding_dedup(spark, folder)) == expected
 
 
 def test_odd_vectors_and_a_cosine_exactly_at_the_threshold(spark):

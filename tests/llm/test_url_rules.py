@@ -1,12 +1,14 @@
 """The sweep against trying every rule on every URL. Hosts and rules are made up."""
 
 import random
+import re
 
 import pytest
 
-from tests.llm.support import cluttered, frame
-from tests.support import rows_of
+from tests.llm.support import cluttered, frame, in_order, sample_table
+from tests.support import data_folder, rows_of
 from tidebook.guards import InputError
+from tidebook.llm import queries
 from tidebook.llm.url_rules import judge_urls
 
 
@@ -69,3 +71,18 @@ def test_without_rules_the_default_decides(spark):
 def test_an_unknown_verdict_is_refused(spark):
     with pytest.raises(InputError, match="verdict"):
         judge_urls(frame(spark, "pages", []), frame(spark, "rules", [("net", "/", "deny")]))
+
+
+def test_the_sample_pages_match_trying_every_rule(spark):
+    expected = []
+    for page_id, url in sample_table("pages", "page_id", "url", size="sf0.01"):
+        parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
+        host, path = (parts[1].encode().lower().decode(), parts[2]) if parts else ("", "")
+        fitting = [
+            (len(name := rule["host"] + rule["path"]), name, rule["verdict"])
+            for rule in queries.URL_RULES
+            if f".{host}".endswith("." + rule["host"]) and path.startswith(rule["path"])
+        ]
+        expected.append((page_id, host, path, *max(fitting, default=(0, None, "allow"))[1:]))
+    assert len({row[3] for row in expected}) > 2
+    assert rows_of(queries.url_verdicts(spark, data_folder("sf0.01"))) == in_order(expected)
