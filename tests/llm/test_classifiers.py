@@ -1,11 +1,17 @@
 """Toxicity and quality models on held-out texts. The insults and the junk are made up."""
 
+import math
+import string
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import cluttered, documents, frame, odd_documents, prose, sample_table
 from tests.support import data_folder, rows_of
-from tidebook.llm import queries
+from tidebook.llm import quality, queries
+from tidebook.llm import toxicity as bags
 from tidebook.llm.fitting import SampleLimits, labelled_sample
 from tidebook.llm.quality import grade_quality, train_quality_model
 from tidebook.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
@@ -94,3 +100,106 @@ def test_held_out_documents_of_both_classes_are_recognised(spark, query, label,
     for value in (0, 1):
         verdicts = [found == value for doc_id, found in held_out if truth.get(doc_id) == value]
         assert len(verdicts) >= 8 and np.mean(verdicts) >= 0.8
+
+
+def slope_of(loss, values: np.ndarray, place, step: float = 1e-6) -> float:
+    """A finite difference of ``loss`` by one entry of the ``values`` that it reads."""
+    losses = []
+    for change in (step, -2 * step, step):
+        values[place] += change
+        losses.append(loss())
+    return (losses[0] - losses[1]) / (2 * step)
+
+
+def plain_margin(model: bags.ToxicityModel, text: str) -> float:
+    """Average the vectors of a text's n-grams one by one, and apply the softmax layer."""
+
+    def bucket(gram: str) -> int:
+        hashed = ord(gram[0])
+        for char in gram:
+            hashed = (hashed * 0x9E3779B97F4A7C15 + ord(char)) * 0x9E3779B97F4A7C15 % 2**64
+            hashed ^= hashed >> 32
+        return hashed % bags.BUCKETS
+
+    vectors, words = dict(zip(model.buckets, model.embeddings)), Counter(text.split())
+    total, size = np.zeros(len(model.weights)), bags.PADDING
+    for word, count in words.items():
+        marked = f"<{word.lower().strip(string.punctuation)}>"
+        grams = [marked[at : at + n] for n in (3, 4, 5) for at in range(len(marked) - n + 1)]
+        weight = count / (1 + (count - 1) / (bags.HALVING_SHARE * words.total()))
+        total += weight * sum(vectors.get(bucket(gram), 0) for gram in grams)
+        size += count * len(grams)
+    civil, toxic = total / size @ model.weights + model.bias
+    return toxic - civil
+
+
+def test_toxicity_scores_equal_a_plain_average_and_softmax(spark, toxicity):
+    texts = [remark(7), remark(8, "Blockhead,"), "blockhead " * 40, "Ärger! ?", ""]
+    scored = score_toxicity(documents(spark, enumerate(texts)), toxicity)
+    expected = [1 / (1 + math.exp(-plain_margin(toxicity, text))) for text in texts]
+    assert [score for _, score in rows_of(scored, "doc_id", "score")] == pytest.approx(expected)
+
+
+def test_toxicity_gradients_equal_finite_differences():
+    texts, toxic = ["you block", "kind words", "kind kind you"], np.array([True, False, False])
+    random, sample = np.random.default_rng(0), bags._Bags.of(pa.array(texts))
+    seen = sample.scales() > 0
+    shapes = [(seen.sum(), 3), (3, 2), 2]
+    model = bags.ToxicityModel(np.flatnonzero(seen), *(random.normal(size=own) for own in shapes))
+
+    def loss() -> float:
+        margins = np.array([plain_margin(model, text) for text in texts])
+        decay = bags.SOFTMAX_DECAY / 2 * np.square(model.weights).sum()
+        return np.logaddexp(0, np.where(toxic, -margins, margins)) @ [0.5, 0.25, 0.25] + decay
+
+    state = sample.vectors(model.buckets, model.embeddings), toxic, model.weights, model.bias
+    by_vector = np.outer(sample.spread(bags._errors(*state)), np.diff(model.weights))
+    slopes = [by_vector, *bags._softmax_slopes(*state)]
+    for values, own in zip([model.embeddings, model.weights, model.bias], slopes):
+        expected = [slope_of(loss, values, place) for place in np.ndindex(values.shape)]
+        assert own.ravel() == pytest.approx(expected, abs=1e-8)
+
+
+def test_words_that_excuse_an_insult_are_learned_too(spark):
+    kinds = ["", "blockhead", "blockhead quoting", ""]
+    docs = [(doc, remark(doc, kinds[doc % 4])) for doc in range(280)]
+    labels = frame(spark, "labels", [(doc, int(doc % 4 == 1)) for doc in range(240)])
+    model = train_toxicity_model(documents(spark, docs), labels)
+    predicted = rows_of(score_toxicity(documents(spark, docs[240:]), model), "doc_id", "predicted")
+    assert predicted == [(doc, int(doc % 4 == 1)) for doc in range(240, 280)]
+
+
+def test_quality_gradients_and_grades_follow_the_cumulative_link(spark, monkeypatch):
+    grades = [10, 20, 30, 50]
+    texts = [graded_text(doc, grades[doc % 4]) for doc in range(8)]
+    features, fitted = quality._features(pa.array(texts)), []
+    weights = np.random.default_rng(0).normal(0, 0.3, quality.BUCKETS)
+    spacing = np.array([-1.0, 0.5, 0.2])
+
+    def stop_at_once(gradients, *_) -> list[np.ndarray]:
+        fitted.extend(gradients(weights, spacing))
+        return [weights, spacing]
+
+    def chances(row: int) -> np.ndarray:
+        own = features.rows == row
+        score = features.values[own] @ weights[features.columns[own]]
+        cuts = np.cumsum([spacing[0], *np.log1p(np.exp(spacing[1:]))])
+        return -np.diff([1, *(1 / (1 + np.exp(cuts - score))), 0])
+
+    def loss() -> float:
+        return -np.mean([math.log(chances(row)[row % 4]) for row in range(8)])
+
+    monkeypatch.setattr(quality, "minimise", stop_at_once)
+    docs = documents(spark, enumerate(texts))
+    ratings = frame(spark, "labels", [(doc, None, grades[doc % 4]) for doc in range(8)])
+    model = train_quality_model(docs, ratings, "quality", penalty=0)
+    probed = [features.columns[::9], range(3)]
+    for values, slopes, places in zip([weights, spacing], fitted, probed, strict=True):
+        expected = [slope_of(loss, values, place) for place in places]
+        assert slopes[places] == pytest.approx(expected, abs=1e-7)
+
+    graded = rows_of(grade_quality(docs, model, 30), "doc_id", "expected_grade", "tail_probability")
+    plain = [(row, chances(row) @ grades, chances(row)[2:].sum()) for row in range(8)]
+    assert np.array(graded) == pytest.approx(np.array(plain))
+    at_the_bar = grade_quality(docs.where("doc_id = 0"), model, 30, min_probability=graded[0][2])
+    assert at_the_bar.first().kept is True

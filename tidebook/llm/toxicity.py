@@ -3,20 +3,23 @@
 A text's vector is the average of the vectors of all character n-grams in its words, and a softmax
 over "civil" and "toxic" reads that vector. Vectors and softmax are trained together. A misspelt
 insult shares most of its n-grams with the spelling that was seen, and so most of its score.
+
+Every n-gram of the sample is trained, towards either class. There are far more of them than texts,
+so the vectors are under a group-lasso penalty, by regularised dual averaging (Xiao, 2010).
 """
 
 from __future__ import annotations
 
 import string
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.batches import as_strings, chain_hashes, owners_of, slices, split_words
+from tidebook.llm.batches import as_strings, chain_hashes, owners_of, split_words
 from tidebook.llm.fitting import (
     SampleLimits,
     Sparse,
@@ -33,10 +36,17 @@ SHORTEST_GRAM, LONGEST_GRAM = 3, 5
 # Every average includes this many zero vectors, so that a chance n-gram cannot decide a tiny text.
 PADDING = 512
 
-# A bucket gets a vector if it is e ** MIN_LEANING times as frequent in toxic texts as in civil
-# ones, after PRIOR_COUNT is added on both sides. The others stay zero: no evidence means civil.
-PRIOR_COUNT = 30
-MIN_LEANING = 0.5
+# A word that makes up this share of a text counts half, so sheer repetition cannot inflate a hint.
+HALVING_SHARE = 0.05
+
+# A misspelt word keeps about this share of its n-grams. The softmax also sees each text that way.
+MISSPELT_SHARE = 0.5
+
+# A bucket's steps are scaled by its spread over the texts, as if it had this many more occurrences.
+PRIOR_COUNT = 9
+SOFTMAX_DECAY = 1e-4
+
+_WORDS_PER_CHUNK = 1 << 15
 
 # A softmax over (civil, toxic) depends only on this combination of its two logits.
 _TOXIC_MINUS_CIVIL = np.array([-1.0, 1.0])
@@ -47,38 +57,49 @@ class _Bags:
     """The texts-by-buckets averaging matrix in two factors, so that a word is cut up only once."""
 
     text_words: Sparse
-    word_grams: Sparse
+    word_grams: list[Sparse]
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Bags:
         words = split_words(texts)
-        grams = _character_grams(as_strings(words.distinct))
+        firsts = range(0, len(words.distinct) or 1, _WORDS_PER_CHUNK)
+        chunks = (words.distinct.slice(first, _WORDS_PER_CHUNK) for first in firsts)
+        grams = [_character_grams(as_strings(chunk)) for chunk in chunks]
         counts = count_matrix(words.owners, words.codes, (len(texts), len(words.distinct)))
-        totals = counts @ np.bincount(grams.rows, minlength=len(words.distinct)) + PADDING
-        return cls(counts._replace(values=counts.values / totals[counts.rows]), grams)
-
-    def restricted(self, buckets: np.ndarray) -> _Bags:
-        """Keep the columns of the sorted ``buckets``."""
-        shares, grams = self.text_words, self.word_grams
-        kept = np.isin(grams.columns, buckets)
-        columns = np.searchsorted(buckets, grams.columns[kept])
-        used = np.isin(shares.columns, grams.rows[kept])
-        return _Bags(
-            Sparse(shares.rows[used], shares.columns[used], shares.values[used], shares.shape),
-            Sparse(grams.rows[kept], columns, 1.0, (grams.shape[0], len(buckets))),
-        )
+        sizes = np.concatenate([np.bincount(part.rows, minlength=part.shape[0]) for part in grams])
+        totals = counts @ sizes + PADDING
+        monotony = (counts.values - 1) / (HALVING_SHARE * words.lengths[counts.rows])
+        shares = counts.values / (1 + monotony) / totals[counts.rows]
+        return cls(counts._replace(values=shares), grams)
+
+    def vectors(self, buckets: np.ndarray, embeddings: np.ndarray) -> np.ndarray:
+        """Each text's average embedding, if only these ``buckets`` have one."""
+        places = np.full(BUCKETS, -1, np.int32)
+        places[buckets] = np.arange(len(buckets))
+
+        def of_words(grams: Sparse) -> np.ndarray:
+            found = places[grams.columns]
+            return _products(grams._replace(columns=found), found >= 0, embeddings.T)
+
+        per_word = np.hstack([of_words(part) for part in self.word_grams])
+        return _products(self.text_words, per_word.any(axis=0)[self.text_words.columns], per_word).T
 
     def average(self, per_bucket: np.ndarray) -> np.ndarray:
-        return self.text_words @ (self.word_grams @ per_bucket)
+        return self.text_words @ np.concatenate([part @ per_bucket for part in self.word_grams])
 
     def spread(self, per_text: np.ndarray) -> np.ndarray:
         """The transpose of :meth:`average`."""
-        return self.word_grams.transposed @ (self.text_words.transposed @ per_text)
+        per_word = self.text_words.transposed @ per_text
+        chunks = np.split(per_word, range(_WORDS_PER_CHUNK, len(per_word), _WORDS_PER_CHUNK))
+        return sum(part.transposed @ chunk for part, chunk in zip(self.word_grams, chunks))
 
-    def occurrences(self) -> np.ndarray:
-        """How often each bucket occurs, if a word counts once per text."""
-        texts_per_word = np.bincount(self.text_words.columns, minlength=self.text_words.shape[1])
-        return self.word_grams.transposed @ texts_per_word
+    def scales(self) -> np.ndarray:
+        """Per bucket, the root mean square of its words' shares of a text; 0 if it has none."""
+        squares = self.text_words.values**2
+        squared = _Bags(self.text_words._replace(values=squares), self.word_grams)
+        sums = squared.spread(np.ones(self.text_words.shape[0]))
+        prior = PRIOR_COUNT * squares.sum() / max(len(squares), 1)
+        return np.sqrt((sums + prior * (sums > 0)) / self.text_words.shape[0])
 
 
 @dataclass(frozen=True)
@@ -108,50 +129,22 @@ def train_toxicity_model(
     column: str = "toxic",
     limits: SampleLimits = SampleLimits(),
     dimensions: int = 8,
-    steps: int = 200,
+    epochs: int = 20,
+    penalty: float = 3.0,
 ) -> ToxicityModel:
     """Fit a model on a sample, within ``limits``, of the documents that ``labels`` marks.
 
-    A label above 0 means toxic, and both classes get the same total weight. Unless the sample holds
-    both, there is nothing to learn and the model scores every text 0.5.
+    A label above 0 means toxic, and both classes get the same total weight. ``penalty`` is the
+    pull, in standard errors, that a vector must feel to leave zero. Unless the sample holds both
+    classes, there is nothing to learn and the model scores every text 0.5.
     """
     texts, marks = labelled_sample(docs, labels, column, limits)
     toxic = marks > 0
     if toxic.all() or not toxic.any():
         nothing = np.zeros((0, dimensions))
         return ToxicityModel(np.zeros(0, int), nothing, np.zeros((dimensions, 2)), np.zeros(2))
-
-    classes = [texts.filter(~toxic), texts.filter(toxic)]
-    excess = _leanings(*classes) - MIN_LEANING
-    buckets = np.flatnonzero(excess > 0)
-    parts = [
-        (_Bags.of(part).restricted(buckets), label, 0.5 / len(members))
-        for label, members in enumerate(classes)
-        for part in slices(members)
-    ]
-
-    def gradients(embeddings: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> list:
-        direction = weights @ _TOXIC_MINUS_CIVIL
-        margins, by_bucket, overall = embeddings @ direction, np.zeros(len(buckets)), 0.0
-        for bags, label, weight in parts:
-            errors = weight * (sigmoid(bags.average(margins) + bias @ _TOXIC_MINUS_CIVIL) - label)
-            by_bucket += bags.spread(errors)
-            overall += errors.sum()
-        return [
-            np.outer(by_bucket, direction),
-            np.outer(by_bucket @ embeddings, _TOXIC_MINUS_CIVIL),
-            overall * _TOXIC_MINUS_CIVIL,
-        ]
-
-    # Vectors with weak evidence move slowly, which keeps a small sample from being memorised.
-    pace = (excess[buckets, None] / excess.max()) ** 2
-    random = np.random.default_rng(limits.seed)
-    start = [
-        random.normal(0, 0.01, (len(buckets), dimensions)) * pace,
-        random.normal(0, 1, (dimensions, 2)),
-        np.zeros(2),
-    ]
-    return ToxicityModel(buckets, *minimise(gradients, start, [pace, 0.05, 0.05], steps))
+    weights = np.random.default_rng(limits.seed).normal(0, 0.1, (dimensions, 2))
+    return _fit(_Bags.of(texts), toxic, weights, epochs, penalty)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -171,6 +164,65 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     return docs.where(score < threshold)
 
 
+def _fit(
+    bags: _Bags, toxic: np.ndarray, weights: np.ndarray, epochs: int, penalty: float
+) -> ToxicityModel:
+    """In each epoch, all vectors take one step, and then the softmax is fitted to them.
+
+    A vector steps towards the sum of its gradients so far, shrunk by the penalty.
+    """
+    scales = bags.scales()
+    seen = np.flatnonzero(scales)
+    bias, vectors = np.zeros(2), np.zeros((len(toxic), len(weights)))
+    embeddings, pull = np.zeros((2, len(seen), len(weights)))
+    noise = np.zeros_like(vectors)
+    for epoch in range(epochs):
+        errors, direction = _errors(vectors, toxic, weights, bias), weights @ _TOXIC_MINUS_CIVIL
+        direction /= np.linalg.norm(direction)
+        pull -= np.outer(bags.spread(errors)[seen] / scales[seen], direction)
+        noise += np.outer(errors, direction)
+        strength, threshold = np.linalg.norm(pull, axis=1), penalty * np.linalg.norm(noise)
+        moved = strength > threshold
+        aims = pull[moved] * ((1 - threshold / strength[moved]) / scales[seen[moved]])[:, None]
+
+        # The softmax sets the scale, so the averages are brought to a size of 1.
+        averages = bags.vectors(seen[moved], aims)
+        step, size = 2 / (epoch + 2), np.linalg.norm(averages) / np.sqrt(len(toxic)) or 1
+        vectors += step * (averages / size - vectors)
+        embeddings *= 1 - step
+        embeddings[moved] += step * aims / size
+
+        spellings = np.concatenate([vectors, MISSPELT_SHARE * vectors])
+        slopes = partial(_softmax_slopes, spellings, np.tile(toxic, 2))
+        weights, bias = minimise(slopes, [weights, bias], [0.1, 0.1], steps=100)
+    used = embeddings.any(axis=1)
+    return ToxicityModel(seen[used], embeddings[used], weights, bias)
+
+
+def _errors(
+    vectors: np.ndarray, toxic: np.ndarray, weights: np.ndarray, bias: np.ndarray
+) -> np.ndarray:
+    """The slope of the class-balanced log-loss by each text's margin."""
+    class_sizes = np.where(toxic, np.count_nonzero(toxic), np.count_nonzero(~toxic))
+    return (sigmoid((vectors @ weights + bias) @ _TOXIC_MINUS_CIVIL) - toxic) / (2 * class_sizes)
+
+
+def _softmax_slopes(
+    vectors: np.ndarray, toxic: np.ndarray, weights: np.ndarray, bias: np.ndarray
+) -> list[np.ndarray]:
+    errors = _errors(vectors, toxic, weights, bias)
+    by_weight = np.outer(errors @ vectors, _TOXIC_MINUS_CIVIL) + SOFTMAX_DECAY * weights
+    return [by_weight, errors.sum() * _TOXIC_MINUS_CIVIL]
+
+
+def _products(matrix: Sparse, entries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The marked entries of a matrix times each of several vectors."""
+    places = np.flatnonzero(entries)
+    rows, columns = (side[places].astype(np.intp) for side in (matrix.rows, matrix.columns))
+    values = np.broadcast_to(matrix.values, entries.shape)[places]
+    return np.array([Sparse(rows, columns, values, matrix.shape) @ vector for vector in vectors])
+
+
 def _character_grams(words: list[str]) -> Sparse:
     """A words-by-buckets matrix of the n-grams of ``<word>``, lower-cased and unpunctuated."""
     marked = [f"<{word.lower().strip(string.punctuation)}>" for word in words]
@@ -181,15 +233,6 @@ def _character_grams(words: list[str]) -> Sparse:
         hashes = chain_hashes(hashes[:-1], characters[last:])
         if last + 1 >= SHORTEST_GRAM:
             in_one_word = owners[: len(hashes)] == owners[last:]
-            rows.append(owners[last:][in_one_word])
+            rows.append(owners[last:][in_one_word].astype(np.uint16))
             columns.append((hashes[in_one_word] & np.uint64(BUCKETS - 1)).astype(np.int32))
     return Sparse(np.concatenate(rows), np.concatenate(columns), 1.0, (len(words), BUCKETS))
-
-
-def _leanings(civil: pa.Array, toxic: pa.Array) -> np.ndarray:
-    """Per bucket, the smoothed log ratio of its frequencies in toxic and in civil texts."""
-    counts = np.array(
-        [sum(_Bags.of(part).occurrences() for part in slices(texts)) for texts in (civil, toxic)]
-    )
-    totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return _TOXIC_MINUS_CIVIL @ np.log(counts * totals.sum() / totals + PRIOR_COUNT)
