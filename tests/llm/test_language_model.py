@@ -10,16 +10,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, in_order, odd_documents, sample_table, spaced_words
-from tests.support import data_folder, rows_of
-from tidebook.llm import queries
+from tests.support import columns_frame, data_folder, rows_of
+from tidebook.llm import frames, queries
 from tidebook.llm.batches import pack_numbers
+from tidebook.llm.bigrams import count_bigrams
+from tidebook.llm.class_maps import BroadcastClasses, class_map
 from tidebook.llm.language_model import (
     ClassSettings,
     encode_corpus,
     score_corpus,
     train_class_model,
 )
-from tidebook.llm.word_classes import count_bigrams, exchange_classes
+from tidebook.llm.word_classes import exchange_classes
+from tidebook.workers import prepare_workers
 from tidebook.workspace import materialize
 
 GRAMMAR = [["the", "a", "some"], ["cat", "dog", "bird", "fish"], ["runs", "sleeps"]]
@@ -36,15 +39,22 @@ def likelihood(bigrams: np.ndarray, classes: np.ndarray) -> float:
     return cells @ np.log(cells) - 2 * sizes @ np.log(sizes)
 
 
+def exchanged(spark, words: np.ndarray, start: list[int], shards: int, sweeps: int) -> tuple:
+    """The classes and the class bigrams after clustering a cycle of word numbers."""
+    prepare_workers(spark)
+    sequences = spark.createDataFrame([(pack_numbers(words),)], "numbers binary")
+    table, count = materialize(count_bigrams(sequences, shards), "bigrams"), max(start) + 1
+    kinds = columns_frame(spark, number=range(len(start)), kind=start)
+    classes, pairs = exchange_classes(class_map(kinds, table, shards, count), count, sweeps)
+    return np.array([kind for _, kind in rows_of(classes.classify(kinds.drop("kind")))]), pairs
+
+
 @pytest.mark.parametrize("shards", [1, 5])
 def test_exchange_ends_where_no_single_move_helps(spark, shards):
     words = np.random.default_rng(3).zipf(1.3, 3_000) % 25
     bigrams = np.zeros((25, 25))
     np.add.at(bigrams, (np.roll(words, 1), words), 1)
-    sequences = spark.createDataFrame([(pack_numbers(words),)], "numbers binary")
-    table = materialize(count_bigrams(sequences, shards), "bigrams")
-    start = np.array([0, *(1 + np.arange(24) % 4)], np.uint8)
-    classes, pairs = exchange_classes(table, shards, start, 5, max_sweeps=50)
+    classes, pairs = exchanged(spark, words, [0, *[1, 2, 3, 4] * 6], shards, sweeps=50)
     assert (pairs == class_bigrams(bigrams, classes, 5)).all()
     assert (classes == 0).tolist() == [True] + [False] * 24
     for word, target in itertools.product(range(1, 25), range(1, 5)):
@@ -52,6 +62,26 @@ def test_exchange_ends_where_no_single_move_helps(spark, shards):
         assert likelihood(bigrams, moved) <= likelihood(bigrams, classes) + 1e-6
 
 
+def test_tied_gains_go_to_the_lowest_class_and_move_no_word_needlessly(spark):
+    classes, _ = exchanged(spark, np.tile([0, 1, 2], 50), [0, 3, 3], shards=1, sweeps=3)
+    assert list(classes) == [0, 1, 3]
+
+
+def test_a_vocabulary_too_large_to_broadcast_gets_the_same_classes(spark, monkeypatch):
+    rows = sample_table("documents", "doc_id", "text")[:30]
+    corpus = encode_corpus(documents(spark, rows), block_bytes=10_000)
+    tokens = sum(len(spaced_words(text)) + 1 for _, text in rows)
+    settings = ClassSettings(classes=8, max_sweeps=1)
+    small = train_class_model(corpus, settings, shard_tokens=tokens // 6)
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 100)
+    monkeypatch.setattr(BroadcastClasses, "with_rows", None)
+    large = train_class_model(corpus, settings, shard_tokens=tokens // 6)
+    assert rows_of(large.vocabulary) == rows_of(small.vocabulary)
+    assert large.tokens == tokens and (large.transitions == small.transitions).all()
+    score, base = score_corpus(corpus, large).groupBy().sum("score", "base_score").first()
+    assert score > base + tokens / 10
+
+
 def test_parts_of_speech_become_classes_and_scores_follow_the_formula(spark):
     draw = random.Random(5)
     texts = [" ".join(map(draw.choice, GRAMMAR * 2)) for _ in range(200)]
@@ -68,12 +98,20 @@ def test_parts_of_speech_become_classes_and_scores_follow_the_formula(spark):
     counts, sizes, types = Counter(tokens), Counter(map(kind.get, tokens)), Counter(kind.values())
     steps = Counter(itertools.pairwise(map(kind.get, [b"", *tokens])))
 
-    def probability(previous: bytes, token: bytes) -> float:
-        before, own = kind[previous], kind[token]
+    def shares(token: bytes) -> dict[int, float]:
+        """An unseen word is in each class by its share of the nine words, with one word added."""
+        unseen = {own: (types[own] + (types[own] + 1) / 12) / 10 for own in (1, 2, 3)}
+        return {kind[token]: 1} if token in kind else unseen
+
+    def in_classes(before: int, own: int, token: bytes) -> float:
         step = (steps[before, own] + (sizes[own] + 1) / (len(tokens) + 4)) / (sizes[before] + 1)
         return step * ((counts[token] + 1) / (sizes[own] + types[own] + 1) if token else 1)
 
-    probes = ["The cat runs", "runs cat the", ""]
+    def probability(previous: bytes, token: bytes) -> float:
+        ways = itertools.product(shares(previous).items(), shares(token).items())
+        return sum(p * q * in_classes(before, own, token) for (before, p), (own, q) in ways)
+
+    probes = ["The cat runs", "runs cat the", "", "the newt runs", "wholly unheard"]
     scores = score_corpus(encode_corpus(documents(spark, enumerate(probes))), model)
     chains = (itertools.pairwise([b"", *spaced_words(text), b""]) for text in probes)
     expected = [sum(math.log10(probability(*step)) for step in chain) for chain in chains]

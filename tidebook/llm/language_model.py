@@ -35,8 +35,11 @@ from tidebook.llm.batches import (
     split_words,
     unpack_numbers,
 )
+from tidebook.llm.bigrams import count_bigrams
+from tidebook.llm.class_maps import class_map
 from tidebook.llm.frames import ids_and_texts
-from tidebook.llm.word_classes import count_bigrams, exchange_classes
+from tidebook.llm.word_classes import exchange_classes
+from tidebook.sources.tables import write_parquet
 from tidebook.workers import prepare_workers
 from tidebook.workspace import materialize, scratch_folder, short_lived_scratch
 
@@ -95,7 +98,8 @@ def encode_corpus(
 
     A text's tokens are its words, split at ASCII white space and with A to Z lower-cased, and one
     end token; a null or empty text has only that. Models learn from the rows where ``training`` is
-    true, by default all. Repeated rows count as often as they occur.
+    true, by default all. Repeated rows count as often as they occur. A very long text stays whole,
+    in one block.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,20 +128,15 @@ def train_class_model(
         total = corpus.select(F.explode("counts").alias("count")).agg(F.sum("count")).first()[0]
         shards = 1 + (total or 0) // shard_tokens
         numbered = materialize(_number_words(corpus, shards, settings), "words")
-        start = _starting_classes(numbered, shards, settings.classes)
+        start = _starting_classes(numbered, settings.classes)
+        location = scratch_folder(spark, "vocabulary")
         with short_lived_scratch(spark):
             sequences = _store_large_rows(_training_sequences(corpus, numbered), "sequences")
             bigrams = _store_large_rows(count_bigrams(sequences, shards), "bigrams", "shard")
-            classes, pairs = exchange_classes(
-                bigrams, shards, start, settings.classes, settings.max_sweeps
-            )
-    shared = spark.sparkContext.broadcast(classes)
-
-    @F.arrow_udf("int")
-    def class_of(numbers: pa.Array) -> pa.Array:
-        return pa.array(shared.value[numbers.to_numpy()], pa.int32())
-
-    classified = materialize(numbered.withColumn("kind", class_of("number")), "vocabulary")
+            classes = class_map(start, bigrams, shards, settings.classes)
+            classes, pairs = exchange_classes(classes, settings.classes, settings.max_sweeps)
+            classified = write_parquet(classes.classify(numbered), location)
+            classes.release()
     vocabulary = classified.select("word", "count", "kind")
 
     tokens = pairs.sum(axis=1)
@@ -250,29 +249,17 @@ def _number_words(corpus: DataFrame, shards: int, settings: ClassSettings) -> Da
     )
 
 
-def _starting_classes(numbered: DataFrame, shards: int, count: int) -> np.ndarray:
-    """By word number: the end has class 0, and the words are dealt to the others in turn.
+def _starting_classes(numbered: DataFrame, count: int) -> DataFrame:
+    """Each ``number``'s ``kind``: the end has class 0, and words are dealt to the others in turn.
 
     Words seen once go by their ending instead. Dealt evenly, they make all classes look alike.
     """
-    dtype = np.min_scalar_type(count - 1)
-
-    def gather(words: pa.Table) -> pa.Table:
-        kinds = words.sort_by("number")["kind"].to_numpy().astype(dtype)
-        return pa.table({"shard": words["shard"][:1], "kinds": [kinds.tobytes()]})
-
     number, is_end = F.col("number"), F.length("word") == 0
-    last, end = numbered.agg(F.max(number), F.max(F.when(is_end, number))).first()
+    end = numbered.where(is_end).agg(F.max(number)).first()[0]
     rank = number - (number > (end or 0)).cast("long")
     place = F.when(F.col("count") == 1, F.col("group")).otherwise(rank)
     kind = F.when(is_end, 0).otherwise(1 + place % (count - 1))
-    words = numbered.select((number % shards).alias("shard"), number, kind.alias("kind"))
-    gathered = words.groupBy("shard").applyInArrow(gather, "shard long, kinds binary")
-    classes = np.zeros(1 + (last or 0), dtype)
-    for shard, packed in gathered.collect():
-        kinds = np.frombuffer(packed, dtype)
-        classes[shard::shards][: len(kinds)] = kinds
-    return classes
+    return numbered.select(number, kind.alias("kind"))
 
 
 def _training_sequences(corpus: DataFrame, numbered: DataFrame) -> DataFrame:

@@ -52,8 +52,9 @@ def near_duplicate_groups(
     ``component_id`` is the lowest id reachable through links, and that document is ``kept``. A
     similarity exactly at the threshold links. Null and wordless texts link with nothing. Nor do
     rows with a null id, which are kept and have a null component. Rows that share an id share a
-    component, and the links of all their texts count. ``cell_bytes`` is about the most text that a
-    task compares at once; it does not affect the result.
+    component, and the links of all their texts count. A very long text counts with all its
+    shingles. ``cell_bytes`` is about the most text that a task compares at once; it does not affect
+    the result.
     """
     sketches = _sketches(docs, method)
     components = _components(docs, sketches, method, cell_bytes)

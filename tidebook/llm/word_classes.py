@@ -1,162 +1,85 @@
 """Exchange clustering: word classes under which a class bigram model fits the corpus best.
 
-Words are numbered, and word ``n`` is row ``n // shards`` of shard ``n % shards``. A table holds,
-per shard, the exact counts of all words that follow and precede each of its words. Tasks choose the
-moves. They are sent the matrix of class bigrams and the classes, a byte for each word.
+Tasks choose the moves, shard by shard. They are sent the matrix of class bigrams, and a class map
+gives them the classes of their words' neighbours.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.batches import offsets_of, pack_numbers, unpack_numbers
-
-BIGRAM_SCHEMA = (
-    "shard long, following binary, following_counts binary, "
-    "preceding binary, preceding_counts binary"
-)
+from tidebook.llm.batches import as_lists, offsets_of
+from tidebook.llm.bigrams import SIDES, Neighbours
+from tidebook.llm.class_maps import CLASS_SCHEMA, ClassMap, Shard
 
 # Shards do not see each other's moves, so a sweep lets them move in turns.
 TURNS = 3
 # Words weighed in one step: no more than so many, with about this share of all tokens.
 STEP_WORDS = 1_024
 STEP_SHARE = 1 / 256
-MERGE_ENTRIES = 1 << 20
 
-_NEIGHBOUR_BITS = 32
 _LEAST_GAIN = 1e-6
 
 
-class Neighbours(NamedTuple):
-    """How often ``words`` stand on one side of a shard's ``rows``, which are in ascending order."""
-
-    rows: np.ndarray
-    words: np.ndarray
-    counts: np.ndarray
-
-    def between(self, first: int, end: int) -> Neighbours:
-        part = slice(*np.searchsorted(self.rows, [first, end]))
-        return Neighbours(self.rows[part] - first, self.words[part], self.counts[part])
-
-    def where(self, mask: np.ndarray) -> Neighbours:
-        chosen = np.flatnonzero(mask)
-        return Neighbours(*(column[chosen] for column in self))
-
-
-def count_bigrams(sequences: DataFrame, shards: int) -> DataFrame:
-    """One row of ``BIGRAM_SCHEMA`` per shard, from packed word ``numbers`` read as cycles."""
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in batch["numbers"]:
-                numbers = unpack_numbers(packed)
-                homes = (numbers % shards).astype(np.min_scalar_type(shards))
-                order, bounds = np.argsort(homes, kind="stable"), offsets_of(np.bincount(homes))
-                for shard in np.flatnonzero(np.diff(bounds)):
-                    places = order[bounds[shard] : bounds[shard + 1]]
-                    rows = numbers[places] // shards << _NEIGHBOUR_BITS
-                    sides = (rows | numbers.take(places + step, mode="wrap") for step in (1, -1))
-                    yield _shard_row(shard, [np.unique(keys, return_counts=True) for keys in sides])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, pieces in itertools.groupby(_rows(batches), lambda row: row[0].as_py()):
-            sides = [], []
-            for _, *packed in pieces:
-                for parts, gaps, counts in zip(sides, packed[::2], packed[1::2]):
-                    parts.append((unpack_numbers(gaps).cumsum(), unpack_numbers(counts)))
-                    merged, *waiting = (len(keys) for keys, _ in parts)
-                    if sum(waiting) > max(merged, MERGE_ENTRIES):
-                        parts[:] = [_sum_by_key(parts)]
-            yield _shard_row(shard, [_sum_by_key(parts) for parts in sides])
-
-    return (
-        sequences.mapInArrow(deal, BIGRAM_SCHEMA)
-        .repartitionById(shards, F.col("shard").cast("int"))
-        .sortWithinPartitions("shard")
-        .mapInArrow(merge, BIGRAM_SCHEMA)
-    )
-
-
-def exchange_classes(
-    bigrams: DataFrame, shards: int, start: np.ndarray, count: int, max_sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
+def exchange_classes(start: ClassMap, count: int, max_sweeps: int) -> tuple[ClassMap, np.ndarray]:
     """Every word's class, and how often each of the ``count`` classes is followed by each.
 
     The boundary between texts starts in class 0 and has it to itself. A sweep offers every other
-    word the class where the likelihood gains most, until one moves none. If several shards' moves
-    do harm together, half of the shards wait for the next sweep, so the likelihood only rises.
+    word the class where the likelihood gains most, the lowest of equals, until one moves none; a
+    word stays if its own class is as good. If several shards' moves do harm together, half of the
+    shards wait for the next sweep, so the likelihood only rises.
     """
-    broadcast = bigrams.sparkSession.sparkContext.broadcast
-    classes, shared = start, broadcast(start)
-    pairs = _class_bigrams(bigrams, shards, shared, count)
-    draw = np.random.default_rng(0)
-    for _ in range(max_sweeps):
+    classes, pairs = start, _class_bigrams(start, count)
+    shards, turns = start.shards, min(TURNS, start.shards)
+    bounds = [shards * turn // turns for turn in range(turns + 1)]
+    for sweep in range(max_sweeps):
         before = classes
-        for turn in np.array_split(draw.permutation(shards), min(TURNS, shards)):
-            due = bigrams.where(F.col("shard").isin(turn.tolist()))
-            proposed = _propose(due, shards, shared, pairs)
-            movers = [shard for shard in turn if shard in proposed]
-            while movers:
-                trial = classes.copy()
-                for shard in movers:
-                    trial[shard::shards] = np.frombuffer(proposed[shard], classes.dtype)
-                offered = broadcast(trial)
-                counted = _class_bigrams(bigrams, shards, offered, count)
+        # Shifting by half a turn puts those first that may have had to wait.
+        place = (F.col("shard") + sweep * (shards // (2 * turns) + 1)) % shards
+        for first, end in itertools.pairwise(bounds):
+            proposals = _propose(classes, place.between(first, end - 1), pairs)
+            for trial in classes.trials(proposals, place):
+                counted = _class_bigrams(trial, count)
                 if _improvement(pairs, counted) > 0:
-                    shared.destroy()
-                    classes, shared, pairs = trial, offered, counted
+                    classes.release()
+                    classes, pairs = trial, counted
                     break
-                offered.destroy()
-                movers = movers[: len(movers) // 2]
+                trial.release()
         if classes is before:
             break
-    shared.destroy()
     return classes, pairs
 
 
-def _class_bigrams(bigrams: DataFrame, shards: int, shared: Broadcast, count: int) -> np.ndarray:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, pairs = shared.value, np.zeros((count, count))
-        for shard, *packed in _rows(batches):
-            rows, words, counts = _neighbours(*packed)
-            own = classes[shard.as_py() :: shards]
-            pairs += _tally(own[rows], classes[words], counts, pairs.shape)
-        yield pa.record_batch({"pairs": [pack_numbers(pairs.ravel())]})
-
-    following = _one_task_per_core(bigrams.select("shard", "following", "following_counts"))
-    sums = following.mapInArrow(add_up, "pairs binary").toArrow()["pairs"]
-    return sum(map(unpack_numbers, sums), np.zeros(count * count)).reshape(count, count)
-
+def _class_bigrams(classes: ClassMap, count: int) -> np.ndarray:
+    def add_up(shards: Iterator[Shard]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros((count, count))
+        for _, own, [(rows, words, counts)], known in shards:
+            pairs += _tally(known[own][rows], known[words], counts, pairs.shape)
+        yield pa.record_batch({"cell": np.arange(pairs.size), "count": pairs.ravel()})
 
-def _propose(
-    bigrams: DataFrame, shards: int, shared: Broadcast, pairs: np.ndarray
-) -> dict[int, bytes]:
-    """The new classes of each shard in which a word would move."""
+    parts = classes.visit(F.lit(True), SIDES[:1], add_up, "cell long, count double")
+    cells, sums = parts.groupBy("cell").sum("count").toArrow().columns
+    return _tally(*np.divmod(cells.to_numpy(), count), sums.to_numpy(), (count, count))
 
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, *packed in _rows(batches):
-            classes = shared.value.copy()
-            own = np.arange(shard.as_py(), len(classes), shards)
-            _sweep(own, _neighbours(*packed[:2]), _neighbours(*packed[2:]), classes, pairs)
-            if (classes[own] != shared.value[own]).any():
-                yield pa.record_batch({"shard": [shard], "classes": [classes[own].tobytes()]})
 
-    proposals = _one_task_per_core(bigrams).mapInArrow(propose, "shard long, classes binary")
-    return dict(proposals.collect())
+def _propose(classes: ClassMap, is_due: Column, pairs: np.ndarray) -> DataFrame:
+    """The new classes of each due shard in which a word would move."""
 
+    def propose(shards: Iterator[Shard]) -> Iterator[pa.RecordBatch]:
+        for number, own, sides, known in shards:
+            moved = known.copy()
+            _sweep(own, *sides, moved, pairs)
+            new = as_lists(moved[own].astype(np.int16), np.array([0, len(own)]))
+            row = pa.record_batch({"shard": [number], "classes": new})
+            yield row.filter([bool((moved[own] != known[own]).any())])
 
-def _one_task_per_core(bigrams: DataFrame) -> DataFrame:
-    """There are many passes, and a task costs about as much to start as a shard does to count."""
-    cores = bigrams.sparkSession.sparkContext.defaultParallelism
-    return bigrams.select("shard", *bigrams.drop("shard").columns).coalesce(cores)
+    return classes.visit(is_due, SIDES, propose, CLASS_SCHEMA)
 
 
 def _sweep(
@@ -280,31 +203,3 @@ def _tally(
 ) -> np.ndarray:
     cells = rows.astype(np.int64, copy=False) * shape[1] + columns
     return np.bincount(cells, counts, shape[0] * shape[1]).astype(float, copy=False).reshape(shape)
-
-
-def _sum_by_key(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.flatnonzero(np.diff(keys, prepend=-1))
-    return keys[starts], np.add.reduceat(counts[order], starts)
-
-
-def _shard_row(shard: int, sides: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    row = {"shard": [shard]}
-    for name, (keys, counts) in zip(("following", "preceding"), sides):
-        row[name] = [pack_numbers(np.diff(keys, prepend=0))]
-        row[f"{name}_counts"] = [pack_numbers(counts)]
-    return pa.record_batch(row)
-
-
-def _neighbours(gaps: pa.BinaryScalar, counts: pa.BinaryScalar) -> Neighbours:
-    keys = unpack_numbers(gaps)
-    rows = keys.cumsum(out=keys) >> _NEIGHBOUR_BITS
-    keys &= (1 << _NEIGHBOUR_BITS) - 1
-    return Neighbours(rows, keys, unpack_numbers(counts))
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, ...]]:
-    for batch in batches:
-        yield from zip(*batch.columns)
