@@ -101,12 +101,11 @@ class Loader:
             self.checkpoint.save(latest)
 
     def _load(self, documents: DataFrame) -> int:
-        dataset = self.zone.dataset
-        rows = docs.records(self.zone.by_hour(documents), dataset)
+        dataset, by_hour = self.zone.dataset, self.zone.by_hour(documents)
         row_count, _ = run_together(
             self.zone.spark,
             [
-                lambda: self.table.replace_hours(rows),
+                lambda: self.table.replace_hours(docs.records(by_hour, dataset)),
                 lambda: set_aside(documents, dataset, self.quarantine),
             ],
         )
