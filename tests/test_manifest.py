@@ -7,12 +7,13 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan, rows_of, write_file
+from tests.support import physical_plan, rows_of, write_file, write_tables
+from tidebook.guards import InputError
 from tidebook.operators.documents import records
 from tidebook.schemas import PRICES
 from tidebook.sources import manifest
 from tidebook.sources.manifest import FileTree, list_files
-from tidebook.sources.raw_zone import RawTree
+from tidebook.sources.raw_zone import RawTree, archive_in
 
 HOUR = "year=2025/month=05/day=01/hour=00"
 
@@ -91,3 +92,18 @@ def test_a_file_is_cut_after_each_ending(tmp_path, monkeypatch, read_bytes, name
     (tmp_path / name).write_bytes(content)
     tree = FileTree("mounted:/raw", tmp_path.as_uri())
     assert list(tree.parts(f"mounted:/raw/{name}", b"<end>")) == parts
+
+
+def test_an_archive_is_restored_file_by_file_and_only_into_a_new_tree(spark, tmp_path):
+    bodies = {f"{HOUR}/a.json": "[{}]", f"{HOUR}/_b.gz": "é", "by hand/100%20.json": ""}
+    rows = [(f"{PRICES.raw_prefix}/{name}", None, body) for name, body in bodies.items()]
+    archive = archive_in(spark, write_tables(tmp_path / "in", raw_price_files=rows), PRICES)
+    tree = tmp_path / "tree"
+    assert archive.unpack(str(tree)) == 3
+    files = [file for file in tree.rglob("*") if file.is_file()]
+    assert {str(file.relative_to(tree)): file.read_text() for file in files} == bodies
+    with pytest.raises(InputError, match="already exists"):
+        archive.unpack(str(tree))
+    write_tables(tmp_path / "in", raw_price_files=[("a/../../b.json", None, "[]")])
+    with pytest.raises(InputError, match="would not lie below"):
+        archive.unpack(str(tmp_path / "other"))

@@ -39,7 +39,7 @@ from tidebook.sources.files import publish_tables, read_export
 from tidebook.sources.hourly import HourlyTable
 from tidebook.sources.keyed import KeyedTable
 from tidebook.sources.lake import Lake
-from tidebook.sources.raw_zone import RawTree, open_raw_zone
+from tidebook.sources.raw_zone import RawArchive, open_raw_zone
 from tidebook.sources.tables import read_processed, stream_parquet, write_parquet
 from tidebook.streaming import files, orders, prices
 from tidebook.workspace import release_scratch
@@ -172,10 +172,9 @@ def list_files(spark: SparkSession, args: Args) -> DataFrame:
 
 
 def unpack(spark: SparkSession, args: Args) -> None:
-    """Write a raw archive's usable files out as a tree."""
-    dataset = DATASETS[args.dataset]
-    documents = open_raw_zone(spark, args.raw, dataset).documents()
-    catalog.unpack(documents, RawTree(spark, args.output, dataset))
+    """Restore the files of a raw archive as a new tree."""
+    count = RawArchive(spark, args.raw, DATASETS[args.dataset]).unpack(args.output)
+    log.info("Restored %d files in %s", count, args.output)
 
 
 def crawl(spark: SparkSession, args: Args) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Restoring raw archives, making the market tables known to SQL, and exporting query results."""
+"""Making the market tables known to SQL, and exporting query results."""
 
 from __future__ import annotations
 
@@ -7,25 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.functions.values import without_nan
-from tidebook.guards import InputError
-from tidebook.operators.documents import usable_documents
 from tidebook.sources import storage
 from tidebook.sources.files import read_export, write_export
-from tidebook.sources.hourly import hour_folders
-from tidebook.sources.raw_zone import RawTree
 from tidebook.sources.tables import read_table, table_path
 from tidebook.workspace import run_together
 
 MARKET_TABLES = ("market_prices", "market_orders", "market_regions", "trade_hubs")
 
 
-def unpack(documents: DataFrame, tree: RawTree) -> None:
-    """Write an archive's usable documents out as a new tree."""
-    if hour_folders(tree.spark, tree.location):
-        raise InputError(f"the raw tree {tree.location} already holds documents")
-    tree.append(usable_documents(documents, tree.dataset))
-
-
 def register_market_tables(spark: SparkSession, data_dir: str) -> None:
     """Make those market tables that a data folder has known to SQL by name, with NaN as null."""
 

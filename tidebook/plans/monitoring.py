@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions import paths
 from tidebook.functions.times import timestamp
 from tidebook.model.encoder import FEATURES
 from tidebook.operators import documents as docs
@@ -84,11 +83,9 @@ def landed_features(stored: CleanPrices, zone: RawZone) -> DataFrame:
 
 
 def _tally(zone: RawZone, table: DataFrame) -> DataFrame:
-    dataset = zone.dataset
-    raw = docs.records(spread(zone.documents()), dataset, dataset.core_fields)
-    # Listed after the documents, so that a file landing in between cannot leave an hour out.
-    hour = paths.hour_of_folder(paths.folder_of(F.col("file_path"))).alias("capture_hour")
-    raw_hours = materialize(zone.files().select(hour).distinct(), "raw-hours")
+    dataset, files = zone.dataset, zone.files()
+    raw = docs.records(spread(zone.read(files)), dataset, dataset.core_fields)
+    raw_hours = materialize(files.select("capture_hour").distinct(), "raw-hours")
     sides = (side.withColumn("capture_hour", F.col(dataset.time_column)) for side in (raw, table))
     tally = reconciliation.tally(*sides, raw_hours, AUDITED_COLUMNS[dataset.name])
     return materialize(tally, "tally")

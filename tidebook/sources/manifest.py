@@ -1,4 +1,4 @@
-"""Listing a tree of files and reading them, both in tasks.
+"""Listing, reading and writing a tree of files, all in tasks.
 
 Spark's own file sources keep their listing on the driver, and pass over empty files and names that
 start with ``_`` or ``.``. Here the listing is a table, the *manifest*, with the ``file_path``,
@@ -14,6 +14,7 @@ import codecs
 import logging
 import math
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
@@ -23,14 +24,15 @@ from urllib.parse import quote, unquote
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.paths import hour_of_file, parse_hour_folder
 from tidebook.functions.times import epoch_seconds
+from tidebook.guards import InputError
 from tidebook.sources import storage
 from tidebook.workers import ARROW_BATCH_BYTES, prepare_workers
-from tidebook.workspace import materialize
+from tidebook.workspace import materialize, spread
 
 log = logging.getLogger(__name__)
 
@@ -94,6 +96,16 @@ class FileTree:
         if rest or not is_cut:
             yield bytes(rest)
 
+    def write(self, name: str, content: bytes) -> None:
+        """Publish a file by renaming a draft, which listings take for a marker."""
+        filesystem, path = self._mounted[0], storage.join(self._mounted[1], name)
+        folder = path.rpartition("/")[0]
+        draft = storage.join(folder, f"{uuid.uuid4().hex}._COPYING_")
+        filesystem.create_dir(folder)
+        with filesystem.open_output_stream(draft, compression=None) as stream:
+            stream.write(content)
+        filesystem.move(draft, path)
+
     def _open(self, file_path: str) -> pa.NativeFile:
         """A file that is named as compressed but does not decompress is read as it is."""
         stream = self._mounted[0].open_input_stream(self._path(file_path), compression=None)
@@ -145,6 +157,27 @@ def read_files(manifest: DataFrame, location: str, ending: str) -> DataFrame:
     return _in_even_tasks(manifest).mapInArrow(read, schema)
 
 
+def write_files(rows: DataFrame, name: Column, location: str) -> int:
+    """Write each row's ``body`` as the file ``name`` below ``location``, and count the files.
+
+    A task that is repeated writes the same files again.
+    """
+    files = rows.select(name.alias("name"), F.col("body").cast("binary"))
+    if stray := files.select("name").where(F.col("name").rlike(r"(\A|/)\.\.(/|\z)")).first():
+        raise InputError(f"the file {stray.name} would not lie below {location}")
+    prepare_workers(rows.sparkSession)
+    storage.make_folder(rows.sparkSession, location)
+    tree = FileTree.at(rows.sparkSession, location)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in _as_rows([batch]):
+                tree.write(*row)
+            yield batch.select(["name"])
+
+    return spread(files).mapInArrow(write, "name string").count()
+
+
 def _in_even_tasks(manifest: DataFrame) -> DataFrame:
     """Lay the hours' bytes end to end and cut them into tasks, before any content is read.
 
@@ -191,7 +224,7 @@ def _escaped(name: str) -> str:
     return _ESCAPED.sub(lambda found: quote(found[0]), name)
 
 
-def _as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*batch.to_pydict().values())
 

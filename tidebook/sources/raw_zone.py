@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from tidebook.functions import paths
 from tidebook.functions.bodies import on_one_line, with_labels
 from tidebook.functions.times import start_of_hour, timestamp
+from tidebook.guards import InputError
 from tidebook.schemas import HOUR_PARTS, Dataset
 from tidebook.sources import storage
 from tidebook.sources.hourly import grouped_by_hour, hour_folders
-from tidebook.sources.manifest import MANIFEST_SCHEMA, list_files, read_files
+from tidebook.sources.manifest import MANIFEST_SCHEMA, list_files, read_files, write_files
 from tidebook.sources.tables import read_parquet, stream_parquet, stream_reader, table_path
 
 _SEAL_NAME, _SEAL_VALUE = "tidebook_bundle", "end of tidebook line"
@@ -94,6 +95,16 @@ class RawArchive(RawZone):
         # Shuffling documents is cheaper than shuffling their records, and spreads the parsing too.
         return grouped_by_hour(documents, "capture_hour")
 
+    def path_in_tree(self) -> Column:
+        """Where each of the :meth:`files` lies below the root of the dataset's tree."""
+        return F.regexp_replace("file_path", rf"\A\Q{self.dataset.raw_prefix}/\E", "")
+
+    def unpack(self, location: str) -> int:
+        """Restore every file, good or bad, under its own name in a new tree, and count them."""
+        if storage.exists(self.spark, location):
+            raise InputError(f"{location} already exists")
+        return write_files(self.files(), self.path_in_tree(), location)
+
     @staticmethod
     def _as_files(archive: DataFrame) -> DataFrame:
         """The body comes along, and is read only if it is used."""
