@@ -153,7 +153,7 @@ def test_toxicity_gradients_equal_finite_differences():
         return np.logaddexp(0, np.where(toxic, -margins, margins)) @ [0.5, 0.25, 0.25] + decay
 
     state = sample.vectors(model.buckets, model.embeddings), toxic, model.weights, model.bias
-    by_vector = np.outer(sample.spread(bags._errors(*state)), np.diff(model.weights))
+    by_vector = np.outer(sample.spread(bags._errors(*state))[seen], np.diff(model.weights))
     slopes = [by_vector, *bags._softmax_slopes(*state)]
     for values, own in zip([model.embeddings, model.weights, model.bias], slopes):
         expected = [slope_of(loss, values, place) for place in np.ndindex(values.shape)]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.batches import as_strings, chain_hashes, owners_of, split_words
+from tidebook.llm.batches import as_strings, chain_hashes, owners_of, slices, split_words
 from tidebook.llm.fitting import (
     SampleLimits,
     Sparse,
@@ -46,7 +46,7 @@ MISSPELT_SHARE = 0.5
 PRIOR_COUNT = 9
 SOFTMAX_DECAY = 1e-4
 
-_WORDS_PER_CHUNK = 1 << 15
+_WORDS_PER_BLOCK = 1 << 15
 
 # A softmax over (civil, toxic) depends only on this combination of its two logits.
 _TOXIC_MINUS_CIVIL = np.array([-1.0, 1.0])
@@ -54,52 +54,48 @@ _TOXIC_MINUS_CIVIL = np.array([-1.0, 1.0])
 
 @dataclass(frozen=True)
 class _Bags:
-    """The texts-by-buckets averaging matrix in two factors, so that a word is cut up only once."""
+    """The texts-by-buckets averaging matrix in two factors, so that a word is cut up only once.
 
-    text_words: Sparse
+    Each factor is held in blocks of rows, which keeps the working memory of a product small.
+    """
+
+    text_words: list[Sparse]
     word_grams: list[Sparse]
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Bags:
-        words = split_words(texts)
-        firsts = range(0, len(words.distinct) or 1, _WORDS_PER_CHUNK)
-        chunks = (words.distinct.slice(first, _WORDS_PER_CHUNK) for first in firsts)
-        grams = [_character_grams(as_strings(chunk)) for chunk in chunks]
-        counts = count_matrix(words.owners, words.codes, (len(texts), len(words.distinct)))
+        distinct, counts = zip(*map(_word_counts, slices(texts)))
+        words = pa.concat_arrays(distinct).dictionary_encode()
+        firsts = range(0, len(words.dictionary) or 1, _WORDS_PER_BLOCK)
+        blocks = (words.dictionary.slice(first, _WORDS_PER_BLOCK) for first in firsts)
+        grams = [_character_grams(as_strings(block)) for block in blocks]
         sizes = np.concatenate([np.bincount(part.rows, minlength=part.shape[0]) for part in grams])
-        totals = counts @ sizes + PADDING
-        monotony = (counts.values - 1) / (HALVING_SHARE * words.lengths[counts.rows])
-        shares = counts.values / (1 + monotony) / totals[counts.rows]
-        return cls(counts._replace(values=shares), grams)
+        numbers = np.split(words.indices.to_numpy(), np.cumsum([len(own) for own in distinct]))
+        return cls([_shares(*part, sizes) for part in zip(counts, numbers)], grams)
 
     def vectors(self, buckets: np.ndarray, embeddings: np.ndarray) -> np.ndarray:
         """Each text's average embedding, if only these ``buckets`` have one."""
         places = np.full(BUCKETS, -1, np.int32)
         places[buckets] = np.arange(len(buckets))
-
-        def of_words(grams: Sparse) -> np.ndarray:
-            found = places[grams.columns]
-            return _products(grams._replace(columns=found), found >= 0, embeddings.T)
-
-        per_word = np.hstack([of_words(part) for part in self.word_grams])
-        return _products(self.text_words, per_word.any(axis=0)[self.text_words.columns], per_word).T
+        per_word = _times_each(self.word_grams, places, embeddings.T)
+        places = np.where(per_word.any(axis=0), np.arange(per_word.shape[1]), -1)
+        return _times_each(self.text_words, places, per_word).T
 
     def average(self, per_bucket: np.ndarray) -> np.ndarray:
-        return self.text_words @ np.concatenate([part @ per_bucket for part in self.word_grams])
+        per_word = np.concatenate([block @ per_bucket for block in self.word_grams])
+        return np.concatenate([block @ per_word for block in self.text_words])
 
     def spread(self, per_text: np.ndarray) -> np.ndarray:
         """The transpose of :meth:`average`."""
-        per_word = self.text_words.transposed @ per_text
-        chunks = np.split(per_word, range(_WORDS_PER_CHUNK, len(per_word), _WORDS_PER_CHUNK))
-        return sum(part.transposed @ chunk for part, chunk in zip(self.word_grams, chunks))
+        return _transposed_times(self.word_grams, _transposed_times(self.text_words, per_text))
 
     def scales(self) -> np.ndarray:
         """Per bucket, the root mean square of its words' shares of a text; 0 if it has none."""
-        squares = self.text_words.values**2
-        squared = _Bags(self.text_words._replace(values=squares), self.word_grams)
-        sums = squared.spread(np.ones(self.text_words.shape[0]))
-        prior = PRIOR_COUNT * squares.sum() / max(len(squares), 1)
-        return np.sqrt((sums + prior * (sums > 0)) / self.text_words.shape[0])
+        blocks = self.text_words
+        squares = sum(np.bincount(part.columns, part.values**2, part.shape[1]) for part in blocks)
+        sums = _transposed_times(self.word_grams, squares)
+        prior = PRIOR_COUNT * squares.sum() / max(sum(len(part.rows) for part in blocks), 1)
+        return np.sqrt((sums + prior * (sums > 0)) / sum(part.shape[0] for part in blocks))
 
 
 @dataclass(frozen=True)
@@ -144,7 +140,11 @@ def train_toxicity_model(
         nothing = np.zeros((0, dimensions))
         return ToxicityModel(np.zeros(0, int), nothing, np.zeros((dimensions, 2)), np.zeros(2))
     weights = np.random.default_rng(limits.seed).normal(0, 0.1, (dimensions, 2))
-    return _fit(_Bags.of(texts), toxic, weights, epochs, penalty)
+    bags = _Bags.of(texts)
+    # NumPy cannot use what Arrow's allocator holds on to.
+    del texts
+    pa.default_memory_pool().release_unused()
+    return _fit(bags, toxic, weights, epochs, penalty)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -215,12 +215,39 @@ def _softmax_slopes(
     return [by_weight, errors.sum() * _TOXIC_MINUS_CIVIL]
 
 
-def _products(matrix: Sparse, entries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """The marked entries of a matrix times each of several vectors."""
-    places = np.flatnonzero(entries)
-    rows, columns = (side[places].astype(np.intp) for side in (matrix.rows, matrix.columns))
-    values = np.broadcast_to(matrix.values, entries.shape)[places]
-    return np.array([Sparse(rows, columns, values, matrix.shape) @ vector for vector in vectors])
+def _transposed_times(blocks: list[Sparse], vector: np.ndarray) -> np.ndarray:
+    total, ends = np.zeros(blocks[0].shape[1]), np.cumsum([block.shape[0] for block in blocks])
+    for block, part in zip(blocks, np.split(vector, ends)):
+        np.add.at(total, block.columns, block.values * part[block.rows])
+    return total
+
+
+def _times_each(blocks: list[Sparse], places: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """A matrix times several vectors. ``places`` has each column's entry in them, else -1."""
+    ends = np.cumsum([block.shape[0] for block in blocks])
+    products = np.zeros((len(vectors), ends[-1]))
+    for block, target in zip(blocks, np.split(products, ends, axis=1)):
+        found = places[block.columns]
+        kept = np.flatnonzero(found >= 0)
+        rows, columns = block.rows[kept].astype(np.intp), found[kept].astype(np.intp)
+        values = np.broadcast_to(block.values, found.shape)[kept]
+        target[:] = [Sparse(rows, columns, values, block.shape) @ vector for vector in vectors]
+    return products
+
+
+def _word_counts(texts: pa.Array) -> tuple[pa.Array, Sparse]:
+    words = split_words(texts)
+    shape = len(texts), len(words.distinct)
+    return words.distinct, count_matrix(words.owners, words.codes, shape)
+
+
+def _shares(counts: Sparse, numbers: np.ndarray, sizes: np.ndarray) -> Sparse:
+    """What each n-gram of a word weighs in a text, given the words' ``numbers`` and ``sizes``."""
+    rows, repeats, texts = counts.rows, counts.values, counts.shape[0]
+    totals, lengths = counts @ sizes[numbers] + PADDING, np.bincount(rows, repeats, texts)
+    monotony = (repeats - 1) / (HALVING_SHARE * lengths[rows])
+    shares = repeats / (1 + monotony) / totals[rows]
+    return Sparse(rows, numbers[counts.columns], shares, (texts, len(sizes)))
 
 
 def _character_grams(words: list[str]) -> Sparse:
