@@ -11,6 +11,7 @@ from tidebook.guards import InputError
 from tidebook.llm import neighbours, queries
 from tidebook.llm.neighbours import IndexSettings, read_index, search_index, write_index
 from tidebook.llm.permutations import Pivots, Shard
+from tidebook.llm.routing import Layout
 
 
 def brute_force(rows: list[tuple], asked: list[tuple], k: int = 20) -> list[tuple]:
@@ -55,6 +56,58 @@ def test_recall_holds_for_unsampled_queries_uneven_norms_and_a_crowd(
     assert_found_well(found, rows, rows[::20])
 
 
+def test_queries_among_clusters_visit_few_shards_and_a_crowd_fills_several(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(neighbours, "SAMPLED_QUERIES", 60)
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(40, 16)).repeat(75, axis=0) + random.normal(0, 0.1, (3_000, 16))
+    vectors[1::3] = random.normal(size=16)
+    rows = list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
+    settings = IndexSettings(pivots=128, prefix=16, sample_rows=800, shard_rows=200)
+    index = write_index(frame(spark, "embeddings", rows), str(tmp_path), settings)
+
+    def sizes(packed) -> list[int]:
+        return [len(neighbours._unpack(row.content)[0]) for row in packed.collect()]
+
+    held = sizes(index.shards)
+    assert (len(held), sum(held)) == (15, 3_000) and max(held) < 260
+
+    visits, sent = neighbours._visits, []
+
+    def visits_told(*arguments):
+        sent.append(visits(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(neighbours, "_visits", visits_told)
+    asked = rows[::20]
+    assert_found_well(rows_of(search_index(index, frame(spark, "embeddings", asked))), rows, asked)
+    assert sum(sizes(sent[-1])) < 0.4 * len(asked) * index.shard_count
+
+
+@pytest.mark.parametrize(
+    ("depth", "least_rows", "depths"),
+    [
+        (0, 1, {3: 0}),
+        (0, 3, {0: 1, 3: 0}),
+        (1, 1, {0: 1, 3: 0}),
+        (0, 99, {0: 1, 1: 2, 2: 2, 3: 0}),
+    ],
+)
+def test_a_query_skips_empty_homes_and_goes_on_until_it_has_enough(depth, least_rows, depths):
+    layout = Layout(np.array([10, 0, 28, 2]), shard_rows=10)
+    routes = layout.route(np.array([[0.3, 0.0, 0.9, 0.1]]), depth, least_rows)
+    assert {shard: own for shard, _, (own,) in routes} == depths
+
+
+def test_all_candidates_are_returned_from_shards_smaller_than_the_answer(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(4).integers(1, 9, (9, 3)).astype(float).tolist()))
+    settings = IndexSettings(pivots=3, shard_rows=1)
+    index = write_index(frame(spark, "embeddings", rows), str(tmp_path), settings)
+    found = search_index(index, frame(spark, "embeddings", rows), recall=0.1)
+    assert rows_of(found) == brute_force(rows, rows)
+
+
 def test_odd_rows_and_ties(spark, tmp_path):
     usable = [(0, [1.0, 0.0]), (20, [0.0, -2.0, 1.0]), (3, [1e-200]), (3, [4.0, 4.0])]
     usable += [(-20, [1e100]), *((id_, [2.0, 1.0]) for id_ in (9, 7, 8))]

@@ -2,10 +2,10 @@
 
 Every vector is posted in the inverted files of its nearest pivots. A query reads the files of its
 own nearest pivots, ranks the vectors by footrule distance, and reranks the closest share exactly.
-That share is not guessed: it is measured against brute force on a sample of the queries.
 
-Vectors are dealt into shards by a hash, so a crowd of copies is spread over all of them. A search
-moves each shard once and streams the queries past it in blocks.
+Vectors are sharded by their nearest pivot, with a crowd of copies spread over as many shards as it
+fills, and a query is sent only to the shards of pivots near it. How far it goes and how much it
+reranks are not guessed: both are measured against brute force on a sample of the queries.
 
 Tables of vectors have ``vec_id`` and ``embedding``. A row takes no part if its id is null, or its
 vector is null, empty or zero or has a null or non-finite component. Repeated rows count once,
@@ -15,8 +15,8 @@ different vectors under one id count separately, and a short vector is padded wi
 from __future__ import annotations
 
 import io
-import math
-from collections.abc import Callable, Iterator, Sequence
+import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 from typing import NamedTuple
 
@@ -29,20 +29,33 @@ from pyspark.sql import functions as F
 from tidebook.guards import InputError
 from tidebook.llm.frames import has_direction
 from tidebook.llm.permutations import Pivots, Shard
+from tidebook.llm.routing import Layout
 from tidebook.operators.ordering import top_per_key
 from tidebook.sources import storage
 from tidebook.sources.tables import read_parquet, write_parquet
 from tidebook.workers import prepare_workers
 from tidebook.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 TARGET_RECALL = 0.96
 SAMPLED_QUERIES = 200
 BLOCK_ROWS = 2_048
 
+# The part of the allowed misses that may come from unvisited shards. Reranking gets the rest.
+ROUTING_MISSES = 0.25
+
 # Samples, shards and query blocks of long vectors have fewer rows, to hold about this many numbers.
 MAX_COMPONENTS = 1 << 22
 
-_FOUND_SCHEMA = "query_key long, query_id long, vec_id long, score double, share double"
+_FOUND = {
+    "query_key": "long",
+    "query_id": "long",
+    "depth": "long",
+    "vec_id": "long",
+    "score": "double",
+    "share": "double",
+}
 
 
 @dataclass(frozen=True)
@@ -63,11 +76,22 @@ class IndexSettings:
 
 
 class PermutationIndex(NamedTuple):
-    """The pivots, and a stored table with the ``content`` of each ``shard``."""
+    """The pivots, their layout, and a stored table with the ``content`` of each ``shard``."""
 
     pivots: Pivots
+    layout: Layout
     shards: DataFrame
-    shard_count: int
+
+    @property
+    def shard_count(self) -> int:
+        return self.layout.shard_count
+
+
+class Effort(NamedTuple):
+    """A query visits the shards down to ``depth``, and reranks ``share`` of each."""
+
+    depth: int
+    share: float
 
 
 def write_index(
@@ -83,22 +107,31 @@ def write_index(
     pivots = Pivots.choose(sample, reach or 1.0, settings.pivots, settings.prefix)
     shared = spark.sparkContext.broadcast(pivots)
 
-    def post(shard: pa.Table) -> Shard:
-        return Shard.of(shard["vec_id"].to_numpy(), _matrix(shard, width), shared.value)
+    def add_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, vectors in _blocks(batches, shared.value):
+            yield from block.append_column("home", [shared.value.homes(vectors)]).to_batches()
+
+    def post(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("vec_id", "ascending"), ("key", "ascending")])
+        shard = Shard.of(group["vec_id"].to_numpy(), _matrix(group, width), shared.value)
+        return pa.table({"shard": group["shard"][:1], "content": [_pack(shard)]})
 
-    shard_count = _group_count(count, settings.shard_rows, pivots.dimensions)
-    shards = _packed_groups(rows, shard_count, post).toDF("shard", "content")
+    homed = materialize(rows.mapInArrow(add_homes, f"{rows.schema.toDDL()}, home long"), "homes")
+    shard_rows = _rows_that_fit(settings.shard_rows, pivots.dimensions)
+    layout = Layout.of(homed, len(pivots.points), shard_rows)
+    apart = layout.place(homed).repartitionById(layout.shard_count, "shard").groupBy("shard")
+    shards = apart.applyInArrow(post, "shard int, content binary")
     shards = write_parquet(shards, storage.join(location, "shards"))
-    header = pa.table({"content": [_pack(pivots)], "shard_count": [shard_count]})
+    header = pa.table({"content": [_pack([*pivots, *layout])]})
     spark.createDataFrame(header).write.parquet(storage.join(location, "pivots"))
-    return PermutationIndex(pivots, shards, shard_count)
+    return PermutationIndex(pivots, layout, shards)
 
 
 def read_index(spark: SparkSession, location: str) -> PermutationIndex:
     header = read_parquet(spark, storage.join(location, "pivots")).first()
-    points, reach, prefix = _unpack(header.content)
-    shards = read_parquet(spark, storage.join(location, "shards"))
-    return PermutationIndex(Pivots(points, float(reach), int(prefix)), shards, header.shard_count)
+    points, reach, prefix, sizes, shard_rows = _unpack(header.content)
+    pivots, layout = Pivots(points, float(reach), int(prefix)), Layout(sizes, int(shard_rows))
+    return PermutationIndex(pivots, layout, read_parquet(spark, storage.join(location, "shards")))
 
 
 def search_index(
@@ -112,53 +145,82 @@ def search_index(
 
     ``score`` is the exact inner product in double precision, and ties go to the lower ``vec_id``.
     A query gets all candidates if there are fewer than ``k``; with ``skip_own_id``, vectors of its
-    own id are none. As much is reranked as it takes to reach ``recall`` on ``SAMPLED_QUERIES`` of
-    the queries, so vectors that the pivots describe badly cost time and not results.
+    own id are none. As much is visited and reranked as it takes to reach ``recall`` on
+    ``SAMPLED_QUERIES`` of the queries, so vectors that the pivots describe badly cost time and not
+    results.
     """
     if k < 1 or not 0 < recall <= 1:
         raise InputError("a search needs at least one neighbour and a recall above 0, up to 1")
     prepare_workers(queries.sparkSession)
     rows = materialize(_usable(queries), "queries")
-    count = rows.count()
+    effort = _calibrate(index, rows, k, recall, skip_own_id)
+    log.info("Searching %d shards with %s", index.shard_count, effort)
+    return _search(index, rows, k, effort, skip_own_id).drop(*Effort._fields)
+
+
+def _calibrate(
+    index: PermutationIndex, rows: DataFrame, k: int, recall: float, skip_own_id: bool
+) -> Effort:
+    """The effort that finds ``recall`` of the true neighbours of a sample of the queries."""
+    brute_force = Effort(len(index.pivots.points), 1.0)
     sample = _sample(rows, SAMPLED_QUERIES, index.pivots.dimensions)
-    exact = _search(index, sample, min(count, SAMPLED_QUERIES), k, 1.0, skip_own_id)
-    needed = exact.select("share").toArrow()["share"].to_numpy()
-    share = float(np.quantile(needed, recall, method="higher")) if len(needed) else 1.0
-    return _search(index, rows, count, k, share, skip_own_id).drop("share")
+    needed = _search(index, sample, k, brute_force, skip_own_id).select(*Effort._fields).toArrow()
+    if not len(needed):
+        return brute_force
+    depths, shares = (column.to_numpy() for column in needed.columns)
+    depth = int(np.quantile(depths, 1 - (1 - recall) * ROUTING_MISSES, method="higher"))
+    share = np.quantile(np.where(depths <= depth, shares, 1.0), recall, method="higher")
+    return Effort(depth, float(share))
+
+
+def _visits(index: PermutationIndex, rows: DataFrame, k: int, depth: int) -> DataFrame:
+    """One row of ``content`` for each block of queries and each ``shard`` that some of it visit."""
+    shared = rows.sparkSession.sparkContext.broadcast((index.pivots, index.layout))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pivots, layout = shared.value
+        for block, vectors in _blocks(batches, pivots):
+            keys, ids = block["key"].to_numpy(), block["vec_id"].to_numpy()
+            described = keys, ids, vectors, pivots.of_queries(vectors)
+            for shard, visitors, depths in layout.route(pivots.distances(vectors), depth, k + 1):
+                content = _pack([*(column[visitors] for column in described), depths])
+                yield pa.record_batch({"shard": pa.array([shard], "int32"), "content": [content]})
+
+    searchable = rows if len(index.pivots.points) else rows.limit(0)
+    return searchable.mapInArrow(send, "shard int, content binary")
 
 
 def _search(
-    index: PermutationIndex, rows: DataFrame, count: int, k: int, share: float, skip_own_id: bool
+    index: PermutationIndex, rows: DataFrame, k: int, effort: Effort, skip_own_id: bool
 ) -> DataFrame:
-    """Rerank ``share`` of every shard for ``count`` queries. A share of 1 is brute force."""
-    spark, width = rows.sparkSession, index.pivots.dimensions
-    shared = spark.sparkContext.broadcast(index.pivots)
-
-    def describe(block: pa.Table) -> Sequence[np.ndarray]:
-        vectors, ids = _matrix(block, width), block["vec_id"].to_numpy()
-        return block["key"].to_numpy(), ids, vectors, shared.value.of_queries(vectors)
-
-    def search_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell in (cell for batch in batches for cell in batch.to_pylist()):
-            shard = Shard(*_unpack(cell["content"]))
-            keys, ids, vectors, orders = _unpack(cell["queries"])
-            found = [
-                shard.search(own_id if skip_own_id else None, vector, order, k, share)
-                for own_id, vector, order in zip(ids, vectors, orders)
-            ]
-            owners = np.repeat([keys, ids], [len(scores) for _, scores, _ in found], axis=1)
-            columns = [*owners, *map(np.concatenate, zip(*found))]
-            yield pa.record_batch(columns, ["query_key", "query_id", "vec_id", "score", "share"])
-
-    searchable = rows if len(index.pivots.points) else rows.limit(0)
-    blocks = _packed_groups(searchable, _group_count(count, BLOCK_ROWS, width), describe)
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(index.shard_count - 1)))
-    visits = blocks.select(every_shard.alias("shard"), F.col("content").alias("queries"))
-    # A shard is small in bytes and long in work, so each gets a task of its own.
-    left, right = (df.repartitionById(index.shard_count, "shard") for df in (visits, index.shards))
-    found = left.join(right.hint("merge"), "shard").mapInArrow(search_cells, _FOUND_SCHEMA)
+    """The neighbours found, each with the least ``depth`` and ``share`` that would find it."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = shard = None
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if not row["is_visit"]:
+                number, shard = row["shard"], Shard(*_unpack(row["content"]))
+            elif row["shard"] == number:
+                keys, ids, vectors, orders, depths = _unpack(row["content"])
+                found = [
+                    shard.search(own_id if skip_own_id else None, vector, order, k, effort.share)
+                    for own_id, vector, order in zip(ids, vectors, orders)
+                ]
+                sizes = [len(scores) for _, scores, _ in found]
+                owners = np.repeat([keys, ids, depths], sizes, axis=1)
+                yield pa.record_batch([*owners, *map(np.concatenate, zip(*found))], list(_FOUND))
+
+    # A shard is small in bytes and long in work, so each gets a task, and its visits follow it.
+    found = (
+        index.shards.withColumn("is_visit", F.lit(False))
+        .unionByName(_visits(index, rows, k, effort.depth).withColumn("is_visit", F.lit(True)))
+        .repartitionById(index.shard_count, "shard")
+        .sortWithinPartitions("shard", "is_visit")
+        .mapInArrow(answer, ", ".join(map(" ".join, _FOUND.items())))
+    )
     merged = top_per_key(found, ["query_key"], [F.desc("score"), F.asc("vec_id")], k)
-    return merged.select("query_id", F.col("position").alias("rank"), "vec_id", "score", "share")
+    rank = F.col("position").alias("rank")
+    return merged.select("query_id", rank, "vec_id", "score", *Effort._fields)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -177,26 +239,19 @@ def _sample(rows: DataFrame, most: int, width: int) -> DataFrame:
     return rows.orderBy("key").limit(_rows_that_fit(most, width))
 
 
-def _group_count(rows: int, most: int, width: int) -> int:
-    return max(1, math.ceil(rows / _rows_that_fit(most, width)))
-
-
 def _rows_that_fit(most: int, width: int) -> int:
     return max(1, min(most, MAX_COMPONENTS // width))
 
 
-def _packed_groups(
-    rows: DataFrame, groups: int, arrays_of: Callable[[pa.Table], Sequence[np.ndarray]]
-) -> DataFrame:
-    """Deal the rows into groups, and make one row of packed arrays from each."""
-
-    def pack(group: pa.Table) -> pa.Table:
-        arrays = arrays_of(group.sort_by([("vec_id", "ascending"), ("key", "ascending")]))
-        return pa.table({"group": group["group"][:1], "content": [_pack(arrays)]})
-
-    dealt = rows.withColumn("group", F.pmod("key", F.lit(groups)).cast("int"))
-    apart = dealt.repartitionById(groups, "group").groupBy("group")
-    return apart.applyInArrow(pack, "group int, content binary")
+def _blocks(
+    batches: Iterator[pa.RecordBatch], pivots: Pivots
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Runs of rows with their vectors, few enough to be compared with all pivots at once."""
+    size = _rows_that_fit(BLOCK_ROWS, max(pivots.points.shape))
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            block = pa.table(batch.slice(start, size))
+            yield block, _matrix(block, pivots.dimensions)
 
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:

@@ -25,13 +25,16 @@ class Pivots(NamedTuple):
 
     @classmethod
     def choose(cls, sample: np.ndarray, reach: float, count: int, prefix: int) -> Pivots:
-        """Take the sample's farthest vector, again and again, so that a crowd gets only one."""
+        """Take the sample's farthest vector, again and again, so that a crowd gets only one.
+
+        Pivots that are near each other get numbers that are.
+        """
         points = _lifted(sample, reach)
         chosen, nearness = [], np.full(len(points), -np.inf, np.float32)
         for _ in range(min(count, len(points))):
             chosen.append(nearness.argmin())
             np.maximum(nearness, np.einsum("ij,j->i", points, points[chosen[-1]]), out=nearness)
-        return cls(points[chosen], reach, min(prefix, len(chosen)))
+        return cls(_chained(points[chosen]), reach, min(prefix, len(chosen)))
 
     @property
     def dimensions(self) -> int:
@@ -42,9 +45,15 @@ class Pivots(NamedTuple):
         return self._nearest(_lifted(vectors, self.reach))
 
     def of_queries(self, vectors: np.ndarray) -> np.ndarray:
-        largest = np.abs(vectors).max(axis=1, keepdims=True)
-        scaled = vectors / np.where(largest > 0, largest, 1)
-        return self._nearest(np.pad(scaled, [(0, 0), (0, 1)]).astype(np.float32))
+        return self._nearest(_as_queries(vectors))
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """Each stored vector's nearest pivot."""
+        return (_lifted(vectors, self.reach) @ self.points.T).argmax(axis=1)
+
+    def distances(self, queries: np.ndarray) -> np.ndarray:
+        """Queries by pivots. The values compare only within a row."""
+        return -(_as_queries(queries) @ self.points.T)
 
     def _nearest(self, points: np.ndarray) -> np.ndarray:
         def order(part: np.ndarray) -> np.ndarray:
@@ -114,5 +123,20 @@ def _lifted(vectors: np.ndarray, reach: float) -> np.ndarray:
     return np.hstack([scaled, rest]).astype(np.float32)
 
 
+def _as_queries(vectors: np.ndarray) -> np.ndarray:
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    scaled = vectors / np.where(largest > 0, largest, 1)
+    return np.pad(scaled, [(0, 0), (0, 1)]).astype(np.float32)
+
+
+def _chained(points: np.ndarray) -> np.ndarray:
+    """The points, each followed by the nearest of those that are left."""
+    points = points.copy()
+    for place in range(1, len(points)):
+        nearest = place + np.einsum("ij,j->i", points[place:], points[place - 1]).argmax()
+        points[[place, nearest]] = points[[nearest, place]]
+    return points
+
+
 def _narrowed(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(numbers.max()))
