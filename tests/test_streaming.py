@@ -200,7 +200,7 @@ def test_files_in_the_ledger_are_loaded_by_the_next_run_if_this_one_fails(
     write_file(hour / "_a.json", '[{"type_id": 1}]')
     write_file(hour / "b.json", "")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr("tidebook.streaming.files.set_aside", None)
+        patch.setattr("tidebook.plans.loading.set_aside", None)
         load()
     write_file(hour / "c.json", '[{"type_id": 2}]')
     load()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions import bodies, paths
 from tidebook.functions.values import computed_once, convert
+from tidebook.operators.suspects import Suspects
 from tidebook.schemas import Dataset
 from tidebook.workspace import spread
 
@@ -36,7 +37,7 @@ def items_of(
 
 
 def usable_documents(documents: DataFrame, dataset: Dataset) -> DataFrame:
-    return _judged(documents, dataset).where("_usable").drop("_usable")
+    return _judged(spread(documents), dataset).where("_usable").drop("_usable")
 
 
 def rejected_documents(documents: DataFrame, dataset: Dataset) -> DataFrame:
@@ -63,23 +64,27 @@ def typed_fields(record: Column, dataset: Dataset, fields: Sequence[str]) -> lis
 
 
 def records(
-    documents: DataFrame, dataset: Dataset, fields: Sequence[str] | None = None
+    documents: DataFrame,
+    dataset: Dataset,
+    fields: Sequence[str] | None = None,
+    suspects: Suspects | None = None,
 ) -> DataFrame:
     """One typed row per record of the usable documents, with the file and hour it came from.
 
     Values are read as text and converted one by one, so a bad value costs only itself. Naming
     ``fields`` skips all others. Otherwise, a dataset that has ``extra_fields`` keeps the
-    undeclared ones there.
+    undeclared ones there. The same parse notes the files of unusable documents in ``suspects``.
     """
     keep_extras = fields is None and "extra_fields" in dataset.added_columns
     fields = list(fields or dataset.fields)
     element = bodies.ALL_FIELDS if keep_extras else bodies.text_fields(fields)
     origin = _origin(dataset)
-    exploded = (
-        documents.where(F.isnotnull("capture_hour"))
-        .withColumns(origin)
-        .select(*origin, F.explode(items_of(dataset, element)).alias("record"))
-    )
+    is_placed, items = F.isnotnull("capture_hour"), items_of(dataset, element)
+    if suspects is not None:
+        parsed = documents.withColumn("_items", F.when(is_placed, items))
+        documents, items = suspects.watch(parsed, F.isnull("_items")), F.col("_items")
+    placed = documents.where(is_placed).withColumns(origin)
+    exploded = placed.select(*origin, F.explode(items).alias("record"))
     columns = typed_fields(F.col("record"), dataset, fields)
     if keep_extras:
         extras = F.map_filter("record", lambda name, _: ~name.isin(fields))
@@ -165,7 +170,7 @@ def folder_listing(files: DataFrame) -> DataFrame:
 
 def _judged(documents: DataFrame, dataset: Dataset) -> DataFrame:
     usable = F.isnotnull("capture_hour") & items_of(dataset).isNotNull()
-    return computed_once(spread(documents), _usable=usable)
+    return computed_once(documents, _usable=usable)
 
 
 def _origin(dataset: Dataset) -> dict[str, Column]:

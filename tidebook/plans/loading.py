@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,12 +18,13 @@ from tidebook.operators.cleaning import PRICE_VALUES, clean_prices
 from tidebook.operators.features import add_features, complete_rows
 from tidebook.operators.order_tracking import latest_states
 from tidebook.operators.ordering import first_per_key, nulls_last
+from tidebook.operators.suspects import Suspects
 from tidebook.schemas import HOUR_PARTS, ORDER_CORE_FIELDS, PRICE_KEY, Dataset
 from tidebook.sources import storage
 from tidebook.sources.hourly import HourlyTable, HourMark, grouped_by_hour
 from tidebook.sources.keyed import KeyedTable
 from tidebook.sources.lake import Lake
-from tidebook.sources.raw_zone import RawZone, open_raw_zone
+from tidebook.sources.raw_zone import RawArchive, RawZone, open_raw_zone
 from tidebook.workspace import materialize, run_together, short_lived_scratch, spread
 
 log = logging.getLogger(__name__)
@@ -69,9 +71,9 @@ class Loader:
 
         Stored hours that have expired from the raw zone are kept.
         """
-        zone, documents = self.zone, self.zone.documents()
-        row_count = self._load(documents)
-        if not row_count and docs.usable_documents(documents, zone.dataset).isEmpty():
+        zone, files = self.zone, self.zone.files()
+        row_count = self._load(files)
+        if not row_count and docs.usable_documents(zone.read(files), zone.dataset).isEmpty():
             raise InputError(f"the raw zone {zone.location} has no usable file")
         self.move_checkpoint()
         return row_count
@@ -94,25 +96,53 @@ class Loader:
 
     def load_hours(self, since: datetime | None = None) -> int:
         """Replace the hours from ``since`` on that have records, leaving the checkpoint alone."""
-        return self._load(self.zone.documents(since))
+        return self._load(self.zone.files(since))
 
     def move_checkpoint(self) -> None:
         if latest := self.table.latest_hour():
             self.checkpoint.save(latest)
 
-    def _load(self, documents: DataFrame) -> int:
-        dataset, by_hour = self.zone.dataset, self.zone.by_hour(documents)
-        row_count, _ = run_together(
-            self.zone.spark,
-            [
-                lambda: self.table.replace_hours(docs.records(by_hour, dataset)),
-                lambda: set_aside(documents, dataset, self.quarantine),
-            ],
-        )
-        log.info("Loaded %d rows of %s into %s", row_count, dataset.name, self.table.location)
+    def _load(self, files: DataFrame) -> int:
+        zone, table = self.zone, self.table
+        row_count = load_files(zone, files, table.replace_hours, self.quarantine)
+        log.info("Loaded %d rows of %s into %s", row_count, zone.dataset.name, table.location)
         return row_count
 
 
+def load_files(
+    zone: RawZone,
+    files: DataFrame,
+    write: Callable[[DataFrame], int],
+    quarantine: str,
+    loaded: DataFrame | None = None,
+) -> int:
+    """``write`` the records of some of a zone's files, and quarantine the unusable documents.
+
+    Returns what ``write`` does. The files of a tree are read and parsed once, and only the
+    :class:`Suspects` are opened again. An archive is scanned whole however few of its files are
+    wanted, so there the two jobs run side by side.
+
+    The files whose ``file_path`` is in ``loaded`` give no rows. They are still judged, because the
+    run that loaded them may have stopped before its quarantine.
+    """
+    due = files if loaded is None else files.join(loaded, "file_path", "left_anti")
+
+    def write_rows(suspects: Suspects | None = None) -> int:
+        return write(docs.records(zone.by_hour(zone.read(due)), zone.dataset, suspects=suspects))
+
+    if isinstance(zone, RawArchive):
+        jobs = [write_rows, lambda: set_aside(spread(zone.read(files)), zone.dataset, quarantine)]
+        return run_together(files.sparkSession, jobs)[0]
+
+    suspects = Suspects()
+    row_count = write_rows(suspects)
+    doubtful = suspects.among(due)
+    if loaded is not None:
+        doubtful = doubtful.unionByName(files.join(loaded, "file_path", "left_semi"))
+    set_aside(zone.read(doubtful), zone.dataset, quarantine)
+    return row_count
+
+
 def set_aside(documents: DataFrame, dataset: Dataset, quarantine: str) -> DataFrame:
     """Add the documents that cannot be loaded to a quarantine table, each once, and return it."""
     spark = documents.sparkSession

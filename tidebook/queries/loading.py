@@ -24,7 +24,7 @@ from tidebook.sources.keyed import KeyedTable
 from tidebook.sources.lake import Lake
 from tidebook.sources.raw_zone import archive_in
 from tidebook.sources.tables import read_orders, read_prices
-from tidebook.workspace import run_together, scratch_folder
+from tidebook.workspace import run_together, scratch_folder, spread
 
 _PRICE_ROW = (*PRICES.fields, "processed_timestamp")
 _ORDER_DETAILS = ("location_id", "volume_total", "duration", "issued", "min_volume")
@@ -98,7 +98,7 @@ def quarantine_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(scratch_folder(spark, "lake"))
 
     def quarantine(dataset: Dataset) -> DataFrame:
-        documents = archive_in(spark, data_dir, dataset).documents()
+        documents = spread(archive_in(spark, data_dir, dataset).documents())
         return loading.set_aside(documents, dataset, lake.quarantine(dataset))
 
     tables = run_together(spark, [partial(quarantine, dataset) for dataset in DATASETS.values()])

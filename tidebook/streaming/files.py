@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.operators.documents import records
-from tidebook.plans.loading import set_aside
+from tidebook.plans.loading import load_files
 from tidebook.sources import storage
 from tidebook.sources.hourly import HourlyTable
 from tidebook.sources.raw_zone import RawZone
-from tidebook.workspace import run_together
+from tidebook.workspace import materialize, short_lived_scratch
 
 
 def load_new_files(
@@ -31,14 +31,7 @@ def load_new_files(
     """
 
     def load(files: DataFrame, _: int) -> None:
-        spark = files.sparkSession
-        run_together(
-            spark,
-            [
-                lambda: _append_missing(zone, files, replace(table, spark=spark)),
-                lambda: set_aside(zone.read(files), zone.dataset, quarantine),
-            ],
-        )
+        _load_batch(zone, files, replace(table, spark=files.sparkSession), quarantine)
 
     (
         zone.arrivals(storage.join(checkpoint, "ledger"), files_per_batch)
@@ -50,18 +43,23 @@ def load_new_files(
     )
 
 
-def _append_missing(zone: RawZone, files: DataFrame, table: HourlyTable) -> None:
+def _load_batch(zone: RawZone, files: DataFrame, table: HourlyTable, quarantine: str) -> None:
     """One task writes all rows of a raw file, so a write that stops leaves all or none of them."""
-    dataset, stored = table.dataset, None
+    write, loaded = table.append, None
     if table.latest_hour() is not None:
         hours = {row.capture_hour for row in files.select("capture_hour").distinct().collect()}
         stored = table.read_hours(lambda hour: hour in hours)
-        files = files.join(stored.select("file_path").distinct(), "file_path", "left_anti")
-    rows = records(zone.by_hour(zone.read(files)), dataset)
+        loaded = stored.select("file_path").distinct()
+        if not (adopted := stored.where(F.isnull("file_path"))).isEmpty():
+            write = partial(_append_unadopted, table, adopted)
+    load_files(zone, files, write, quarantine, loaded)
 
-    # Rows adopted from elsewhere name no file, and are recognised by their values.
-    if stored is not None and not (adopted := stored.where(F.isnull("file_path"))).isEmpty():
-        values = F.struct(dataset.time_column, *dataset.core_fields)
-        known = adopted.select(values.alias("_known"))
-        rows = rows.join(known, values == F.col("_known"), "left_anti").repartition("file_path")
-    table.append(rows)
+
+def _append_unadopted(table: HourlyTable, adopted: DataFrame, rows: DataFrame) -> int:
+    """Rows adopted from elsewhere name no file, and are recognised by their values."""
+    values = F.struct(table.dataset.time_column, *table.dataset.core_fields)
+    known = adopted.select(values.alias("_known"))
+    with short_lived_scratch(table.spark):
+        # If the join left nothing, Spark would drop its input's plan and what was observed there.
+        new = materialize(rows, "offered").join(known, values == F.col("_known"), "left_anti")
+        return table.append(new.repartition("file_path"))
