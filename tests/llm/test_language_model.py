@@ -13,7 +13,7 @@ from tests.llm.support import documents, in_order, odd_documents, sample_table,
 from tests.support import columns_frame, data_folder, rows_of
 from tidebook.llm import frames, queries
 from tidebook.llm.batches import pack_numbers
-from tidebook.llm.bigrams import count_bigrams
+from tidebook.llm.bigrams import HOT_SIDES, SEQUENCE_SCHEMA, SIDES, count_bigrams, unpack_shards
 from tidebook.llm.class_maps import BroadcastClasses, class_map
 from tidebook.llm.language_model import (
     ClassSettings,
@@ -39,10 +39,12 @@ def likelihood(bigrams: np.ndarray, classes: np.ndarray) -> float:
     return cells @ np.log(cells) - 2 * sizes @ np.log(sizes)
 
 
-def exchanged(spark, words: np.ndarray, start: list[int], shards: int, sweeps: int) -> tuple:
+def exchanged(
+    spark, words: np.ndarray, start: list[int], shards: int, sweeps: int, hot: tuple[int, ...] = ()
+) -> tuple:
     """The classes and the class bigrams after clustering a cycle of word numbers."""
     prepare_workers(spark)
-    sequences = spark.createDataFrame([(pack_numbers(words),)], "numbers binary")
+    sequences = spark.createDataFrame([(pack_numbers(words), list(hot))], SEQUENCE_SCHEMA)
     table, count = materialize(count_bigrams(sequences, shards), "bigrams"), max(start) + 1
     kinds = columns_frame(spark, number=range(len(start)), kind=start)
     classes, pairs = exchange_classes(class_map(kinds, table, shards, count), count, sweeps)
@@ -62,13 +64,49 @@ def test_exchange_ends_where_no_single_move_helps(spark, shards):
         assert likelihood(bigrams, moved) <= likelihood(bigrams, classes) + 1e-6
 
 
+@pytest.mark.parametrize("fan_out", [3, 256])
+def test_a_hot_words_bigrams_are_spread_and_none_is_lost(spark, fan_out):
+    prepare_workers(spark)
+    shards, size, hot = 11, 1_100, 7
+    cycles = np.random.default_rng(8).integers(0, size, (4, 3_000))
+    cycles[:, ::2] = hot
+    rows = [(pack_numbers(cycle), [hot]) for cycle in [*cycles, cycles[0, :0]]]
+    table = count_bigrams(spark.createDataFrame(rows, SEQUENCE_SCHEMA), shards, fan_out).toArrow()
+
+    expected, found, entries = np.zeros((size, size)), np.zeros((2, size, size)), {}
+    np.add.at(expected, (np.roll(cycles, 1, axis=1), cycles), 1)
+    for number, sides, _ in unpack_shards(table.to_batches(), SIDES + HOT_SIDES):
+        entries[number] = sum(len(side.rows) for side in sides)
+        for counts, own, part in zip(found, sides[:2], sides[2:]):
+            counts[own.rows * shards + number, own.words] += own.counts
+            counts[part.words, part.rows * shards + number] += part.counts
+    assert (found[0] == expected).all() and (found[1] == expected.T).all()
+    assert len(table) == len(entries) == shards
+    assert max(entries.values()) < 1.2 * min(entries.values())
+
+
+@pytest.mark.parametrize("shards", [4, 25])
+def test_splitting_hot_words_changes_no_move(spark, shards):
+    words, start = np.random.default_rng(4).zipf(1.3, 3_000) % 25, [0, *[1, 2, 3, 4] * 6]
+    # No word follows itself, so a hot word that has a shard to itself keeps no neighbour there.
+    words = words[words != np.roll(words, 1)]
+    whole, _ = exchanged(spark, words, start, shards, sweeps=1)
+    split, pairs = exchanged(spark, words, start, shards, sweeps=1, hot=(0, 1, 2, 5))
+    bigrams = np.zeros((25, 25))
+    np.add.at(bigrams, (np.roll(words, 1), words), 1)
+    assert list(split) == list(whole) != start
+    assert (pairs == class_bigrams(bigrams, split, 5)).all()
+
+
 def test_tied_gains_go_to_the_lowest_class_and_move_no_word_needlessly(spark):
     classes, _ = exchanged(spark, np.tile([0, 1, 2], 50), [0, 3, 3], shards=1, sweeps=3)
     assert list(classes) == [0, 1, 3]
 
 
 def test_a_vocabulary_too_large_to_broadcast_gets_the_same_classes(spark, monkeypatch):
-    rows = sample_table("documents", "doc_id", "text")[:30]
+    sample = sample_table("documents", "doc_id", "text")[:30]
+    # Nearly half of all tokens are one word.
+    rows = [(doc_id, text.replace(" ", " um ")) for doc_id, text in sample]
     corpus = encode_corpus(documents(spark, rows), block_bytes=10_000)
     tokens = sum(len(spaced_words(text)) + 1 for _, text in rows)
     settings = ClassSettings(classes=8, max_sweeps=1)

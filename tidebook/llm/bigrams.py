@@ -1,13 +1,19 @@
 """Exact word bigram counts, as a table of shards.
 
 Words are numbered, and word ``n`` is row ``n // shards`` of shard ``n % shards``. A shard holds the
-counts of all words that follow and precede each of its own.
+counts of the words that follow and precede each of its own.
+
+A *hot* word may stand beside most of the vocabulary, so its counts are split. Its shard keeps only
+the neighbours that lie there too. Every other shard holds the part for its own words, in its
+``HOT_SIDES``: the hot words that they follow, and those that they precede.
 """
 
 from __future__ import annotations
 
 import itertools
+import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,14 +23,21 @@ from pyspark.sql import functions as F
 
 from tidebook.llm.batches import offsets_of, pack_numbers, unpack_numbers
 
+SEQUENCE_SCHEMA = "numbers binary, hot array<long>"
 SIDES = ("following", "preceding")
-BIGRAM_SCHEMA = (
-    "shard long, following binary, following_counts binary, "
-    "preceding binary, preceding_counts binary"
+HOT_SIDES = ("after_hot", "before_hot")
+BIGRAM_SCHEMA = "shard long, " + ", ".join(
+    f"{side} binary, {side}_counts binary" for side in SIDES + HOT_SIDES
 )
 MERGE_ENTRIES = 1 << 20
+# Counts are cut into no more pieces than this at a time, so that the pieces stay large.
+FAN_OUT = 256
 
 _NEIGHBOUR_BITS = 32
+_NEIGHBOUR_MASK = (1 << _NEIGHBOUR_BITS) - 1
+
+# Ascending keys, each a word above its neighbour's bits, and their counts.
+_Counts = tuple[np.ndarray, np.ndarray]
 
 
 class Neighbours(NamedTuple):
@@ -42,52 +55,115 @@ class Neighbours(NamedTuple):
         chosen = np.flatnonzero(mask)
         return Neighbours(*(column[chosen] for column in self))
 
+    def including(self, more: Neighbours) -> Neighbours:
+        places = np.searchsorted(self.rows, more.rows)
+        return Neighbours(*(np.insert(own, places, added) for own, added in zip(self, more)))
 
-def count_bigrams(sequences: DataFrame, shards: int) -> DataFrame:
-    """One row of ``BIGRAM_SCHEMA`` per shard, from packed word ``numbers`` read as cycles."""
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in batch["numbers"]:
-                numbers = unpack_numbers(packed)
-                homes = (numbers % shards).astype(np.min_scalar_type(shards))
-                order, bounds = np.argsort(homes, kind="stable"), offsets_of(np.bincount(homes))
-                for shard in np.flatnonzero(np.diff(bounds)):
-                    places = order[bounds[shard] : bounds[shard + 1]]
-                    rows = numbers[places] // shards << _NEIGHBOUR_BITS
-                    sides = (rows | numbers.take(places + step, mode="wrap") for step in (1, -1))
-                    yield _shard_row(shard, [np.unique(keys, return_counts=True) for keys in sides])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, pieces in itertools.groupby(_rows(batches), lambda row: row[0].as_py()):
-            sides = [], []
-            for _, *packed in pieces:
-                for parts, gaps, counts in zip(sides, packed[::2], packed[1::2]):
-                    parts.append((unpack_numbers(gaps).cumsum(), unpack_numbers(counts)))
-                    merged, *waiting = (len(keys) for keys, _ in parts)
-                    if sum(waiting) > max(merged, MERGE_ENTRIES):
-                        parts[:] = [_sum_by_key(parts)]
-            yield _shard_row(shard, [_sum_by_key(parts) for parts in sides])
-
-    return (
-        sequences.mapInArrow(deal, BIGRAM_SCHEMA)
-        .repartitionById(shards, F.col("shard").cast("int"))
-        .sortWithinPartitions("shard")
-        .mapInArrow(merge, BIGRAM_SCHEMA)
-    )
 
+def count_bigrams(sequences: DataFrame, shards: int, fan_out: int = FAN_OUT) -> DataFrame:
+    """One row of ``BIGRAM_SCHEMA`` per shard; a side without counts is null.
 
-def only_sides(bigrams: DataFrame, sides: Iterable[str]) -> DataFrame:
-    return bigrams.select("shard", *(side + part for side in sides for part in ("", "_counts")))
+    A row of ``sequences`` has packed word ``numbers``, read as a cycle, and lists the ``hot`` ones
+    among them. Sequences and shards both grow with the corpus, so a piece for each pair of them
+    would grow with its square. Instead counts start in any shard, and each shuffle puts right one
+    digit, to the base ``fan_out``, of their shard's number.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+        for packed, hot in _rows(batches):
+            sides = _count_cycle(unpack_numbers(packed), np.sort(hot.values.to_numpy()), shards)
+            start = zlib.crc32(packed.as_buffer()) % width
+            yield from _pieces(start, sides, width, shards, fan_out)
+
+    def relay(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+        for shard, sides in _merged(batches):
+            yield from _pieces(shard, sides, width, shards, fan_out)
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, sides in _merged(batches):
+            for keys, _ in sides:
+                keys[:] = _key((keys >> _NEIGHBOUR_BITS) // shards, keys & _NEIGHBOUR_MASK)
+            yield _shard_row(shard, sides)
+
+    widths = [1]
+    while widths[0] * fan_out < shards:
+        widths.insert(0, widths[0] * fan_out)
+    rows = sequences.select("numbers", "hot")
+    rows = rows.mapInArrow(partial(deal, width=widths[0]), BIGRAM_SCHEMA)
+    for step in [*(partial(relay, width=width) for width in widths[1:]), settle]:
+        dealt = rows.repartitionById(shards, F.col("shard").cast("int"))
+        rows = dealt.sortWithinPartitions("shard").mapInArrow(step, BIGRAM_SCHEMA)
+    return rows
 
 
-def unpack_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list[Neighbours]]]:
-    """The number and the sides of each row of :func:`only_sides`."""
-    for shard, *packed in _rows(batches):
-        yield shard.as_py(), list(map(_neighbours, packed[::2], packed[1::2]))
+def has_split_words(bigrams: DataFrame) -> bool:
+    return not bigrams.where(F.coalesce(*HOT_SIDES).isNotNull()).isEmpty()
 
 
-def _sum_by_key(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def only_sides(bigrams: DataFrame, sides: Iterable[str]) -> DataFrame:
+    return bigrams.select("shard", *(side + part for side in sides for part in ("", "_counts")))
+
+
+def unpack_shards(
+    batches: Iterable[pa.RecordBatch], sides: Iterable[str]
+) -> Iterator[tuple[int, list[Neighbours], dict[str, pa.Scalar]]]:
+    """The number and the given sides of each shard, and its whole row."""
+    for batch in batches:
+        for values in zip(*batch.columns):
+            row = dict(zip(batch.column_names, values))
+            found = [_neighbours(row[side], row[f"{side}_counts"]) for side in sides]
+            yield row["shard"].as_py(), found, row
+
+
+def _count_cycle(numbers: np.ndarray, hot: np.ndarray, shards: int) -> list[_Counts]:
+    """The counts of ``SIDES`` and ``HOT_SIDES``, by word numbers."""
+    kept, split_off = [], []
+    for shift in (-1, 1):
+        keys, counts = np.unique(_key(numbers, np.roll(numbers, shift)), return_counts=True)
+        places = np.flatnonzero(np.isin(keys >> _NEIGHBOUR_BITS, hot))
+        words, neighbours = keys[places] >> _NEIGHBOUR_BITS, keys[places] & _NEIGHBOUR_MASK
+        apart = words % shards != neighbours % shards
+        split_off.append(_sum_by_key([(_key(neighbours, words)[apart], counts[places[apart]])]))
+        keys, counts = np.delete(keys, places[apart]), np.delete(counts, places[apart])
+        # A count of zero keeps the row of a hot word whose neighbours all lie elsewhere.
+        places = np.searchsorted(keys, _key(hot, hot))
+        kept.append((np.insert(keys, places, _key(hot, hot)), np.insert(counts, places, 0)))
+    return kept + split_off
+
+
+def _pieces(
+    shard: int, sides: list[_Counts], width: int, shards: int, fan_out: int
+) -> Iterator[pa.RecordBatch]:
+    """Send counts on from ``shard``: its digit worth ``width`` becomes that of their own shard."""
+    places = []
+    for keys, _ in sides:
+        digits = (keys >> _NEIGHBOUR_BITS).astype(np.uint32) % shards // width % fan_out
+        order = np.argsort(digits.astype(np.min_scalar_type(fan_out - 1)), kind="stable")
+        places.append(np.split(order, offsets_of(np.bincount(digits, minlength=fan_out))[1:-1]))
+    for digit, chosen in enumerate(zip(*places)):
+        if any(map(len, chosen)):
+            parts = [(keys[own], counts[own]) for (keys, counts), own in zip(sides, chosen)]
+            yield _shard_row(shard + (digit - shard // width % fan_out) * width, parts)
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[_Counts]]]:
+    """Add up the pieces of each shard, which come one after the other."""
+    for shard, pieces in itertools.groupby(_rows(batches), lambda row: row[0].as_py()):
+        sides = [[] for _ in SIDES + HOT_SIDES]
+        for _, *packed in pieces:
+            for parts, gaps, counts in zip(sides, packed[::2], packed[1::2]):
+                parts.append(_unpack(gaps, counts))
+                merged, *waiting = (len(keys) for keys, _ in parts)
+                if sum(waiting) > max(merged, MERGE_ENTRIES):
+                    parts[:] = [_sum_by_key(parts)]
+        yield shard, [_sum_by_key(parts) for parts in sides]
+
+
+def _key(words: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    return words << _NEIGHBOUR_BITS | neighbours
+
+
+def _sum_by_key(parts: list[_Counts]) -> _Counts:
     keys, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
@@ -95,19 +171,26 @@ def _sum_by_key(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     return keys[starts], np.add.reduceat(counts[order], starts)
 
 
-def _shard_row(shard: int, sides: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+def _shard_row(shard: int, sides: list[_Counts]) -> pa.RecordBatch:
     row = {"shard": [shard]}
-    for name, (keys, counts) in zip(SIDES, sides):
-        row[name] = [pack_numbers(np.diff(keys, prepend=0))]
-        row[f"{name}_counts"] = [pack_numbers(counts)]
+    for side, (keys, counts) in zip(SIDES + HOT_SIDES, sides):
+        for name, numbers in ((side, np.diff(keys, prepend=0)), (f"{side}_counts", counts)):
+            row[name] = pa.array([pack_numbers(numbers) if len(keys) else None], pa.binary())
     return pa.record_batch(row)
 
 
-def _neighbours(gaps: pa.BinaryScalar, counts: pa.BinaryScalar) -> Neighbours:
+def _unpack(gaps: pa.BinaryScalar, counts: pa.BinaryScalar) -> _Counts:
+    if not gaps.is_valid:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     keys = unpack_numbers(gaps)
-    rows = keys.cumsum(out=keys) >> _NEIGHBOUR_BITS
-    keys &= (1 << _NEIGHBOUR_BITS) - 1
-    return Neighbours(rows, keys, unpack_numbers(counts))
+    return keys.cumsum(out=keys), unpack_numbers(counts)
+
+
+def _neighbours(gaps: pa.BinaryScalar, packed_counts: pa.BinaryScalar) -> Neighbours:
+    keys, counts = _unpack(gaps, packed_counts)
+    rows = keys >> _NEIGHBOUR_BITS
+    keys &= _NEIGHBOUR_MASK
+    return Neighbours(rows, keys, counts)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, ...]]:

@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 
 from tidebook.llm import frames
 from tidebook.llm.batches import as_lists
-from tidebook.llm.bigrams import SIDES, Neighbours, only_sides, unpack_shards
+from tidebook.llm.bigrams import (
+    HOT_SIDES,
+    SIDES,
+    Neighbours,
+    has_split_words,
+    only_sides,
+    unpack_shards,
+)
+from tidebook.llm.hot_words import class_profiles, with_profiles, with_stand_ins
 from tidebook.workspace import materialize
 
 CLASS_SCHEMA = "shard long, classes array<smallint>"
@@ -47,21 +55,20 @@ class BroadcastClasses:
 
     bigrams: DataFrame
     shards: int
+    has_split_words: bool
     classes: np.ndarray
 
     def visit(self, is_due: Column, sides: Sequence[str], work: Work, schema: str) -> DataFrame:
         """Let tasks ``work`` on the due shards."""
         shared, shards = self._shared, self.shards
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return work(
-                Shard(number, np.arange(number, len(shared.value), shards), found, shared.value)
-                for number, found in unpack_shards(batches)
-            )
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+            for number, found, row in unpack_shards(batches, sides):
+                own = np.arange(number, len(shared.value), shards)
+                yield Shard(number, own, *with_stand_ins(found, shared.value, row))
 
-        cores = self.bigrams.sparkSession.sparkContext.defaultParallelism
-        due = only_sides(self.bigrams.where(is_due), sides)
-        return due.coalesce(max(cores, shards // MAX_SHARDS_PER_TASK)).mapInArrow(run, schema)
+        due = with_profiles(self._in_tasks(is_due, sides), self._profiles)
+        return due.mapInArrow(lambda batches: work(unpack(batches)), schema)
 
     def trials(self, proposals: DataFrame, place: Column) -> Iterator[BroadcastClasses]:
         """The classes with all proposals made, then with the first half by ``place``, and so on."""
@@ -93,6 +100,18 @@ class BroadcastClasses:
     def _shared(self) -> Broadcast[np.ndarray]:
         return self.bigrams.sparkSession.sparkContext.broadcast(self.classes)
 
+    @cached_property
+    def _profiles(self) -> DataFrame | None:
+        if not self.has_split_words:
+            return None
+        shared, shards, rows = self._shared, self.shards, self._in_tasks(F.lit(True), HOT_SIDES)
+        return class_profiles(rows, shards, lambda number, _: shared.value[number::shards])
+
+    def _in_tasks(self, is_due: Column, sides: Sequence[str]) -> DataFrame:
+        cores = self.bigrams.sparkSession.sparkContext.defaultParallelism
+        due = only_sides(self.bigrams.where(is_due), sides)
+        return due.coalesce(max(cores, self.shards // MAX_SHARDS_PER_TASK))
+
 
 @dataclass(frozen=True)
 class StoredClasses:
@@ -103,23 +122,26 @@ class StoredClasses:
 
     bigrams: DataFrame
     shards: int
+    has_split_words: bool
     classes: DataFrame
     requests: DataFrame
 
     def visit(self, is_due: Column, sides: Sequence[str], work: Work, schema: str) -> DataFrame:
         shards = self.shards
 
-        def run(row: pa.Table, answers: pa.Table) -> pa.Table:
-            [(number, found)] = unpack_shards(row.to_batches())
+        def run(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            [(number, found, row)] = unpack_shards(rows.to_batches(), sides)
             numbers, classes = (_flat(answers[name]) for name in ("numbers", "classes"))
             order = np.argsort(numbers)
             numbers = numbers[order]
             local = [side._replace(words=np.searchsorted(numbers, side.words)) for side in found]
-            shard = Shard(number, np.flatnonzero(numbers % shards == number), local, classes[order])
+            own = np.flatnonzero(numbers % shards == number)
+            shard = Shard(number, own, *with_stand_ins(local, classes[order], row))
             return pa.Table.from_batches(work(iter([shard])))
 
-        due = only_sides(self.bigrams.where(is_due), sides).groupBy("shard")
-        return due.cogroup(self._answers.where(is_due).groupBy("shard")).applyInArrow(run, schema)
+        due = with_profiles(only_sides(self.bigrams.where(is_due), sides), self._profiles)
+        answered = self._answers.where(is_due).groupBy("shard")
+        return due.groupBy("shard").cogroup(answered).applyInArrow(run, schema)
 
     def trials(self, proposals: DataFrame, place: Column) -> Iterator[StoredClasses]:
         proposals = materialize(proposals, "proposals")
@@ -152,6 +174,13 @@ class StoredClasses:
         answers = asked.applyInArrow(answer, f"{CLASS_SCHEMA}, numbers array<long>")
         return materialize(answers, "answers")
 
+    @cached_property
+    def _profiles(self) -> DataFrame | None:
+        if not self.has_split_words:
+            return None
+        rows = only_sides(self.bigrams, HOT_SIDES).join(self.classes, "shard")
+        return class_profiles(rows, self.shards, lambda _, row: row["classes"].values.to_numpy())
+
 
 ClassMap = BroadcastClasses | StoredClasses
 
@@ -163,15 +192,17 @@ def class_map(start: DataFrame, bigrams: DataFrame, shards: int, count: int) ->
         in_order.cast("array<smallint>").alias("classes")
     )
     size, kind = 1 + (start.agg(F.max("number")).first()[0] or 0), np.min_scalar_type(count - 1)
+    split = has_split_words(bigrams)
     if size * kind.itemsize <= frames.BROADCAST_BYTES:
-        return BroadcastClasses(bigrams, shards, np.zeros(size, kind)).with_rows(rows.toArrow())
+        blank = BroadcastClasses(bigrams, shards, split, np.zeros(size, kind))
+        return blank.with_rows(rows.toArrow())
     requests = materialize(_requests(bigrams, shards), "requests")
-    return StoredClasses(bigrams, shards, materialize(rows, "classes"), requests)
+    return StoredClasses(bigrams, shards, split, materialize(rows, "classes"), requests)
 
 
 def _requests(bigrams: DataFrame, shards: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, (following, preceding) in unpack_shards(batches):
+        for number, (following, preceding), _ in unpack_shards(batches, SIDES):
             own = following.rows * shards + number
             numbers = np.unique(np.concatenate([own, following.words, preceding.words]))
             numbers = numbers[np.argsort(numbers % shards, kind="stable")]

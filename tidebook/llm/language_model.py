@@ -35,7 +35,7 @@ from tidebook.llm.batches import (
     split_words,
     unpack_numbers,
 )
-from tidebook.llm.bigrams import count_bigrams
+from tidebook.llm.bigrams import SEQUENCE_SCHEMA, count_bigrams
 from tidebook.llm.class_maps import class_map
 from tidebook.llm.frames import ids_and_texts
 from tidebook.llm.word_classes import exchange_classes
@@ -120,7 +120,8 @@ def train_class_model(
 
     Emissions are add-one estimates within a class, which has one extra place for unseen words.
     Transitions are smoothed towards the overall mix of classes. So even a model of no text gives
-    every text a finite score. The words are dealt to one shard per ``shard_tokens`` tokens.
+    every text a finite score. The words are dealt to one shard per ``shard_tokens`` tokens. The
+    bigrams of a word that alone has more are split over the shards, which changes no move.
     """
     spark = corpus.sparkSession
     prepare_workers(spark)
@@ -131,7 +132,8 @@ def train_class_model(
         start = _starting_classes(numbered, settings.classes)
         location = scratch_folder(spark, "vocabulary")
         with short_lived_scratch(spark):
-            sequences = _store_large_rows(_training_sequences(corpus, numbered), "sequences")
+            marked = numbered.select("word", "number", (F.col("count") > shard_tokens).alias("hot"))
+            sequences = _store_large_rows(_training_sequences(corpus, marked), "sequences")
             bigrams = _store_large_rows(count_bigrams(sequences, shards), "bigrams", "shard")
             classes = class_map(start, bigrams, shards, settings.classes)
             classes, pairs = exchange_classes(classes, settings.classes, settings.max_sweeps)
@@ -262,8 +264,8 @@ def _starting_classes(numbered: DataFrame, count: int) -> DataFrame:
     return numbered.select(number, kind.alias("kind"))
 
 
-def _training_sequences(corpus: DataFrame, numbered: DataFrame) -> DataFrame:
-    """The training tokens of each block, as packed word ``numbers``."""
+def _training_sequences(corpus: DataFrame, marked: DataFrame) -> DataFrame:
+    """The training tokens of each block, as packed word ``numbers``, and its ``hot`` numbers."""
 
     def renumber(block: pa.Table, known: pa.Table) -> pa.Table:
         codes = unpack_numbers(block["codes"][0])
@@ -271,11 +273,13 @@ def _training_sequences(corpus: DataFrame, numbered: DataFrame) -> DataFrame:
         numbers[known["code"].to_numpy()] = known["number"].to_numpy()
         flags = block["training"][0].values.to_numpy(zero_copy_only=False)
         trained = np.repeat(flags, block["lengths"][0].values.to_numpy())
-        return pa.table({"numbers": [pack_numbers(numbers[codes[trained]])]})
+        hot = known["number"].filter(known["hot"]).to_numpy()
+        packed = pack_numbers(numbers[codes[trained]])
+        return pa.table({"numbers": [packed], "hot": as_lists(hot, np.array([0, len(hot)]))})
 
-    known = _look_up(corpus, numbered.select("word", "number"))
+    known = _look_up(corpus, marked)
     blocks = corpus.select("block", "training", "lengths", "codes").groupBy("block")
-    return blocks.cogroup(known.groupBy("asker")).applyInArrow(renumber, "numbers binary")
+    return blocks.cogroup(known.groupBy("asker")).applyInArrow(renumber, SEQUENCE_SCHEMA)
 
 
 def _ending_shares(classified: DataFrame, settings: ClassSettings) -> np.ndarray:
