@@ -47,7 +47,7 @@ def exchanged(
     sequences = spark.createDataFrame([(pack_numbers(words), list(hot))], SEQUENCE_SCHEMA)
     table, count = materialize(count_bigrams(sequences, shards), "bigrams"), max(start) + 1
     kinds = columns_frame(spark, number=range(len(start)), kind=start)
-    classes, pairs = exchange_classes(class_map(kinds, table, shards, count), count, sweeps)
+    classes, pairs = exchange_classes(class_map(kinds, table, shards, count), sweeps)
     return np.array([kind for _, kind in rows_of(classes.classify(kinds.drop("kind")))]), pairs
 
 

@@ -115,6 +115,13 @@ def unpack_shards(
             yield row["shard"].as_py(), found, row
 
 
+def tally(
+    rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, shape: tuple[int, int]
+) -> np.ndarray:
+    cells = rows.astype(np.int64, copy=False) * shape[1] + columns
+    return np.bincount(cells, counts, shape[0] * shape[1]).astype(float, copy=False).reshape(shape)
+
+
 def _count_cycle(numbers: np.ndarray, hot: np.ndarray, shards: int) -> list[_Counts]:
     """The counts of ``SIDES`` and ``HOT_SIDES``, by word numbers."""
     kept, split_off = [], []

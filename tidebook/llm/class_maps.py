@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm import frames
+from tidebook.llm import frames, hot_words
 from tidebook.llm.batches import as_lists
 from tidebook.llm.bigrams import (
     HOT_SIDES,
@@ -26,9 +26,9 @@ from tidebook.llm.bigrams import (
     Neighbours,
     has_split_words,
     only_sides,
+    tally,
     unpack_shards,
 )
-from tidebook.llm.hot_words import class_profiles, with_profiles, with_stand_ins
 from tidebook.workspace import materialize
 
 CLASS_SCHEMA = "shard long, classes array<smallint>"
@@ -36,6 +36,8 @@ CLASS_SCHEMA = "shard long, classes array<smallint>"
 # There are many passes, and a task costs about as much to start as a shard does to count.
 MAX_SHARDS_PER_TASK = 32
 
+_NO_WORD = -1
+
 
 class Shard(NamedTuple):
     """What a task knows of a shard. Its ``own`` words and their neighbours index ``classes``."""
@@ -55,19 +57,25 @@ class BroadcastClasses:
 
     bigrams: DataFrame
     shards: int
-    has_split_words: bool
+    count: int
     classes: np.ndarray
 
+    def class_bigrams(self) -> np.ndarray:
+        """How often each of the ``count`` classes is followed by each."""
+        return self._census[0]
+
     def visit(self, is_due: Column, sides: Sequence[str], work: Work, schema: str) -> DataFrame:
         """Let tasks ``work`` on the due shards."""
-        shared, shards = self._shared, self.shards
+        shared, shards, profiles = self._shared, self.shards, self._census[1]
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
-            for number, found, row in unpack_shards(batches, sides):
+            for number, found, _ in unpack_shards(batches, sides):
                 own = np.arange(number, len(shared.value), shards)
-                yield Shard(number, own, *with_stand_ins(found, shared.value, row))
+                profile = profiles[:, profiles[0] % shards == number]
+                whole = hot_words.with_stand_ins(found, shared.value, profile, shards)
+                yield Shard(number, own, *whole)
 
-        due = with_profiles(self._in_tasks(is_due, sides), self._profiles)
+        due = self._in_tasks(is_due, sides)
         return due.mapInArrow(lambda batches: work(unpack(batches)), schema)
 
     def trials(self, proposals: DataFrame, place: Column) -> Iterator[BroadcastClasses]:
@@ -101,11 +109,25 @@ class BroadcastClasses:
         return self.bigrams.sparkSession.sparkContext.broadcast(self.classes)
 
     @cached_property
-    def _profiles(self) -> DataFrame | None:
-        if not self.has_split_words:
-            return None
-        shared, shards, rows = self._shared, self.shards, self._in_tasks(F.lit(True), HOT_SIDES)
-        return class_profiles(rows, shards, lambda number, _: shared.value[number::shards])
+    def _census(self) -> tuple[np.ndarray, np.ndarray]:
+        """The class bigrams and the hot words' profiles, from one pass."""
+        shared, shards, shape = self._shared, self.shards, (self.count, self.count)
+        sides = (SIDES[0], *HOT_SIDES)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pairs = np.zeros(shape)
+            for number, [(rows, words, counts), *hot_sides], _ in unpack_shards(batches, sides):
+                own = shared.value[number::shards].copy()
+                pairs += tally(own[rows], shared.value[words], counts, shape)
+                yield from hot_words.profile_parts(hot_sides, own)
+            yield _pair_rows(pairs)
+
+        parts = self._in_tasks(F.lit(True), sides).mapInArrow(add_up, hot_words.PROFILE_SCHEMA)
+        sums = _collect_sums(parts)
+        profiles = sums[:, sums[0] != _NO_WORD]
+        words, _, kinds, counts = profiles[:, profiles[1] == 0]
+        after_hot = tally(self.classes[words], kinds, counts, shape)
+        return after_hot + tally(*sums[1:, sums[0] == _NO_WORD], shape), profiles
 
     def _in_tasks(self, is_due: Column, sides: Sequence[str]) -> DataFrame:
         cores = self.bigrams.sparkSession.sparkContext.defaultParallelism
@@ -122,10 +144,21 @@ class StoredClasses:
 
     bigrams: DataFrame
     shards: int
+    count: int
     has_split_words: bool
     classes: DataFrame
     requests: DataFrame
 
+    def class_bigrams(self) -> np.ndarray:
+        shape = (self.count, self.count)
+
+        def add_up(shards: Iterator[Shard]) -> Iterator[pa.RecordBatch]:
+            for _, own, [(rows, words, counts)], known in shards:
+                yield _pair_rows(tally(known[own][rows], known[words], counts, shape))
+
+        parts = self.visit(F.lit(True), SIDES[:1], add_up, hot_words.PROFILE_SCHEMA)
+        return tally(*_collect_sums(parts)[1:], shape)
+
     def visit(self, is_due: Column, sides: Sequence[str], work: Work, schema: str) -> DataFrame:
         shards = self.shards
 
@@ -136,10 +169,14 @@ class StoredClasses:
             numbers = numbers[order]
             local = [side._replace(words=np.searchsorted(numbers, side.words)) for side in found]
             own = np.flatnonzero(numbers % shards == number)
-            shard = Shard(number, own, *with_stand_ins(local, classes[order], row))
-            return pa.Table.from_batches(work(iter([shard])))
+            entries = row["profile"].as_py() if "profile" in row else None
+            profile = np.array(entries or [], np.int64).T
+            whole = hot_words.with_stand_ins(local, classes[order], profile, shards)
+            return pa.Table.from_batches(work(iter([Shard(number, own, *whole)])))
 
-        due = with_profiles(only_sides(self.bigrams.where(is_due), sides), self._profiles)
+        due = only_sides(self.bigrams.where(is_due), sides)
+        if self.has_split_words:
+            due = due.join(self._profiles, "shard", "left")
         answered = self._answers.where(is_due).groupBy("shard")
         return due.groupBy("shard").cogroup(answered).applyInArrow(run, schema)
 
@@ -175,11 +212,19 @@ class StoredClasses:
         return materialize(answers, "answers")
 
     @cached_property
-    def _profiles(self) -> DataFrame | None:
-        if not self.has_split_words:
-            return None
+    def _profiles(self) -> DataFrame:
+        """The ``profile`` of each ``shard`` that has a split word."""
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, hot_sides, row in unpack_shards(batches, HOT_SIDES):
+                yield from hot_words.profile_parts(hot_sides, row["classes"].values.to_numpy())
+
         rows = only_sides(self.bigrams, HOT_SIDES).join(self.classes, "shard")
-        return class_profiles(rows, self.shards, lambda _, row: row["classes"].values.to_numpy())
+        sums = hot_words.summed_profiles(rows.mapInArrow(add_up, hot_words.PROFILE_SCHEMA))
+        profiles = sums.groupBy((F.col("word") % self.shards).alias("shard")).agg(
+            F.sort_array(F.collect_list(F.array(*sums.columns))).alias("profile")
+        )
+        return frames.lookup_table(profiles, "profiles")
 
 
 ClassMap = BroadcastClasses | StoredClasses
@@ -192,12 +237,25 @@ def class_map(start: DataFrame, bigrams: DataFrame, shards: int, count: int) ->
         in_order.cast("array<smallint>").alias("classes")
     )
     size, kind = 1 + (start.agg(F.max("number")).first()[0] or 0), np.min_scalar_type(count - 1)
-    split = has_split_words(bigrams)
-    if size * kind.itemsize <= frames.BROADCAST_BYTES:
-        blank = BroadcastClasses(bigrams, shards, split, np.zeros(size, kind))
+    # A hot word has more than a shard's share of the tokens, so there are fewer than shards.
+    profile_bytes = shards * count * hot_words.PROFILE_BYTES_PER_CLASS
+    if max(size * kind.itemsize, profile_bytes) <= frames.BROADCAST_BYTES:
+        blank = BroadcastClasses(bigrams, shards, count, np.zeros(size, kind))
         return blank.with_rows(rows.toArrow())
     requests = materialize(_requests(bigrams, shards), "requests")
-    return StoredClasses(bigrams, shards, split, materialize(rows, "classes"), requests)
+    stored = materialize(rows, "classes")
+    return StoredClasses(bigrams, shards, count, has_split_words(bigrams), stored, requests)
+
+
+def _pair_rows(pairs: np.ndarray) -> pa.RecordBatch:
+    """Class bigrams as the profile of no word, with the first class for a side."""
+    cells = np.divmod(np.arange(pairs.size), len(pairs))
+    return hot_words.profile_rows(np.full(pairs.size, _NO_WORD), *cells, pairs.ravel())
+
+
+def _collect_sums(parts: DataFrame) -> np.ndarray:
+    sums = hot_words.summed_profiles(parts).toArrow().sort_by("word")
+    return np.array([column.to_numpy() for column in sums.columns])
 
 
 def _requests(bigrams: DataFrame, shards: int) -> DataFrame:

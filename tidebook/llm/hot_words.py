@@ -7,57 +7,49 @@ its *profile*, two numbers per class however large the vocabulary is.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.bigrams import HOT_SIDES, Neighbours, unpack_shards
-from tidebook.llm.frames import lookup_table
+from tidebook.llm.bigrams import Neighbours
 
-# The classes of a shard's words, given its number and its row.
-OwnClasses = Callable[[int, dict[str, pa.Scalar]], np.ndarray]
+PROFILE_SCHEMA = "word long, side long, kind long, count long"
+PROFILE_BYTES_PER_CLASS = 64
 
 
-def class_profiles(hot_sides: DataFrame, shards: int, own_classes: OwnClasses) -> DataFrame:
-    """A stored table with the ``profile`` of each ``shard`` that has a split word."""
+def profile_parts(hot_sides: Sequence[Neighbours], classes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """What a shard whose words have these ``classes`` adds to the profiles."""
+    count = int(classes.max()) + 1
+    for side, (rows, words, counts) in enumerate(hot_sides):
+        if len(rows):
+            cells = pa.array(words * count + classes[rows]).dictionary_encode()
+            word, kind = np.divmod(cells.dictionary.to_numpy(), count)
+            sums = np.bincount(cells.indices.to_numpy(), counts)
+            yield profile_rows(word, np.full_like(word, side), kind, sums)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, found, row in unpack_shards(batches, HOT_SIDES):
-            classes = own_classes(number, row)
-            count = int(classes.max()) + 1
-            for side, (rows, words, counts) in enumerate(found):
-                cells = pa.array(words * count + classes[rows]).dictionary_encode()
-                word, kind = np.divmod(cells.dictionary.to_numpy(), count)
-                sums = np.bincount(cells.indices.to_numpy(), counts).astype(np.int64)
-                yield pa.record_batch(
-                    {"word": word, "side": np.full_like(word, side), "kind": kind, "count": sums}
-                )
 
-    entry = F.struct(F.expr(f"word div {shards}").alias("row"), "side", "kind", "count")
-    profiles = (
-        hot_sides.mapInArrow(add_up, "word long, side long, kind long, count long")
-        .groupBy("word", "side", "kind")
-        .agg(F.sum("count").alias("count"))
-        .groupBy((F.col("word") % shards).alias("shard"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("profile"))
-    )
-    return lookup_table(profiles, "profiles")
+def profile_rows(*columns: np.ndarray) -> pa.RecordBatch:
+    names = ["word", "side", "kind", "count"]
+    return pa.record_batch([column.astype(np.int64) for column in columns], names)
 
 
-def with_profiles(rows: DataFrame, profiles: DataFrame | None) -> DataFrame:
-    return rows if profiles is None else rows.join(profiles, "shard", "left")
+def summed_profiles(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("word", "side", "kind").agg(F.sum("count").alias("count"))
 
 
 def with_stand_ins(
-    sides: list[Neighbours], classes: np.ndarray, row: dict[str, pa.Scalar]
+    sides: list[Neighbours], classes: np.ndarray, profile: np.ndarray, shards: int
 ) -> tuple[list[Neighbours], np.ndarray]:
-    """Complete a shard's sides and classes with one neighbour for each entry of its profile."""
-    if "profile" not in row or not row["profile"].is_valid:
+    """Complete a shard's sides and classes with one neighbour for each entry of its profile.
+
+    ``profile`` has the four columns of ``PROFILE_SCHEMA``, in the order of the words.
+    """
+    if not profile.size:
         return sides, classes
-    rows, side, kinds, counts = (part.to_numpy() for part in row["profile"].values.flatten())
-    stand_ins = Neighbours(rows, len(classes) + np.arange(len(rows)), counts)
+    words, side, kinds, counts = profile
+    stand_ins = Neighbours(words // shards, len(classes) + np.arange(len(words)), counts)
     sides = [own.including(stand_ins.where(side == index)) for index, own in enumerate(sides)]
     return sides, np.concatenate([classes, kinds.astype(classes.dtype)])

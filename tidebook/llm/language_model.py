@@ -136,7 +136,7 @@ def train_class_model(
             sequences = _store_large_rows(_training_sequences(corpus, marked), "sequences")
             bigrams = _store_large_rows(count_bigrams(sequences, shards), "bigrams", "shard")
             classes = class_map(start, bigrams, shards, settings.classes)
-            classes, pairs = exchange_classes(classes, settings.classes, settings.max_sweeps)
+            classes, pairs = exchange_classes(classes, settings.max_sweeps)
             classified = write_parquet(classes.classify(numbered), location)
             classes.release()
     vocabulary = classified.select("word", "count", "kind")

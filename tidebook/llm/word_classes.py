@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm.batches import as_lists, offsets_of
-from tidebook.llm.bigrams import SIDES, Neighbours
+from tidebook.llm.bigrams import SIDES, Neighbours, tally
 from tidebook.llm.class_maps import CLASS_SCHEMA, ClassMap, Shard
 
 # Shards do not see each other's moves, so a sweep lets them move in turns.
@@ -27,15 +27,15 @@ STEP_SHARE = 1 / 256
 _LEAST_GAIN = 1e-6
 
 
-def exchange_classes(start: ClassMap, count: int, max_sweeps: int) -> tuple[ClassMap, np.ndarray]:
-    """Every word's class, and how often each of the ``count`` classes is followed by each.
+def exchange_classes(start: ClassMap, max_sweeps: int) -> tuple[ClassMap, np.ndarray]:
+    """Every word's class, and how often each class is followed by each.
 
     The boundary between texts starts in class 0 and has it to itself. A sweep offers every other
     word the class where the likelihood gains most, the lowest of equals, until one moves none; a
     word stays if its own class is as good. If several shards' moves do harm together, half of the
     shards wait for the next sweep, so the likelihood only rises.
     """
-    classes, pairs = start, _class_bigrams(start, count)
+    classes, pairs = start, start.class_bigrams()
     shards, turns = start.shards, min(TURNS, start.shards)
     bounds = [shards * turn // turns for turn in range(turns + 1)]
     for sweep in range(max_sweeps):
@@ -45,7 +45,7 @@ def exchange_classes(start: ClassMap, count: int, max_sweeps: int) -> tuple[Clas
         for first, end in itertools.pairwise(bounds):
             proposals = _propose(classes, place.between(first, end - 1), pairs)
             for trial in classes.trials(proposals, place):
-                counted = _class_bigrams(trial, count)
+                counted = trial.class_bigrams()
                 if _improvement(pairs, counted) > 0:
                     classes.release()
                     classes, pairs = trial, counted
@@ -56,18 +56,6 @@ def exchange_classes(start: ClassMap, count: int, max_sweeps: int) -> tuple[Clas
     return classes, pairs
 
 
-def _class_bigrams(classes: ClassMap, count: int) -> np.ndarray:
-    def add_up(shards: Iterator[Shard]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros((count, count))
-        for _, own, [(rows, words, counts)], known in shards:
-            pairs += _tally(known[own][rows], known[words], counts, pairs.shape)
-        yield pa.record_batch({"cell": np.arange(pairs.size), "count": pairs.ravel()})
-
-    parts = classes.visit(F.lit(True), SIDES[:1], add_up, "cell long, count double")
-    cells, sums = parts.groupBy("cell").sum("count").toArrow().columns
-    return _tally(*np.divmod(cells.to_numpy(), count), sums.to_numpy(), (count, count))
-
-
 def _propose(classes: ClassMap, is_due: Column, pairs: np.ndarray) -> DataFrame:
     """The new classes of each due shard in which a word would move."""
 
@@ -125,10 +113,10 @@ def _move(
     # A bigram of two moved words goes along with its first word.
     counts = before.counts * (firsts == classes[before.words])
     return (
-        _tally(new[after.rows], classes[after.words], after.counts, shape)
-        - _tally(old[after.rows], seconds, after.counts, shape)
-        + _tally(firsts, new[before.rows], counts, shape)
-        - _tally(firsts, old[before.rows], counts, shape)
+        tally(new[after.rows], classes[after.words], after.counts, shape)
+        - tally(old[after.rows], seconds, after.counts, shape)
+        + tally(firsts, new[before.rows], counts, shape)
+        - tally(firsts, old[before.rows], counts, shape)
     )
 
 
@@ -137,8 +125,8 @@ def _gains(
 ) -> np.ndarray:
     """Per word and class, the log-likelihood gained if the word, taken out alone, is put there."""
     shape, each, old = (len(words), len(pairs)), np.arange(len(words)), classes[words]
-    following = _tally(after.rows, classes[after.words], after.counts, shape)
-    preceding = _tally(before.rows, classes[before.words], before.counts, shape)
+    following = tally(after.rows, classes[after.words], after.counts, shape)
+    preceding = tally(before.rows, classes[before.words], before.counts, shape)
     totals, sizes = following.sum(axis=1), pairs.sum(axis=1)
     doubled = after.where(after.words == words[after.rows])
     repeats = np.bincount(doubled.rows, doubled.counts, len(words))
@@ -196,10 +184,3 @@ def _growth(counts: np.ndarray, added: np.ndarray | int) -> np.ndarray:
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
-
-
-def _tally(
-    rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, shape: tuple[int, int]
-) -> np.ndarray:
-    cells = rows.astype(np.int64, copy=False) * shape[1] + columns
-    return np.bincount(cells, counts, shape[0] * shape[1]).astype(float, copy=False).reshape(shape)
