@@ -1,5 +1,6 @@
 """Keyed tables, exports, field kinds and the scratch space. The odd files are made up."""
 
+import re
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -10,11 +11,21 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, capture, columns_frame, rows_of, write_file
+from tests.support import (
+    assert_same_rows,
+    capture,
+    columns_frame,
+    frame,
+    physical_plan,
+    price_rows,
+    rows_of,
+    write_file,
+)
 from tidebook import workspace
 from tidebook.guards import InputError, collect_at_most
 from tidebook.operators.documents import field_profile
-from tidebook.schemas import ORDERS, PRICES
+from tidebook.plans.loading import store_features
+from tidebook.schemas import ORDERS, PRICE_KEY, PRICES
 from tidebook.sources import files, storage
 from tidebook.sources.keyed import KeyedTable
 from tidebook.sources.raw_zone import RawTree
@@ -46,6 +57,27 @@ def test_sync_writes_only_the_differences(spark, keyed):
     assert rows_of(written, "key", "_deleted") == [(2, True), (4, False), (None, False)]
 
 
+def test_sync_notices_values_that_only_change_places(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    before = {"a": [1, 0, 0], "b": [None, 0, 0], "c": [[], [1], [1, None]], "d": [[], [], [2]]}
+    after = {"a": [None, 0, 0], "b": [1, 0, 0], "c": [[], [], [None, 1]], "d": [[], [1], [2]]}
+    for columns in (before, after):
+        rows = columns_frame(spark, key=[1, 2, 3], **columns)
+        table.sync(rows)
+        assert rows_of(table.read()) == rows_of(rows)
+
+
+def test_refreshing_features_shuffles_no_feature(spark, tmp_path, monkeypatch):
+    features, plans = KeyedTable(spark, str(tmp_path), PRICE_KEY), []
+    prices = frame(spark, "market_prices", price_rows({1: [1.0] * 6, 2: [2.0] * 6}))
+    store_features(prices, features)
+    monkeypatch.setattr(KeyedTable, "_apply", lambda _, rows, __: plans.append(physical_plan(rows)))
+    store_features(prices, features)
+    shuffled = re.findall(r"Exchange .*\n.*?Project \[(.*)\]", plans[0])
+    assert len(shuffled) == plans[0].count("Exchange") == 2
+    assert not any("price_lag" in re.sub(r"xxhash64\(.*\)", "", columns) for columns in shuffled)
+
+
 def test_combining_sees_the_stored_rows_of_its_keys_only(spark, keyed):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("value").alias("value"))

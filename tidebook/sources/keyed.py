@@ -10,9 +10,16 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DateType,
+    NumericType,
+    StructType,
+    TimestampNTZType,
+)
 
 from tidebook.functions.times import epoch_seconds
 from tidebook.functions.values import double
@@ -100,20 +107,24 @@ class KeyedTable:
         return nearby.join(wanted, F.equal_null(first, "_wanted"), "left_semi")
 
     def sync(self, rows: DataFrame, in_place_of: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of some stored rows, by default all, writing only what differs."""
+        """Put ``rows`` in place of some stored rows, by default all, writing only what differs.
+
+        Of a stored row, only the key and a 64-bit fingerprint are shuffled. They are dealt by the
+        first key, so ``rows`` need not move at all if they come from a window over that key.
+        """
         if not self.exists():
             self.upsert(rows)
             return
-        row = F.struct(*rows.columns)
         replaced = self.read() if in_place_of is None else in_place_of
-        stored = replaced.select(*self.keys, row.alias("_old"))
-        wanted = rows.select(*self.keys, row.alias("_new"))
-        changes = (
-            self._join(stored, wanted, "full")
-            .where(~F.equal_null("_old", "_new"))
-            .select(F.coalesce("_new", "_old").alias("_row"), F.isnull("_new").alias("_deleted"))
+        content = _fingerprint(replaced.select(*rows.columns).schema)
+        stored = replaced.select(*self.keys, content.alias("_old")).repartition(self.keys[0])
+        both = rows.withColumn("_new", content).unionByName(stored, allowMissingColumns=True)
+        same_key, is_stored = Window.partitionBy(*self.keys), F.isnull("_new")
+        is_change = F.when(is_stored, F.count("_new").over(same_key) == 0).otherwise(
+            ~F.equal_null("_new", F.max("_old").over(same_key))
         )
-        self._apply(changes.select("_row.*", "_deleted"), None)
+        changes = both.withColumn("_is_change", is_change).where("_is_change")
+        self._apply(changes.select(*rows.columns, is_stored.alias("_deleted")), None)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not need. The table never removes them."""
@@ -178,6 +189,23 @@ class KeyedTable:
         return left.alias("l").join(right.alias("r"), reduce(operator.and_, matches), how)
 
 
+def _fingerprint(schema: StructType) -> Column:
+    """A hash of a row in the types of ``schema``. A change keeps it with a chance of 1 in 2⁶⁴."""
+
+    def spelled_out(value: Column, kind: DataType) -> list[Column]:
+        # Hashing skips nulls and the ends of arrays, so both are stated as values of their own.
+        parts = [value]
+        if isinstance(kind, StructType):
+            parts = [part for own in kind for part in spelled_out(value[own.name], own.dataType)]
+        elif isinstance(kind, ArrayType):
+            items = F.transform(value, lambda item: F.struct(*spelled_out(item, kind.elementType)))
+            parts = [F.array_size(value), items]
+        return [value.isNull(), *parts]
+
+    columns = [spelled_out(F.col(own.name).cast(own.dataType), own.dataType) for own in schema]
+    return F.xxhash64(*itertools.chain(*columns))
+
+
 def _touched(rows: DataFrame, name: str) -> Column:
     """A few ranges that hold all values of a column and leave out the widest gaps between them."""
     key, kind = F.col(name), rows.schema[name].dataType
