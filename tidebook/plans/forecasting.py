@@ -119,10 +119,10 @@ def backtest(
     sizes = dict(collect_at_most(rows.groupBy(period_no).count(), MAX_PERIODS, "periods"))
 
     def replay(number: int) -> tuple:
-        trees = boosting.fit_trees(rows.where(period_no < number), settings)
-        scored = boosting.predict(trees, rows.where(period_no == number))
-        own, baseline = metrics.measure(scored), metrics.measure(scored, "price_lag_1")
         train_rows = sum(size for earlier, size in sizes.items() if earlier < number)
+        trees = boosting.fit_trees(rows.where(period_no < number), settings, train_rows)
+        scored = boosting.predict(trees, rows.where(period_no == number))
+        own, baseline = metrics.measure_each(scored, "prediction", "price_lag_1")
         errors = (own["label_variance"], baseline["mse"], own["mse"], own["mae"])
         return number, train_rows, sizes[number], *errors
 
