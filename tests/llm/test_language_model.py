@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, in_order, odd_documents, sample_table, spaced_words
 from tests.support import columns_frame, data_folder, rows_of
-from tidebook.llm import frames, queries
+from tidebook.llm import frames, language_model, queries
 from tidebook.llm.batches import pack_numbers
 from tidebook.llm.bigrams import HOT_SIDES, SEQUENCE_SCHEMA, SIDES, count_bigrams, unpack_shards
 from tidebook.llm.class_maps import BroadcastClasses, class_map
@@ -98,6 +98,40 @@ def test_splitting_hot_words_changes_no_move(spark, shards):
     assert (pairs == class_bigrams(bigrams, split, 5)).all()
 
 
+def test_moves_are_counted_without_another_pass_over_all_bigrams(spark, monkeypatch):
+    count_all, passes = BroadcastClasses._count_all, []
+
+    def note_pass(classes):
+        passes.append(classes)
+        return count_all(classes)
+
+    monkeypatch.setattr(BroadcastClasses, "_count_all", note_pass)
+    words, start = np.random.default_rng(6).zipf(1.3, 3_000) % 25, [0, *[1, 2, 3, 4] * 6]
+    classes, pairs = exchanged(spark, words, start, shards=7, sweeps=2, hot=tuple(range(12)))
+    bigrams = np.zeros((25, 25))
+    np.add.at(bigrams, (np.roll(words, 1), words), 1)
+    assert len(passes) == 1 and list(classes[:12]) != start[:12]
+    assert (pairs == class_bigrams(bigrams, classes, 5)).all()
+
+
+def test_a_models_own_corpus_is_scored_without_joining_its_words_again(spark):
+    docs = documents(spark, [*sample_table("documents", "doc_id", "text")[:30], (-3, None)])
+    corpus = encode_corpus(docs, F.col("doc_id") % 3 != 1, block_bytes=10_000)
+    model = train_class_model(corpus, ClassSettings(classes=8, max_sweeps=1))
+    own, copy = score_corpus(corpus, model), score_corpus(corpus.select("*"), model)
+    vocabulary = set(model.vocabulary.inputFiles())
+    assert vocabulary.isdisjoint(own.inputFiles()) and vocabulary <= set(copy.inputFiles())
+    assert rows_of(own) == rows_of(copy)
+
+
+def test_long_words_are_looked_up_in_more_parts_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "LOOKUP_BYTES", 100_000)
+    corpus = spark.range(2, numPartitions=2)
+    vocabulary = spark.range(500).select(F.lpad("id", 1_000, "x").cast("binary").alias("word"))
+    assert language_model._lookup_parts(corpus, vocabulary) == 11
+    assert language_model._lookup_parts(corpus, vocabulary.limit(0)) == 2
+
+
 def test_tied_gains_go_to_the_lowest_class_and_move_no_word_needlessly(spark):
     classes, _ = exchanged(spark, np.tile([0, 1, 2], 50), [0, 3, 3], shards=1, sweeps=3)
     assert list(classes) == [0, 1, 3]

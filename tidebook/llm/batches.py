@@ -97,7 +97,8 @@ def pack_numbers(numbers: np.ndarray) -> bytes:
     """Compress integers from 0 up. Most are small, so their bytes are grouped by significance."""
     width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
     planes = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T[:width]
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+    # Taking the bytes of a strided array is several times slower than copying it first.
+    return bytes([width]) + zstandard.compress(planes.copy().tobytes(), 1)
 
 
 def unpack_numbers(packed: pa.BinaryScalar) -> np.ndarray:

@@ -142,10 +142,11 @@ def _pieces(
     shard: int, sides: list[_Counts], width: int, shards: int, fan_out: int
 ) -> Iterator[pa.RecordBatch]:
     """Send counts on from ``shard``: its digit worth ``width`` becomes that of their own shard."""
+    digit_of = (np.arange(shards) // width % fan_out).astype(np.min_scalar_type(fan_out - 1))
     places = []
     for keys, _ in sides:
-        digits = (keys >> _NEIGHBOUR_BITS).astype(np.uint32) % shards // width % fan_out
-        order = np.argsort(digits.astype(np.min_scalar_type(fan_out - 1)), kind="stable")
+        digits = digit_of.take((keys >> _NEIGHBOUR_BITS).astype(np.uint32) % shards)
+        order = np.argsort(digits, kind="stable")
         places.append(np.split(order, offsets_of(np.bincount(digits, minlength=fan_out))[1:-1]))
     for digit, chosen in enumerate(zip(*places)):
         if any(map(len, chosen)):

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm import frames, hot_words
-from tidebook.llm.batches import as_lists
+from tidebook.llm.batches import as_lists, pack_numbers, unpack_numbers
 from tidebook.llm.bigrams import (
     HOT_SIDES,
     SIDES,
@@ -29,6 +29,7 @@ from tidebook.llm.bigrams import (
     tally,
     unpack_shards,
 )
+from tidebook.workers import settle_worker
 from tidebook.workspace import materialize
 
 CLASS_SCHEMA = "shard long, classes array<smallint>"
@@ -48,27 +49,36 @@ class Shard(NamedTuple):
     classes: np.ndarray
 
 
+class _Census(NamedTuple):
+    """The class bigrams, and the hot words' profiles as columns in the order of the words."""
+
+    pairs: np.ndarray
+    profiles: np.ndarray
+
+
 Work = Callable[[Iterator[Shard]], Iterator[pa.RecordBatch]]
 
 
-@dataclass(frozen=True)
+@dataclass
 class BroadcastClasses:
-    """The class of every word, by its number."""
+    """The class of every word, by its number, and their census if it is ``counted`` already."""
 
     bigrams: DataFrame
     shards: int
     count: int
     classes: np.ndarray
+    counted: _Census | None = None
 
     def class_bigrams(self) -> np.ndarray:
         """How often each of the ``count`` classes is followed by each."""
-        return self._census[0]
+        return self._census.pairs
 
     def visit(self, is_due: Column, sides: Sequence[str], work: Work, schema: str) -> DataFrame:
         """Let tasks ``work`` on the due shards."""
-        shared, shards, profiles = self._shared, self.shards, self._census[1]
+        shared, shards, profiles = self._shared, self.shards, self._census.profiles
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+            settle_worker()
             for number, found, _ in unpack_shards(batches, sides):
                 own = np.arange(number, len(shared.value), shards)
                 profile = profiles[:, profiles[0] % shards == number]
@@ -83,13 +93,16 @@ class BroadcastClasses:
         rows = proposals.withColumn("place", place).toArrow()
         places = rows["place"].to_numpy()
         for last in _halvings(min(places, default=None), max(places, default=None)):
-            yield self.with_rows(rows.filter(places <= last))
+            made = rows.filter(places <= last)
+            trial = self.with_rows(made)
+            trial.counted = self._recount(trial, place.between(int(places.min()), int(last)))
+            yield trial
 
     def with_rows(self, rows: pa.Table) -> BroadcastClasses:
         classes = self.classes.copy()
         for shard, own in zip(rows["shard"].to_pylist(), rows["classes"]):
             classes[shard :: self.shards][: len(own)] = own.values.to_numpy()
-        return replace(self, classes=classes)
+        return replace(self, classes=classes, counted=None)
 
     def classify(self, words: DataFrame) -> DataFrame:
         """Add the class, as ``kind``, to rows with a word's ``number``."""
@@ -101,6 +114,17 @@ class BroadcastClasses:
 
         return words.withColumn("kind", class_of("number"))
 
+    def classify_packed(self, numbers: Column) -> Column:
+        """The packed classes of packed word ``numbers``."""
+        shared = self._shared
+
+        @F.arrow_udf("binary")
+        def classes_of(lists: pa.Array) -> pa.Array:
+            found = [pack_numbers(shared.value[unpack_numbers(own)]) for own in lists]
+            return pa.array(found, pa.binary())
+
+        return classes_of(numbers)
+
     def release(self) -> None:
         self._shared.destroy()
 
@@ -109,8 +133,10 @@ class BroadcastClasses:
         return self.bigrams.sparkSession.sparkContext.broadcast(self.classes)
 
     @cached_property
-    def _census(self) -> tuple[np.ndarray, np.ndarray]:
-        """The class bigrams and the hot words' profiles, from one pass."""
+    def _census(self) -> _Census:
+        return self.counted or self._count_all()
+
+    def _count_all(self) -> _Census:
         shared, shards, shape = self._shared, self.shards, (self.count, self.count)
         sides = (SIDES[0], *HOT_SIDES)
 
@@ -127,7 +153,40 @@ class BroadcastClasses:
         profiles = sums[:, sums[0] != _NO_WORD]
         words, _, kinds, counts = profiles[:, profiles[1] == 0]
         after_hot = tally(self.classes[words], kinds, counts, shape)
-        return after_hot + tally(*sums[1:, sums[0] == _NO_WORD], shape), profiles
+        return _Census(after_hot + tally(*sums[1:, sums[0] == _NO_WORD], shape), profiles)
+
+    def _recount(self, trial: BroadcastClasses, has_moves: Column) -> _Census:
+        """The census of ``trial``, from this one and the bigrams of the words that moved.
+
+        First the second word of each bigram takes its new class, then the first word. That is exact
+        also if both move, and reads only the shards that have moves.
+        """
+        was, now, shards, count = self._shared, trial._shared, self.shards, self.count
+        sides = SIDES + HOT_SIDES
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            change = np.zeros((count, count))
+            for number, found, _ in unpack_shards(batches, sides):
+                old, new = was.value[number::shards].copy(), now.value[number::shards].copy()
+                after, before, *hot_sides = (side.where((old != new)[side.rows]) for side in found)
+                firsts, seconds = was.value[before.words], now.value[after.words]
+                change += _shift(old, new, before.rows, firsts, before.counts, count).T
+                change += _shift(old, new, after.rows, seconds, after.counts, count)
+                left = [side._replace(counts=-side.counts) for side in hot_sides]
+                yield from hot_words.profile_parts(left, old)
+                yield from hot_words.profile_parts(hot_sides, new)
+            yield _pair_rows(change)
+
+        parts = self._in_tasks(has_moves, sides).mapInArrow(add_up, hot_words.PROFILE_SCHEMA)
+        sums, (pairs, earlier) = _collect_sums(parts), self._census
+        profiles = hot_words.merged_profiles(earlier, sums[:, sums[0] != _NO_WORD])
+
+        def hot_shift(entries: np.ndarray, side: int) -> np.ndarray:
+            words, _, kinds, counts = entries[:, entries[1] == side]
+            return _shift(self.classes, trial.classes, words, kinds, counts, count)
+
+        change = tally(*sums[1:, sums[0] == _NO_WORD], pairs.shape)
+        return _Census(pairs + change + hot_shift(earlier, 1).T + hot_shift(profiles, 0), profiles)
 
     def _in_tasks(self, is_due: Column, sides: Sequence[str]) -> DataFrame:
         cores = self.bigrams.sparkSession.sparkContext.defaultParallelism
@@ -253,6 +312,19 @@ def _pair_rows(pairs: np.ndarray) -> pa.RecordBatch:
     return hot_words.profile_rows(np.full(pairs.size, _NO_WORD), *cells, pairs.ravel())
 
 
+def _shift(
+    old: np.ndarray,
+    new: np.ndarray,
+    words: np.ndarray,
+    kinds: np.ndarray,
+    counts: np.ndarray,
+    count: int,
+) -> np.ndarray:
+    """The change, by own class and neighbour's kind, when ``words`` go from old to new classes."""
+    shape = (count, count)
+    return tally(new[words], kinds, counts, shape) - tally(old[words], kinds, counts, shape)
+
+
 def _collect_sums(parts: DataFrame) -> np.ndarray:
     sums = hot_words.summed_profiles(parts).toArrow().sort_by("word")
     return np.array([column.to_numpy() for column in sums.columns])

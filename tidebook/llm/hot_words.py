@@ -40,6 +40,15 @@ def summed_profiles(parts: DataFrame) -> DataFrame:
     return parts.groupBy("word", "side", "kind").agg(F.sum("count").alias("count"))
 
 
+def merged_profiles(profiles: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """Add up columns of ``PROFILE_SCHEMA``, in the order of the words and without zeros."""
+    entries = np.concatenate([profiles, changes], axis=1)
+    entries = entries[:, np.lexsort(entries[2::-1])]
+    starts = np.flatnonzero(np.diff(entries[:3], prepend=-1).any(axis=0))
+    merged = np.vstack([entries[:3, starts], np.add.reduceat(entries[3], starts)])
+    return merged[:, merged[3] != 0]
+
+
 def with_stand_ins(
     sides: list[Neighbours], classes: np.ndarray, profile: np.ndarray, shards: int
 ) -> tuple[list[Neighbours], np.ndarray]:

@@ -83,8 +83,9 @@ def _sweep(
     for first, end in itertools.pairwise([0, *np.flatnonzero(np.diff(marks)) + 1, len(totals)]):
         words, old = own[first:end], classes[own[first:end]]
         after, before = following.between(first, end), preceding.between(first, end)
-        gains = _gains(words, after, before, classes, pairs)
-        best, each = 1 + gains[:, 1:].argmax(axis=1), np.arange(len(words))
+        gains = _gains(words, totals[first:end], after, before, classes, pairs)
+        gains[:, 0] = -np.inf
+        best, each = gains.argmax(axis=1), np.arange(len(words))
         profit = np.where(old > 0, gains[each, best] - gains[each, old], 0)
         movers = np.argsort(-profit, kind="stable")[: np.count_nonzero(profit > _LEAST_GAIN)]
         while len(movers):
@@ -121,35 +122,46 @@ def _move(
 
 
 def _gains(
-    words: np.ndarray, after: Neighbours, before: Neighbours, classes: np.ndarray, pairs: np.ndarray
+    words: np.ndarray,
+    totals: np.ndarray,
+    after: Neighbours,
+    before: Neighbours,
+    classes: np.ndarray,
+    pairs: np.ndarray,
 ) -> np.ndarray:
     """Per word and class, the log-likelihood gained if the word, taken out alone, is put there."""
-    shape, each, old = (len(words), len(pairs)), np.arange(len(words)), classes[words]
-    following = tally(after.rows, classes[after.words], after.counts, shape)
-    preceding = tally(before.rows, classes[before.words], before.counts, shape)
-    totals, sizes = following.sum(axis=1), pairs.sum(axis=1)
+    count, each, old = len(pairs), np.arange(len(words)), classes[words]
+    following = tally(after.rows, classes.take(after.words), after.counts, (len(words), count))
+    preceding = tally(before.rows, classes.take(before.words), before.counts, (len(words), count))
+    sizes = pairs.sum(axis=1)
     doubled = after.where(after.words == words[after.rows])
     repeats = np.bincount(doubled.rows, doubled.counts, len(words))
     following[each, old] -= repeats
     preceding[each, old] -= repeats
 
+    is_met = (following > 0) | (preceding > 0)
+    is_met[repeats > 0] = True
+    met = np.flatnonzero(is_met)
+    row = met // count
+    to, home = met - row * count, old.astype(np.intp)[row]
+    ahead, behind = following.take(met), preceding.take(met)
+
     distinct, kinds = np.unique(totals, return_inverse=True)
-    gains = _summed_growth(pairs.T, following) + _summed_growth(pairs, preceding)
-    gains -= 2 * _growth(sizes, distinct[:, None])[kinds]
+    gains = _summed_growth(pairs.T, len(words), row, to, ahead)
+    gains += _summed_growth(pairs, len(words), row, to, behind)
+    gains -= (2 * _growth(sizes, distinct[:, None])).take(kinds, axis=0)
 
     # Those sums misjudge a class's pairs with itself and with the class that the word leaves.
-    met = np.flatnonzero((following > 0) | (preceding > 0) | (repeats > 0)[:, None])
-    row, to = np.divmod(met, len(pairs))
-    home, ahead, behind = old[row], following.take(met), preceding.take(met)
-    inner, outward, inward = pairs[to, to], pairs[home, to], pairs[to, home]
+    inner = pairs.diagonal()[to]
+    outward, inward = pairs.take(home * count + to), pairs.take(to * count + home)
     both = ahead + behind + repeats[row]
     mend = _growth(inner + ahead, both - ahead) - _growth(inner, behind)
     for cell, taken, added in ((inward, behind, following), (outward, ahead, preceding)):
-        added = added[row, home]
-        hit = np.flatnonzero(taken * added)
+        added = added[each, old][row]
+        hit = np.flatnonzero(taken * added > 0)
         cell, taken, added = cell[hit], taken[hit], added[hit]
         mend[hit] += _growth(cell - taken, added) - _growth(cell, added)
-    gains[row, to] += mend
+    gains.put(met, gains.take(met) + mend)
 
     ahead, behind = np.where(to == home, both, ahead), np.where(to == home, 0, behind)
     lost = np.bincount(row, _growth(outward, -ahead) + _growth(inward, -behind), len(words))
@@ -157,21 +169,41 @@ def _gains(
     return gains
 
 
-def _summed_growth(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Entry ``[w, t]`` sums the growth of ``cells[c, t]`` by ``counts[w, c]`` over all ``c``."""
-    sums = (counts == 1) @ _growth(cells, 1)
-    rows, columns = np.divmod(np.flatnonzero(counts > 1), len(cells))
-    keys = counts[rows, columns].astype(np.int64) * len(cells) + columns
+def _summed_growth(
+    cells: np.ndarray, size: int, rows: np.ndarray, columns: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """Entry ``[w, t]`` sums the growth of ``cells[c, t]`` by the count at ``[w, c]``.
+
+    The ``counts`` stand at ``columns`` of ascending ``rows``, of which there are ``size``.
+    """
+    ones, more, before = np.flatnonzero(counts == 1), np.flatnonzero(counts > 1), _n_log_n(cells)
+    sums = _summed_rows(_n_log_n(cells + 1) - before, size, rows[ones], columns[ones])
+    if not len(more):
+        return sums
+    keys = counts[more].astype(np.int64) * len(cells) + columns[more]
     keys, kinds = np.unique(keys, return_inverse=True)
-    table = _growth(cells[keys % len(cells)], keys[:, None] // len(cells))
-    lengths = np.bincount(rows, minlength=len(counts))
+    added, grown = np.divmod(keys, len(cells))
+    table = _n_log_n(cells.take(grown, axis=0) + added[:, None].astype(float))
+    table -= before.take(grown, axis=0)
+    lengths = np.bincount(rows[more], minlength=size)
     starts = offsets_of(lengths)
-    for length in np.unique(lengths[lengths > 0]):
+    for length in 1 + np.flatnonzero(np.bincount(lengths)[1:]):
         alike = np.flatnonzero(lengths == length)
-        sums[alike] += table[kinds[starts[alike] + np.arange(length)[:, None]]].sum(axis=0)
+        picks = kinds[starts[alike] + np.arange(length)[:, None]]
+        sums[alike] += table.take(picks, axis=0).sum(axis=0)
     return sums
 
 
+def _summed_rows(table: np.ndarray, size: int, owners: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """For each of ``size`` ascending ``owners``, the sum of the rows of ``table`` that it picks."""
+    if len(owners) == size and (owners == np.arange(size)).all():
+        # Most of a vocabulary is seen once, and such words need no product.
+        return table.take(picks, axis=0)
+    picked = np.zeros((size, len(table)))
+    picked[owners, picks] = 1
+    return picked @ table
+
+
 def _improvement(pairs: np.ndarray, trial: np.ndarray) -> float:
     """How much higher the log-likelihood is with the class bigrams of ``trial``."""
     change = trial - pairs
@@ -183,4 +215,5 @@ def _growth(counts: np.ndarray, added: np.ndarray | int) -> np.ndarray:
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    logs = np.maximum(counts, 1.0)
+    return np.multiply(np.log(logs, out=logs), counts, out=logs)
